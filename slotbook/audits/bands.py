@@ -26,14 +26,14 @@ def band_coverage_audit(spark: SparkSession, source: Source) -> DataFrame:
         lengths.withColumn("hours_worked", F.col("slot_minutes") / 60),
         tables.fte_bands,
         payload=["min_hours"],
-        how="left",
     )
     status = F.expr(
         "CASE WHEN slot_minutes IS NULL THEN 'unknown' WHEN band_count = 0 THEN 'gap'"
         " WHEN band_count = 1 THEN 'ok' ELSE 'overlap' END"
     )
     return (
-        matches.groupBy("slot_minutes", "slot_rows")
+        union_all([lengths, matches])
+        .groupBy("slot_minutes", "slot_rows")
         .agg(F.count("min_hours").alias("band_count"))
         .withColumn("status", status)
     )

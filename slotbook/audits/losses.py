@@ -130,12 +130,13 @@ def _booked_blocks(tables: Tables) -> DataFrame:
 
 
 def _enrolled_blocks(tables: Tables) -> DataFrame:
-    first_day, last_day = F.col("first_day"), F.col("stop_day") - 1
-    bins = DateBins.of(tables.calendar_days, "cal_date", _BLOCK_DAYS)
-    block_start = F.col("block") * _BLOCK_DAYS
+    ranges = enrolled_ranges(tables.enrollment).selectExpr(
+        "*", "date_from_unix_date(first_day) AS begins", "date_from_unix_date(stop_day - 1) AS ends"
+    )
     days = bit_span(
-        F.greatest(first_day - block_start, F.lit(0)),
-        F.least(last_day - block_start, F.lit(_BLOCK_DAYS - 1)),
+        F.expr(f"greatest(first_day - block * {_BLOCK_DAYS}, 0)"),
+        F.expr(f"least(stop_day - block * {_BLOCK_DAYS}, {_BLOCK_DAYS}) - 1"),
     )
-    blocks = bins.explode(enrolled_ranges(tables.enrollment), first_day, last_day, "block")
+    bins = DateBins.of(tables.calendar_days, "cal_date", _BLOCK_DAYS)
+    blocks = bins.explode(ranges, "begins", "ends", "block")
     return blocks.select(*PLACEMENT_KEY, "block", days.alias("enrolled"))

@@ -1,0 +1,238 @@
+"""The command line: one subcommand per job. Any failure is logged and gives exit status 1."""
+
+import inspect
+import logging
+import pkgutil
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+from slotbook import audits, models, plans, reports
+from slotbook.jobs import exports, maintenance, merges, nightly
+from slotbook.jobs.task_flow import TASKS, TaskFlow
+from slotbook.plans import stages
+from slotbook.plans.weighted import fact_days
+from slotbook.schemas import SCHEDULE_KEY
+from slotbook.session import session_builder
+from slotbook.settings import Settings
+from slotbook.sinks.exports import write_export
+from slotbook.sinks.parquet import ParquetTable, ParquetTarget, hash_buckets
+from slotbook.streaming.edits import ChangeWindows, ScheduleVersions, SchoolDayTotals
+from slotbook.streaming.exports import stream_exports
+from slotbook.streaming.feed import Feed
+from slotbook.streaming.slots import stream_facts
+
+log = logging.getLogger(__name__)
+
+# The entries of the settings file's [job] section that can also be given as options.
+_JOB_OPTIONS = {
+    "source": "folder of Parquet input tables",
+    "band_file": "semicolon file of hour bands",
+    "target": "folder of the fact table",
+    "run_log": "folder of the run log table",
+}
+
+
+def available_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every plan, audit, report and model that takes ``(spark, source)``, by name."""
+    modules = [
+        import_module(found.name)
+        for package in (plans, audits, reports, models)
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+    }
+
+
+class Commands:
+    """The subcommands. A method's first docstring line is its help text."""
+
+    def __init__(self, spark: SparkSession, settings: Settings, args: Namespace):
+        self.spark = spark
+        self.settings = settings
+        self.args = args
+        self.tables = settings.tables(spark)
+        self.run_ts = args.run_time or settings.run_time or datetime.now()
+
+    def load(self) -> None:
+        """Compute the facts and replace the run date's snapshot in the target."""
+        run = (*self._load_arguments(), self.run_ts, self.settings.run_log(self.spark))
+        if self.args.check or self.args.preview:
+            nightly.run_checked_load(*run, preview=self.args.preview).show()
+        else:
+            nightly.run_load(*run)
+
+    def tasks(self) -> None:
+        """Run or resume the load as separate tasks."""
+        flow = TaskFlow(*self._load_arguments(), self.args.folder, self.run_ts)
+        if self.args.only:
+            flow.run_task(self.args.only)
+        else:
+            flow.run()
+
+    def catch_up(self) -> None:
+        """Run the load for past run times, each with the edits received by then."""
+        nightly.run_nights(*self._load_arguments(), self.args.run_times)
+
+    def dry_run(self) -> None:
+        """Count the rows of every stage without touching the target."""
+        nightly.dry_run(self.spark, self.tables, self.run_ts).show()
+
+    def trial(self) -> None:
+        """Load only the first facts, into a new trial table."""
+        args = self.args
+        nightly.capped_trial_load(self.spark, self.tables, args.rows, args.output, self.run_ts)
+
+    def delete_snapshot(self) -> None:
+        """Remove the run date's snapshot from the target."""
+        self.settings.target(self.spark).delete_snapshots(self.run_ts.date())
+
+    def retention(self) -> None:
+        """Remove old snapshots, except the last of each month."""
+        target = self.settings.target(self.spark)
+        maintenance.apply_retention(target, self.run_ts.date(), self.args.keep_days)
+
+    def backfill(self) -> None:
+        """Recompute a range of service dates inside one snapshot."""
+        target, args = self.settings.target(self.spark), self.args
+        maintenance.backfill_service_range(self.tables, target, args.snapshot, args.first, args.last)
+
+    def backup(self) -> None:
+        """Copy the target to a table that does not exist yet."""
+        ParquetTarget(self.spark, self.args.output).write_new(self.tables.fte_history)
+
+    def unused(self) -> None:
+        """List a table's folders that hold no current row."""
+        print(*self._table(self.args.table).unused_folders(), sep="\n")
+
+    def export(self) -> None:
+        """Write the slot extract as semicolon files, and print their folder."""
+        print(write_export(stages.extract(self.tables, self.run_ts), self.args.output))
+
+    def take_exports(self) -> None:
+        """Append the facts of outside tenants' export files to the target."""
+        target = self.settings.target(self.spark)
+        set_aside = (self._table(f"{self.args.quarantine}/{name}") for name in ("lines", "facts"))
+        exports.append_export_facts(self.spark, self.args.folder, self.tables, target, *set_aside)
+
+    def merge_edits(self) -> None:
+        """Upsert the schedule edits into a stored copy of the schedules."""
+        schedules = ParquetTable(self.spark, self.args.table, hash_buckets(*SCHEDULE_KEY))
+        if not schedules.exists():
+            schedules.write_new(self.tables.schedules)
+        quarantine = self._table(self.args.quarantine)
+        merges.merge_schedule_changes(schedules, self.tables.schedule_changes, quarantine)
+
+    def update_facts(self) -> None:
+        """Bring stored facts up to date from the schedule edits, and show the net change."""
+        facts = merges.IncrementalFacts(self.spark, self.args.table, self.tables, self.run_ts)
+        facts.install()
+        facts.apply(self.tables.schedule_changes).show(truncate=False)
+
+    def merge_current(self) -> None:
+        """Merge a run into the table of one current row per child and day."""
+        table = self._table(self.args.table)
+        merges.merge_current_fte(table, fact_days(self.tables), self.run_ts.date())
+
+    def stream(self) -> None:
+        """Follow a folder of arriving slots, export files or schedule edits."""
+        spark, args, tables = self.spark, self.args, self.tables
+        feed = Feed(args.folder, args.checkpoint, args.files_per_batch, args.poll_every)
+        if args.kind == "facts":
+            running = stream_facts(spark, feed, tables, self._table(args.output), args.run_time)
+        elif args.kind == "exports":
+            parts = (self._table(f"{args.output}/{n}") for n in ("slots", "quarantine", "ledger"))
+            running = stream_exports(spark, feed, tables.fte_bands, *parts)
+        elif args.kind == "totals":
+            running = SchoolDayTotals(spark, args.output, tables).follow(feed)
+        elif args.kind == "versions":
+            running = ScheduleVersions(spark, args.output).follow(feed)
+        else:
+            running = ChangeWindows(spark, args.output).follow(feed)
+        running.awaitTermination()
+
+    def query(self) -> None:
+        """Run an audit, report or model, and show its first rows or write it as Parquet."""
+        result = available_queries()[self.args.name](self.spark, self.tables)
+        if self.args.output:
+            result.write.parquet(self.args.output)
+        else:
+            result.show(truncate=False)
+
+    def _load_arguments(self) -> tuple:
+        return self.spark, self.tables, self.settings.band_file, self.settings.target(self.spark)
+
+    def _table(self, path: str) -> ParquetTable:
+        return ParquetTable(self.spark, path)
+
+
+def _parser() -> ArgumentParser:
+    shared = ArgumentParser(add_help=False)
+    shared.add_argument("--settings", help="INI file; the options below override its [job] section")
+    for name, meaning in _JOB_OPTIONS.items():
+        shared.add_argument(f"--{name.replace('_', '-')}", help=meaning)
+    shared.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
+    parser = ArgumentParser(prog="slotbook", description="Daily FTE from weekly schedules.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(method: Callable, *positionals: str) -> ArgumentParser:
+        name, summary = method.__name__.replace("_", "-"), method.__doc__
+        command = commands.add_parser(name, parents=[shared], help=summary, description=summary)
+        command.set_defaults(method=method)
+        for positional in positionals:
+            command.add_argument(positional)
+        return command
+
+    load = add(Commands.load)
+    load.add_argument("--check", action="store_true", help="read the snapshot back and reconcile")
+    load.add_argument("--preview", action="store_true", help="also log a few rows of each stage")
+    add(Commands.tasks, "folder").add_argument("--only", choices=TASKS, help="run just this task")
+    add(Commands.catch_up).add_argument("run_times", nargs="+", type=datetime.fromisoformat)
+    add(Commands.dry_run)
+    add(Commands.trial, "output").add_argument("--rows", type=int, default=500)
+    add(Commands.delete_snapshot)
+    add(Commands.retention).add_argument("--keep-days", type=int, default=7)
+    backfill = add(Commands.backfill)
+    for name in ("snapshot", "first", "last"):
+        backfill.add_argument(name, type=date.fromisoformat)
+    add(Commands.backup, "output")
+    add(Commands.unused, "table")
+    add(Commands.export, "output")
+    add(Commands.take_exports, "folder", "quarantine")
+    add(Commands.merge_edits, "table", "quarantine")
+    add(Commands.update_facts, "table")
+    add(Commands.merge_current, "table")
+    stream = add(Commands.stream)
+    stream.add_argument("kind", choices=["facts", "exports", "totals", "versions", "windows"])
+    for name in ("folder", "output", "checkpoint"):
+        stream.add_argument(name)
+    stream.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
+    stream.add_argument("--poll-every", help='keep running, and look again every "1 minute", say')
+    query = add(Commands.query)
+    query.add_argument("name", choices=sorted(available_queries()), metavar="name", help="%(choices)s")
+    query.add_argument("--output", help="a folder that does not exist yet")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("slotbook").setLevel(logging.INFO)
+    overrides = {name: getattr(args, name) for name in _JOB_OPTIONS if getattr(args, name)}
+    try:
+        settings = Settings.from_file(args.settings, **overrides)
+        spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
+        args.method(Commands(spark, settings, args))
+    except Exception:
+        log.exception("the command failed")
+        return 1
+    return 0

@@ -1,4 +1,6 @@
-"""Columns by name, for names that may hold spaces, dots or backticks."""
+"""Columns by name. Names may hold spaces, dots or backticks."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +11,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def tenant_last(keys: Sequence[str]) -> list[str]:
+    """``keys`` in the order that sorts fastest.
+
+    Spark settles most comparisons on eight bytes of the first key. The tenant, which many rows
+    share, would leave nearly all of them to the slow comparison of whole rows.
+    """
+    return sorted(keys, key=lambda name: name == "source_db")
+
+
 def as_column(value: Column | str) -> Column:
     """The column with exactly this name, or the expression itself."""
     return F.col(quoted(value)) if isinstance(value, str) else value

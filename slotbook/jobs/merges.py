@@ -19,6 +19,16 @@ from slotbook.scratch import materialize
 from slotbook.sinks.parquet import ParquetTable, hash_buckets
 from slotbook.sources.tables import Tables
 
+CURRENT_FTE = schemas.layout(
+    source_db=schemas.TEXT,
+    school_id=schemas.ID,
+    person_id=schemas.ID,
+    service_date=schemas.DATE,
+    fte_sum=schemas.FTE_SUM,
+    last_action=schemas.TEXT,
+    changed_on=schemas.DATE,
+)
+
 _TRACED_FACTS = schemas.layout(
     schedule_key_id=schemas.ID, **{field.name: field.dataType for field in schemas.FACTS}
 )
@@ -102,6 +112,7 @@ def merge_current_fte(table: ParquetTable, run: DataFrame, day: date) -> None:
     A key that the run lacks keeps its sum and is marked deleted; if it comes back it is inserted
     again. Rows that the run confirms are left as they are, so a second merge changes nothing.
     """
+    table.create(CURRENT_FTE)
     actions = ["initial", "inserted", "updated", "deleted"]
     # As numbers, the stored values can be carried through a hash aggregate instead of a sort.
     stored = table.read().select(

@@ -2,10 +2,9 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotbook.functions.dates import wall_clock
@@ -18,7 +17,10 @@ from slotbook.sources.tables import Source, Tables, open_tables
 EARLY_DAYS = 90
 SUMMER_MONTHS = (6, 7, 8)
 
-FEATURES = ("source_db", "summer_start", "unbooked", "booked_days", "booked_hours")
+MEASURES = ("summer_start", "unbooked", "booked_days", "booked_hours")
+
+# Tenants are hashed into this many groups, which bounds the model however many there are.
+TENANT_GROUPS = 256
 
 
 def early_leaver_risk(
@@ -37,12 +39,21 @@ def early_leaver_risk(
     seen, leavers = past.selectExpr("count(*)", "count_if(left_early)").first()
     if leavers in (0, seen):
         return new.select(*columns, F.lit((leavers + 1) / (seen + 2)).alias("risk"))
-    # Hashing gives each tenant its own effect without a list of all tenants.
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=4096)
-    cases = past.groupBy(*FEATURES, F.col("left_early").cast("double").alias("label")).count()
+    cases = past.groupBy(*MEASURES, "tenant_group", F.expr("double(left_early) AS label")).count()
+    one_hot = f"array_insert(array_repeat(0D, {TENANT_GROUPS - 1}), tenant_group + 1, 1D)"
+    features = array_to_vector(F.expr(f"concat(array({', '.join(MEASURES)}), {one_hot})"))
     regression = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4)
-    scored = regression.fit(hasher.transform(cases)).transform(hasher.transform(new))
-    return scored.select(*columns, vector_to_array("probability")[1].alias("risk"))
+    model = regression.fit(cases.withColumn("features", features))
+    return new.select(*columns, _risk(model).alias("risk"))
+
+
+def _risk(model: LogisticRegressionModel) -> Column:
+    """The fitted model as plain arithmetic, so that scoring builds no vectors."""
+    weights = model.coefficients.toArray().tolist()
+    terms = [f"{weight}D * {measure}" for weight, measure in zip(weights, MEASURES)]
+    tenant_effects = ", ".join(f"{weight}D" for weight in weights[len(MEASURES) :])
+    log_odds = " + ".join([f"{model.intercept}D", *terms, f"array({tenant_effects})[tenant_group]"])
+    return F.expr(f"1 / (1 + exp(-({log_odds})))")
 
 
 def _placement_features(tables: Tables) -> DataFrame:
@@ -68,6 +79,7 @@ def _placement_features(tables: Tables) -> DataFrame:
     days = F.expr(" + ".join(f"int({day} > 0)" for day in WEEKDAY_MINUTES))
     return outcomes.join(first_weeks, list(PLACEMENT_KEY), "left").select(
         *outcomes.columns,
+        F.pmod(F.hash("source_db"), TENANT_GROUPS).alias("tenant_group"),
         F.month("first_start").isin(*SUMMER_MONTHS).cast("int").alias("summer_start"),
         minutes.isNull().cast("int").alias("unbooked"),
         F.zeroifnull(days).alias("booked_days"),

@@ -1,21 +1,25 @@
 """Joins from a number to the closed bands that hold it.
 
-The usual range of the values is cut into cells and the join is on the cell, so a row meets only
-the bands near it. Values outside that range share the two outermost cells: the range affects
-speed, never the result.
+A handful of bands is written into the plan as one ``CASE`` expression, so there is no join at
+all. For more, the ``usual`` range of the values is cut into cells and the join is on the cell,
+so a row meets only the bands near it. Values outside that range share the two outermost cells:
+the range affects speed, never the result.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotbook.functions.literals import as_text, constant_records
 from slotbook.functions.names import as_column, quoted
-from slotbook.functions.numbers import nan_to_null
 from slotbook.operators.joins import broadcast_if_small
 
 HOURS_OF_A_DAY = (0.0, 24.0)
 
+INLINE_BANDS = 32
+
 _CELLS = 48
 
 
@@ -27,16 +31,18 @@ def band_join(
     high: str = "max_hours",
     payload: Sequence[str] = ("fte",),
     usual: tuple[float, float] = HOURS_OF_A_DAY,
-    how: str = "inner",
 ) -> DataFrame:
     """Add the payload of every band with ``low <= value <= high``.
 
-    A value on a shared edge gives two rows. One in a gap gives none, unless ``how`` is "left".
-    Null and NaN match nothing.
+    A value in a gap loses its row, and one on a shared edge gives two. Null and NaN match
+    nothing.
     """
-    cells = broadcast_if_small(_bands_by_cell(bands, low, high, payload, usual))
-    joined = rows.join(cells, _in_band(value, usual), how)
-    return joined.selectExpr(*map(quoted, [*rows.columns, *payload]))
+    usable = _usable(bands, low, high, payload)
+    if inline := _inline(usable, value, payload):
+        matched = rows.selectExpr("*", f"explode({inline.matches}) AS _index")
+        return _unpacked(matched, inline.payloads[F.col("_index")]).drop("_index")
+    cells = broadcast_if_small(_by_cell(usable, usual))
+    return rows.join(cells, _in_band(value, usual)).drop("_cell", "_low", "_high")
 
 
 def band_lookup(
@@ -54,13 +60,53 @@ def band_lookup(
     order a band wins exactly where the value is beyond the reach of all bands before it, so the
     choice is made among the bands and the rows need no ranking.
     """
-    order = ["_low", "_high", *(as_column(name).asc_nulls_last() for name in payload)]
-    earlier = Window.partitionBy("_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    cells = _bands_by_cell(bands, low, high, payload, usual)
-    ranked = broadcast_if_small(cells.withColumn("_taken", F.max("_high").over(earlier)), cells.count())
-    is_first = F.col("_taken").isNull() | (as_column(value) > F.col("_taken"))
+    usable = _usable(bands, low, high, payload)
+    if inline := _inline(usable, value, payload):
+        return _unpacked(rows, inline.payloads[F.expr(f"get({inline.matches}, 0)")])
+    by_rank = Window.partitionBy("_cell").orderBy(*_ranking(payload))
+    reach = F.max("_high").over(by_rank.rowsBetween(Window.unboundedPreceding, -1))
+    cells = _by_cell(usable, usual)
+    ranked = broadcast_if_small(cells.withColumn("_reach", reach), cells.count())
+    is_first = F.col("_reach").isNull() | (as_column(value) > F.col("_reach"))
     joined = rows.join(ranked, _in_band(value, usual) & is_first, "left")
-    return joined.selectExpr(*map(quoted, [*rows.columns, *payload]))
+    return joined.drop("_cell", "_low", "_high", "_reach")
+
+
+class _InlineBands(NamedTuple):
+    """The bands' payloads as a constant array, and SQL for the indexes that a value matches."""
+
+    payloads: Column
+    matches: str
+
+
+def _usable(bands: DataFrame, low: str, high: str, payload: Sequence[str]) -> DataFrame:
+    bounds = f"double({quoted(low)}) AS _low", f"double({quoted(high)}) AS _high"
+    bounded = bands.selectExpr(*bounds, *map(quoted, payload))
+    return bounded.where("_low <= _high AND NOT isnan(_high)")
+
+
+def _ranking(payload: Sequence[str]) -> list[Column]:
+    return [F.expr(quoted(name)).asc_nulls_last() for name in ("_low", "_high", *payload)]
+
+
+def _inline(usable: DataFrame, value: str, payload: Sequence[str]) -> _InlineBands | None:
+    record = F.expr(f"struct({', '.join(map(quoted, payload))})")
+    ranked = usable.orderBy(*_ranking(payload)).select("_low", "_high", as_text(record))
+    few = ranked.take(INLINE_BANDS + 1)
+    if len(few) > INLINE_BANDS:
+        return None
+    cases = [f"WHEN {quoted(value)} IS NULL THEN CAST(array() AS ARRAY<INT>)"]
+    for edge in sorted({bound for low, high, _ in few for bound in (low, high)}):
+        below = [str(i) for i, (low, high, _) in enumerate(few) if low < edge <= high]
+        at = [str(i) for i, (low, high, _) in enumerate(few) if low <= edge <= high]
+        cases.append(f"WHEN {quoted(value)} < double('{edge}') THEN array({', '.join(below)})")
+        cases.append(f"WHEN {quoted(value)} = double('{edge}') THEN array({', '.join(at)})")
+    payloads = constant_records((text for _, _, text in few), usable.schema[2:])
+    return _InlineBands(payloads, f"CASE {' '.join(cases)} END")
+
+
+def _unpacked(rows: DataFrame, band: Column) -> DataFrame:
+    return rows.withColumn("_band", band).selectExpr("* EXCEPT (_band)", "_band.*")
 
 
 def _cell(value: Column, usual: tuple[float, float]) -> Column:
@@ -69,19 +115,11 @@ def _cell(value: Column, usual: tuple[float, float]) -> Column:
     return F.floor((clamped - first) * (_CELLS / (last - first)))
 
 
+def _by_cell(usable: DataFrame, usual: tuple[float, float]) -> DataFrame:
+    cells = F.sequence(_cell(F.col("_low"), usual), _cell(F.col("_high"), usual))
+    return usable.withColumn("_cell", F.explode(cells))
+
+
 def _in_band(value: str, usual: tuple[float, float]) -> Column:
     number = as_column(value)
     return (_cell(number, usual) == F.col("_cell")) & number.between(F.col("_low"), F.col("_high"))
-
-
-def _bands_by_cell(
-    bands: DataFrame, low: str, high: str, payload: Sequence[str], usual: tuple[float, float]
-) -> DataFrame:
-    cells = F.sequence(_cell(F.col("_low"), usual), _cell(F.col("_high"), usual))
-    return (
-        bands.select(
-            nan_to_null(low).alias("_low"), nan_to_null(high).alias("_high"), *map(quoted, payload)
-        )
-        .where("_low <= _high")
-        .withColumn("_cell", F.explode(cells))
-    )

@@ -6,8 +6,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
+from slotbook.functions.literals import constant_records
 from slotbook.functions.names import as_column, quoted
 
 
@@ -24,8 +25,8 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def small_frame(spark: SparkSession, records: Sequence[Mapping], schema: StructType) -> DataFrame:
     """A one-partition frame of a few Python records, built without a Python worker."""
-    literal = F.from_json(F.lit(json.dumps(records, default=str)), ArrayType(schema))
-    return spark.range(1, numPartitions=1).select(F.inline(literal))
+    texts = (json.dumps(record, default=lambda moment: moment.isoformat()) for record in records)
+    return spark.range(1, numPartitions=1).select(F.inline(constant_records(texts, schema)))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -50,22 +51,26 @@ def is_empty(rows: DataFrame) -> Column:
 
 
 def sql_over_frames(spark: SparkSession, sql: str, /, **frames: DataFrame) -> DataFrame:
-    """Run a Spark SQL query in which each frame is a table under its name.
+    """Run Spark SQL in which each frame is a table under its name.
 
-    The names exist for this query only, so the session's own views are left alone.
+    The names exist for this statement only. A session view that one of them hides is put back.
     """
-    query = sql.strip().rstrip(";")
-    if not frames:
-        return spark.sql(query)
-
-    def verbatim(text: str) -> str:
-        return text.replace("{", "{{").replace("}", "}}")
-
-    slots = {f"frame{i}": rows for i, rows in enumerate(frames.values())}
-    tables = ", ".join(
-        f"{verbatim(quoted(name))} AS (SELECT * FROM {{{slot}}})" for name, slot in zip(frames, slots)
-    )
-    return spark.sql(f"WITH {tables} (\n{verbatim(query)}\n)", **slots)
+    views = {quoted(name): rows for name, rows in frames.items()}
+    catalog = spark.catalog
+    hidden = {
+        name: spark.table(name)
+        for name in views
+        if catalog.tableExists(name) and catalog.getTable(name).isTemporary
+    }
+    try:
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+        return spark.sql(sql)
+    finally:
+        for name in frames:
+            catalog.dropTempView(name)
+        for name, rows in hidden.items():
+            rows.createOrReplaceTempView(name)
 
 
 def sql_chain(

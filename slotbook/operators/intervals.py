@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotbook.operators.ordering import in_order
+
 
 def disjoint_intervals(rows: DataFrame, keys: Sequence[str], start: str, stop: str) -> DataFrame:
     """Trim each group's intervals ``[start, stop)`` so that every point is covered once.
@@ -14,7 +16,7 @@ def disjoint_intervals(rows: DataFrame, keys: Sequence[str], start: str, stop: s
     group of any size shrinks to one row per minute or day before it meets in a task.
     """
     longest = rows.groupBy(*keys, start).agg(F.max(stop).alias(stop))
-    earlier = Window.partitionBy(*keys).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = in_order(keys, start).rowsBetween(Window.unboundedPreceding, -1)
     reach = F.col("_reach")
     return (
         longest.withColumn("_reach", F.max(stop).over(earlier))
@@ -36,5 +38,5 @@ def coverage_steps(rows: DataFrame, keys: Sequence[str], start: str, stop: str)
     """
     edges = rows.selectExpr(*keys, f"stack(2, {start}, 1, {stop}, -1) AS (at, step)")
     net = edges.groupBy(*keys, "at").agg(F.sum("step").alias("step")).where("step <> 0")
-    so_far = Window.partitionBy(*keys).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = in_order(keys, "at").rowsBetween(Window.unboundedPreceding, 0)
     return net.select(*keys, "at", F.sum("step").over(so_far).alias("depth"))

@@ -6,13 +6,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotbook.functions.names import as_column
+from slotbook.functions.names import quoted, tenant_last
 
-BROADCAST_ROWS = 200_000
+BROADCAST_ROWS = 100_000
 
 _PROBE_FRACTION = 0.01
 _PROBE_MIN_HITS = 20
-_MOST_SALTED_KEYS = 200
+_MOST_SALTED_KEYS = 50
 _LANES_PER_PARTITION = 8
 
 
@@ -34,7 +34,7 @@ def tenant_join(
     """
     names = {on: on} if isinstance(on, str) else on
     aligned = right.withColumnsRenamed({theirs: ours for ours, theirs in names.items()})
-    return left.join(aligned, [tenant, *names])
+    return left.join(aligned, [*names, tenant])
 
 
 def splittable_join(
@@ -46,44 +46,38 @@ def splittable_join(
     shuffle. An extra key that changes no match stops Spark from reusing the aggregate's
     partitioning, at the price of shuffling the aggregated rows once more.
     """
-    extra = F.isnull(keys[0])
-    joined = left.withColumn("_fresh", extra).join(
-        right.withColumn("_fresh", extra), [*keys, "_fresh"], how
-    )
-    return joined.drop("_fresh")
+    extra = f"{keys[0]} IS NULL AS _fresh"
+    on = [*tenant_last(keys), "_fresh"]
+    return left.selectExpr("*", extra).join(right.selectExpr("*", extra), on, how).drop("_fresh")
 
 
-def salted_join(
-    large: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner or left join that deals each hot key of ``large`` out over several tasks.
+def salted_join(large: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that deals each hot key of ``large`` out over several tasks.
 
-    Use it where rows multiply after the join. Adaptive execution judges a partition by the
-    bytes going in, so it leaves one whole that is about to grow many times over.
+    Use it where rows multiply after the join. Spark judges by the bytes going in: it would leave
+    a partition whole that is about to grow many times over, and would broadcast a compressed
+    ``large`` to the few tasks that read ``other``. So this join always shuffles.
 
     A row's lane is a hash of its values, so a task that is run again makes the same choice.
-    The key columns must have the same types on both sides.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a salted join is inner or left, not {how}")
-    if large.select(*keys).dtypes != other.select(*keys).dtypes:
-        raise TypeError(f"the types of {', '.join(keys)} differ between the two sides")
-    hot = _lanes_of_hot_keys(large, keys)
+    types = dict(large.dtypes)
+    fingerprint = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+    hot = _lanes_of_hot_keys(large, fingerprint)
     if not hot:
-        return splittable_join(large, other, keys, how)
-    cases = " ".join(f"WHEN {fingerprint}L THEN {count}" for fingerprint, count in hot.items())
-    lanes = F.expr(f"CASE _fingerprint {cases} ELSE 1 END")
-    row_hash = F.hash(*map(as_column, large.columns))
-    dealt = large.withColumn("_fingerprint", F.xxhash64(*keys)).withColumn(
-        "_lane", F.when(lanes > 1, F.pmod(row_hash, lanes)).otherwise(0)
-    )
-    copied = other.withColumn("_fingerprint", F.xxhash64(*keys)).withColumn(
-        "_lane", F.explode(F.sequence(F.lit(0), lanes - 1))
-    )
-    return dealt.join(copied, [*keys, "_lane"], how).drop("_fingerprint", "_lane")
+        return splittable_join(large, other.hint("merge"), keys)
+    cases = " ".join(f"WHEN {value}L THEN {count}" for value, count in hot.items())
+    lanes = f"CASE _fingerprint {cases} ELSE 1 END"
+
+    def with_lane(rows: DataFrame, lane: str) -> DataFrame:
+        marked = rows.selectExpr("*", f"{fingerprint} AS _fingerprint")
+        return marked.selectExpr("* EXCEPT (_fingerprint)", f"{lane} AS _lane")
+
+    dealt = with_lane(large, f"pmod(hash({', '.join(map(quoted, types))}), {lanes})")
+    copied = with_lane(other, f"explode(sequence(0, {lanes} - 1))")
+    return dealt.join(copied.hint("merge"), [*tenant_last(keys), "_lane"]).drop("_lane")
 
 
-def _lanes_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def _lanes_of_hot_keys(rows: DataFrame, fingerprint: str) -> dict[int, int]:
     """How many lanes the most frequent keys need, by the hash of the key.
 
     The shares are estimated from a sample. They only steer where rows go, never which rows
@@ -92,7 +86,7 @@ def _lanes_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = (
         rows.sample(_PROBE_FRACTION, seed=0)
-        .select(F.xxhash64(*keys).alias("fingerprint"))
+        .selectExpr(f"{fingerprint} AS fingerprint")
         .rollup("fingerprint")
         .count()
         .where(F.col("count") >= _PROBE_MIN_HITS)

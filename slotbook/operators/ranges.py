@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotbook.functions.dates import FRENCH_WEEKDAYS, day_bin, day_index, weekday_number
-from slotbook.functions.names import as_column, quoted
+from slotbook.functions.dates import FRENCH_WEEKDAYS, weekday_number
+from slotbook.functions.names import as_column, quoted, tenant_last
 from slotbook.operators.joins import broadcast_if_small
 
 _MOST_GAPS_SKIPPED = 4
@@ -34,8 +34,8 @@ class DateBins:
     @classmethod
     def of(cls, dates: DataFrame, point: str, days: int) -> "DateBins":
         """Measure ``point``. One count per occupied bin is fetched, however many rows there are."""
-        dated = dates.where(as_column(point).isNotNull())
-        counts = dict(dated.groupBy(day_bin(day_index(point), days)).count().collect())
+        binned = dates.groupBy(F.expr(_bin_of(quoted(point), days)))
+        counts = {number: rows for number, rows in binned.count().collect() if number is not None}
         bins = sorted(counts) or [0]
         gaps = [(a, b) for a, b in pairwise(bins) if b - a > _SMALLEST_GAP_SKIPPED]
         widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[:_MOST_GAPS_SKIPPED])
@@ -43,21 +43,23 @@ class DateBins:
         lasts = [*(before for before, _ in widest), bins[-1]]
         return cls(days, tuple(zip(firsts, lasts)), sum(counts.values()))
 
-    def explode(self, ranges: DataFrame, first_day: Column, last_day: Column, name: str) -> DataFrame:
-        """One row per range and bin that it touches. The bounds are non-null day indexes."""
-        clipped = [
-            (f"greatest(_first, {first})", f"least(_last, {last})") for first, last in self.stretches
-        ]
-        bins = ", ".join(f"if({a} <= {b}, sequence({a}, {b}), array())" for a, b in clipped)
+    def explode(self, ranges: DataFrame, start: str, end: str, name: str) -> DataFrame:
+        """One row per range and bin that it touches. Null or reversed ranges touch none."""
+        clipped = [(f"greatest(_first, {a})", f"least(_last, {b})") for a, b in self.stretches]
+        bins = [f"if({a} <= {b}, sequence({a}, {b}), array())" for a, b in clipped]
+        touched = bins[0] if len(bins) == 1 else f"concat({', '.join(bins)})"
+        first, last = (_bin_of(quoted(bound), self.days) for bound in (start, end))
         return (
-            ranges.withColumns(
-                {"_first": day_bin(first_day, self.days), "_last": day_bin(last_day, self.days)}
-            )
-            .withColumn(name, F.expr(f"explode(concat({bins}))"))
-            .drop("_first", "_last")
+            ranges.where(f"{quoted(start)} <= {quoted(end)}")
+            .selectExpr("*", f"{first} AS _first", f"{last} AS _last")
+            .selectExpr("* EXCEPT (_first, _last)", f"explode({touched}) AS {name}")
         )
 
 
+def _bin_of(moment: str, days: int) -> str:
+    return f"int(floor(unix_date(date({moment})) / {days}))"
+
+
 def date_range_join(
     intervals: DataFrame,
     dates: DataFrame,
@@ -74,14 +76,19 @@ def date_range_join(
     found twice. ``dates`` is broadcast only if it is small.
     """
     bins = DateBins.of(dates, point, bin_days)
-    ordered = intervals.where(as_column(start) <= as_column(end))
-    binned = dates.withColumn("_bin", day_bin(day_index(point), bin_days))
-    columns = [*intervals.columns, *(name for name in dates.columns if name not in on)]
+    partners = {name: f"_on_{i}" for i, name in enumerate(on)}
+    points = dates.withColumnsRenamed(partners).selectExpr(
+        "*", f"{_bin_of(quoted(point), bin_days)} AS _point_bin"
+    )
+    matches = [
+        *(f"{quoted(name)} = {partners[name]}" for name in tenant_last(on)),
+        "_bin = _point_bin",
+        f"{quoted(start)} <= {quoted(point)} AND {quoted(point)} <= {quoted(end)}",
+    ]
     return (
-        bins.explode(ordered, day_index(start), day_index(end), "_bin")
-        .join(broadcast_if_small(binned, bins.row_count), ["_bin", *on])
-        .where(as_column(point).between(as_column(start), as_column(end)))
-        .selectExpr(*map(quoted, columns))
+        bins.explode(intervals, start, end, "_bin")
+        .join(broadcast_if_small(points, bins.row_count), F.expr(" AND ".join(matches)))
+        .drop("_bin", "_point_bin", *partners.values())
     )
 
 

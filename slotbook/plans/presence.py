@@ -49,7 +49,8 @@ def child_presence(tables: Tables, slots: DataFrame) -> DataFrame:
     """The minutes that ``slots`` book per child and day, as pieces that do not overlap."""
     weekly = salted_join(slots, child_schedules(tables), SCHEDULE_KEY)
     dated = dated_slots(weekly, tables.calendar_days)
-    return disjoint_intervals(dated, CHILD_DAY, "in_minute", "out_minute")
+    keys = ["person_id", "service_date", *SCHOOL_KEY]
+    return disjoint_intervals(dated, keys, "in_minute", "out_minute")
 
 
 def weekday_minutes(slots: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotbook.functions.dates import LAST_DAY_INDEX, day_index, midnight, wall_clock
@@ -10,7 +10,7 @@ from slotbook.functions.numbers import minutes_to_hours, slot_minutes
 from slotbook.operators.bands import band_lookup
 from slotbook.operators.frames import union_all
 from slotbook.operators.joins import salted_join, splittable_join
-from slotbook.operators.ordering import with_next
+from slotbook.operators.ordering import in_order, with_next
 from slotbook.operators.ranges import date_range_join
 from slotbook.plans import stages
 from slotbook.plans.daily import AS_OF
@@ -113,7 +113,7 @@ def effective_schedule_periods(spark: SparkSession, source: Source) -> DataFrame
     turns = spans.select(*PLACEMENT_KEY, turning_days).where(F.col("first_day") <= end_of_time)
     turns = materialize(turns.distinct(), "turns")
     claims = date_range_join(spans, turns, "from_day", "to_day", "first_day", PLACEMENT_KEY, 56)
-    timeline = Window.partitionBy(*PLACEMENT_KEY).orderBy("first_day")
+    timeline = in_order(PLACEMENT_KEY, "first_day")
     return (
         union_all([claims, turns])
         .groupBy(*PLACEMENT_KEY, "first_day")

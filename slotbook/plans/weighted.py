@@ -10,12 +10,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotbook.functions.bits import bit, has_bit
 from slotbook.functions.dates import WEEKDAYS
 from slotbook.functions.numbers import from_hundredths, minutes_to_hours, to_hundredths
 from slotbook.operators.bands import band_join
 from slotbook.operators.frames import tally
-from slotbook.operators.joins import splittable_join
+from slotbook.operators.joins import splittable_join, tenant_join
 from slotbook.operators.ranges import days_in_force
 from slotbook.plans.stages import FTE_OVERFLOW, rounded_bands
 from slotbook.schemas import PLACEMENT_KEY, SCHEDULE_KEY, SCHOOL_KEY
@@ -34,9 +33,8 @@ def counted_placements(tables: Tables) -> DataFrame:
     ``school_source_db`` is the tenant of the school's row, which need not be the placement's.
     """
     enrolled = tally(PLACEMENT_KEY, types=typed_placements(tables), enrollments=tables.enrollment)
-    children = tally(["child_school_id", "person_id", "school_id"], children=tables.child_school)
-    schools = tally(SCHOOL_KEY, schools=tables.schools)
-    roster = children.join(schools.withColumnRenamed("source_db", "school_source_db"), "school_id")
+    schools = tables.schools.groupBy("school_id", F.expr("source_db AS school_source_db")).count()
+    roster = tables.child_school.join(schools, "school_id")
     return (
         enrolled.where("types > 0 AND enrollments > 0")
         .join(roster, "child_school_id")
@@ -45,7 +43,7 @@ def counted_placements(tables: Tables) -> DataFrame:
             "person_id",
             "school_id",
             "school_source_db",
-            "types * enrollments * children * schools AS copies",
+            "types * enrollments * count AS copies",
         )
     )
 
@@ -66,7 +64,7 @@ def weekly_profiles(slots: DataFrame, bands: DataFrame) -> DataFrame:
         .agg(
             sum_by_weekday("1").alias("rows_by_day"),
             sum_by_weekday("hundredths").alias("hundredths_by_day"),
-            F.bit_or(F.when(F.col("fte_overflows"), bit("day_number"))).alias("overflow_days"),
+            F.expr("bit_or(if(fte_overflows, shiftleft(1, day_number), 0)) AS overflow_days"),
         )
     )
 
@@ -98,48 +96,47 @@ class FactWeights:
 
         A ``sign`` column, if there is one, multiplies the weight: -1 takes a schedule back.
         """
-        placed = schedules.where("applies_from <= applies_to").join(
-            self.placements, list(PLACEMENT_KEY)
-        )
+        valid = schedules.where("applies_from <= applies_to")
+        placed = tenant_join(valid, self.placements, "child_school_id")
         if "sign" in schedules.columns:
             placed = placed.withColumn("copies", F.expr("copies * sign"))
         return splittable_join(placed, self.profiles, SCHEDULE_KEY)
 
     def days(self, schedules: DataFrame, by_school: bool = False) -> DataFrame:
-        """One row per schedule and calendar row with facts: ``fact_rows`` and ``hundredths``.
+        """The ``counted_days`` of these schedules."""
+        return counted_days(self.weeks(schedules), self.calendar, by_school)
 
-        ``by_school`` gathers each school's schedules before they fan out into days, so that an
-        aggregate by school does most of its work before its shuffle. Spark splits a school
-        that is too large for one task.
-        """
-        weeks = self.weeks(schedules)
-        if by_school:
-            weeks = weeks.hint("rebalance", *SCHOOL_KEY)
-        overflows = F.when(has_bit("overflow_days", "day_number"), F.raise_error(FTE_OVERFLOW))
-        return (
-            days_in_force(weeks, self.calendar)
-            .where("rows_by_day[day_number - 1] > 0")
-            .withColumns(
-                {
-                    "fact_rows": F.expr("copies * rows_by_day[day_number - 1]"),
-                    "hundredths": overflows.otherwise(
-                        F.expr("copies * hundredths_by_day[day_number - 1]")
-                    ),
-                }
-            )
+
+def counted_days(weeks: DataFrame, calendar: DataFrame, by_school: bool = False) -> DataFrame:
+    """One row per schedule and calendar row with facts: ``fact_rows`` and their ``hundredths``.
+
+    ``by_school`` gathers each school's schedules before they fan out into days, so that an
+    aggregate by school does most of its work before its shuffle. Spark splits a school that is
+    too large for one task.
+    """
+    if by_school:
+        weeks = weeks.hint("rebalance", *SCHOOL_KEY)
+    return (
+        days_in_force(weeks, calendar)
+        .where("rows_by_day[day_number - 1] > 0")
+        .selectExpr(
+            "*",
+            "copies * rows_by_day[day_number - 1] AS fact_rows",
+            f"if(getbit(overflow_days, day_number) = 1, raise_error('{FTE_OVERFLOW}'),"
+            " copies * hundredths_by_day[day_number - 1]) AS hundredths",
         )
+    )
 
 
 def fact_days(tables: Tables, by_school: bool = False) -> DataFrame:
-    """The daily facts in counted form; see ``FactWeights.days``."""
+    """All daily facts as ``counted_days``."""
     return FactWeights.of(tables).days(tables.schedules, by_school)
 
 
 def add_up(days: DataFrame, *keys: Column | str) -> DataFrame:
     """Sum ``fact_rows`` and ``hundredths`` by ``keys``."""
-    return days.groupBy(*keys).agg(
-        F.sum("fact_rows").alias("fact_rows"), F.sum("hundredths").alias("hundredths")
-    )
+    sums = F.expr("sum(fact_rows) AS fact_rows"), F.expr("sum(hundredths) AS hundredths")
+    return days.groupBy(*keys).agg(*sums)
 
 
 def with_fte_sum(totals: DataFrame) -> DataFrame:

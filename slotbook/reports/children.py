@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slotbook.functions.bits import bit
 from slotbook.functions.dates import day_bin, day_index
 from slotbook.functions.numbers import from_hundredths
-from slotbook.operators.ordering import with_next
+from slotbook.operators.ordering import in_order, with_next
 from slotbook.plans.weighted import fact_days
 from slotbook.schemas import PLACEMENT_KEY
 from slotbook.sources.tables import Source, open_tables
@@ -36,7 +36,7 @@ def child_attendance_spells(spark: SparkSession, source: Source) -> DataFrame:
             F.sum("hundredths").alias("hundredths"),
         )
     )
-    timeline = Window.partitionBy(*CHILD).orderBy("block")
+    timeline = in_order(CHILD, "block")
     after_break = F.datediff("first_day", F.lag("last_day").over(timeline)) > SPELL_GAP_DAYS
     breaks_so_far = F.count_if("after_break").over(timeline.rowsBetween(Window.unboundedPreceding, 0))
     return (

@@ -1,12 +1,15 @@
 """FTE per school, by day and by month."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotbook.functions.bits import bit, has_bit
 from slotbook.functions.numbers import from_hundredths
 from slotbook.operators.frames import union_all
-from slotbook.plans.weighted import add_up, fact_days, school_day_totals
+from slotbook.operators.ordering import in_order
+from slotbook.plans.weighted import FactWeights, add_up, counted_days, fact_days, school_day_totals
 from slotbook.schemas import SCHOOL_KEY
 from slotbook.scratch import materialize
 from slotbook.sources.tables import Source, Tables, open_tables
@@ -30,11 +33,13 @@ def school_daily_fte(spark: SparkSession, source: Source) -> DataFrame:
     A child's days are de-duplicated a month at a time, as bit sets, so no shuffle carries a row
     per child and day.
     """
-    days = fact_days(open_tables(spark, source), by_school=True)
+    tables = open_tables(spark, source)
+    weeks = FactWeights.of(tables).weeks(tables.schedules).hint("rebalance", *SCHOOL_KEY)
+    days = counted_days(materialize(weeks, "schedule-weeks"), tables.calendar_days)
     child_days = (
         _child_months(days)
         .hint("rebalance", *SCHOOL_KEY)
-        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .withColumn("day", F.expr("explode(sequence(0, 30))"))
         .where(has_bit("days", "day"))
         .select(*SCHOOL_KEY, F.date_add("service_month", "day").alias("service_date"), "person_id")
     )
@@ -51,37 +56,33 @@ def school_daily_fte(spark: SparkSession, source: Source) -> DataFrame:
 
 def monthly_fte_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly FTE by school, with subtotals by tenant and by month, and a grand total."""
-    months = _child_months(fact_days(open_tables(spark, source)))
-    level = F.expr(
-        "CASE grouping_id() WHEN 0 THEN 'school' WHEN 1 THEN 'tenant' WHEN 3 THEN 'month'"
-        " ELSE 'total' END"
-    )
-    report = (
-        months.withColumn("child_tenant", F.col("source_db"))
+    levels = (
+        _child_months(fact_days(open_tables(spark, source), by_school=True))
+        .withColumn("child_tenant", F.col("source_db"))
         .rollup("service_month", *SCHOOL_KEY)
         .agg(
-            level.alias("rollup_level"),
-            from_hundredths(F.sum("hundredths")).alias("fte_sum"),
-            F.count_distinct("child_tenant", "person_id").alias("children"),
-            F.bit_count(F.bit_or("days")).cast("long").alias("days_of_month"),
+            F.expr("decode(grouping_id(), 0, 'school', 1, 'tenant', 3, 'month', 'total') AS level"),
+            F.expr("sum(hundredths) AS hundredths"),
+            F.expr("count(DISTINCT child_tenant, person_id) AS children"),
+            F.expr("bit_count(bit_or(days)) AS days"),
         )
     )
-    all_days = (
-        months.groupBy("service_month")
-        .agg(F.bit_count(F.bit_or("days")).alias("days"))
-        .agg(F.sum("days"))
-    )
-    service_days = F.when(F.col("rollup_level") == "total", all_days.scalar()).otherwise(
-        F.col("days_of_month")
-    )
-    return report.withColumn("service_days", service_days).selectExpr(
-        "rollup_level",
-        "service_month",
+    # A bit set holds the days of one month, so the grand total takes its days from the months.
+    parts = levels.selectExpr(
         *SCHOOL_KEY,
-        "fte_sum",
-        "children",
-        "service_days",
-        "CAST(fte_sum AS DOUBLE) / service_days AS avg_daily_fte",
+        """stack(2, level, service_month, hundredths, children, if(level = 'total', 0, days),
+                    if(level = 'month', 'total', NULL), NULL, 0L, 0L, days)
+           AS (rollup_level, service_month, hundredths, children, days)""",
+    )
+    return (
+        parts.where("rollup_level IS NOT NULL")
+        .groupBy("rollup_level", "service_month", *SCHOOL_KEY)
+        .agg(
+            from_hundredths(F.sum("hundredths")).alias("fte_sum"),
+            F.sum("children").alias("children"),
+            F.sum("days").alias("service_days"),
+        )
+        .withColumn("avg_daily_fte", F.expr("double(fte_sum) / service_days"))
     )
 
 
@@ -113,16 +114,12 @@ def top_schools_by_month(spark: SparkSession, source: Source, places: int = 3) -
     )
 
 
-def _school_timeline():
-    return Window.partitionBy(*SCHOOL_KEY).orderBy("service_date")
-
-
 def _every_school_day(tables: Tables) -> DataFrame:
     """``hundredths`` for each day from a school's first fact to its last, 0 on days without.
 
     With one row per day, a window over a school is bounded however many children it has.
     """
-    next_day = F.lead("service_date").over(_school_timeline())
+    next_day = F.lead("service_date").over(in_order(SCHOOL_KEY, "service_date"))
     return (
         school_day_totals(tables)
         .withColumn("idle_days", F.coalesce(F.datediff(next_day, "service_date") - 1, F.lit(0)))
@@ -137,7 +134,7 @@ def _every_school_day(tables: Tables) -> DataFrame:
 
 def school_fte_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each school's daily FTE without gaps, its 28-day mean, and the same weekday a year before."""
-    timeline = _school_timeline()
+    timeline = in_order(SCHOOL_KEY, "service_date")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
     days = _every_school_day(open_tables(spark, source)).withColumns(
         {"running": F.sum("hundredths").over(so_far), "day_no": F.row_number().over(timeline)}
@@ -160,23 +157,28 @@ def school_day_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     and 1. The medians are taken in ten-thousandths of an FTE, in which they are whole numbers.
     """
 
-    def median_of_eight(values: list[str]) -> Column:
-        ranked = f"sort_array(array({', '.join(values)}))"
-        return F.expr(f"({ranked}[3] + {ranked}[4]) DIV 2")
+    def with_median(days: DataFrame, values: Iterable[str], name: str) -> DataFrame:
+        # The one-row explode keeps Spark from copying the sort into each use of its result.
+        ranked = days.selectExpr("*", f"explode(array(sort_array(array({', '.join(values)})))) AS r")
+        return ranked.selectExpr("* EXCEPT (r)", f"(r[3] + r[4]) DIV 2 AS {name}")
 
     def in_fte(name: str) -> Column:
         return F.expr(f"CAST(CAST({name} AS DECIMAL(18, 0)) * 0.0001BD AS DECIMAL(20, 4)) AS {name}")
 
-    weeks = {
-        f"week_{n}": F.lag("hundredths", 7 * n).over(_school_timeline()) * 100 for n in range(1, 9)
-    }
-    return (
+    timeline = in_order(SCHOOL_KEY, "service_date")
+    weeks = {f"week_{n}": F.lag("level", 7 * n).over(timeline) for n in range(1, 9)}
+    listed = ", ".join(weeks)
+    candidates = (
         _every_school_day(open_tables(spark, source))
+        .withColumn("level", F.expr("hundredths * 100"))
         .withColumns(weeks)
         .where("week_8 IS NOT NULL")
-        .withColumn("usual_fte", median_of_eight(list(weeks)))
-        .withColumn("spread", median_of_eight([f"abs({week} - usual_fte)" for week in weeks]))
-        .where("abs(hundredths * 100 - usual_fte) > 3 * greatest(spread, 10000)")
+        .where(f"greatest(level - least({listed}), greatest({listed}) - level) > 3 * 10000")
+    )
+    usual = with_median(candidates, weeks, "usual_fte")
+    return (
+        with_median(usual, (f"abs({week} - usual_fte)" for week in weeks), "spread")
+        .where("abs(level - usual_fte) > 3 * greatest(spread, 10000)")
         .select(
             *SCHOOL_KEY,
             "service_date",

@@ -15,7 +15,6 @@ _DIALECT = {
     "sep": SEPARATOR,
     "header": True,
     "escape": '"',
-    "timestampNTZFormat": TIME_FORMAT,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -38,7 +37,8 @@ def write_export(extract: DataFrame, path: str) -> str:
     spelled = extract.withColumn("hours_worked", F.expr(_PLAIN_HOURS))
     (
         spelled.selectExpr(*(f"{name} AS {header}" for header, name in EXPORT_HEADERS.items()))
-        .write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
+        .write.options(**_DIALECT, emptyValue="", timestampNTZFormat=TIME_FORMAT)
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(publication.folder / folder)
     )
     publication.publish(base, {"folder": folder})

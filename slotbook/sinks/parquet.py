@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +20,10 @@ from slotbook.sinks.target import TableExistsError, Target
 Marks = Mapping[str, int]
 
 _LABEL = "_part"
-_NO_VALUE = "none"
+_STRAY_ROWS = "some rows belong outside the partitions that are being replaced"
+
+# What Spark calls the partition of a null value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def hash_buckets(*keys: str, buckets: int = 8) -> str:
@@ -107,11 +110,12 @@ class ParquetTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The labels of the partitions that ``rows`` belong in."""
-        return [row[0] for row in rows.select(self._label()).distinct().collect()]
+        values = self._with_partition(rows).select(_LABEL).distinct()
+        return [row[0] or _NO_VALUE for row in values.selectExpr(f"string({_LABEL})").collect()]
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """``rows`` shuffled so that writing them gives few files. Large partitions are split."""
-        return rows.withColumn(_LABEL, self._label()).hint("rebalance", _LABEL).drop(_LABEL)
+        return self._with_partition(rows).hint("rebalance", _LABEL).drop(_LABEL)
 
     def merge(
         self,
@@ -148,9 +152,8 @@ class ParquetTable:
     def _partitioning(self) -> str | None:
         return self._publication.latest().content.get("partition_by", self._partition_by)
 
-    def _label(self) -> Column:
-        value = f"CAST({self._partitioning() or 'NULL'} AS STRING)"
-        return F.expr(f"coalesce(nullif({value}, ''), '{_NO_VALUE}')")
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{self._partitioning() or 'string(NULL)'} AS {_LABEL}")
 
     def _partition_folders(self, written: str) -> dict[str, str]:
         names = self._publication.folder.entries(written)
@@ -170,7 +173,7 @@ class ParquetTable:
         schema = StructType.fromJson(base.content["schema"]) if base.number else rows.schema
         written = self._write_files(conform(rows, schema), replaced)
         if replaced and written.keys() - set(replaced):
-            raise ValueError("some rows belong outside the partitions that are being replaced")
+            raise ValueError(_STRAY_ROWS)
         partitions = {
             label: list(folders)
             for label, folders in base.content.get("partitions", {}).items()
@@ -187,13 +190,14 @@ class ParquetTable:
         if self._partitioning() is None:
             rows.write.parquet(path)
             return {_NO_VALUE: folder}
-        if replaced and len(replaced) == 1:
+        if replaced and len(replaced) == 1 and _NO_VALUE not in replaced:
             # A single partition needs none of the sorting that a partitioned write does.
             (label,) = replaced
-            inside = F.assert_true(self._label() == label, f"a row belongs outside partition {label}")
-            rows.where(inside.isNull()).write.parquet(path)
-            return {} if self.spark.read.schema(rows.schema).parquet(path).isEmpty() else {label: folder}
-        rows.withColumn(_LABEL, self._label()).write.partitionBy(_LABEL).parquet(path)
+            inside = F.expr(self._partitioning()) == label
+            rows.where(F.assert_true(inside, _STRAY_ROWS).isNull()).write.parquet(path)
+            is_empty = self.spark.read.schema(rows.schema).parquet(path).isEmpty()
+            return {} if is_empty else {label: folder}
+        self._with_partition(rows).write.partitionBy(_LABEL).parquet(path)
         return self._partition_folders(folder)
 
     def _publish(

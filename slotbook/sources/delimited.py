@@ -60,8 +60,9 @@ def split_fields(line: Column | str) -> Column:
     )
 
 
-def parse_field(text: Column, dtype: DataType) -> Column:
+def parse_field(name: str, dtype: DataType) -> Column:
     """The value of a field, or null if it is empty or not a well-written value of ``dtype``."""
     if dtype == schemas.TEXT:
-        return F.when(text != "", text)
-    return F.when(text.rlike(SPELLINGS[dtype]), text.try_cast(dtype))
+        return F.expr(f"if({name} <> '', {name}, NULL)")
+    value = f"try_cast({name} AS {dtype.simpleString()})"
+    return F.expr(f"if({name} RLIKE r'{SPELLINGS[dtype]}', {value}, NULL)")

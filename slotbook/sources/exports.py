@@ -69,17 +69,15 @@ def parse_exports(lines: DataFrame) -> ParsedExports:
     rejected for broken quoting, a wrong number of fields, or a value that does not fit its type.
     """
     headers = _headers(lines)
-    positions = F.transform(
-        F.lit(list(EXPORT_HEADERS)), lambda name: (F.array_position("header", name) - 1).cast("int")
-    )
+    found_at = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in EXPORT_HEADERS)
     columns = schemas.EXTRACT.fields
     texts = {f"{c.name}_text": F.expr(f"get(fields, positions[{i}])") for i, c in enumerate(columns)}
-    values = {c.name: parse_field(F.col(f"{c.name}_text"), c.dataType) for c in columns}
+    values = {c.name: parse_field(f"{c.name}_text", c.dataType) for c in columns}
     bad_values = " ".join(
         f"WHEN {name} IS NULL AND {name}_text <> '' THEN 'bad_{name}'" for name in values
     )
     judged = materialize(
-        _fields(lines, headers.withColumn("positions", positions))
+        _fields(lines, headers.selectExpr("*", f"array({found_at}) AS positions"))
         .withColumns(texts)
         .withColumns(values)
         .withColumn("reason", F.expr(f"coalesce(shape_fault, CASE {bad_values} END)"))
@@ -93,8 +91,16 @@ def parse_exports(lines: DataFrame) -> ParsedExports:
         ),
         "export-lines",
     )
-    like_header = judged.where("repeats_header")
-    body = judged.where("NOT repeats_header").union(like_header.exceptAll(like_header.distinct()))
+    later_headers = (
+        judged.where("repeats_header")
+        .selectExpr("struct(*) AS record")
+        .groupBy("record")
+        .count()
+        .where("count > 1")
+        .selectExpr("record", "explode(sequence(2, count))")
+        .select("record.*")
+    )
+    body = judged.where("NOT repeats_header").union(later_headers)
     return ParsedExports(
         files=headers.select("file_name"),
         accepted=body.where("reason IS NULL").select("file_name", *values),
@@ -108,9 +114,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     Lines with broken quoting or a wrong number of fields are left out.
     """
     headers = _headers(lines)
-    cell = F.col("cell")
     fits = (
-        F.bool_and(parse_field(cell, dtype).isNotNull()).alias(f"fits_{name}")
+        F.bool_and(parse_field("cell", dtype).isNotNull()).alias(f"fits_{name}")
         for name, dtype in INFERRED_TYPES.items()
     )
     seen = (
@@ -120,7 +125,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
             "repeats_header",
             "posexplode(if(shape_fault IS NULL, fields, NULL)) AS (position, cell)",
         )
-        .where(cell != "")
+        .where("cell <> ''")
         .groupBy("file_path", "position", "repeats_header")
         .agg(F.expr("count(*) - int(repeats_header) AS filled"), *fits)
         .where("filled > 0")
