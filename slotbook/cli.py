@@ -16,6 +16,7 @@ from slotbook.jobs.task_flow import TASKS, TaskFlow
 from slotbook.plans import stages
 from slotbook.plans.weighted import fact_days
 from slotbook.schemas import SCHEDULE_KEY
+from slotbook.scratch import tidy_scratch
 from slotbook.session import session_builder
 from slotbook.settings import Settings
 from slotbook.sinks.exports import write_export
@@ -231,7 +232,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         settings = Settings.from_file(args.settings, **overrides)
         spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
-        args.method(Commands(spark, settings, args))
+        with tidy_scratch(spark):
+            args.method(Commands(spark, settings, args))
     except Exception:
         log.exception("the command failed")
         return 1

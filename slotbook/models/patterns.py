@@ -16,9 +16,10 @@ def weekly_pattern_clusters(spark: SparkSession, source: Source, patterns: int =
     The model is fitted on the distinct weeks, weighted by how many schedules have each.
     """
     weeks = materialize(weekday_minutes(open_tables(spark, source).schedule_detail), "weeks")
-    if weeks.isEmpty():
+    distinct = materialize(weeks.groupBy(*WEEKDAY_MINUTES).count(), "distinct-weeks")
+    if distinct.count() < 2:
         return weeks.withColumn("cluster_id", F.lit(0))
     features = array_to_vector(F.array(*WEEKDAY_MINUTES).cast("array<double>"))
-    distinct = weeks.groupBy(*WEEKDAY_MINUTES).count().withColumn("features", features)
-    model = KMeans(k=patterns, weightCol="count", predictionCol="cluster_id", seed=0, tol=1.0).fit(distinct)
+    k_means = KMeans(k=patterns, weightCol="count", predictionCol="cluster_id", seed=0, tol=1.0)
+    model = k_means.fit(distinct.withColumn("features", features))
     return model.transform(weeks.withColumn("features", features)).drop("features")

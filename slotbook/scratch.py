@@ -1,10 +1,15 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_materialized: ContextVar[list[str]] = ContextVar("materialized")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -34,5 +39,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
+    _materialized.get([]).append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def tidy_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that ``materialize`` made inside it, and no others.
+
+    Frames that were built in the block cannot be used after it.
+    """
+    made_here: list[str] = []
+    outer = _materialized.set(made_here)
+    try:
+        yield
+    finally:
+        _materialized.reset(outer)
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made_here):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -22,7 +22,7 @@ _DIALECT = {
 # Java writes very large and very small doubles with an exponent, which readers would reject.
 _PLAIN_HOURS = (
     "if(hours_worked <> 0 AND abs(hours_worked) NOT BETWEEN 0.001 AND 9999999,"
-    " format_string('%.24f', CAST(hours_worked AS DECIMAL(38, 24))), string(hours_worked))"
+    " string(CAST(hours_worked AS DECIMAL(38, 24))), string(hours_worked))"
 )
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from slotbook.folders import Folder
+from slotbook.scratch import tidy_scratch
 from slotbook.sinks.parquet import ParquetTable
-from slotbook.sinks.publishing import Folder
 
 
 @dataclass(frozen=True)
@@ -47,11 +48,12 @@ class Feed:
         return self._reader(spark).text(self.folder)
 
     def start(self, stream: DataFrame, handle: Callable[[Batch], None]) -> StreamingQuery:
-        """Call ``handle`` for each batch of ``stream``."""
+        """Call ``handle`` for each batch of ``stream``. A batch's scratch data ends with it."""
         progress = Folder(stream.sparkSession, self.checkpoint)
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            handle(Batch(rows, progress.read_json("metadata")["id"], number))
+            with tidy_scratch(stream.sparkSession):
+                handle(Batch(rows, progress.read_json("metadata")["id"], number))
 
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)

@@ -23,10 +23,11 @@ def stream_facts(
     """
     placed = stages.placed_schedules(tables).where("applies_from <= applies_to")
     placed = materialize(placed, "placed-schedules")
+    calendar, bands = tables.calendar_days, tables.fte_bands
     facts.create(schemas.in_memory_layout(schemas.FACTS))
 
     def append_facts(batch: Batch) -> None:
         slots = stages.extract_slots(batch.rows, placed, run_ts)
-        batch.append_once(facts, stages.slot_facts(slots, tables.calendar_days, tables.fte_bands))
+        batch.append_once(facts, stages.slot_facts(slots, calendar, bands))
 
     return feed.start(feed.rows(spark, schemas.SLOTS), append_facts)
