@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from slotbook.functions.numbers import from_hundredths, minutes_to_hours, slot_minutes, to_hundredths
 from slotbook.operators.bands import band_join
 from slotbook.operators.frames import union_all
-from slotbook.operators.joins import splittable_join
-from slotbook.operators.ranges import days_in_force
+from slotbook.operators.joins import salted_join
+from slotbook.operators.recurrence import over_weekdays, periods_in_force
 from slotbook.plans.stages import checked_fte, rounded_bands, with_rounded_fte
-from slotbook.plans.weighted import add_up, counted_placements, sum_by_weekday
+from slotbook.plans.weighted import add_up, counted_placements
 from slotbook.schemas import PLACEMENT_KEY, SCHEDULE_KEY
 from slotbook.scratch import materialize
 from slotbook.sources.band_files import check_band_files, usable_bands
@@ -83,14 +83,15 @@ def band_revision_impact(spark: SparkSession, source: Source) -> DataFrame:
 def _occurrences_by_length(tables: Tables) -> DataFrame:
     """Per tenant and ``hours_worked``, the ``fact_rows`` that one matching band would give."""
     placed = tables.schedules.join(counted_placements(tables), list(PLACEMENT_KEY))
+    counts = over_weekdays("sum(copies * calendar_copies * bit_count(days_by_weekday[{i}]))", ",")
     recurrences = (
-        days_in_force(placed, tables.calendar_days)
+        periods_in_force(placed, tables.calendar_days)
         .groupBy(*SCHEDULE_KEY)
-        .agg(sum_by_weekday("copies").alias("recurrences"))
+        .agg(F.expr(f"array({counts}) AS recurrences"))
     )
     slots = tables.schedule_detail.where("day_number BETWEEN 1 AND 7")
     return (
-        splittable_join(slots, recurrences, SCHEDULE_KEY)
+        salted_join(slots, recurrences, SCHEDULE_KEY)
         .groupBy("source_db", minutes_to_hours().alias("hours_worked"))
         .agg(F.expr("sum(recurrences[day_number - 1]) AS fact_rows"))
         .where("fact_rows > 0")

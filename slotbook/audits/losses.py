@@ -1,16 +1,16 @@
 """The slots that give no fact, and the booked days that no enrollment backs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotbook import schemas
 from slotbook.functions.bits import bit, bit_span, has_bit, highest_bit, lowest_bit
-from slotbook.functions.dates import day_bin, day_index
 from slotbook.functions.numbers import minutes_to_hours
 from slotbook.operators.bands import band_lookup
 from slotbook.operators.frames import tally, union_all
-from slotbook.operators.joins import splittable_join
-from slotbook.operators.ranges import DateBins, days_in_force
+from slotbook.operators.joins import salted_join, splittable_join
+from slotbook.operators.ranges import DateBins
+from slotbook.operators.recurrence import LONGEST_PERIOD, over_weekdays, periods_in_force
 from slotbook.plans.presence import enrolled_ranges
 from slotbook.plans.weighted import typed_placements
 from slotbook.schemas import PLACEMENT_KEY, SCHEDULE_KEY
@@ -20,8 +20,6 @@ from slotbook.sources.tables import Source, Tables, open_tables
 # The matches that a schedule must pass, in order, named for what its slots lack if it fails.
 PLACEMENT_CHECKS = ("no_type", "no_enrollment", "no_placement", "no_school")
 
-_BLOCK_DAYS = 62
-
 
 def slot_drop_reasons(spark: SparkSession, source: Source, quarantine: str | None = None) -> DataFrame:
     """Every slot that gives no fact, with the first match that it fails.
@@ -49,7 +47,7 @@ def dropped_slots(tables: Tables) -> DataFrame:
         .when(F.isnull("banded"), "no_band")
     )
     return (
-        splittable_join(slots, _schedule_progress(tables), SCHEDULE_KEY, "left")
+        salted_join(slots, _schedule_progress(tables), SCHEDULE_KEY, "left")
         .select(*schemas.SLOTS.names, reason.alias("reason"))
         .where("reason IS NOT NULL")
     )
@@ -73,10 +71,11 @@ def _schedule_progress(tables: Tables) -> DataFrame:
         ),
     )
     complete = schedules.where(F.col("passed") == len(PLACEMENT_CHECKS))
+    weekdays = over_weekdays("if(days_by_weekday[{i}] <> 0, shiftleft(2, {i}), 0)", "|")
     return (
-        union_all([schedules, days_in_force(complete, tables.calendar_days)])
+        union_all([schedules, periods_in_force(complete, tables.calendar_days)])
         .groupBy(*SCHEDULE_KEY)
-        .agg(F.max("passed").alias("passed"), F.bit_or(bit("day_number")).alias("weekdays"))
+        .agg(F.expr("max(passed) AS passed"), F.expr(f"bit_or({weekdays}) AS weekdays"))
     )
 
 
@@ -89,22 +88,18 @@ def days_outside_enrollment(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     blocks = (
         union_all([_booked_blocks(tables), _enrolled_blocks(tables)])
-        .groupBy(*PLACEMENT_KEY, "block")
+        .groupBy(*PLACEMENT_KEY, "period_start")
         .agg(F.bit_or("booked").alias("booked"), F.bit_or("enrolled").alias("enrolled"))
         .where("booked IS NOT NULL")
         .withColumn("uncovered", F.expr("booked & ~coalesce(enrolled, 0)"))
     )
-
-    def day_of(position: Column) -> Column:
-        return F.date_from_unix_date(F.col("block") * _BLOCK_DAYS + position)
-
     return (
         blocks.groupBy(*PLACEMENT_KEY)
         .agg(
             F.sum(F.bit_count("booked")).alias("booked_days"),
             F.sum(F.bit_count("uncovered")).alias("uncovered_days"),
-            F.min(day_of(lowest_bit("uncovered"))).alias("first_uncovered"),
-            F.max(day_of(highest_bit("uncovered"))).alias("last_uncovered"),
+            F.min(F.date_add("period_start", lowest_bit("uncovered"))).alias("first_uncovered"),
+            F.max(F.date_add("period_start", highest_bit("uncovered"))).alias("last_uncovered"),
         )
         .where("uncovered_days > 0")
     )
@@ -116,17 +111,10 @@ def _booked_blocks(tables: Tables) -> DataFrame:
         .groupBy(*SCHEDULE_KEY)
         .agg(F.bit_or(bit("day_number")).alias("weekdays"))
     )
-    schedules = splittable_join(tables.schedules.dropna(subset=PLACEMENT_KEY), weekdays, SCHEDULE_KEY)
-    day = day_index("service_date")
-    return (
-        days_in_force(schedules, tables.calendar_days)
-        .where(has_bit("weekdays", "day_number"))
-        .select(
-            *PLACEMENT_KEY,
-            day_bin(day, _BLOCK_DAYS).alias("block"),
-            bit(F.pmod(day, _BLOCK_DAYS)).alias("booked"),
-        )
-    )
+    placed = splittable_join(tables.schedules.dropna(subset=PLACEMENT_KEY), weekdays, SCHEDULE_KEY)
+    booked = over_weekdays("getbit(weekdays, {i} + 1) * days_by_weekday[{i}]", "|")
+    blocks = periods_in_force(placed, tables.calendar_days, LONGEST_PERIOD)
+    return blocks.selectExpr(*PLACEMENT_KEY, "period_start", f"{booked} AS booked")
 
 
 def _enrolled_blocks(tables: Tables) -> DataFrame:
@@ -134,9 +122,10 @@ def _enrolled_blocks(tables: Tables) -> DataFrame:
         "*", "date_from_unix_date(first_day) AS begins", "date_from_unix_date(stop_day - 1) AS ends"
     )
     days = bit_span(
-        F.expr(f"greatest(first_day - block * {_BLOCK_DAYS}, 0)"),
-        F.expr(f"least(stop_day - block * {_BLOCK_DAYS}, {_BLOCK_DAYS}) - 1"),
+        F.expr(f"greatest(first_day - block * {LONGEST_PERIOD}, 0)"),
+        F.expr(f"least(stop_day - block * {LONGEST_PERIOD}, {LONGEST_PERIOD}) - 1"),
     )
-    bins = DateBins.of(tables.calendar_days, "cal_date", _BLOCK_DAYS)
+    bins = DateBins.of(tables.calendar_days, "cal_date", LONGEST_PERIOD)
     blocks = bins.explode(ranges, "begins", "ends", "block")
-    return blocks.select(*PLACEMENT_KEY, "block", days.alias("enrolled"))
+    start = F.expr(f"date_from_unix_date(block * {LONGEST_PERIOD}) AS period_start")
+    return blocks.select(*PLACEMENT_KEY, start, days.alias("enrolled"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotbook import schemas
 from slotbook.functions.numbers import from_hundredths
-from slotbook.plans.weighted import FactWeights, add_up, fact_days
+from slotbook.plans.weighted import FactWeights, add_up, counted_periods, fact_periods
 from slotbook.sources.tables import Source, open_tables
 
 
@@ -16,10 +16,10 @@ def cross_tenant_fte(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     weights = FactWeights.of(tables)
     strays = weights.placements.where("school_source_db IS DISTINCT FROM source_db")
-    days = replace(weights, placements=strays).days(tables.schedules)
+    weeks = replace(weights, placements=strays).weeks(tables.schedules)
     key = ["source_db", "school_source_db", "school_id"]
     return (
-        add_up(days, *key, "person_id")
+        add_up(counted_periods(weeks, tables.calendar_days), *key, "person_id")
         .groupBy(*key)
         .agg(
             F.sum("fact_rows").alias("fact_rows"),
@@ -47,8 +47,8 @@ def collated_tenant_fte(spark: SparkSession, source: Source) -> DataFrame:
             if "source_db" in schema.names
         }
     )
-    loose = add_up(fact_days(collated), F.col("source_db").alias("tenant"))
-    exact = add_up(add_up(fact_days(tables), "source_db"), plain_tenant().alias("tenant"))
+    loose = add_up(fact_periods(collated), F.col("source_db").alias("tenant"))
+    exact = add_up(add_up(fact_periods(tables), "source_db"), plain_tenant().alias("tenant"))
     return loose.join(exact.toDF("tenant", "exact_rows", "exact_hundredths"), "tenant", "left").select(
         "tenant",
         F.zeroifnull("exact_rows").alias("exact_rows"),

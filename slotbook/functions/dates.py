@@ -27,11 +27,6 @@ def day_index(value: Column | str) -> Column:
     return F.unix_date(as_column(value).cast("date"))
 
 
-def day_bin(index: Column | str, days: int) -> Column:
-    """Which stretch of ``days`` days a day index falls in."""
-    return F.floor(as_column(index) / days).cast("int")
-
-
 def midnight(index: Column | str) -> Column:
     """The first instant of the day with this index."""
     return F.date_from_unix_date(index).cast("timestamp_ntz")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from slotbook import schemas
 from slotbook.functions.dates import to_day
 from slotbook.operators.conversion import checked, conform
-from slotbook.operators.ranges import expand_weekly
+from slotbook.operators.recurrence import expand_weekly
 from slotbook.plans import stages
 from slotbook.sinks.target import Target
 from slotbook.sources.tables import Tables

@@ -77,10 +77,7 @@ class IncrementalFacts:
         def edited(rows: DataFrame, how: str = "left_semi") -> DataFrame:
             return rows.join(edits.rows, list(SCHEDULE_KEY), how)
 
-        affected = self._tables.replace(
-            schedules=schedules_left_by(edits.rows),
-            schedule_detail=edited(self._tables.schedule_detail),
-        )
+        affected = stages.with_schedules(self._tables, schedules_left_by(edits.rows))
         new = materialize(self._facts(affected), "recomputed-facts")
         old = edited(self.table.read(self.table.partitions_of(edits.rows)))
         self.table.merge(

@@ -17,6 +17,15 @@ def project(rows: DataFrame, /, *columns: Column | str, **aliases: Column | str)
     return rows.select(*columns, *(as_column(value).alias(name) for name, value in aliases.items()))
 
 
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is filtered on later.
+
+    Spark would copy its expression into each use in the filter. It cannot see through an
+    explode, even of a single value.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame with these columns and no row."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)

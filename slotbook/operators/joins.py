@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,8 +52,10 @@ def splittable_join(
     return left.selectExpr("*", extra).join(right.selectExpr("*", extra), on, how).drop("_fresh")
 
 
-def salted_join(large: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join that deals each hot key of ``large`` out over several tasks.
+def salted_join(
+    large: DataFrame, other: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """A join that deals each hot key of ``large`` out over several tasks.
 
     Use it where rows multiply after the join. Spark judges by the bytes going in: it would leave
     a partition whole that is about to grow many times over, and would broadcast a compressed
@@ -64,7 +67,7 @@ def salted_join(large: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     fingerprint = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
     hot = _lanes_of_hot_keys(large, fingerprint)
     if not hot:
-        return splittable_join(large, other.hint("merge"), keys)
+        return splittable_join(large, other.hint("merge"), keys, how)
     cases = " ".join(f"WHEN {value}L THEN {count}" for value, count in hot.items())
     lanes = f"CASE _fingerprint {cases} ELSE 1 END"
 
@@ -74,7 +77,7 @@ def salted_join(large: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
 
     dealt = with_lane(large, f"pmod(hash({', '.join(map(quoted, types))}), {lanes})")
     copied = with_lane(other, f"explode(sequence(0, {lanes} - 1))")
-    return dealt.join(copied.hint("merge"), [*tenant_last(keys), "_lane"]).drop("_lane")
+    return dealt.join(copied.hint("merge"), [*tenant_last(keys), "_lane"], how).drop("_lane")
 
 
 def _lanes_of_hot_keys(rows: DataFrame, fingerprint: str) -> dict[int, int]:

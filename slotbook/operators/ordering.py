@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slotbook.functions.literals import as_text, constant_records
 from slotbook.functions.names import as_column, quoted, tenant_last
-from slotbook.operators.frames import union_all
+from slotbook.operators.frames import union_all, with_column_once
 from slotbook.scratch import materialize
 
 # Up to this many rows, a position is found by sorting them.
@@ -74,7 +74,7 @@ def _narrowed(search: _Search) -> _Search:
         f"WHEN key <= pivots[{i}] THEN {2 * i} + int(key = pivots[{i}])" for i in range(len(texts))
     )
     stretch = F.expr(f"CASE {cases} ELSE {2 * len(texts)} END")
-    placed = keys.withColumn("pivots", pivots).withColumn("stretch", stretch)
+    placed = with_column_once(keys.withColumn("pivots", pivots), "stretch", stretch)
     sizes = dict(sorted(placed.groupBy("stretch").count().collect()))
     starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
     homes = {at: max(s for s in sizes if starts[s] <= rank) for at, rank in search.ranks.items()}

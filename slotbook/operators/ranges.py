@@ -1,7 +1,7 @@
-"""Point-in-range joins over dates, and weekly recurrence on a calendar.
+"""Point-in-range joins over dates.
 
-Spark runs a bare ``BETWEEN`` join as a nested loop. These operators cut time into bins and
-join on the bin instead, so the work follows the number of matches.
+Spark runs a bare ``BETWEEN`` join as a nested loop. Here time is cut into bins and the join
+is on the bin instead, so the work follows the number of matches.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotbook.functions.dates import FRENCH_WEEKDAYS, weekday_number
-from slotbook.functions.names import as_column, quoted, tenant_last
+from slotbook.functions.names import quoted, tenant_last
 from slotbook.operators.joins import broadcast_if_small
 
 _MOST_GAPS_SKIPPED = 4
@@ -55,6 +54,31 @@ class DateBins:
             .selectExpr("* EXCEPT (_first, _last)", f"explode({touched}) AS {name}")
         )
 
+    def join(
+        self,
+        intervals: DataFrame,
+        dates: DataFrame,
+        start: str,
+        end: str,
+        point: str,
+        on: Sequence[str] = (),
+    ) -> DataFrame:
+        """``date_range_join`` with the dates that were measured, or with an aggregate of them."""
+        partners = {name: f"_on_{i}" for i, name in enumerate(on)}
+        points = dates.withColumnsRenamed(partners).selectExpr(
+            "*", f"{_bin_of(quoted(point), self.days)} AS _point_bin"
+        )
+        matches = [
+            *(f"{quoted(name)} = {partners[name]}" for name in tenant_last(on)),
+            "_bin = _point_bin",
+            f"{quoted(start)} <= {quoted(point)} AND {quoted(point)} <= {quoted(end)}",
+        ]
+        return (
+            self.explode(intervals, start, end, "_bin")
+            .join(broadcast_if_small(points, self.row_count), F.expr(" AND ".join(matches)))
+            .drop("_bin", "_point_bin", *partners.values())
+        )
+
 
 def _bin_of(moment: str, days: int) -> str:
     return f"int(floor(unix_date(date({moment})) / {days}))"
@@ -75,53 +99,4 @@ def date_range_join(
     columns that must be equal on both sides. A date lies in exactly one bin, so no pair is
     found twice. ``dates`` is broadcast only if it is small.
     """
-    bins = DateBins.of(dates, point, bin_days)
-    partners = {name: f"_on_{i}" for i, name in enumerate(on)}
-    points = dates.withColumnsRenamed(partners).selectExpr(
-        "*", f"{_bin_of(quoted(point), bin_days)} AS _point_bin"
-    )
-    matches = [
-        *(f"{quoted(name)} = {partners[name]}" for name in tenant_last(on)),
-        "_bin = _point_bin",
-        f"{quoted(start)} <= {quoted(point)} AND {quoted(point)} <= {quoted(end)}",
-    ]
-    return (
-        bins.explode(intervals, start, end, "_bin")
-        .join(broadcast_if_small(points, bins.row_count), F.expr(" AND ".join(matches)))
-        .drop("_bin", "_point_bin", *partners.values())
-    )
-
-
-def weekday_filter(
-    rows: DataFrame, number: str, label: str, names: Sequence[str] = FRENCH_WEEKDAYS
-) -> DataFrame:
-    """Keep the rows whose day label is exactly the name of their day number."""
-    return rows.where(as_column(number) == weekday_number(label, names))
-
-
-def labelled_days(calendar: DataFrame, names: Sequence[str] = FRENCH_WEEKDAYS) -> DataFrame:
-    """The calendar rows with a known label, and the ``day_number`` that the label stands for.
-
-    The label is trusted even where it contradicts the date.
-    """
-    numbered = calendar.withColumn("day_number", weekday_number("day_name", names))
-    return numbered.where("day_number IS NOT NULL")
-
-
-def expand_weekly(
-    slots: DataFrame, calendar: DataFrame, names: Sequence[str] = FRENCH_WEEKDAYS
-) -> DataFrame:
-    """One row per weekly slot and calendar row that is in its validity and on its weekday."""
-    days = labelled_days(calendar, names)
-    return date_range_join(slots, days, "applies_from", "applies_to", "cal_date", ["day_number"])
-
-
-def days_in_force(schedules: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row per schedule and labelled calendar row in its validity, whatever the weekday.
-
-    Adds ``service_date`` and ``day_number``.
-    """
-    days = labelled_days(calendar).selectExpr(
-        "cal_date", "CAST(cal_date AS DATE) AS service_date", "day_number"
-    )
-    return date_range_join(schedules, days, "applies_from", "applies_to", "cal_date")
+    return DateBins.of(dates, point, bin_days).join(intervals, dates, start, end, point, on)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotbook.functions.numbers import minutes_to_hours, nan_to_null
 from slotbook.operators.bands import band_join
-from slotbook.operators.ranges import date_range_join, expand_weekly
+from slotbook.operators.ranges import date_range_join
+from slotbook.operators.recurrence import expand_weekly
 from slotbook.plans import stages
 from slotbook.sources.tables import Source, open_tables
 

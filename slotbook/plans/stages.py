@@ -16,7 +16,7 @@ from slotbook.functions.numbers import minutes_to_hours, nan_to_null
 from slotbook.operators.bands import band_join
 from slotbook.operators.conversion import misfits
 from slotbook.operators.joins import salted_join, tenant_join
-from slotbook.operators.ranges import expand_weekly
+from slotbook.operators.recurrence import expand_weekly
 from slotbook.sources.tables import Tables
 
 FTE_OVERFLOW = f"a value of fte does not fit {schemas.FTE.simpleString()}"
@@ -52,6 +52,12 @@ def extract(tables: Tables, run_ts: datetime | None = None) -> DataFrame:
     return extract_slots(tables.schedule_detail, placed_schedules(tables), run_ts)
 
 
+def with_schedules(tables: Tables, few: DataFrame) -> Tables:
+    """The tables cut down to a few stored schedules, so that other slots are dropped early."""
+    slots = tables.schedule_detail.join(few, list(schemas.SCHEDULE_KEY), "left_semi")
+    return tables.replace(schedules=few, schedule_detail=slots)
+
+
 def complete_bands(bands: DataFrame) -> DataFrame:
     """The bands that hold neither a null nor a NaN."""
     return bands.dropna(subset=["min_hours", "max_hours", "fte"])

@@ -86,7 +86,8 @@ def open_ended_fte(spark: SparkSession, source: Source, run_ts: datetime = AS_OF
     closed = open_ended.join(following, start_key).withColumn(
         "applies_to", F.coalesce(_just_before(F.col("next_start")), wall_clock(datetime.max))
     )
-    return stages.facts(tables.replace(schedules=closed), run_ts, "schedule_key_id")
+    few = stages.with_schedules(tables, materialize(closed, "closed-schedules"))
+    return stages.facts(few, run_ts, "schedule_key_id")
 
 
 def effective_schedule_periods(spark: SparkSession, source: Source) -> DataFrame:

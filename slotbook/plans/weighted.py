@@ -10,12 +10,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotbook.functions.dates import WEEKDAYS
 from slotbook.functions.numbers import from_hundredths, minutes_to_hours, to_hundredths
 from slotbook.operators.bands import band_join
 from slotbook.operators.frames import tally
 from slotbook.operators.joins import splittable_join, tenant_join
-from slotbook.operators.ranges import days_in_force
+from slotbook.operators.recurrence import by_weekday, days_in_force, over_weekdays, periods_in_force
 from slotbook.plans.stages import FTE_OVERFLOW, rounded_bands
 from slotbook.schemas import PLACEMENT_KEY, SCHEDULE_KEY, SCHOOL_KEY
 from slotbook.scratch import materialize
@@ -48,12 +47,6 @@ def counted_placements(tables: Tables) -> DataFrame:
     )
 
 
-def sum_by_weekday(value: str) -> Column:
-    """Aggregate the SQL expression ``value`` into an array of seven sums, by ``day_number``."""
-    sums = ", ".join(f"sum(if(day_number = {day}, {value}, 0))" for day in WEEKDAYS)
-    return F.expr(f"array({sums})")
-
-
 def weekly_profiles(slots: DataFrame, bands: DataFrame) -> DataFrame:
     """Per schedule, the number of facts and their FTE that one day of each weekday gives."""
     valued = rounded_bands(bands).withColumn("hundredths", to_hundredths("fte"))
@@ -62,9 +55,9 @@ def weekly_profiles(slots: DataFrame, bands: DataFrame) -> DataFrame:
         band_join(timed, valued, payload=["hundredths", "fte_overflows"])
         .groupBy(*SCHEDULE_KEY)
         .agg(
-            sum_by_weekday("1").alias("rows_by_day"),
-            sum_by_weekday("hundredths").alias("hundredths_by_day"),
-            F.expr("bit_or(if(fte_overflows, shiftleft(1, day_number), 0)) AS overflow_days"),
+            by_weekday("sum", "1").alias("rows_by_day"),
+            by_weekday("sum", "hundredths").alias("hundredths_by_day"),
+            F.expr("bit_or(if(fte_overflows, shiftleft(1, day_number - 1), 0)) AS overflows"),
         )
     )
 
@@ -102,35 +95,68 @@ class FactWeights:
             placed = placed.withColumn("copies", F.expr("copies * sign"))
         return splittable_join(placed, self.profiles, SCHEDULE_KEY)
 
-    def days(self, schedules: DataFrame, by_school: bool = False) -> DataFrame:
-        """The ``counted_days`` of these schedules."""
-        return counted_days(self.weeks(schedules), self.calendar, by_school)
-
 
-def counted_days(weeks: DataFrame, calendar: DataFrame, by_school: bool = False) -> DataFrame:
-    """One row per schedule and calendar row with facts: ``fact_rows`` and their ``hundredths``.
+def by_school(rows: DataFrame) -> DataFrame:
+    """Gather each school's rows, so that days expanded from them are added up before a shuffle.
 
-    ``by_school`` gathers each school's schedules before they fan out into days, so that an
-    aggregate by school does most of its work before its shuffle. Spark splits a school that is
-    too large for one task.
+    Spark splits a school that is too large for one task.
     """
-    if by_school:
-        weeks = weeks.hint("rebalance", *SCHOOL_KEY)
+    return rows.hint("rebalance", *SCHOOL_KEY)
+
+
+def _hundredths(value: str, overflows: str) -> str:
+    return f"if({overflows}, raise_error('{FTE_OVERFLOW}'), {value}) AS hundredths"
+
+
+def counted_days(weeks: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One row per schedule and calendar row with facts: ``fact_rows`` and their ``hundredths``."""
     return (
         days_in_force(weeks, calendar)
         .where("rows_by_day[day_number - 1] > 0")
         .selectExpr(
             "*",
             "copies * rows_by_day[day_number - 1] AS fact_rows",
-            f"if(getbit(overflow_days, day_number) = 1, raise_error('{FTE_OVERFLOW}'),"
-            " copies * hundredths_by_day[day_number - 1]) AS hundredths",
+            _hundredths(
+                "copies * hundredths_by_day[day_number - 1]", "getbit(overflows, day_number - 1) = 1"
+            ),
         )
     )
 
 
-def fact_days(tables: Tables, by_school: bool = False) -> DataFrame:
+def counted_periods(weeks: DataFrame, calendar: DataFrame, days: int | None = None) -> DataFrame:
+    """``counted_days`` summed over a month, or ``days`` days, without a row for each day.
+
+    Adds ``period_start``, and ``days``: the period's days with facts, as a bit set.
+    """
+
+    def total(profile: str) -> str:
+        terms = over_weekdays(profile + "[{i}] * bit_count(days_by_weekday[{i}])", "+")
+        return f"copies * calendar_copies * ({terms})"
+
+    booked = over_weekdays("if(rows_by_day[{i}] > 0, days_by_weekday[{i}], 0)", "|")
+    overflows = over_weekdays("getbit(overflows, {i}) = 1 AND days_by_weekday[{i}] <> 0", "OR")
+    counted = periods_in_force(weeks, calendar, days).selectExpr(
+        "*",
+        f"{booked} AS days",
+        f"{total('rows_by_day')} AS fact_rows",
+        _hundredths(total("hundredths_by_day"), overflows),
+    )
+    return counted.where("days <> 0")
+
+
+def fact_weeks(tables: Tables) -> DataFrame:
+    """The ``FactWeights.weeks`` of all staged schedules."""
+    return FactWeights.of(tables).weeks(tables.schedules)
+
+
+def fact_days(tables: Tables) -> DataFrame:
     """All daily facts as ``counted_days``."""
-    return FactWeights.of(tables).days(tables.schedules, by_school)
+    return counted_days(fact_weeks(tables), tables.calendar_days)
+
+
+def fact_periods(tables: Tables, days: int | None = None) -> DataFrame:
+    """All daily facts as ``counted_periods``."""
+    return counted_periods(fact_weeks(tables), tables.calendar_days, days)
 
 
 def add_up(days: DataFrame, *keys: Column | str) -> DataFrame:
@@ -145,9 +171,9 @@ def with_fte_sum(totals: DataFrame) -> DataFrame:
     return decimal.withColumnRenamed("hundredths", "fte_sum")
 
 
-def school_day_totals(tables: Tables) -> DataFrame:
+def school_day_totals(weeks: DataFrame, calendar: DataFrame) -> DataFrame:
     """``fact_rows`` and ``hundredths`` per school and day with facts."""
-    return add_up(fact_days(tables, by_school=True), *SCHOOL_KEY, "service_date")
+    return add_up(counted_days(by_school(weeks), calendar), *SCHOOL_KEY, "service_date")
 
 
 def counted_facts(facts: DataFrame) -> DataFrame:

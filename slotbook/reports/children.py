@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotbook.functions.bits import bit
-from slotbook.functions.dates import day_bin, day_index
+from slotbook.functions.bits import highest_bit, lowest_bit
+from slotbook.functions.dates import day_index
 from slotbook.functions.numbers import from_hundredths
 from slotbook.operators.ordering import in_order, with_next
-from slotbook.plans.weighted import fact_days
+from slotbook.plans.weighted import fact_periods
 from slotbook.schemas import PLACEMENT_KEY
 from slotbook.sources.tables import Source, open_tables
 
@@ -23,20 +23,15 @@ def child_attendance_spells(spark: SparkSession, source: Source) -> DataFrame:
     No spell can end inside a block of 15 days, so the facts are first folded into such blocks.
     That also bounds a child's window, whatever the number of its facts.
     """
-    block_days = SPELL_GAP_DAYS + 1
-    day = day_index("service_date")
     blocks = (
-        fact_days(open_tables(spark, source))
+        fact_periods(open_tables(spark, source), days=SPELL_GAP_DAYS + 1)
         .where("person_id IS NOT NULL")
-        .groupBy(*CHILD, day_bin(day, block_days).alias("block"))
-        .agg(
-            F.min("service_date").alias("first_day"),
-            F.max("service_date").alias("last_day"),
-            F.bit_or(bit(F.pmod(day, block_days))).alias("days"),
-            F.sum("hundredths").alias("hundredths"),
-        )
+        .groupBy(*CHILD, "period_start")
+        .agg(F.bit_or("days").alias("days"), F.sum("hundredths").alias("hundredths"))
+        .withColumn("first_day", F.date_add("period_start", lowest_bit("days")))
+        .withColumn("last_day", F.date_add("period_start", highest_bit("days")))
     )
-    timeline = in_order(CHILD, "block")
+    timeline = in_order(CHILD, "period_start")
     after_break = F.datediff("first_day", F.lag("last_day").over(timeline)) > SPELL_GAP_DAYS
     breaks_so_far = F.count_if("after_break").over(timeline.rowsBetween(Window.unboundedPreceding, 0))
     return (

@@ -12,8 +12,8 @@ from slotbook.operators.conversion import cast_all, conform
 from slotbook.operators.frames import is_empty, project
 from slotbook.operators.joins import broadcast_if_small, tenant_join
 from slotbook.operators.ordering import head, value_at
-from slotbook.operators.ranges import weekday_filter
 from slotbook.operators.reconcile import reconcile
+from slotbook.operators.recurrence import weekday_filter
 from slotbook.plans import stages
 from slotbook.plans.daily import AS_OF
 from slotbook.sources.tables import Source, open_tables

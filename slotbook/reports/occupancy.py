@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotbook.functions.bits import bit_span, has_bit
-from slotbook.functions.dates import WEEKDAYS
 from slotbook.functions.numbers import MINUTES_PER_DAY, within_one_day
 from slotbook.operators.intervals import coverage_steps
 from slotbook.operators.joins import splittable_join
-from slotbook.operators.ranges import days_in_force
+from slotbook.operators.recurrence import (
+    LONGEST_PERIOD,
+    by_weekday,
+    days_in_force,
+    over_weekdays,
+    periods_in_force,
+)
 from slotbook.plans.presence import CHILD_DAY, child_presence, child_schedules
 from slotbook.schemas import SCHEDULE_KEY, SCHOOL_KEY
 from slotbook.sources.tables import Source, open_tables
@@ -37,12 +42,11 @@ def occupancy_by_half_hour(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     touched = bit_span(F.expr("int(in_minute DIV 30)"), F.expr("int((out_minute - 1) DIV 30)"))
-    by_weekday = ", ".join(f"bit_or(if(day_number = {day}, touched, 0))" for day in WEEKDAYS)
     weeks = (
         tables.schedule_detail.where(within_one_day())
         .withColumn("touched", touched)
         .groupBy(*SCHEDULE_KEY)
-        .agg(F.expr(f"array({by_weekday}) AS week"))
+        .agg(by_weekday("bit_or", "touched").alias("week"))
     )
     schedules = splittable_join(child_schedules(tables), weeks, SCHEDULE_KEY)
     child_days = (
@@ -53,9 +57,6 @@ def occupancy_by_half_hour(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.bit_or("touched").alias("touched"))
     )
     school_weekday = [*SCHOOL_KEY, "day_number"]
-    open_days = child_days.groupBy(*school_weekday).agg(
-        F.count_distinct(F.when(F.col("touched") != 0, F.col("service_date"))).alias("open_days")
-    )
     return (
         child_days.groupBy(*school_weekday, "touched")
         .count()
@@ -63,6 +64,19 @@ def occupancy_by_half_hour(spark: SparkSession, source: Source) -> DataFrame:
         .where(has_bit("touched", "half_hour"))
         .groupBy(*school_weekday, (F.col("half_hour") * 30).alias("start_minute"))
         .agg(F.sum("count").alias("child_days"))
-        .join(open_days, school_weekday)
+        .join(_open_days(schedules, tables.calendar_days), school_weekday)
         .withColumn("avg_children", F.expr("child_days / open_days"))
     )
+
+
+def _open_days(schedules: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per school and weekday, the number of days on which any of its schedules has a slot."""
+    booked = over_weekdays("bit_or(if(week[{i}] <> 0, days_by_weekday[{i}], 0))", ",")
+    return (
+        periods_in_force(schedules, calendar, LONGEST_PERIOD)
+        .groupBy(*SCHOOL_KEY, "period_start")
+        .agg(F.expr(f"array({booked}) AS booked"))
+        .selectExpr(*SCHOOL_KEY, "posexplode(booked) AS (i, days)")
+        .groupBy(*SCHOOL_KEY, F.expr("i + 1 AS day_number"))
+        .agg(F.sum(F.bit_count("days")).alias("open_days"))
+    )

@@ -5,25 +5,32 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotbook.functions.bits import bit, has_bit
+from slotbook.functions.bits import has_bit
 from slotbook.functions.numbers import from_hundredths
-from slotbook.operators.frames import union_all
+from slotbook.operators.frames import union_all, with_column_once
 from slotbook.operators.ordering import in_order
-from slotbook.plans.weighted import FactWeights, add_up, counted_days, fact_days, school_day_totals
+from slotbook.plans.weighted import (
+    add_up,
+    by_school,
+    counted_days,
+    counted_periods,
+    fact_periods,
+    fact_weeks,
+    school_day_totals,
+)
 from slotbook.schemas import SCHOOL_KEY
 from slotbook.scratch import materialize
 from slotbook.sources.tables import Source, Tables, open_tables
 
 
 def _service_month() -> Column:
-    return F.trunc("service_date", "month").alias("service_month")
+    return F.expr("period_start AS service_month")
 
 
-def _child_months(days: DataFrame) -> DataFrame:
-    """Per school, child and month: the FTE, and the days of the month with facts as a bit set."""
-    return days.groupBy(*SCHOOL_KEY, "person_id", _service_month()).agg(
-        F.sum("hundredths").alias("hundredths"),
-        F.bit_or(bit(F.dayofmonth("service_date") - 1)).alias("days"),
+def _child_months(months: DataFrame) -> DataFrame:
+    """Per school, child and month: the FTE, and the days with facts as a bit set."""
+    return months.groupBy(*SCHOOL_KEY, "person_id", _service_month()).agg(
+        F.sum("hundredths").alias("hundredths"), F.bit_or("days").alias("days")
     )
 
 
@@ -34,17 +41,15 @@ def school_daily_fte(spark: SparkSession, source: Source) -> DataFrame:
     per child and day.
     """
     tables = open_tables(spark, source)
-    weeks = FactWeights.of(tables).weeks(tables.schedules).hint("rebalance", *SCHOOL_KEY)
-    days = counted_days(materialize(weeks, "schedule-weeks"), tables.calendar_days)
+    weeks = materialize(by_school(fact_weeks(tables)), "schedule-weeks")
     child_days = (
-        _child_months(days)
-        .hint("rebalance", *SCHOOL_KEY)
+        by_school(_child_months(counted_periods(weeks, tables.calendar_days)))
         .withColumn("day", F.expr("explode(sequence(0, 30))"))
         .where(has_bit("days", "day"))
         .select(*SCHOOL_KEY, F.date_add("service_month", "day").alias("service_date"), "person_id")
     )
     return (
-        union_all([days.select(*SCHOOL_KEY, "service_date", "fact_rows", "hundredths"), child_days])
+        union_all([counted_days(weeks, tables.calendar_days).drop("person_id"), child_days])
         .groupBy(*SCHOOL_KEY, "service_date")
         .agg(
             F.sum("fact_rows").alias("fact_rows"),
@@ -57,7 +62,7 @@ def school_daily_fte(spark: SparkSession, source: Source) -> DataFrame:
 def monthly_fte_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly FTE by school, with subtotals by tenant and by month, and a grand total."""
     levels = (
-        _child_months(fact_days(open_tables(spark, source), by_school=True))
+        _child_months(fact_periods(open_tables(spark, source)))
         .withColumn("child_tenant", F.col("source_db"))
         .rollup("service_month", *SCHOOL_KEY)
         .agg(
@@ -93,7 +98,8 @@ def top_schools_by_month(spark: SparkSession, source: Source, places: int = 3) -
     never all meet in one task.
     """
     tables = open_tables(spark, source)
-    months = materialize(add_up(fact_days(tables), *SCHOOL_KEY, _service_month()), "school-months")
+    months = add_up(fact_periods(tables), *SCHOOL_KEY, _service_month())
+    months = materialize(months, "school-months")
     tenant_month = ["source_db", "service_month"]
     by_size = Window.partitionBy(*tenant_month).orderBy(F.desc("hundredths"), "school_id")
     totals = months.groupBy(*tenant_month).agg(F.sum("hundredths").alias("total"))
@@ -121,7 +127,7 @@ def _every_school_day(tables: Tables) -> DataFrame:
     """
     next_day = F.lead("service_date").over(in_order(SCHOOL_KEY, "service_date"))
     return (
-        school_day_totals(tables)
+        school_day_totals(fact_weeks(tables), tables.calendar_days)
         .withColumn("idle_days", F.coalesce(F.datediff(next_day, "service_date") - 1, F.lit(0)))
         .withColumn("offset", F.expr("explode(sequence(0, idle_days))"))
         .selectExpr(
@@ -158,8 +164,7 @@ def school_day_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     """
 
     def with_median(days: DataFrame, values: Iterable[str], name: str) -> DataFrame:
-        # The one-row explode keeps Spark from copying the sort into each use of its result.
-        ranked = days.selectExpr("*", f"explode(array(sort_array(array({', '.join(values)})))) AS r")
+        ranked = with_column_once(days, "r", F.expr(f"sort_array(array({', '.join(values)}))"))
         return ranked.selectExpr("* EXCEPT (r)", f"(r[3] + r[4]) DIV 2 AS {name}")
 
     def in_fte(name: str) -> Column:

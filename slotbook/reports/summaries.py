@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slotbook.functions.numbers import minutes_to_hours
 from slotbook.operators.ordering import rows_at
-from slotbook.plans.weighted import add_up, fact_days
+from slotbook.plans.weighted import add_up, fact_periods
 from slotbook.sinks.parquet import output_table
 from slotbook.sources.tables import Source, Tables, open_tables
 
@@ -19,9 +19,9 @@ def monthly_child_sketches(tables: Tables) -> DataFrame:
     """A HyperLogLog sketch of the children with facts, per tenant and month."""
     tenant_month = ["source_db", "service_month"]
     return (
-        fact_days(tables)
+        fact_periods(tables)
         .where("person_id IS NOT NULL")
-        .withColumn("service_month", F.trunc("service_date", "month"))
+        .withColumnRenamed("period_start", "service_month")
         .select(*tenant_month, "person_id")
         .distinct()
         .groupBy(*tenant_month)
@@ -59,7 +59,7 @@ def approx_fact_volume(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     tenants = tables.schedules.select("source_db").dropna().distinct()
-    return tenants.join(add_up(fact_days(tables), "source_db"), "source_db", "left").select(
+    return tenants.join(add_up(fact_periods(tables), "source_db"), "source_db", "left").select(
         "source_db", F.zeroifnull("fact_rows").alias("estimated_rows")
     )
 

@@ -29,23 +29,22 @@ def csv_scan(
     path: str,
     sep: str = SEPARATOR,
     schema: StructType | None = None,
-    infer: bool = True,
+    **options: str | bool,
 ) -> DataFrame:
-    """Read delimited files that share one header.
+    """Read delimited files that share one header. ``options`` go to Spark's CSV reader.
 
-    The columns of ``schema`` are found by header name and converted strictly. Without one, the
-    types are inferred, or left as text if ``infer`` is off. A line with the wrong number of
-    fields is an error.
+    The columns of ``schema`` are found by header name and converted strictly; without one the
+    types are inferred. A line with the wrong number of fields is an error.
     """
-    rows = spark.read.csv(
-        str(path),
+    reader = spark.read.options(
         sep=sep,
         header=True,
         escape='"',
-        inferSchema=infer and schema is None,
+        inferSchema=schema is None,
         enforceSchema=False,
         mode="FAILFAST",
     )
+    rows = reader.options(**options).csv(str(path))
     return rows if schema is None else conform(rows, schema)
 
 

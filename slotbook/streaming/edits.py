@@ -11,7 +11,7 @@ from slotbook.functions.numbers import to_hundredths
 from slotbook.jobs.edit_ledger import pending_edits
 from slotbook.operators.frames import empty_frame
 from slotbook.operators.ordering import with_next
-from slotbook.plans.weighted import FactWeights, add_up, with_fte_sum
+from slotbook.plans.weighted import FactWeights, add_up, school_day_totals, with_fte_sum
 from slotbook.schemas import SCHEDULE_KEY, SCHOOL_KEY
 from slotbook.scratch import materialize
 from slotbook.sinks.parquet import ParquetTable, hash_buckets
@@ -139,5 +139,5 @@ class SchoolDayTotals(EditFollower):
         self.table.merge(shifts, shifted, edits.marks)
 
     def _totals(self, schedules: DataFrame) -> DataFrame:
-        totals = add_up(self._weights.days(schedules, by_school=True), *_SCHOOL_DAY)
+        totals = school_day_totals(self._weights.weeks(schedules), self._weights.calendar)
         return totals.where("fact_rows <> 0 OR hundredths <> 0")

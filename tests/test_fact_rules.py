@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 
 from slotbook.plans.daily import daily_fte
-from slotbook.plans.weighted import school_day_totals
+from slotbook.plans.stages import facts
+from slotbook.plans.weighted import fact_days, fact_periods
 from tests.support import JANUARY, ONE_CHILD, bag, executed_plan, fact, jan, one_child
 
 
@@ -63,12 +64,12 @@ def test_both_ends_of_the_validity_count(spark):
 
 @pytest.mark.parametrize(("change", "rows", "fte"), RULES.values(), ids=RULES)
 def test_rule(spark, change, rows, fte):
-    facts = daily_fte(spark, one_child(spark, **change)).collect()
-    assert (len(facts), sum(row.fte for row in facts)) == (rows, Decimal(fte))
+    found = daily_fte(spark, one_child(spark, **change)).collect()
+    assert (len(found), sum(row.fte for row in found)) == (rows, Decimal(fte))
 
 
-@pytest.mark.parametrize("counted", [False, True])
-def test_an_fte_that_overflows_fails_only_if_a_fact_gets_it(spark, counted):
+@pytest.mark.parametrize("plan", [facts, fact_days, fact_periods])
+def test_an_fte_that_overflows_fails_only_if_a_fact_gets_it(spark, plan):
     def run(day):
         two_slots = [(1, "A", 1, 480, 960), (1, "A", day, 480, 540)]
         tables = one_child(
@@ -77,7 +78,7 @@ def test_an_fte_that_overflows_fails_only_if_a_fact_gets_it(spark, counted):
             schedule_detail=two_slots,
             fte_bands=[(8.0, 8.0, 9.994), (1.0, 1.0, 9.995)],
         )
-        return (school_day_totals(tables) if counted else daily_fte(spark, tables)).collect()
+        return plan(tables).collect()
 
     assert len(run(day=3)) == 1
     with pytest.raises(Exception, match="fte does not fit"):

@@ -9,7 +9,13 @@ from slotbook.operators import bands as band_operators
 from slotbook.operators import joins
 from slotbook.operators.bands import band_join, band_lookup
 from slotbook.operators.joins import salted_join, splittable_join, tenant_join
-from slotbook.operators.ranges import DateBins, date_range_join, expand_weekly, weekday_filter
+from slotbook.operators.ranges import DateBins, date_range_join
+from slotbook.operators.recurrence import (
+    days_in_force,
+    expand_weekly,
+    periods_in_force,
+    weekday_filter,
+)
 from slotbook.plans.stages import placed_schedules
 from slotbook.sources.tables import Tables
 from tests.support import assert_scalable_plan, bag, executed_plan, frame, jan
@@ -108,6 +114,24 @@ def test_placeholder_dates_do_not_multiply_the_bins(spark):
     assert DateBins.of(dates, "day", 7).explode(endless, "a", "b", "bin").count() == 4
 
 
+@pytest.mark.parametrize("length", [None, 1, 62])
+@given(
+    st.lists(st.tuples(moments, moments), min_size=15),
+    st.lists(st.tuples(moments, st.sampled_from(["LUNDI", "DIMANCHE", "lundi"])), min_size=30),
+)
+def test_periods_hold_the_same_matches_as_days(spark, length, ranges, days):
+    schedules = frame(spark, "applies_from timestamp_ntz, applies_to timestamp_ntz", ranges)
+    calendar = frame(spark, "cal_date timestamp_ntz, day_name string", days)
+    unpacked = [
+        (row.applies_from, row.applies_to, row.period_start + timedelta(offset), weekday)
+        for row in periods_in_force(schedules, calendar, length).collect()
+        for weekday, bits in enumerate(row.days_by_weekday, 1)
+        for offset in range(63)
+        for _ in range((bits >> offset & 1) * row.calendar_copies)
+    ]
+    assert bag(unpacked) == bag(days_in_force(schedules, calendar).drop("cal_date"))
+
+
 def test_day_labels_may_be_in_another_language(spark):
     names = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
     calendar = frame(spark, "cal_date timestamp_ntz, day_name string", [(jan(1), "Mon"), (jan(2), "Tue")])
