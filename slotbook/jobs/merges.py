@@ -11,7 +11,7 @@ from slotbook.jobs.edit_ledger import pending_edits
 from slotbook.operators.conversion import conform
 from slotbook.operators.frames import tally, union_all
 from slotbook.plans import stages
-from slotbook.plans.edits import apply_edits, keyless, schedules_left_by
+from slotbook.plans.edits import keyless, schedules_left_by
 from slotbook.plans.presence import CHILD_DAY
 from slotbook.plans.weighted import add_up, counted_facts
 from slotbook.schemas import SCHEDULE_KEY
@@ -44,7 +44,7 @@ def merge_schedule_changes(
     quarantine.create(schemas.CHANGES)
     quarantine.append(keyless(changes).distinct().join(quarantine.read(), "change_id", "left_anti"))
     edits = pending_edits(schedules, changes)
-    schedules.merge(edits.rows, lambda stored: apply_edits(stored, edits.rows), edits.marks)
+    schedules.merge(edits.rows, SCHEDULE_KEY, lambda _: schedules_left_by(edits.rows), edits.marks)
 
 
 class IncrementalFacts:
@@ -73,16 +73,9 @@ class IncrementalFacts:
         Edits that were applied before, or have been overtaken, change nothing.
         """
         edits = pending_edits(self.table, changes)
-
-        def edited(rows: DataFrame, how: str = "left_semi") -> DataFrame:
-            return rows.join(edits.rows, list(SCHEDULE_KEY), how)
-
         affected = stages.with_schedules(self._tables, schedules_left_by(edits.rows))
         new = materialize(self._facts(affected), "recomputed-facts")
-        old = edited(self.table.read(self.table.partitions_of(edits.rows)))
-        self.table.merge(
-            edits.rows, lambda stored: edited(stored, "left_anti").unionByName(new), edits.marks
-        )
+        old = self.table.merge(edits.rows, SCHEDULE_KEY, lambda _: new, edits.marks)
         fact = [name for name in schemas.FACTS.names if name != "extract_date"]
         net = tally(fact, added=new, removed=old).selectExpr(*fact, "added - removed AS row_change")
         return net.where("row_change <> 0")

@@ -30,12 +30,8 @@ def schedules_left_by(edits: DataFrame, edit: str = "edit") -> DataFrame:
     return edits.where(f"NOT {edit}.deletes").selectExpr(*columns)
 
 
-def apply_edits(schedules: DataFrame, edits: DataFrame) -> DataFrame:
-    """``schedules`` with all rows of each key in ``last_edits`` replaced by what its edit leaves."""
+def edited_schedules(schedules: DataFrame, changes: DataFrame) -> DataFrame:
+    """The schedules with all rows of each edited key replaced by what its last edit leaves."""
+    edits = last_edits(changes)
     untouched = schedules.join(edits, list(SCHEDULE_KEY), "left_anti")
     return schedules_left_by(edits).unionByName(untouched)
-
-
-def edited_schedules(schedules: DataFrame, changes: DataFrame) -> DataFrame:
-    """The schedules after a whole feed of edits."""
-    return apply_edits(schedules, last_edits(changes))

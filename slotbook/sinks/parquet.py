@@ -1,6 +1,6 @@
 """Parquet tables in cluster storage, changed through ``slotbook.sinks.publishing``."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from urllib.parse import unquote
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slotbook.functions.names import quoted
+from slotbook.functions.names import quoted, tenant_last
 from slotbook.operators.conversion import conform
 from slotbook.operators.frames import empty_frame
 from slotbook.schemas import in_memory_layout
@@ -120,16 +120,24 @@ class ParquetTable:
     def merge(
         self,
         changes: DataFrame,
+        keys: Sequence[str],
         merged: Callable[[DataFrame], DataFrame],
         marks: Marks | None = None,
-    ) -> None:
-        """Rewrite the partitions that ``changes`` fall in as ``merged(their stored rows)``."""
+    ) -> DataFrame:
+        """Replace the stored rows of some keys by ``merged(those rows)``, and return the old ones.
+
+        ``changes`` has one row for each such key. Only their partitions are rewritten.
+        """
         base = self._publication.latest()
         touched = self.partitions_of(changes)
+        stored, on = self.read(touched), tenant_last(keys)
+        old = stored.join(changes, on, "left_semi")
         if touched:
-            self._write(base, merged(self.read(touched)), replaced=touched, marks=marks)
+            rows = self.gathered(merged(old)).unionByName(stored.join(changes, on, "left_anti"))
+            self._write(base, rows, replaced=touched, marks=marks)
         elif marks:
             self._publish(base, self.schema, base.content["partitions"], marks)
+        return old
 
     def unused_folders(self) -> list[str]:
         """The folders that hold no current row, for storage housekeeping to expire.

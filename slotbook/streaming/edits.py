@@ -1,5 +1,7 @@
 """Tables that follow the feed of schedule edits, which may come late and more than once."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +23,7 @@ from slotbook.streaming.feed import Batch, Feed
 _SCHOOL_DAY = (*SCHOOL_KEY, "service_date")
 
 
-class EditFollower:
+class EditFollower(ABC):
     """A stored table that ``update`` brings up to date with one batch of edits.
 
     Giving it the same edits again, or in another order, leads to the same table.
@@ -29,9 +31,9 @@ class EditFollower:
 
     table: ParquetTable
 
+    @abstractmethod
     def update(self, changes: DataFrame) -> None:
         """Take one batch of edits into the table."""
-        raise NotImplementedError
 
     def read(self) -> DataFrame:
         """The table as it stands."""
@@ -58,22 +60,13 @@ class ScheduleVersions(EditFollower):
 
     def update(self, changes: DataFrame) -> None:
         keyed = changes.dropna(subset=SCHEDULE_KEY)
-        keys = keyed.select(*SCHEDULE_KEY).distinct()
-
-        def rechained(stored: DataFrame) -> DataFrame:
-            known = stored.join(keys, list(SCHEDULE_KEY), "left_semi").drop("valid_to")
-            chains = with_next(
-                keyed.unionByName(known).distinct(),
-                SCHEDULE_KEY,
-                ["changed_at", "change_id"],
-                clock_hour("changed_at"),
-                "changed_at",
-                "valid_to",
-            )
-            untouched = stored.join(keys, list(SCHEDULE_KEY), "left_anti")
-            return self.table.gathered(chains.unionByName(untouched))
-
-        self.table.merge(keyed, rechained)
+
+        def rechained(known: DataFrame) -> DataFrame:
+            edits = keyed.unionByName(known.drop("valid_to")).distinct()
+            order, hour = ["changed_at", "change_id"], clock_hour("changed_at")
+            return with_next(edits, SCHEDULE_KEY, order, hour, "changed_at", "valid_to")
+
+        self.table.merge(keyed.select(*SCHEDULE_KEY).distinct(), SCHEDULE_KEY, rechained)
 
     def read(self) -> DataFrame:
         versions = self.table.read().where("op <> 'D'")
@@ -133,10 +126,10 @@ class SchoolDayTotals(EditFollower):
 
         def shifted(stored: DataFrame) -> DataFrame:
             counted = stored.withColumn("hundredths", to_hundredths("fte_sum")).drop("fte_sum")
-            totals = add_up(counted.unionByName(shifts), *_SCHOOL_DAY).where("fact_rows > 0")
-            return self.table.gathered(with_fte_sum(totals))
+            totals = add_up(counted.unionByName(shifts), *_SCHOOL_DAY)
+            return with_fte_sum(totals.where("fact_rows > 0"))
 
-        self.table.merge(shifts, shifted, edits.marks)
+        self.table.merge(shifts, _SCHOOL_DAY, shifted, edits.marks)
 
     def _totals(self, schedules: DataFrame) -> DataFrame:
         totals = school_day_totals(self._weights.weeks(schedules), self._weights.calendar)

@@ -57,10 +57,11 @@ def test_the_last_edit_of_a_key_wins_across_feeds(schedules, quarantine, feed):
     assert bag(quarantine.read()) == bag([keyless])
 
 
-def test_a_failed_merge_changes_nothing_and_can_be_repeated(schedules, quarantine, feed, monkeypatch):
+def test_a_failed_merge_changes_nothing_and_can_be_redone(schedules, quarantine, feed, monkeypatch):
     before, changes = bag(schedules.read()), feed(edit(1, "D", 0, 3))
+    failing = schedules.read().withColumn("schedule_id", F.raise_error("broke off"))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="broke off"):
-        patch.setattr(merges, "apply_edits", lambda stored, _: stored.where("raise_error('broke off') = 1"))
+        patch.setattr(merges, "schedules_left_by", lambda _: failing)
         merges.merge_schedule_changes(schedules, changes, quarantine)
     assert bag(schedules.read()) == before
     merges.merge_schedule_changes(schedules, changes, quarantine)

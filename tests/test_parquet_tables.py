@@ -32,9 +32,9 @@ def test_another_reader_finds_the_latest_state_from_the_path_alone(spark, table,
 
 def test_a_merge_rewrites_only_the_partitions_that_change(table, rows):
     even_files, earlier = table.read(["0"]).inputFiles(), table.read()
-    changes = rows((3, "d"), (None, "e"))
-    table.merge(changes, lambda stored: stored.where("v <> 'a'").union(changes))
-    assert bag(table.read()) == bag([(2, "b"), (None, "c"), (3, "d"), (None, "e")])
+    changes = rows((1, "d"), (3, "e"))
+    assert bag(table.merge(changes, ["k"], lambda _: changes)) == bag([(1, "a")])
+    assert bag(table.read()) == bag([(1, "d"), (2, "b"), (3, "e"), (None, "c")])
     assert table.read(["0"]).inputFiles() == even_files
     assert earlier.count() == 3
 
@@ -52,7 +52,7 @@ def test_the_slower_of_two_writers_fails(spark, table, rows):
         return stored.limit(0)
 
     with pytest.raises(ConcurrentWriteError):
-        table.merge(rows((1, "x")), overtaken)
+        table.merge(rows((1, "x")), ["k"], overtaken)
     assert bag(table.read(["1"])) == bag([(1, "a"), (5, "first")])
 
 
