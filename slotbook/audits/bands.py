@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotbook.functions.numbers import from_hundredths, minutes_to_hours, slot_minutes, to_hundredths
+from slotbook.functions.numbers import from_hundredths, slot_minutes, to_hundredths
 from slotbook.operators.bands import band_join
 from slotbook.operators.frames import union_all
-from slotbook.operators.joins import salted_join
-from slotbook.operators.recurrence import over_weekdays, periods_in_force
 from slotbook.plans.stages import checked_fte, rounded_bands, with_rounded_fte
-from slotbook.plans.weighted import add_up, counted_placements
-from slotbook.schemas import PLACEMENT_KEY, SCHEDULE_KEY
+from slotbook.plans.weighted import add_up, occurrences_by_length
 from slotbook.scratch import materialize
 from slotbook.sources.band_files import check_band_files, usable_bands
-from slotbook.sources.tables import Source, Tables, open_tables
+from slotbook.sources.tables import Source, open_tables
 
 
 def band_coverage_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -51,13 +48,17 @@ def band_revision_impact(spark: SparkSession, source: Source) -> DataFrame:
     a count per tenant and length, and every file is tried on those counts alone.
     """
     tables = open_tables(spark, source)
-    lengths = materialize(_occurrences_by_length(tables), "slot-lengths")
+    lengths = materialize(occurrences_by_length(tables), "slot-lengths")
     proposed = materialize(usable_bands(tables.band_files), "proposed-bands")
     weight = F.col("fact_rows") * to_hundredths(checked_fte())
-    current = add_up(with_rounded_fte(lengths, tables.fte_bands).withColumn("hundredths", weight), "source_db")
+    current = add_up(
+        with_rounded_fte(lengths, tables.fte_bands).withColumn("hundredths", weight), "source_db"
+    )
 
     # Weightless rows that meet at zero hours give every file a row for every tenant.
-    every_tenant = lengths.selectExpr("source_db", "0D AS hours_worked", "0L AS fact_rows").distinct()
+    every_tenant = lengths.selectExpr(
+        "source_db", "0D AS hours_worked", "0L AS fact_rows"
+    ).distinct()
     every_file = proposed.selectExpr("file_name", "0D AS min_hours", "0D AS max_hours", "0 AS real")
     tried = band_join(
         lengths.unionByName(every_tenant),
@@ -78,21 +79,3 @@ def band_revision_impact(spark: SparkSession, source: Source) -> DataFrame:
             from_hundredths(F.col("hundredths") - current_hundredths).alias("fte_change"),
         )
     )
-
-
-def _occurrences_by_length(tables: Tables) -> DataFrame:
-    """Per tenant and ``hours_worked``, the ``fact_rows`` that one matching band would give."""
-    placed = tables.schedules.join(counted_placements(tables), list(PLACEMENT_KEY))
-    counts = over_weekdays("sum(copies * calendar_copies * bit_count(days_by_weekday[{i}]))", ",")
-    recurrences = (
-        periods_in_force(placed, tables.calendar_days)
-        .groupBy(*SCHEDULE_KEY)
-        .agg(F.expr(f"array({counts}) AS recurrences"))
-    )
-    slots = tables.schedule_detail.where("day_number BETWEEN 1 AND 7")
-    return (
-        salted_join(slots, recurrences, SCHEDULE_KEY)
-        .groupBy("source_db", minutes_to_hours().alias("hours_worked"))
-        .agg(F.expr("sum(recurrences[day_number - 1]) AS fact_rows"))
-        .where("fact_rows > 0")
-    )

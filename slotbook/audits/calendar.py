@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotbook.functions.dates import day_index, midnight, weekday_number
+from slotbook.functions.dates import FRENCH_WEEKDAYS, day_index, midnight, weekday_number
+from slotbook.functions.numbers import from_hundredths
 from slotbook.operators.ranges import date_range_join
+from slotbook.plans.weighted import add_up, counted_periods, fact_weeks
 from slotbook.scratch import materialize
 from slotbook.sources.tables import Source, open_tables
 
@@ -28,10 +30,15 @@ def calendar_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _every_day(calendar: DataFrame) -> DataFrame:
+    """The index of each ``day`` from the calendar's first to its last."""
+    days = calendar.select(day_index("cal_date").alias("day"))
+    first, stop = days.selectExpr("coalesce(min(day), 0)", "coalesce(max(day) + 1, 0)").first()
+    return calendar.sparkSession.range(first, stop).selectExpr("int(id) AS day")
+
+
 def _faulty_days(calendar: DataFrame) -> DataFrame:
-    dated = calendar.where("cal_date IS NOT NULL").withColumn("day", day_index("cal_date"))
-    first, stop = dated.selectExpr("coalesce(min(day), 0)", "coalesce(max(day) + 1, 0)").first()
-    every_day = calendar.sparkSession.range(first, stop).selectExpr("CAST(id AS INT) AS day")
+    dated = calendar.withColumn("day", day_index("cal_date"))
     true_label = weekday_number("day_name").eqNullSafe(F.weekday("cal_date") + 1)
     found = dated.groupBy("day").agg(
         F.count("*").alias("rows"),
@@ -45,9 +52,37 @@ def _faulty_days(calendar: DataFrame) -> DataFrame:
         F.when(F.col("mislabelled"), "bad_label"),
     )
     return (
-        every_day.join(found, "day", "left")
+        _every_day(calendar)
+        .join(found, "day", "left")
+        .withColumns({"calendar_rows": F.zeroifnull("rows"), "issues": F.array_compact(issues)})
+        .where("size(issues) > 0")
+        .select("day", "calendar_rows", "issues")
+    )
+
+
+def repaired_calendar(calendar: DataFrame) -> DataFrame:
+    """A calendar over the same span with one row per day, at midnight and truly labelled."""
+    days = _every_day(calendar).select(midnight("day").alias("cal_date"))
+    label = F.lit(list(FRENCH_WEEKDAYS))[F.weekday("cal_date")]
+    return days.withColumns({"day_of_week": F.dayofweek("cal_date"), "day_name": label})
+
+
+def calendar_repair_impact(spark: SparkSession, source: Source) -> DataFrame:
+    """How many facts, and how much FTE, repairing the calendar would add per tenant and month.
+
+    Months that would not change give no row.
+    """
+    tables = open_tables(spark, source)
+    weeks = materialize(fact_weeks(tables), "schedule-weeks")
+    with_repair = counted_periods(weeks, repaired_calendar(tables.calendar_days))
+    as_it_is = counted_periods(weeks.withColumn("copies", -weeks.copies), tables.calendar_days)
+    return (
+        add_up(with_repair.unionByName(as_it_is), "source_db", "period_start")
+        .where("fact_rows <> 0 OR hundredths <> 0")
         .select(
-            "day", F.zeroifnull("rows").alias("calendar_rows"), F.array_compact(issues).alias("issues")
+            "source_db",
+            F.col("period_start").alias("service_month"),
+            F.col("fact_rows").alias("row_change"),
+            from_hundredths("hundredths").alias("fte_change"),
         )
-        .where("size(issues) > 0")
     )

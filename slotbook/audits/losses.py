@@ -21,7 +21,9 @@ from slotbook.sources.tables import Source, Tables, open_tables
 PLACEMENT_CHECKS = ("no_type", "no_enrollment", "no_placement", "no_school")
 
 
-def slot_drop_reasons(spark: SparkSession, source: Source, quarantine: str | None = None) -> DataFrame:
+def slot_drop_reasons(
+    spark: SparkSession, source: Source, quarantine: str | None = None
+) -> DataFrame:
     """Every slot that gives no fact, with the first match that it fails.
 
     The slots replace the contents of the table at ``quarantine`` and are returned from there.

@@ -7,7 +7,8 @@ judged AS (
          unnest([CASE WHEN count(cal_date) = 0 THEN 'missing' END,
                  CASE WHEN count(cal_date) > 1 THEN 'repeated' END,
                  CASE WHEN bool_or(cal_date <> cal_day) THEN 'time_of_day' END,
-                 CASE WHEN bool_or(cal_date IS NOT NULL AND day_number IS DISTINCT FROM isodow(cal_day))
+                 CASE WHEN bool_or(cal_date IS NOT NULL
+                   AND day_number IS DISTINCT FROM isodow(cal_day))
                       THEN 'bad_label' END]) AS issue
   FROM every_day
   LEFT JOIN (${labelled_days}) ON service_date = cal_day

@@ -8,7 +8,8 @@ counted AS (
          (SELECT count(*) FROM type_codes t
           WHERE t.source_db = p.source_db AND t.type_id = p.child_school_id) AS type_rows,
          (SELECT count(*) FROM enrollment e
-          WHERE e.source_db = p.source_db AND e.child_school_id = p.child_school_id) AS enrollment_rows,
+          WHERE e.source_db = p.source_db
+            AND e.child_school_id = p.child_school_id) AS enrollment_rows,
          (SELECT count(*) FROM child_school c JOIN schools USING (school_id)
           WHERE c.child_school_id = p.child_school_id) AS roster_rows
   FROM placements p)

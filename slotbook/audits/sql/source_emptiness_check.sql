@@ -7,5 +7,7 @@ UNION ALL SELECT 'schools', count(*) = 0 FROM schools
 UNION ALL SELECT 'calendar_days', count(*) = 0 FROM calendar_days
 UNION ALL SELECT 'fte_bands', count(*) = 0 FROM fte_bands
 UNION ALL SELECT 'fte_history', count(*) = 0 FROM fte_history
-UNION ALL SELECT 'snapshot_2024-02-01', count(*) = 0 FROM fte_history WHERE extract_date = '2024-02-01'
-UNION ALL SELECT 'snapshot_2024-02-02', count(*) = 0 FROM fte_history WHERE extract_date = '2024-02-02'
+UNION ALL SELECT 'snapshot_2024-02-01', count(*) = 0 FROM fte_history
+  WHERE extract_date = '2024-02-01'
+UNION ALL SELECT 'snapshot_2024-02-02', count(*) = 0 FROM fte_history
+  WHERE extract_date = '2024-02-02'

@@ -26,7 +26,9 @@ JOIN_KEYS = {
 }
 
 
-def source_emptiness_check(spark: SparkSession, source: Source, run_ts: datetime = AS_OF) -> DataFrame:
+def source_emptiness_check(
+    spark: SparkSession, source: Source, run_ts: datetime = AS_OF
+) -> DataFrame:
     """Which inputs have no row, and whether the run's and the next day's snapshot are absent.
 
     One empty input makes the load clear the day's snapshot without an error.
@@ -57,7 +59,9 @@ def _profile(name: str, rows: DataFrame) -> DataFrame:
         rows.selectExpr(f"stack({len(fields)}, {cells}) AS (position, number, text, time)")
         .groupBy("position", "number", "text", "time")
         .count()
-        .selectExpr("position", "count", "number IS NULL AND text IS NULL AND time IS NULL AS blank")
+        .selectExpr(
+            "position", "count", "number IS NULL AND text IS NULL AND time IS NULL AS blank"
+        )
     )
     every_column = rows.sparkSession.range(len(fields), numPartitions=1).selectExpr(
         "CAST(id AS INT) AS position", "0L AS count", "true AS blank"
@@ -101,7 +105,9 @@ def staging_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
         return (
             tally(rows.columns, copies=rows)
             .groupBy(
-                F.lit(name).alias("table_name"), tenant.alias("source_db"), F.col(key).alias("key_id")
+                F.lit(name).alias("table_name"),
+                tenant.alias("source_db"),
+                F.col(key).alias("key_id"),
             )
             .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
             .where("row_count > 1")
@@ -141,9 +147,14 @@ def staging_orphans(spark: SparkSession, source: Source) -> DataFrame:
                 schedule_enrollment=("schedules", "enrollments"),
             ),
             unplaced.selectExpr(
-                "'schedule_placement' AS link", "source_db", "child_school_id AS missing_id", "row_count"
+                "'schedule_placement' AS link",
+                "source_db",
+                "child_school_id AS missing_id",
+                "row_count",
+            ),
+            unschooled.selectExpr(
+                "'placement_school' AS link", "school_id AS missing_id", "row_count"
             ),
-            unschooled.selectExpr("'placement_school' AS link", "school_id AS missing_id", "row_count"),
         ]
     )
 
@@ -203,7 +214,9 @@ def overlapping_schedules(spark: SparkSession, source: Source) -> DataFrame:
     )
     later = periods.toDF(*PLACEMENT_KEY, "later_key_id", "later_begins", "later_ends")
     return (
-        date_range_join(periods, later, "begins", "ends", "later_begins", PLACEMENT_KEY, bin_days=28)
+        date_range_join(
+            periods, later, "begins", "ends", "later_begins", PLACEMENT_KEY, bin_days=28
+        )
         .where("begins < later_begins OR key_id < later_key_id")
         .selectExpr(
             *PLACEMENT_KEY,

@@ -104,12 +104,18 @@ class Commands:
     def backfill(self) -> None:
         """Recompute a range of service dates inside one snapshot."""
         target, args = self.settings.target(self.spark), self.args
-        maintenance.backfill_service_range(self.tables, target, args.snapshot, args.first, args.last)
+        maintenance.backfill_service_range(
+            self.tables, target, args.snapshot, args.first, args.last
+        )
 
     def backup(self) -> None:
         """Copy the target to a table that does not exist yet."""
         ParquetTarget(self.spark, self.args.output).write_new(self.tables.fte_history)
 
+    def compact(self) -> None:
+        """Rewrite a table into few files."""
+        self._table(self.args.table).compact()
+
     def unused(self) -> None:
         """List a table's folders that hold no current row."""
         print(*self._table(self.args.table).unused_folders(), sep="\n")
@@ -162,7 +168,9 @@ class Commands:
 
     def query(self) -> None:
         """Run an audit, report or model, and show its first rows or write it as Parquet."""
-        result = available_queries()[self.args.name](self.spark, self.tables)
+        query = available_queries()[self.args.name]
+        clock = {"run_ts": self.run_ts} if "run_ts" in inspect.signature(query).parameters else {}
+        result = query(self.spark, self.tables, **clock)
         if self.args.output:
             result.write.parquet(self.args.output)
         else:
@@ -205,6 +213,7 @@ def _parser() -> ArgumentParser:
     for name in ("snapshot", "first", "last"):
         backfill.add_argument(name, type=date.fromisoformat)
     add(Commands.backup, "output")
+    add(Commands.compact, "table")
     add(Commands.unused, "table")
     add(Commands.export, "output")
     add(Commands.take_exports, "folder", "quarantine")
@@ -218,7 +227,9 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
     stream.add_argument("--poll-every", help='keep running, and look again every "1 minute", say')
     query = add(Commands.query)
-    query.add_argument("name", choices=sorted(available_queries()), metavar="name", help="%(choices)s")
+    query.add_argument(
+        "name", choices=sorted(available_queries()), metavar="name", help="%(choices)s"
+    )
     query.add_argument("--output", help="a folder that does not exist yet")
     return parser
 

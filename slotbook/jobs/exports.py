@@ -67,7 +67,7 @@ def append_export_facts(
     rejected_lines: ParquetTable,
     unfit_facts: ParquetTable,
 ) -> None:
-    """Turn a folder of exports into facts, on the calendar and bands of ``tables``, and append them.
+    """Append the facts that a folder of exports gives with the calendar and bands of ``tables``.
 
     A fact that does not fit the target's types goes to ``unfit_facts`` whole; it is never cut to
     fit. The target is written last and in one step, so a run that stopped has added nothing.

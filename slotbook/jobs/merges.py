@@ -53,7 +53,9 @@ class IncrementalFacts:
     Each fact is stored with its schedule's key, so an edit replaces exactly its own facts.
     """
 
-    def __init__(self, spark: SparkSession, path: str, tables: Tables, run_ts: datetime, buckets: int = 8):
+    def __init__(
+        self, spark: SparkSession, path: str, tables: Tables, run_ts: datetime, buckets: int = 8
+    ):
         self.table = ParquetTable(spark, path, hash_buckets(*SCHEDULE_KEY, buckets=buckets))
         self._tables = tables
         self._run_ts = run_ts

@@ -1,4 +1,5 @@
-SELECT 1 AS step_no, 'extract' AS stage, count(*) AS row_count, 'ok' AS status FROM (${schedule_extract})
+SELECT 1 AS step_no, 'extract' AS stage, count(*) AS row_count, 'ok' AS status
+       FROM (${schedule_extract})
 UNION ALL SELECT 2, 'calendar', count(*), 'ok' FROM calendar_days
 UNION ALL SELECT 3, 'expand', count(*), 'ok' FROM (${slot_occurrences})
 UNION ALL SELECT 4, 'bands', count(*), 'ok' FROM fte_bands

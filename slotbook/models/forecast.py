@@ -1,6 +1,6 @@
 """Short-term forecasts of each school's daily FTE."""
 
-from datetime import date, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,20 +16,22 @@ WEEKS_LEARNED_FROM = 3
 
 
 def school_fte_forecast(
-    spark: SparkSession, source: Source, first_day: date = AS_OF.date(), days: int = 14
+    spark: SparkSession, source: Source, run_ts: datetime = AS_OF, days: int = 14
 ) -> DataFrame:
-    """Each school's forecast FTE for ``days`` days from ``first_day``, beside what is booked.
+    """Each school's forecast FTE for ``days`` days from the run date, beside what is booked.
 
-    The forecast is the median of the same weekday in the three weeks before ``first_day``.
+    The forecast is the median of the same weekday in the three weeks before the run date.
     Bookings repeat weekly and drift slowly, and a median shrugs off a day that the calendar
-    loses or doubles. Schools with no fact before ``first_day`` are left out.
+    loses or doubles. Schools with no fact before the run date are left out.
     """
-    tables = open_tables(spark, source)
-    calendar = tables.calendar_days.where(to_day("cal_date") < first_day + timedelta(days))
+    tables, today = open_tables(spark, source), run_ts.date()
+    calendar = tables.calendar_days.where(to_day("cal_date") < today + timedelta(days))
+    facts = fact_days(tables.replace(calendar_days=calendar))
     # All days before the weeks learned from share one offset: they only show that a school exists.
-    offset = F.greatest(F.datediff("service_date", F.lit(first_day)), F.lit(-7 * WEEKS_LEARNED_FROM - 1))
+    long_ago = F.lit(-7 * WEEKS_LEARNED_FROM - 1)
+    offset = F.greatest(F.datediff("service_date", F.lit(today)), long_ago)
     schools = (
-        add_up(fact_days(tables.replace(calendar_days=calendar)), *SCHOOL_KEY, offset.alias("offset"))
+        add_up(facts, *SCHOOL_KEY, offset.alias("offset"))
         .groupBy(*SCHOOL_KEY)
         .agg(
             F.expr("map_from_entries(collect_list((offset, hundredths))) AS totals"),
@@ -40,9 +42,10 @@ def school_fte_forecast(
     same_weekdays = ", ".join(
         f"coalesce(totals[ahead % 7 - {7 * week}], 0)" for week in range(1, WEEKS_LEARNED_FROM + 1)
     )
-    return schools.withColumn("ahead", F.explode(F.lit(list(range(days))))).select(
+    median = f"sort_array(array({same_weekdays}))[{WEEKS_LEARNED_FROM // 2}]"
+    return schools.withColumn("ahead", F.expr(f"explode(sequence(0, {days - 1}))")).select(
         *SCHOOL_KEY,
-        F.date_add(F.lit(first_day), "ahead").alias("service_date"),
+        F.date_add(F.lit(today), "ahead").alias("service_date"),
         from_hundredths(F.expr("coalesce(totals[ahead], 0)")).alias("actual_fte"),
-        F.expr(f"sort_array(array({same_weekdays}))[{WEEKS_LEARNED_FROM // 2}] / 100 AS forecast_fte"),
+        F.expr(f"greatest({median}, 0) / 100 AS forecast_fte"),
     )

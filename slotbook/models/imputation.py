@@ -44,7 +44,9 @@ def _mean_by_window(examples: DataFrame) -> Column:
     found = examples.rollup("window").agg(F.avg("minutes")).collect()
     means = dict(found)
     overall = means.get(None, float(DEFAULT_MINUTES))
-    return F.lit([means.get(window, overall) for window in range(MINUTES_PER_DAY // ARRIVAL_WINDOW)])
+    return F.lit(
+        [means.get(window, overall) for window in range(MINUTES_PER_DAY // ARRIVAL_WINDOW)]
+    )
 
 
 def slot_end_imputation(spark: SparkSession, source: Source) -> DataFrame:

@@ -73,8 +73,8 @@ def _placement_features(tables: Tables) -> DataFrame:
         .groupBy(*PLACEMENT_KEY)
         .agg(F.expr("min((applies_from, schedule_key_id)).schedule_key_id AS schedule_key_id"))
     )
-    first_schedules = materialize(first_schedules, "first-schedules")
-    first_slots = tables.schedule_detail.join(first_schedules, list(SCHEDULE_KEY), "left_semi")
+    first_schedules, slots = materialize(first_schedules, "first-schedules"), tables.schedule_detail
+    first_slots = splittable_join(slots, first_schedules, SCHEDULE_KEY, "left_semi")
     first_weeks = splittable_join(first_schedules, weekday_minutes(first_slots), SCHEDULE_KEY)
     minutes = F.expr(" + ".join(WEEKDAY_MINUTES))
     days = F.expr(" + ".join(f"int({day} > 0)" for day in WEEKDAY_MINUTES))

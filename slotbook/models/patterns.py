@@ -1,14 +1,18 @@
 """Typical weekly booking patterns, such as full time or mornings only."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotbook.concurrency import side_by_side
 from slotbook.plans.presence import WEEKDAY_MINUTES, weekday_minutes
 from slotbook.scratch import materialize
 from slotbook.sources.tables import Source, open_tables
 
+# An unlucky start leaves k-means in a poor optimum, so it is started more than once.
+SEEDS = (0, 1)
+
 
 def weekly_pattern_clusters(spark: SparkSession, source: Source, patterns: int = 6) -> DataFrame:
     """Each schedule's booked minutes per weekday, and the pattern that k-means assigns it to.
@@ -20,6 +24,11 @@ def weekly_pattern_clusters(spark: SparkSession, source: Source, patterns: int =
     if distinct.count() < 2:
         return weeks.withColumn("cluster_id", F.lit(0))
     features = array_to_vector(F.array(*WEEKDAY_MINUTES).cast("array<double>"))
-    k_means = KMeans(k=patterns, weightCol="count", predictionCol="cluster_id", seed=0, tol=1.0)
-    model = k_means.fit(distinct.withColumn("features", features))
-    return model.transform(weeks.withColumn("features", features)).drop("features")
+    examples = distinct.withColumn("features", features)
+
+    def fit(seed: int) -> KMeansModel:
+        k_means = KMeans(k=patterns, weightCol="count", predictionCol="cluster_id", tol=1.0)
+        return k_means.setSeed(seed).fit(examples)
+
+    best = min(side_by_side(spark, fit, SEEDS), key=lambda model: model.summary.trainingCost)
+    return best.transform(weeks.withColumn("features", features)).drop("features")

@@ -39,7 +39,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
     moved = _with_smallest_neighbour(edges, edges, "node")
-    return moved.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    return moved.selectExpr(
+        "if(root = smallest, node, root) AS node", "smallest AS root"
+    ).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

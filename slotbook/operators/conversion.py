@@ -23,7 +23,7 @@ def misfits(value: Column | str, dtype: DataType) -> Column:
 
 
 def checked(name: str, dtype: DataType) -> Column:
-    """The column ``name`` as ``dtype``. A value that does not fit fails the action that meets it."""
+    """The column ``name`` as ``dtype``. An action fails on a value that does not fit."""
     problem = F.raise_error(f"a value of {name} does not fit {dtype.simpleString()}")
     converted = as_column(name).try_cast(in_memory_type(dtype))
     return F.when(misfits(name, dtype), problem).otherwise(converted).alias(name)

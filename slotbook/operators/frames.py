@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from slotbook.functions.literals import constant_records
 from slotbook.functions.names import as_column, quoted
 
+_REPEAT_CHUNK = 100_000
+
 
 def project(rows: DataFrame, /, *columns: Column | str, **aliases: Column | str) -> DataFrame:
     """Select ``columns`` (``*`` and ``alias.*`` included), then ``aliases`` under new names."""
@@ -43,6 +45,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as the SQL expression ``times`` says. Two steps keep the arrays small."""
+    return (
+        rows.selectExpr("*", f"{times} AS _times")
+        .where("_times > 0")
+        .selectExpr("*", f"explode(sequence(1, _times, {_REPEAT_CHUNK})) AS _from")
+        .selectExpr(
+            "*", f"explode(sequence(_from, least(_from + {_REPEAT_CHUNK - 1}, _times))) AS _n"
+        )
+        .drop("_times", "_from", "_n")
+    )
+
+
 def tally(keys: Sequence[str], **frames: DataFrame) -> DataFrame:
     """Count each key's rows in several frames at once, one count column per frame.
 

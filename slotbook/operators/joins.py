@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slotbook.functions.names import quoted, tenant_last
 
-BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 16 * 2**20
 
 _PROBE_FRACTION = 0.01
 _PROBE_MIN_HITS = 20
@@ -17,13 +17,15 @@ _MOST_SALTED_KEYS = 50
 _LANES_PER_PARTITION = 8
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Mark a frame of narrow rows for broadcast if it has at most ``BROADCAST_ROWS`` of them.
+def broadcast_if_small(
+    rows: DataFrame, row_count: int | None = None, row_bytes: int = 256
+) -> DataFrame:
+    """Mark a frame for broadcast if its counted rows come to at most ``BROADCAST_BYTES``.
 
     A larger frame is returned as it is, and is then joined through a shuffle.
     """
     row_count = rows.count() if row_count is None else row_count
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if row_count * row_bytes <= BROADCAST_BYTES else rows
 
 
 def tenant_join(
@@ -41,11 +43,11 @@ def tenant_join(
 def splittable_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join with a frame that was just aggregated by ``keys``, keeping hot keys splittable.
+    """A join whose hot keys adaptive execution can split, even next to an aggregate by ``keys``.
 
-    Adaptive execution splits a skewed partition only if both sides come straight from a
-    shuffle. An extra key that changes no match stops Spark from reusing the aggregate's
-    partitioning, at the price of shuffling the aggregated rows once more.
+    Spark splits a skewed partition only if both sides come straight from a shuffle and the next
+    step does not rely on their partitioning. An extra key that changes no match sees to both,
+    at the price of shuffling aggregated rows once more.
     """
     extra = f"{keys[0]} IS NULL AS _fresh"
     on = [*tenant_last(keys), "_fresh"]

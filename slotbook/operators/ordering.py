@@ -45,7 +45,9 @@ def rows_at(rows: DataFrame, positions: Iterable[int], order_by: Sequence[str])
     search goes on in the few percent that must hold the answer.
     """
     names = list(dict.fromkeys([*order_by, *rows.columns]))
-    parts = (f"{quoted(n)} IS NULL AS null_{i}, {quoted(n)} AS value_{i}" for i, n in enumerate(names))
+    parts = (
+        f"{quoted(n)} IS NULL AS null_{i}, {quoted(n)} AS value_{i}" for i, n in enumerate(names)
+    )
     size = rows.count()
     search = _Search(
         rows.selectExpr(f"struct({', '.join(parts)}) AS key"),
@@ -88,7 +90,10 @@ def _narrowed(search: _Search) -> _Search:
     return _Search(
         materialize(union_all([between, *copies]), "candidates"),
         sum(kept.values()),
-        {at: new_starts[s] + min(search.ranks[at] - starts[s], kept[s] - 1) for at, s in homes.items()},
+        {
+            at: new_starts[s] + min(search.ranks[at] - starts[s], kept[s] - 1)
+            for at, s in homes.items()
+        },
     )
 
 
@@ -96,8 +101,12 @@ def _pivots(search: _Search) -> list[str]:
     """Sorted keys that very likely enclose each wanted rank. A bad guess only costs time."""
     draws = SORTED_ROWS // 5
     margin = 2 / math.sqrt(draws)
-    shares = {rank / search.size + side for rank in search.ranks.values() for side in (-margin, margin)}
-    picks = (f"drawn[int({min(max(share, 0), 1)}D * (size(drawn) - 1))]" for share in sorted(shares))
+    shares = {
+        rank / search.size + side for rank in search.ranks.values() for side in (-margin, margin)
+    }
+    picks = (
+        f"drawn[int({min(max(share, 0), 1)}D * (size(drawn) - 1))]" for share in sorted(shares)
+    )
     sample = search.keys.sample(draws / search.size, seed=0)
     drawn = sample.selectExpr("sort_array(collect_list(key)) AS drawn")
     return list(dict.fromkeys(drawn.select(*(as_text(F.expr(pick)) for pick in picks)).first()))

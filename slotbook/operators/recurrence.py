@@ -53,11 +53,15 @@ def days_in_force(schedules: DataFrame, calendar: DataFrame) -> DataFrame:
 
     Adds ``service_date`` and ``day_number``.
     """
-    days = _labelled_days(calendar).selectExpr("cal_date", "date(cal_date) AS service_date", "day_number")
+    days = _labelled_days(calendar).selectExpr(
+        "cal_date", "date(cal_date) AS service_date", "day_number"
+    )
     return date_range_join(schedules, days, "applies_from", "applies_to", "cal_date")
 
 
-def periods_in_force(schedules: DataFrame, calendar: DataFrame, days: int | None = None) -> DataFrame:
+def periods_in_force(
+    schedules: DataFrame, calendar: DataFrame, days: int | None = None
+) -> DataFrame:
     """The matches of ``days_in_force``, a calendar month or ``days`` days at a time.
 
     Adds ``period_start`` and ``days_by_weekday``: for each weekday, the matched days as a bit set
@@ -93,3 +97,12 @@ def periods_in_force(schedules: DataFrame, calendar: DataFrame, days: int | None
         "* EXCEPT (_first_period, _origin, _days, _valid)",
         f"array({over_weekdays('_days[{i}] & _valid', ',')}) AS days_by_weekday",
     )
+
+
+def unpack_month_days(months: DataFrame) -> DataFrame:
+    """One row, with its ``service_date``, for each member of a month's bit set ``days``."""
+    return (
+        months.selectExpr("*", "explode(sequence(0, 30)) AS _offset")
+        .where("getbit(days, _offset) = 1")
+        .selectExpr("* EXCEPT (_offset)", "date_add(period_start, _offset) AS service_date")
+    )

@@ -25,8 +25,10 @@ def last_edits(changes: DataFrame) -> DataFrame:
 
 
 def schedules_left_by(edits: DataFrame, edit: str = "edit") -> DataFrame:
-    """The schedule row that each edit in the struct column ``edit`` leaves; a delete leaves none."""
-    columns = (name if name in SCHEDULE_KEY else f"{edit}.{name}" for name in schemas.SCHEDULES.names)
+    """The schedule row that each edit in the struct column ``edit`` leaves, unless it deletes."""
+    columns = (
+        name if name in SCHEDULE_KEY else f"{edit}.{name}" for name in schemas.SCHEDULES.names
+    )
     return edits.where(f"NOT {edit}.deletes").selectExpr(*columns)
 
 

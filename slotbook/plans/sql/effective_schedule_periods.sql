@@ -18,7 +18,8 @@ won AS (
                              ORDER BY s.applies_from DESC, s.schedule_key_id DESC) = 1),
 runs AS (
   SELECT *, last_day - (sum(last_day - first_day + 1) OVER (
-              PARTITION BY source_db, child_school_id, schedule_key_id ORDER BY first_day))::INT AS run
+              PARTITION BY source_db, child_school_id,
+                schedule_key_id ORDER BY first_day))::INT AS run
   FROM won)
 SELECT source_db, child_school_id, min(first_day) AS first_day,
        nullif(max(last_day), DATE '9999-12-31') AS last_day, schedule_key_id

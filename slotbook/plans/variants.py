@@ -33,7 +33,9 @@ def daily_fte_strict(spark: SparkSession, source: Source) -> DataFrame:
     they meet the calendar, so days that would be thrown away are never produced.
     """
     tables = open_tables(spark, source)
-    own = child_schedules(tables).where("school_source_db = source_db AND applies_from <= applies_to")
+    own = child_schedules(tables).where(
+        "school_source_db = source_db AND applies_from <= applies_to"
+    )
     clipped = splittable_join(own, enrolled_once(tables.enrollment), PLACEMENT_KEY).withColumns(
         {
             "applies_from": F.greatest("applies_from", midnight("first_day")),
@@ -79,9 +81,12 @@ def open_ended_fte(spark: SparkSession, source: Source, run_ts: datetime = AS_OF
     start_key = [*PLACEMENT_KEY, "applies_from"]
     started = tables.schedules.dropna(subset=start_key)
     open_ended = started.where("applies_to IS NULL")
-    starts = started.join(open_ended, list(PLACEMENT_KEY), "left_semi").select(*start_key).distinct()
+    neighbours = splittable_join(
+        started, open_ended.select(*PLACEMENT_KEY).distinct(), PLACEMENT_KEY
+    )
+    starts, day = neighbours.select(*start_key).distinct(), day_index("applies_from")
     following = with_next(
-        starts, PLACEMENT_KEY, ["applies_from"], day_index("applies_from"), "applies_from", "next_start"
+        starts, PLACEMENT_KEY, ["applies_from"], day, "applies_from", "next_start"
     )
     closed = open_ended.join(following, start_key).withColumn(
         "applies_to", F.coalesce(_just_before(F.col("next_start")), wall_clock(datetime.max))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from slotbook.functions.numbers import from_hundredths, minutes_to_hours, to_hundredths
 from slotbook.operators.bands import band_join
 from slotbook.operators.frames import tally
-from slotbook.operators.joins import splittable_join, tenant_join
+from slotbook.operators.joins import salted_join, splittable_join, tenant_join
 from slotbook.operators.recurrence import by_weekday, days_in_force, over_weekdays, periods_in_force
 from slotbook.plans.stages import FTE_OVERFLOW, rounded_bands
 from slotbook.schemas import PLACEMENT_KEY, SCHEDULE_KEY, SCHOOL_KEY
@@ -99,9 +99,11 @@ class FactWeights:
 def by_school(rows: DataFrame) -> DataFrame:
     """Gather each school's rows, so that days expanded from them are added up before a shuffle.
 
-    Spark splits a school that is too large for one task.
+    The rows are gathered by a hash that is then dropped. No later step can rely on a school
+    being whole, which leaves Spark free to split one that is too large for a task.
     """
-    return rows.hint("rebalance", *SCHOOL_KEY)
+    hashed = rows.withColumn("_school", F.xxhash64(*SCHOOL_KEY))
+    return hashed.hint("rebalance", "_school").drop("_school")
 
 
 def _hundredths(value: str, overflows: str) -> str:
@@ -117,7 +119,8 @@ def counted_days(weeks: DataFrame, calendar: DataFrame) -> DataFrame:
             "*",
             "copies * rows_by_day[day_number - 1] AS fact_rows",
             _hundredths(
-                "copies * hundredths_by_day[day_number - 1]", "getbit(overflows, day_number - 1) = 1"
+                "copies * hundredths_by_day[day_number - 1]",
+                "getbit(overflows, day_number - 1) = 1",
             ),
         )
     )
@@ -159,6 +162,24 @@ def fact_periods(tables: Tables, days: int | None = None) -> DataFrame:
     return counted_periods(fact_weeks(tables), tables.calendar_days, days)
 
 
+def occurrences_by_length(tables: Tables) -> DataFrame:
+    """Per tenant and ``hours_worked``, the ``fact_rows`` that one matching band would give."""
+    placed = tenant_join(tables.schedules, counted_placements(tables), "child_school_id")
+    counts = over_weekdays("sum(copies * calendar_copies * bit_count(days_by_weekday[{i}]))", ",")
+    recurrences = (
+        periods_in_force(placed, tables.calendar_days)
+        .groupBy(*SCHEDULE_KEY)
+        .agg(F.expr(f"array({counts}) AS recurrences"))
+    )
+    slots = tables.schedule_detail.where("day_number BETWEEN 1 AND 7")
+    return (
+        salted_join(slots, recurrences, SCHEDULE_KEY)
+        .groupBy("source_db", minutes_to_hours().alias("hours_worked"))
+        .agg(F.expr("sum(recurrences[day_number - 1]) AS fact_rows"))
+        .where("fact_rows > 0")
+    )
+
+
 def add_up(days: DataFrame, *keys: Column | str) -> DataFrame:
     """Sum ``fact_rows`` and ``hundredths`` by ``keys``."""
     sums = F.expr("sum(fact_rows) AS fact_rows"), F.expr("sum(hundredths) AS hundredths")

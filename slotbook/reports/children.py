@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from slotbook.functions.bits import highest_bit, lowest_bit
 from slotbook.functions.dates import day_index
 from slotbook.functions.numbers import from_hundredths
+from slotbook.operators.joins import splittable_join
 from slotbook.operators.ordering import in_order, with_next
+from slotbook.operators.recurrence import unpack_month_days
 from slotbook.plans.weighted import fact_periods
 from slotbook.schemas import PLACEMENT_KEY
+from slotbook.scratch import materialize
 from slotbook.sources.tables import Source, open_tables
 
 CHILD = ("source_db", "person_id")
@@ -33,7 +36,9 @@ def child_attendance_spells(spark: SparkSession, source: Source) -> DataFrame:
     )
     timeline = in_order(CHILD, "period_start")
     after_break = F.datediff("first_day", F.lag("last_day").over(timeline)) > SPELL_GAP_DAYS
-    breaks_so_far = F.count_if("after_break").over(timeline.rowsBetween(Window.unboundedPreceding, 0))
+    breaks_so_far = F.count_if("after_break").over(
+        timeline.rowsBetween(Window.unboundedPreceding, 0)
+    )
     return (
         blocks.withColumn("after_break", after_break)
         .withColumn("spell_no", (breaks_so_far + 1).cast("int"))
@@ -47,6 +52,35 @@ def child_attendance_spells(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def double_booked_children(spark: SparkSession, source: Source) -> DataFrame:
+    """The children who count at two or more schools on the same day, and on how many days.
+
+    Bit sets show in which months a child's schools share a day. Only those are unpacked.
+    """
+    month = [*CHILD, "period_start"]
+    booked = fact_periods(open_tables(spark, source)).where("person_id IS NOT NULL")
+    per_school = booked.groupBy(*month, "school_id").agg(F.bit_or("days").alias("days"))
+    per_school = materialize(per_school, "child-months")
+    clashes = (
+        per_school.groupBy(*month)
+        .agg(F.expr("sum(bit_count(days)) > bit_count(bit_or(days)) AS clash"))
+        .where("clash")
+    )
+    return (
+        unpack_month_days(splittable_join(per_school, clashes, month))
+        .groupBy(*CHILD, "service_date")
+        .agg(F.count("*").alias("schools"))
+        .where("schools > 1")
+        .groupBy(*CHILD)
+        .agg(
+            F.count("*").alias("shared_days"),
+            F.max("schools").alias("most_schools"),
+            F.min("service_date").alias("first_day"),
+            F.max("service_date").alias("last_day"),
+        )
+    )
+
+
 def school_transfers(spark: SparkSession, source: Source) -> DataFrame:
     """How often children move from one school to another, going by when their stays begin."""
     tables = open_tables(spark, source)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from slotbook import schemas
 from slotbook.functions.numbers import from_hundredths
+from slotbook.operators.frames import repeat_rows
 from slotbook.operators.joins import broadcast_if_small
 from slotbook.plans.weighted import add_up, counted_facts, with_fte_sum
 from slotbook.scratch import materialize
@@ -53,7 +54,7 @@ def snapshot_as_of(spark: SparkSession, source: Source) -> DataFrame:
     runs = history.select(*run).dropna().distinct().withColumn("superseded", next_run)
     return (
         history.where("extract_date <= service_date")
-        .join(materialize(runs, "tenant-snapshots"), run)
+        .join(broadcast_if_small(materialize(runs, "tenant-snapshots")), run)
         .where("superseded IS NULL OR service_date < superseded")
         .select(*history.columns)
     )
@@ -85,7 +86,9 @@ def snapshot_diff(spark: SparkSession, source: Source) -> DataFrame:
             date_of[compared].alias("extract_date"),
             *item,
             date_of[compared - 1].alias("previous_date"),
-            F.expr("if(old_rows = 0, 'added', if(new_rows = 0, 'removed', 'changed')) AS change_type"),
+            F.expr(
+                "if(old_rows = 0, 'added', if(new_rows = 0, 'removed', 'changed')) AS change_type"
+            ),
             "old_rows",
             from_hundredths("old_hundredths").alias("old_fte"),
             "new_rows",
@@ -113,6 +116,15 @@ def fact_versions(history: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_from_versions(versions: DataFrame, day: date) -> DataFrame:
+    """The snapshot that was taken on ``day``, rebuilt row for row from ``fact_versions``."""
+    return (
+        versions.where(F.lit(day).between(F.col("first_extract_date"), F.col("last_extract_date")))
+        .transform(repeat_rows, "copies")
+        .select(*_FACT, F.lit(day).alias("extract_date"))
+    )
+
+
 def snapshot_versions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Compact the snapshots into ``fact_versions``, from which each can be rebuilt exactly.
 

@@ -5,10 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotbook.functions.bits import has_bit
 from slotbook.functions.numbers import from_hundredths
 from slotbook.operators.frames import union_all, with_column_once
 from slotbook.operators.ordering import in_order
+from slotbook.operators.recurrence import unpack_month_days
 from slotbook.plans.weighted import (
     add_up,
     by_school,
@@ -23,13 +23,9 @@ from slotbook.scratch import materialize
 from slotbook.sources.tables import Source, Tables, open_tables
 
 
-def _service_month() -> Column:
-    return F.expr("period_start AS service_month")
-
-
 def _child_months(months: DataFrame) -> DataFrame:
     """Per school, child and month: the FTE, and the days with facts as a bit set."""
-    return months.groupBy(*SCHOOL_KEY, "person_id", _service_month()).agg(
+    return months.groupBy(*SCHOOL_KEY, "person_id", "period_start").agg(
         F.sum("hundredths").alias("hundredths"), F.bit_or("days").alias("days")
     )
 
@@ -42,12 +38,8 @@ def school_daily_fte(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     weeks = materialize(by_school(fact_weeks(tables)), "schedule-weeks")
-    child_days = (
-        by_school(_child_months(counted_periods(weeks, tables.calendar_days)))
-        .withColumn("day", F.expr("explode(sequence(0, 30))"))
-        .where(has_bit("days", "day"))
-        .select(*SCHOOL_KEY, F.date_add("service_month", "day").alias("service_date"), "person_id")
-    )
+    child_months = _child_months(counted_periods(weeks, tables.calendar_days))
+    child_days = unpack_month_days(by_school(child_months.drop("hundredths")))
     return (
         union_all([counted_days(weeks, tables.calendar_days).drop("person_id"), child_days])
         .groupBy(*SCHOOL_KEY, "service_date")
@@ -63,7 +55,7 @@ def monthly_fte_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly FTE by school, with subtotals by tenant and by month, and a grand total."""
     levels = (
         _child_months(fact_periods(open_tables(spark, source)))
-        .withColumn("child_tenant", F.col("source_db"))
+        .selectExpr("*", "source_db AS child_tenant", "period_start AS service_month")
         .rollup("service_month", *SCHOOL_KEY)
         .agg(
             F.expr("decode(grouping_id(), 0, 'school', 1, 'tenant', 3, 'month', 'total') AS level"),
@@ -98,7 +90,7 @@ def top_schools_by_month(spark: SparkSession, source: Source, places: int = 3) -
     never all meet in one task.
     """
     tables = open_tables(spark, source)
-    months = add_up(fact_periods(tables), *SCHOOL_KEY, _service_month())
+    months = add_up(fact_periods(tables), *SCHOOL_KEY, F.expr("period_start AS service_month"))
     months = materialize(months, "school-months")
     tenant_month = ["source_db", "service_month"]
     by_size = Window.partitionBy(*tenant_month).orderBy(F.desc("hundredths"), "school_id")
@@ -168,7 +160,9 @@ def school_day_anomalies(spark: SparkSession, source: Source) -> DataFrame:
         return ranked.selectExpr("* EXCEPT (r)", f"(r[3] + r[4]) DIV 2 AS {name}")
 
     def in_fte(name: str) -> Column:
-        return F.expr(f"CAST(CAST({name} AS DECIMAL(18, 0)) * 0.0001BD AS DECIMAL(20, 4)) AS {name}")
+        return F.expr(
+            f"CAST(CAST({name} AS DECIMAL(18, 0)) * 0.0001BD AS DECIMAL(20, 4)) AS {name}"
+        )
 
     timeline = in_order(SCHOOL_KEY, "service_date")
     weeks = {f"week_{n}": F.lag("level", 7 * n).over(timeline) for n in range(1, 9)}

@@ -9,7 +9,8 @@ numbered AS (
   SELECT *, (count_if(opens) OVER (PARTITION BY source_db, person_id ORDER BY service_date))::INT
             AS spell_no
   FROM child_days)
-SELECT source_db, person_id, spell_no, min(service_date) AS first_day, max(service_date) AS last_day,
+SELECT source_db, person_id, spell_no, min(service_date) AS first_day,
+       max(service_date) AS last_day,
        count(*) AS service_days, sum(fte)::DECIMAL(18, 2) AS fte_sum
 FROM numbered
 GROUP BY ALL

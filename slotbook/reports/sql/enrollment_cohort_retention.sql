@@ -10,7 +10,8 @@ months AS (
   FROM (SELECT *, unnest(range(13))::INT AS months_after FROM stays))
 SELECT source_db, cohort_month, months_after, count(DISTINCT child_school_id) AS cohort_size,
        count(DISTINCT child_school_id) FILTER (
-         first_month <= later_month AND (last_month IS NULL OR later_month <= last_month)) AS retained,
+         first_month <= later_month
+           AND (last_month IS NULL OR later_month <= last_month)) AS retained,
        retained::DOUBLE / cohort_size AS retention
 FROM months
 GROUP BY source_db, cohort_month, months_after

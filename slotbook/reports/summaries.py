@@ -83,11 +83,16 @@ def approx_hours_quantiles(spark: SparkSession, source: Source) -> DataFrame:
         }
     )
     return ranked.groupBy(*group, "slot_rows").agg(
-        *(F.expr(f"min(hours) FILTER (WHERE 100 * so_far >= {p} * slot_rows) AS p{p}") for p in PERCENTILES)
+        *(
+            F.expr(f"min(hours) FILTER (WHERE 100 * so_far >= {p} * slot_rows) AS p{p}")
+            for p in PERCENTILES
+        )
     )
 
 
-def frequent_slot_times(spark: SparkSession, source: Source, min_share: float = 0.0015) -> DataFrame:
+def frequent_slot_times(
+    spark: SparkSession, source: Source, min_share: float = 0.0015
+) -> DataFrame:
     """The pairs of arrival and leaving time that at least ``min_share`` of the slots have."""
     times = ["in_minute", "out_minute"]
     pairs = (

@@ -139,6 +139,10 @@ class ParquetTable:
             self._publish(base, self.schema, base.content["partitions"], marks)
         return old
 
+    def compact(self) -> None:
+        """Rewrite the table into few files, as is due after many small appends."""
+        self._write(self._publication.latest(), self.gathered(self.read()), replaced=None)
+
     def unused_folders(self) -> list[str]:
         """The folders that hold no current row, for storage housekeeping to expire.
 

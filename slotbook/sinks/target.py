@@ -63,7 +63,10 @@ class Target(ABC):
         """Put ``rows``, which are all dated ``day``, in the place of that snapshot."""
 
     def replace_snapshot(self, rows: DataFrame, day: date) -> None:
-        """Make ``rows`` the snapshot of ``day``. No rows clear it; a row of another day is an error."""
+        """Make ``rows`` the snapshot of ``day``.
+
+        An empty frame clears the snapshot, and a row dated any other day is an error.
+        """
         dated = as_column(self.date_column)
         stray = F.raise_error(f"a row's {self.date_column} is not {day}")
         checked = F.when(dated == F.lit(day), dated).otherwise(stray)
@@ -82,4 +85,6 @@ class Target(ABC):
         unknown = sorted(values.keys() - {name.lower() for name in names})
         if unknown:
             raise ValueError(f"the table has no column {', '.join(unknown)}")
-        self.append(rows.select(*(values.get(name.lower(), F.lit(None)).alias(name) for name in names)))
+        self.append(
+            rows.select(*(values.get(name.lower(), F.lit(None)).alias(name) for name in names))
+        )

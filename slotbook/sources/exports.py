@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotbook import schemas
-from slotbook.operators.frames import union_all
+from slotbook.operators.frames import repeat_rows, union_all
+from slotbook.operators.joins import broadcast_if_small, splittable_join
 from slotbook.scratch import materialize
 from slotbook.sources.delimited import parse_field, split_fields
 
@@ -71,7 +72,9 @@ def parse_exports(lines: DataFrame) -> ParsedExports:
     headers = _headers(lines)
     found_at = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in EXPORT_HEADERS)
     columns = schemas.EXTRACT.fields
-    texts = {f"{c.name}_text": F.expr(f"get(fields, positions[{i}])") for i, c in enumerate(columns)}
+    texts = {
+        f"{c.name}_text": F.expr(f"get(fields, positions[{i}])") for i, c in enumerate(columns)
+    }
     values = {c.name: parse_field(f"{c.name}_text", c.dataType) for c in columns}
     bad_values = " ".join(
         f"WHEN {name} IS NULL AND {name}_text <> '' THEN 'bad_{name}'" for name in values
@@ -91,15 +94,8 @@ def parse_exports(lines: DataFrame) -> ParsedExports:
         ),
         "export-lines",
     )
-    later_headers = (
-        judged.where("repeats_header")
-        .selectExpr("struct(*) AS record")
-        .groupBy("record")
-        .count()
-        .where("count > 1")
-        .selectExpr("record", "explode(sequence(2, count))")
-        .select("record.*")
-    )
+    header_lines = judged.where("repeats_header").groupBy(*judged.columns).count()
+    later_headers = repeat_rows(header_lines, "count - 1").drop("count")
     body = judged.where("NOT repeats_header").union(later_headers)
     return ParsedExports(
         files=headers.select("file_name"),
@@ -173,9 +169,12 @@ def _fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
         "CASE WHEN header IS NULL THEN 'broken_header' WHEN fields IS NULL THEN 'broken_quoting'"
         " WHEN size(fields) <> size(header) THEN 'field_count' END"
     )
+    files, widest = headers.selectExpr("count(*)", "coalesce(max(length(header_line)), 0)").first()
+    sized = broadcast_if_small(headers, files, row_bytes=512 + 4 * widest)
     return (
-        lines.where("line <> ''")
-        .join(headers, "file_path")
-        .withColumns({"fields": split_fields("line"), "repeats_header": F.expr("line = header_line")})
+        splittable_join(lines.where("line <> ''"), sized, ["file_path"])
+        .withColumns(
+            {"fields": split_fields("line"), "repeats_header": F.expr("line = header_line")}
+        )
         .withColumn("shape_fault", shape_fault)
     )

@@ -97,7 +97,7 @@ class ChangeWindows(EditFollower):
 
 
 def hourly_change_counts(changes: DataFrame) -> DataFrame:
-    """Count distinct edits per tenant and clock hour. One is late if it took over an hour to come."""
+    """Count de-duplicated edits per tenant and clock hour. Late means over an hour under way."""
     return changes.groupBy("source_db", clock_hour("changed_at").alias("window_start")).agg(
         F.expr("count(*) AS changes"),
         F.expr("count_if(op = 'D') AS deletes"),

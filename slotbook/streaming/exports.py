@@ -37,7 +37,9 @@ def stream_exports(
     def take_in(batch: Batch) -> None:
         parsed = parse_exports(batch.rows)
         banded = with_one_fte(parsed.accepted, bands)
-        lines = union_all([parsed.files, parsed.rejected, banded.withColumn("accepted", F.lit(True))])
+        lines = union_all(
+            [parsed.files, parsed.rejected, banded.withColumn("accepted", F.lit(True))]
+        )
         entries = lines.groupBy("file_name").agg(
             F.expr("count(accepted) AS accepted_lines"),
             F.expr("count(reason) AS rejected_lines"),

@@ -14,7 +14,11 @@ from slotbook.streaming.feed import Batch, Feed
 
 
 def stream_facts(
-    spark: SparkSession, feed: Feed, tables: Tables, facts: ParquetTable, run_ts: datetime | None = None
+    spark: SparkSession,
+    feed: Feed,
+    tables: Tables,
+    facts: ParquetTable,
+    run_ts: datetime | None = None,
 ) -> StreamingQuery:
     """Append the facts of each slot in ``feed`` to ``facts``, exactly once.
 

@@ -102,7 +102,9 @@ class _Maker:
 
     def dirty(self, rows: list[tuple], never_null: int = 0) -> list[tuple]:
         holed = [
-            tuple(None if i >= never_null and self.sometimes(0.03) else c for i, c in enumerate(row))
+            tuple(
+                None if i >= never_null and self.sometimes(0.03) else c for i, c in enumerate(row)
+            )
             for row in rows
         ]
         repeated = holed + [row for row in holed if self.sometimes(0.08)]
@@ -172,14 +174,17 @@ class _Maker:
     def tables(self) -> dict[str, list[tuple]]:
         names = ["Zola", " zola", "École", "x" * 2500]
         staged = {
-            "schools": [(self.big(n % 8), f"S{n}", self.pick(names), self.pick(TENANTS)) for n in range(14)],
+            "schools": [
+                (self.big(n % 8), f"S{n}", self.pick(names), self.pick(TENANTS)) for n in range(14)
+            ],
             "child_school": [
                 (p, self.big(self.random.randrange(25)), self.big(self.random.randrange(9)))
                 for p, _ in self.placements[2:]
             ],
             "type_codes": [(p, self.misspelt(t)) for p, t in self.placements],
             "enrollment": [
-                (p, self.misspelt(t), *self.period(90)) for p, t in self.placements + self.placements[::3]
+                (p, self.misspelt(t), *self.period(90))
+                for p, t in self.placements + self.placements[::3]
             ],
             "schedules": [(k, 1, p, self.misspelt(t), *self.period(40)) for k, p, t in self.keys],
             "schedule_detail": [self.slot(k, t) for k, _, t in self.keys * 4 + self.keys[:1] * 260],

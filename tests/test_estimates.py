@@ -54,21 +54,25 @@ def test_the_forecast_beats_a_flat_mean(spark, folder, exact):
     by_school = "SELECT (source_db, school_id), sum(fte) FROM facts WHERE {} GROUP BY ALL"
     known = dict(exact(by_school.format("service_date < '2024-02-01'")))
     recent = dict(exact(by_school.format("service_date BETWEEN '2024-01-04' AND '2024-01-31'")))
-    booked = dict(exact("SELECT (source_db, school_id, service_date), sum(fte) FROM facts GROUP BY ALL"))
+    booked = dict(
+        exact("SELECT (source_db, school_id, service_date), sum(fte) FROM facts GROUP BY ALL")
+    )
     rows = school_fte_forecast(spark, folder).collect()
     assert sorted(row[:3] for row in rows) == sorted(
         (*school, date(2024, 2, day)) for school in known for day in range(1, 15)
     )
     assert all(row.actual_fte == booked.get(row[:3], 0) for row in rows)
     error = sum(abs(row.forecast_fte - float(row.actual_fte)) for row in rows)
-    flat_error = sum(abs(float(recent.get(row[:2], 0)) / 28 - float(row.actual_fte)) for row in rows)
+    flat_error = sum(
+        abs(float(recent.get(row[:2], 0)) / 28 - float(row.actual_fte)) for row in rows
+    )
     assert error <= 0.7 * flat_error
 
 
 def test_the_forecast_does_not_look_ahead(spark):
     def forecast(last_day):
         tables = one_child(spark, schedules=[(1, 1, 10, "A", jan(1), jan(last_day))])
-        days = school_fte_forecast(spark, tables, first_day=jan(22).date(), days=2)
+        days = school_fte_forecast(spark, tables, run_ts=jan(22), days=2)
         return [row[3:] for row in days.orderBy("service_date").collect()]
 
     assert forecast(last_day=21) == [(0, 1.0), (0, 0.0)]
@@ -110,7 +114,9 @@ def test_a_weeks_minutes_equal_counting_them_one_by_one(spark, awkward_folder):
     covered = {}
     for slot in Tables.from_folder(spark, awkward_folder).schedule_detail.dropna().collect():
         if 1 <= slot.day_number <= 7 and 0 <= slot.in_minute < slot.out_minute <= 1440:
-            week = covered.setdefault((slot.source_db, slot.schedule_key_id), [set() for _ in range(7)])
+            week = covered.setdefault(
+                (slot.source_db, slot.schedule_key_id), [set() for _ in range(7)]
+            )
             week[slot.day_number - 1].update(range(slot.in_minute, slot.out_minute))
     result = weekly_pattern_clusters(spark, awkward_folder).drop("cluster_id")
     assert bag(result) == bag((*key, *map(len, week)) for key, week in covered.items())

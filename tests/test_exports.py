@@ -33,7 +33,9 @@ def quarantine(spark, tmp_path):
 
 def test_each_file_binds_by_its_own_header(spark, inbox, quarantine):
     folder = inbox(
-        first=["PersonID;Database;Note;PersonID", '1;"a;""b""";x;9', "", "2; pad ;;9", "2; pad ;;9"],
+        first=[
+            "PersonID;Database;Note;PersonID", '1;"a;""b""";x;9', "", "2; pad ;;9", "2; pad ;;9"
+        ],
         **{"second one+é": ['"HoursWorked";PersonID', '7.5;"-03"', '"";']},
     )
     rows = exports.scan_exports(spark, folder, quarantine)
@@ -71,7 +73,9 @@ def test_rejected_lines_are_kept_with_their_reason(spark, inbox, quarantine):
 def test_a_file_is_split_over_tasks_and_keeps_its_header(spark, inbox, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1k"})
     note = '"' + 'a;""' * 3000 + '"'
-    lines = read_lines(spark, inbox(big=["Note;PersonID", f"{note};0", *(f";{n}" for n in range(1, 900))]))
+    lines = read_lines(
+        spark, inbox(big=["Note;PersonID", f"{note};0", *(f";{n}" for n in range(1, 900))])
+    )
     assert lines.rdd.getNumPartitions() > 4
     assert bag(parse_exports(lines).accepted.select("person_id")) == bag((n,) for n in range(900))
 
@@ -109,10 +113,14 @@ def test_every_exported_slot_gets_exactly_one_fte(spark, inbox, band_file, quara
 
 
 def test_facts_that_do_not_fit_are_set_aside_whole(spark, inbox, quarantine, tmp_path):
-    header = "Database;HoursWorked;PersonID;SchoolID;DayNumber;StartAppliesTo;EndAppliesTo;ExtractDate"
+    header = (
+        "Database;HoursWorked;PersonID;SchoolID;DayNumber;StartAppliesTo;EndAppliesTo;ExtractDate"
+    )
     rest = f"100;1;1;{jan(1)};{jan(7)};{RUN_TS}"
     lines = [f"{'é' * 40};8;{rest}", f"{'x' * 41};8;{rest}", f"A;20;{rest}", f"A;huit;{rest}"]
-    target, unfit = ParquetTarget(spark, tmp_path / "facts"), ParquetTable(spark, tmp_path / "unfit")
+    target, unfit = ParquetTarget(
+        spark, tmp_path / "facts"
+    ), ParquetTable(spark, tmp_path / "unfit")
     tables = one_child(spark, fte_bands=[*BANDS, (13.0, 24.0, 10.0)])
     exports.append_export_facts(spark, inbox(f=[header, *lines]), tables, target, quarantine, unfit)
     assert bag(target.read()) == bag([fact(1, tenant="é" * 40)])
@@ -124,7 +132,9 @@ def test_facts_that_do_not_fit_are_set_aside_whole(spark, inbox, quarantine, tmp
 
 def test_an_export_replaces_the_one_before_and_can_be_taken_in_again(spark, tmp_path, quarantine):
     def slot(tenant, hours):
-        return 1, None, 2**40, tenant, hours, datetime(1900, 1, 1), None, 1, jan(1), jan(2, 8), 1, RUN_TS
+        return 1, None, 2**40, tenant, hours, datetime(
+            1900, 1, 1
+        ), None, 1, jan(1), jan(2, 8), 1, RUN_TS
 
     rows = [slot(' a;"é"\\ ', 301 / 60), slot(None, None), slot("B", (2**32 - 1) / 60)]
     path = tmp_path / "export"

@@ -17,6 +17,7 @@ from slotbook.operators.recurrence import (
     weekday_filter,
 )
 from slotbook.plans.stages import placed_schedules
+from slotbook.plans.weighted import by_school
 from slotbook.sources.tables import Tables
 from tests.support import assert_scalable_plan, bag, executed_plan, frame, jan
 
@@ -32,7 +33,9 @@ moments = st.one_of(
     st.integers(-60, 60).map(lambda n: datetime(1970, 1, 1) + timedelta(hours=12 * n)),
     st.sampled_from([None, datetime(1900, 1, 1), datetime(9999, 12, 31)]),
 )
-ODD_NUMBERS = [None, float("nan"), float("inf"), float("-inf"), -30.0, 0.0, 0.5, 3.0, 3.1, 24.0, 99.0]
+ODD_NUMBERS = [
+    None, float("nan"), float("inf"), float("-inf"), -30.0, 0.0, 0.5, 3.0, 3.1, 24.0, 99.0
+]
 numbers = st.sampled_from(ODD_NUMBERS)
 
 
@@ -61,23 +64,30 @@ def test_salted_join_spreads_a_hot_key_and_keeps_every_pair(spark, configure):
     assert max(per_task) < sum(per_task) / 2
 
 
-def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, configure):
+def test_a_hot_key_is_split_between_two_aggregates(spark, configure):
     configure(EAGER_SKEW_SPLITS)
-    rows = with_hot_key(spark)
-    joined = splittable_join(rows.withColumn("key", F.nullif("key", F.lit(7))), nullable_counts(rows), ["key"])
-    assert len(joined.collect()) == rows.count() - 1
-    assert "skew=true" in executed_plan(joined)
+    rows = with_hot_key(spark).withColumn("key", F.expr("nullif(key, 7)"))
+    joined = splittable_join(rows, rows.groupBy("key").count(), ["key"])
+    totals = joined.groupBy("key").agg(F.expr("sum(n + count)"))
+    assert len(totals.collect()) == 40_000
+    assert "skew=true" in executed_plan(totals)
 
 
-def nullable_counts(rows):
-    return rows.groupBy(F.nullif("key", F.lit(7)).alias("key")).count()
+def test_a_gathered_school_is_split_if_it_is_large(spark, configure):
+    configure(EAGER_SKEW_SPLITS)
+    rows = with_hot_key(spark).selectExpr("n", "key AS school_id", "string(key % 2) AS source_db")
+    totals = by_school(rows).groupBy("source_db", "school_id").sum("n")
+    totals.collect()
+    assert "skewed" in executed_plan(totals)
 
 
 def test_a_placement_with_a_third_of_the_schedules_is_split(spark, configure):
     configure(EAGER_SKEW_SPLITS)
     ids = spark.range(3000).selectExpr("id", "string(id % 2) AS source_db")
     tables = Tables.from_frames(
-        schedules=with_hot_key(spark).selectExpr("n", "key AS child_school_id", "string(key % 2) AS source_db"),
+        schedules=with_hot_key(spark).selectExpr(
+            "n", "key AS child_school_id", "string(key % 2) AS source_db"
+        ),
         enrollment=ids.withColumnRenamed("id", "child_school_id"),
         type_codes=ids.withColumnRenamed("id", "type_id"),
         child_school=ids.selectExpr("id AS child_school_id", "id % 50 AS school_id"),
@@ -96,10 +106,12 @@ def test_date_range_join_equals_a_nested_loop(spark, intervals, points):
     assert bag(date_range_join(left, right, "valid from", "valid to", "day")) == bag(expected)
 
 
-@pytest.mark.parametrize(("limit", "strategy"), [(100, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("limit", "strategy"), [(10**6, "BroadcastHashJoin"), (1, "SortMergeJoin")]
+)
 def test_dates_are_broadcast_only_if_few(spark, configure, monkeypatch, limit, strategy):
     configure(NO_BROADCASTS)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", limit)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     intervals = frame(spark, "a date, b date", [(jan(2).date(), jan(9).date())])
     dates = frame(spark, "day timestamp_ntz", [(jan(day),) for day in range(1, 20)])
     joined = date_range_join(intervals, dates, "a", "b", "day")
@@ -134,9 +146,13 @@ def test_periods_hold_the_same_matches_as_days(spark, length, ranges, days):
 
 def test_day_labels_may_be_in_another_language(spark):
     names = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
-    calendar = frame(spark, "cal_date timestamp_ntz, day_name string", [(jan(1), "Mon"), (jan(2), "Tue")])
+    calendar = frame(
+        spark, "cal_date timestamp_ntz, day_name string", [(jan(1), "Mon"), (jan(2), "Tue")]
+    )
     slots = frame(
-        spark, "day_number int, applies_from timestamp_ntz, applies_to timestamp_ntz", [(2, jan(1), jan(7))]
+        spark,
+        "day_number int, applies_from timestamp_ntz, applies_to timestamp_ntz",
+        [(2, jan(1), jan(7))],
     )
     assert bag(expand_weekly(slots, calendar, names)) == bag([(2, jan(1), jan(7), jan(2), "Tue")])
     pairs = frame(spark, "n int, label string", [(7, "Sun"), (7, "sun"), (0, "x"), (None, None)])
@@ -171,7 +187,11 @@ def test_without_bands_the_lookup_keeps_every_row(spark):
 
 def test_band_payloads_keep_their_names_and_values(spark):
     payload = ("it's \"é\"", datetime(2024, 3, 10, 2, 30, 0, 123456), float("inf"))
-    bands = frame(spark, "`a b` int, c int, `x.y` string, t timestamp_ntz, d double", [(1, 2, *payload)])
-    joined = band_join(frame(spark, "`v w` int", [(2,)]), bands, "v w", "a b", "c", ["x.y", "t", "d"])
+    bands = frame(
+        spark, "`a b` int, c int, `x.y` string, t timestamp_ntz, d double", [(1, 2, *payload)]
+    )
+    joined = band_join(
+        frame(spark, "`v w` int", [(2,)]), bands, "v w", "a b", "c", ["x.y", "t", "d"]
+    )
     assert joined.columns == ["v w", "x.y", "t", "d"]
     assert bag(joined) == bag([(2, *payload)])

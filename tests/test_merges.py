@@ -48,7 +48,9 @@ def quarantine(spark, tmp_path):
 
 def test_the_last_edit_of_a_key_wins_across_feeds(schedules, quarantine, feed):
     keyless = edit(9, "U", 0, None)
-    first = feed(edit(2, "U", 5, 1, 20), edit(1, "U", 5, 1, 10), edit(3, "D", 5, 2), keyless, keyless)
+    first = feed(
+        edit(2, "U", 5, 1, 20), edit(1, "U", 5, 1, 10), edit(3, "D", 5, 2), keyless, keyless
+    )
     late = feed(edit(4, "U", 1, 1, 2), edit(5, "U", 1, 2), edit(6, "I", 1, 4, 8))
     for changes in (first, late, first):
         merges.merge_schedule_changes(schedules, changes, quarantine)

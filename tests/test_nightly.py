@@ -54,7 +54,9 @@ def test_a_load_replaces_its_snapshot_and_logs_every_stage(spark, band_file, tar
     assert seconds > 0
 
 
-def test_an_empty_input_clears_the_snapshot_and_the_log_stays_true(spark, band_file, target, run_log):
+def test_an_empty_input_clears_the_snapshot_and_the_log_stays_true(
+    spark, band_file, target, run_log
+):
     nightly.run_load(spark, one_child(spark, calendar_days=[]), band_file, target, RUN_TS, run_log)
     assert bag(target.read()) == bag(KEPT)
     assert logged(run_log, "row_count") == [1, 0, 0, 4, 0, 2, 0]
@@ -69,7 +71,9 @@ def test_an_empty_input_clears_the_snapshot_and_the_log_stays_true(spark, band_f
         ("MinDailyHour,MaxDailyHour,Correspondance ETP\n7.5,12,1\n", "has no column"),
     ],
 )
-def test_a_bad_band_file_fails_the_run_and_is_logged(spark, band_file, target, run_log, text, message):
+def test_a_bad_band_file_fails_the_run_and_is_logged(
+    spark, band_file, target, run_log, text, message
+):
     Path(band_file).write_text(text)
     with pytest.raises(Exception, match=message):
         nightly.run_load(spark, one_child(spark), band_file, target, RUN_TS, run_log)
@@ -117,9 +121,13 @@ def test_each_night_sees_the_edits_received_before_it(spark, band_file, tmp_path
     assert bag(target.read()) == bag([*FRESH, fact(1, date(2024, 2, 2))])
 
 
-def test_a_task_flow_resumes_after_midnight_without_redoing_tasks(spark, band_file, target, tmp_path):
+def test_a_task_flow_resumes_after_midnight_without_redoing_tasks(
+    spark, band_file, target, tmp_path
+):
     folder = tmp_path / "flow"
-    first = TaskFlow(spark, one_child(spark), band_file, target, folder, datetime(2024, 2, 1, 23, 50))
+    first = TaskFlow(
+        spark, one_child(spark), band_file, target, folder, datetime(2024, 2, 1, 23, 50)
+    )
     first.run(until="expand")
     with pytest.raises(RuntimeError, match="cannot run before shape"):
         first.run_task("load")
@@ -152,7 +160,9 @@ def test_a_backfill_touches_only_its_range_of_one_snapshot(spark, target):
 
 
 def test_retention_keeps_a_week_and_each_months_last(spark, target):
-    old = [date(2023, 1, 5), date(2023, 12, 20), date(2023, 12, 29), *(jan(d).date() for d in (25, 26))]
+    old = [
+        date(2023, 1, 5), date(2023, 12, 20), date(2023, 12, 29), *(jan(d).date() for d in (25, 26))
+    ]
     target.append(frame(spark, schemas.FACTS, [fact(1, day) for day in old]))
     assert maintenance.apply_retention(target, TODAY) == [date(2023, 12, 20), date(2024, 1, 25)]
     assert maintenance.apply_retention(target, TODAY) == []

@@ -17,7 +17,7 @@ from slotbook.functions.dates import clock_hour, extract_stamp, is_run_date, to_
 from slotbook.operators import ordering
 from slotbook.operators.components import component_roots
 from slotbook.operators.conversion import cast_all, conform
-from slotbook.operators.frames import project, sql_chain, sql_over_frames
+from slotbook.operators.frames import project, repeat_rows, sql_chain, sql_over_frames
 from slotbook.operators.intervals import coverage_steps, disjoint_intervals
 from slotbook.operators.ordering import head, rows_at, value_at, with_next
 from slotbook.operators.reconcile import reconcile
@@ -47,8 +47,12 @@ def test_coverage_steps_count_the_open_intervals(spark, spans):
 
 @given(st.sets(st.tuples(st.integers(0, 2), st.integers(0, 60)), min_size=25))
 def test_with_next_reaches_across_periods(spark, rows):
-    found = with_next(frame(spark, "g int, t int", rows), ["g"], ["t"], F.expr("t DIV 10"), "t", "next")
-    expected = [(g, t, min((u for h, u in rows if h == g and u > t), default=None)) for g, t in rows]
+    found = with_next(
+        frame(spark, "g int, t int", rows), ["g"], ["t"], F.expr("t DIV 10"), "t", "next"
+    )
+    expected = [
+        (g, t, min((u for h, u in rows if h == g and u > t), default=None)) for g, t in rows
+    ]
     assert bag(found) == bag(expected)
 
 
@@ -56,7 +60,9 @@ def test_with_next_reaches_across_periods(spark, rows):
 def test_rows_at_equals_sorting_everything(spark, monkeypatch, sorted_rows):
     monkeypatch.setattr(ordering, "SORTED_ROWS", sorted_rows)
     draw = random.Random(3)
-    rows = [(draw.choice(["a", "Z", "é", None]), draw.choice([None, *range(400)])) for _ in range(2000)]
+    rows = [
+        (draw.choice(["a", "Z", "é", None]), draw.choice([None, *range(400)])) for _ in range(2000)
+    ]
     rows += [("a", 7)] * 1000
     ranked = sorted(rows, key=lambda r: (r[0] is None, r[0] or "", r[1] is None, r[1] or 0))
     positions = [-1, 0, 1, 900, 901, 2999, 3000]
@@ -73,16 +79,26 @@ def test_value_at_and_head_put_nulls_last(spark):
 
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(5).sample(range(200), 200)
-    links = [*pairwise(chain), *((900, spoke) for spoke in range(500, 800)), (1000, 1000), (None, 1)]
+    links = [
+        *pairwise(chain), *((900, spoke) for spoke in range(500, 800)), (1000, 1000), (None, 1)
+    ]
     expected = [(node, 0) for node in range(1, 200)] + [(n, 500) for n in [*range(501, 800), 900]]
     assert bag(component_roots(frame(spark, "a long, b long", links))) == bag(expected)
 
 
+def test_repeat_rows_takes_any_number(spark):
+    rows = frame(spark, "n long", [(None,), (-1,), (0,), (1,), (100_000,), (200_001,)])
+    repeated = repeat_rows(rows, "n").groupBy("n").count()
+    assert bag(repeated) == bag((n, n) for n in (1, 100_000, 200_001))
+
+
 def test_reconcile_counts_every_copy_and_equates_nulls(spark):
     expected = frame(spark, "a int, b string", [(1, None)] * 3 + [(2, "x")])
     stored = frame(spark, "b string, a int", [(None, 1), ("x ", 2)])
     report = reconcile(expected, stored=stored, nothing=stored.limit(0), same=expected)
-    assert bag(report) == bag([("stored", 4, 2, 3, 1), ("nothing", 4, 0, 4, 0), ("same", 4, 4, 0, 0)])
+    assert bag(report) == bag(
+        [("stored", 4, 2, 3, 1), ("nothing", 4, 0, 4, 0), ("same", 4, 4, 0, 0)]
+    )
 
 
 STORED = schemas.layout(name=VarcharType(3), fte=schemas.FTE, n=schemas.INT)
@@ -137,7 +153,9 @@ def test_sql_over_frames_leaves_the_sessions_views_as_they_were(spark):
 def test_times_ignore_the_sessions_daylight_saving_gap(spark):
     in_gap = datetime(2024, 3, 10, 2, 30, 5)
     stamp = extract_stamp(in_gap)
-    row = spark.range(1).select(stamp, clock_hour(stamp), is_run_date(to_day(stamp), in_gap)).first()
+    row = spark.range(1).select(
+        stamp, clock_hour(stamp), is_run_date(to_day(stamp), in_gap)
+    ).first()
     assert row == (in_gap, datetime(2024, 3, 10, 2), True)
 
 

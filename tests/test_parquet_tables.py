@@ -27,7 +27,11 @@ def test_another_reader_finds_the_latest_state_from_the_path_alone(spark, table,
         table.append(rows((3, "d")), {"batch": n})
     reopened = ParquetTable(spark, table.path)
     assert bag(reopened.read(["1"])) == bag([(1, "a")] + [(3, "d")] * 5)
-    assert reopened.mark("batch", -1) == 4
+    before = bag(reopened.read())
+    reopened.compact()
+    assert bag(table.read()) == before
+    assert len(table.read().inputFiles()) == 3
+    assert table.mark("batch", -1) == 4
 
 
 def test_a_merge_rewrites_only_the_partitions_that_change(table, rows):

@@ -55,7 +55,9 @@ def run_with_a_stop(monkeypatch):
     return run
 
 
-def test_a_repeated_slot_counts_twice_but_a_replayed_batch_once(spark, feed, tmp_path, run_with_a_stop):
+def test_a_repeated_slot_counts_twice_but_a_replayed_batch_once(
+    spark, feed, tmp_path, run_with_a_stop
+):
     monday = (1, "A", 1, 480, 960)
     deliver(feed, schemas.SLOTS, [monday, (None,) * 5], [monday, (1, "A", 2, 480, 960)])
     facts = ParquetTable(spark, tmp_path / "facts")
@@ -79,7 +81,9 @@ def test_a_late_edit_takes_its_place_among_the_versions(spark, feed, tmp_path, r
     deliver(feed, schemas.CHANGES, first, [edit(3, "U", 90, 1), edit(2, "U", 90, 1), first[0]])
     history = ScheduleVersions(spark, tmp_path / "versions")
     run_with_a_stop(lambda: history.follow(feed), writes=1)
-    ends = {row.change_id: row.valid_to and row.valid_to - RUN_TS for row in history.read().collect()}
+    ends = {
+        row.change_id: row.valid_to and row.valid_to - RUN_TS for row in history.read().collect()
+    }
     minute = timedelta(minutes=1)
     assert ends == {1: 90 * minute, 2: 90 * minute, 3: 200 * minute, 5: None}
 
