@@ -1,4 +1,7 @@
-"""Equi-joins that hold up when one key owns a large share of the rows."""
+"""Equi-joins that hold up when one key owns a large share of the rows.
+
+Put the side that may have such a key on the left: Spark streams that side and buffers the other.
+"""
 
 import math
 from collections.abc import Mapping, Sequence

@@ -1,20 +1,11 @@
 """Order-dependent operators that never sort a whole table, or a whole group, in one task."""
 
-import math
-from collections.abc import Iterable, Sequence
-from itertools import accumulate
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from slotbook.functions.literals import as_text, constant_records
-from slotbook.functions.names import as_column, quoted, tenant_last
-from slotbook.operators.frames import union_all, with_column_once
-from slotbook.scratch import materialize
-
-# Up to this many rows, a position is found by sorting them.
-SORTED_ROWS = 50_000
+from slotbook.functions.names import as_column, tenant_last
 
 
 def in_order(keys: Sequence[str], *order_by: Column | str) -> WindowSpec:
@@ -28,96 +19,6 @@ def head(rows: DataFrame, n: int, order_by: Sequence[str] = ()) -> DataFrame:
     return (rows.orderBy(*order) if order else rows).limit(n)
 
 
-class _Search(NamedTuple):
-    """The sort keys still in question, their number, and each wanted position's rank among them."""
-
-    keys: DataFrame
-    size: int
-    ranks: dict[int, int]
-
-
-def rows_at(rows: DataFrame, positions: Iterable[int], order_by: Sequence[str]) -> DataFrame:
-    """The rows at these positions of the order (from 0, nulls last), with ``row_position``.
-
-    The other columns break ties, and a position that does not exist gives no row. The table is
-    neither sorted nor shuffled. As in Floyd and Rivest's selection (CACM 18(3), 1975), pivots on
-    both sides of each position are guessed, the rows between them are counted exactly, and the
-    search goes on in the few percent that must hold the answer.
-    """
-    names = list(dict.fromkeys([*order_by, *rows.columns]))
-    parts = (
-        f"{quoted(n)} IS NULL AS null_{i}, {quoted(n)} AS value_{i}" for i, n in enumerate(names)
-    )
-    size = rows.count()
-    search = _Search(
-        rows.selectExpr(f"struct({', '.join(parts)}) AS key"),
-        size,
-        {position: position for position in positions if 0 <= position < size},
-    )
-    while search.ranks and search.size > SORTED_ROWS:
-        search = _narrowed(search)
-    columns = [f"key.value_{names.index(name)} AS {quoted(name)}" for name in rows.columns]
-
-    def labelled(keys: DataFrame, position: int) -> DataFrame:
-        return keys.selectExpr(f"{position}L AS row_position", *columns)
-
-    ordered = search.keys.orderBy("key")
-    found = [labelled(ordered.offset(rank).limit(1), at) for at, rank in search.ranks.items()]
-    return union_all(found) if found else labelled(search.keys.limit(0), 0)
-
-
-def _narrowed(search: _Search) -> _Search:
-    """Keep only the stretches between pivots that hold a wanted rank."""
-    keys = search.keys
-    texts = _pivots(search)
-    pivots = constant_records(texts, keys.schema["key"].dataType)
-    # Stretch 2i lies below pivot i, and stretch 2i + 1 is the pivot's own copies.
-    cases = " ".join(
-        f"WHEN key <= pivots[{i}] THEN {2 * i} + int(key = pivots[{i}])" for i in range(len(texts))
-    )
-    stretch = F.expr(f"CASE {cases} ELSE {2 * len(texts)} END")
-    placed = with_column_once(keys.withColumn("pivots", pivots), "stretch", stretch)
-    sizes = dict(sorted(placed.groupBy("stretch").count().collect()))
-    starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
-    homes = {at: max(s for s in sizes if starts[s] <= rank) for at, rank in search.ranks.items()}
-
-    # However many copies a pivot has, one stands for them all.
-    kept = {s: 1 if s % 2 else sizes[s] for s in sorted(set(homes.values()))}
-    new_starts = dict(zip(kept, accumulate(kept.values(), initial=0)))
-    between = placed.where(F.col("stretch").isin([s for s in kept if s % 2 == 0])).select("key")
-    one_row = keys.sparkSession.range(1, numPartitions=1)
-    copies = (one_row.select(pivots[s // 2].alias("key")) for s in kept if s % 2)
-    return _Search(
-        materialize(union_all([between, *copies]), "candidates"),
-        sum(kept.values()),
-        {
-            at: new_starts[s] + min(search.ranks[at] - starts[s], kept[s] - 1)
-            for at, s in homes.items()
-        },
-    )
-
-
-def _pivots(search: _Search) -> list[str]:
-    """Sorted keys that very likely enclose each wanted rank. A bad guess only costs time."""
-    draws = SORTED_ROWS // 5
-    margin = 2 / math.sqrt(draws)
-    shares = {
-        rank / search.size + side for rank in search.ranks.values() for side in (-margin, margin)
-    }
-    picks = (
-        f"drawn[int({min(max(share, 0), 1)}D * (size(drawn) - 1))]" for share in sorted(shares)
-    )
-    sample = search.keys.sample(draws / search.size, seed=0)
-    drawn = sample.selectExpr("sort_array(collect_list(key)) AS drawn")
-    return list(dict.fromkeys(drawn.select(*(as_text(F.expr(pick)) for pick in picks)).first()))
-
-
-def value_at(rows: DataFrame, column: str, index: int, order_by: Sequence[str]) -> DataFrame:
-    """One cell by row position, as a frame of one row, or of none if ``index`` is out of range."""
-    needed = rows.select(*map(quoted, dict.fromkeys([*order_by, column])))
-    return rows_at(needed, [index], order_by).select(quoted(column))
-
-
 def with_next(
     rows: DataFrame,
     keys: Sequence[str],
@@ -128,9 +29,9 @@ def with_next(
 ) -> DataFrame:
     """Add ``name``: the ``value`` of the group's next row, null on its last.
 
-    This is ``lead`` for groups too large for one task. ``period`` must rise with the order, like
-    the hour of a timestamp. Each period is sorted on its own, and only its first and last row
-    go on to meet the rest of the group.
+    This is ``lead`` for groups too large for one task. The order must have no ties, and
+    ``period`` must rise with it, like the hour of a timestamp. Each period is sorted on its own,
+    and only its first and last row go on to meet the rest of the group.
     """
     in_period = in_order([*keys, "_period"], *order_by)
     in_group = in_order(keys, *order_by)

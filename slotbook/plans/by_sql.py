@@ -9,7 +9,7 @@ from slotbook.sources.tables import Source, open_tables
 BANDING_STATEMENTS = {
     "slots": """
         SELECT *, (CAST(out_minute AS BIGINT) - in_minute) / 60 AS hours_worked
-        FROM schedules JOIN schedule_detail USING (source_db, schedule_key_id)
+        FROM schedule_detail JOIN schedules USING (source_db, schedule_key_id)
     """,
     "banded": """
         WITH hourly AS (

@@ -24,7 +24,8 @@ FTE_OVERFLOW = f"a value of fte does not fit {schemas.FTE.simpleString()}"
 
 def roster(schools: DataFrame, child_school: DataFrame) -> DataFrame:
     """Every placement with its school. Placements carry no tenant, so none is compared."""
-    return schools.join(child_school, "school_id")
+    columns = dict.fromkeys([*schools.columns, *child_school.columns])
+    return child_school.join(schools, "school_id").selectExpr(*columns)
 
 
 def placed_schedules(tables: Tables) -> DataFrame:

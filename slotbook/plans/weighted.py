@@ -32,18 +32,15 @@ def counted_placements(tables: Tables) -> DataFrame:
     ``school_source_db`` is the tenant of the school's row, which need not be the placement's.
     """
     enrolled = tally(PLACEMENT_KEY, types=typed_placements(tables), enrollments=tables.enrollment)
-    schools = tables.schools.groupBy("school_id", F.expr("source_db AS school_source_db")).count()
+    schools = tables.schools.withColumnRenamed("source_db", "school_source_db")
+    schools = tally(["school_id", "school_source_db"], school_rows=schools)
     roster = tables.child_school.join(schools, "school_id")
-    return (
-        enrolled.where("types > 0 AND enrollments > 0")
-        .join(roster, "child_school_id")
-        .selectExpr(
-            *PLACEMENT_KEY,
-            "person_id",
-            "school_id",
-            "school_source_db",
-            "types * enrollments * count AS copies",
-        )
+    return roster.join(enrolled.where("types > 0 AND enrollments > 0"), "child_school_id").select(
+        *PLACEMENT_KEY,
+        "person_id",
+        "school_id",
+        "school_source_db",
+        F.expr("types * enrollments * school_rows AS copies"),
     )
 
 

@@ -11,9 +11,10 @@ from slotbook.operators.bands import band_lookup
 from slotbook.operators.conversion import cast_all, conform
 from slotbook.operators.frames import is_empty, project
 from slotbook.operators.joins import broadcast_if_small, tenant_join
-from slotbook.operators.ordering import head, value_at
+from slotbook.operators.ordering import head
 from slotbook.operators.reconcile import reconcile
 from slotbook.operators.recurrence import weekday_filter
+from slotbook.operators.selection import value_at
 from slotbook.plans import stages
 from slotbook.plans.daily import AS_OF
 from slotbook.sources.tables import Source, open_tables
@@ -50,7 +51,7 @@ def median_slot_hours(spark: SparkSession, source: Source) -> DataFrame:
 def scheduled_slots(spark: SparkSession, source: Source) -> DataFrame:
     """Every slot beside its schedule, before the placement tables drop or repeat any."""
     tables = open_tables(spark, source)
-    return tenant_join(tables.schedules, tables.schedule_detail, "schedule_key_id")
+    return tenant_join(tables.schedule_detail, tables.schedules, "schedule_key_id")
 
 
 def schedule_validity_days(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,4 +1 @@
-SELECT schedule_key_id, source_db, schedule_id, child_school_id, applies_from, applies_to,
-       day_number, in_minute, out_minute
-FROM schedules
-JOIN schedule_detail USING (schedule_key_id, source_db)
+SELECT * FROM schedule_detail JOIN schedules USING (schedule_key_id, source_db)

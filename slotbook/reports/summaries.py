@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotbook.functions.numbers import minutes_to_hours
-from slotbook.operators.ordering import rows_at
+from slotbook.operators.selection import rows_at
 from slotbook.plans.weighted import add_up, fact_periods
 from slotbook.sinks.parquet import output_table
 from slotbook.sources.tables import Source, Tables, open_tables

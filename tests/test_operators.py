@@ -14,13 +14,14 @@ from pyspark.sql.types import VarcharType
 from slotbook import schemas
 from slotbook.functions.bits import bit_span, highest_bit, lowest_bit
 from slotbook.functions.dates import clock_hour, extract_stamp, is_run_date, to_day
-from slotbook.operators import ordering
+from slotbook.operators import selection
 from slotbook.operators.components import component_roots
 from slotbook.operators.conversion import cast_all, conform
 from slotbook.operators.frames import project, repeat_rows, sql_chain, sql_over_frames
 from slotbook.operators.intervals import coverage_steps, disjoint_intervals
-from slotbook.operators.ordering import head, rows_at, value_at, with_next
+from slotbook.operators.ordering import head, with_next
 from slotbook.operators.reconcile import reconcile
+from slotbook.operators.selection import rows_at, value_at
 from tests.support import bag, frame
 
 intervals = st.lists(
@@ -58,7 +59,7 @@ def test_with_next_reaches_across_periods(spark, rows):
 
 @pytest.mark.parametrize("sorted_rows", [5000, 200], ids=["sorted", "narrowed"])
 def test_rows_at_equals_sorting_everything(spark, monkeypatch, sorted_rows):
-    monkeypatch.setattr(ordering, "SORTED_ROWS", sorted_rows)
+    monkeypatch.setattr(selection, "SORTED_ROWS", sorted_rows)
     draw = random.Random(3)
     rows = [
         (draw.choice(["a", "Z", "é", None]), draw.choice([None, *range(400)])) for _ in range(2000)
