@@ -10,7 +10,7 @@ from slotbook.operators.bands import band_lookup
 from slotbook.operators.frames import tally, union_all
 from slotbook.operators.joins import salted_join, splittable_join
 from slotbook.operators.ranges import DateBins
-from slotbook.operators.recurrence import LONGEST_PERIOD, over_weekdays, periods_in_force
+from slotbook.operators.recurrence import LONGEST_PERIOD, each_weekday, periods_in_force
 from slotbook.plans.presence import enrolled_ranges
 from slotbook.plans.weighted import typed_placements
 from slotbook.schemas import PLACEMENT_KEY, SCHEDULE_KEY
@@ -73,7 +73,7 @@ def _schedule_progress(tables: Tables) -> DataFrame:
         ),
     )
     complete = schedules.where(F.col("passed") == len(PLACEMENT_CHECKS))
-    weekdays = over_weekdays("if(days_by_weekday[{i}] <> 0, shiftleft(2, {i}), 0)", "|")
+    weekdays = " | ".join(each_weekday("if(days_{d} <> 0, shiftleft(1, {d}), 0)"))
     return (
         union_all([schedules, periods_in_force(complete, tables.calendar_days)])
         .groupBy(*SCHEDULE_KEY)
@@ -114,7 +114,7 @@ def _booked_blocks(tables: Tables) -> DataFrame:
         .agg(F.bit_or(bit("day_number")).alias("weekdays"))
     )
     placed = splittable_join(tables.schedules.dropna(subset=PLACEMENT_KEY), weekdays, SCHEDULE_KEY)
-    booked = over_weekdays("getbit(weekdays, {i} + 1) * days_by_weekday[{i}]", "|")
+    booked = " | ".join(each_weekday("getbit(weekdays, {d}) * days_{d}"))
     blocks = periods_in_force(placed, tables.calendar_days, LONGEST_PERIOD)
     return blocks.selectExpr(*PLACEMENT_KEY, "period_start", f"{booked} AS booked")
 

@@ -17,15 +17,21 @@ from slotbook.operators.ranges import DateBins, date_range_join
 LONGEST_PERIOD = 62
 
 
-def by_weekday(aggregate: str, value: str) -> Column:
-    """Aggregate the SQL expression ``value`` for each ``day_number``, into an array of seven."""
-    parts = ", ".join(f"{aggregate}(if(day_number = {day}, {value}, 0))" for day in WEEKDAYS)
-    return F.expr(f"array({parts})")
+def by_weekday(aggregate: str, value: str, name: str) -> list[Column]:
+    """Aggregate the SQL expression ``value`` by ``day_number`` into ``name_1`` to ``name_7``."""
+    return [
+        F.expr(f"{aggregate}(if(day_number = {d}, {value}, 0)) AS {name}_{d}") for d in WEEKDAYS
+    ]
 
 
-def over_weekdays(term: str, operator: str) -> str:
-    """SQL that joins ``term`` for each weekday with ``operator``; ``{i}`` is the array index."""
-    return f" {operator} ".join(term.format(i=day - 1) for day in WEEKDAYS)
+def of_weekday(name: str) -> str:
+    """SQL for the one of ``name_1`` to ``name_7`` that a row's ``day_number`` picks."""
+    return f"CASE day_number {' '.join(f'WHEN {d} THEN {name}_{d}' for d in WEEKDAYS)} END"
+
+
+def each_weekday(term: str) -> list[str]:
+    """The SQL ``term`` seven times, with ``{d}`` as the day number."""
+    return [term.format(d=d) for d in WEEKDAYS]
 
 
 def weekday_filter(
@@ -64,14 +70,15 @@ def periods_in_force(
 ) -> DataFrame:
     """The matches of ``days_in_force``, a calendar month or ``days`` days at a time.
 
-    Adds ``period_start`` and ``days_by_weekday``: for each weekday, the matched days as a bit set
-    of their distances from the period's start. Calendar rows that are repeated or have a time of
-    day form further rows for the period, whose days each count ``calendar_copies`` times.
+    Adds ``period_start`` and ``days_1`` to ``days_7``: for each weekday, the matched days as a bit
+    set of their distances from the period's start. Calendar rows that are repeated or have a time
+    of day form further rows for the period, whose days each count ``calendar_copies`` times.
     """
     if days is not None and not 0 < days <= LONGEST_PERIOD:
         raise ValueError(f"a period has 1 to {LONGEST_PERIOD} days")
     length = days or 31
     offset = f"pmod(unix_date(date({{}})), {days})" if days else "day({}) - 1"
+    # A row's origin is its period's first day, at the row's own time of day.
     placed = (
         _labelled_days(calendar)
         .withColumn("offset", F.expr(offset.format("cal_date")))
@@ -81,7 +88,7 @@ def periods_in_force(
         placed.groupBy("_origin", "offset", "day_number")
         .agg(F.expr("count(*) AS calendar_copies"))
         .groupBy("_origin", "calendar_copies")
-        .agg(by_weekday("bit_or", "shiftleft(1L, offset)").alias("_days"))
+        .agg(*by_weekday("bit_or", "shiftleft(1L, offset)", "_all"))
         .selectExpr("*", "date(_origin) AS period_start")
     )
     valid = schedules.where("applies_from <= applies_to").selectExpr(
@@ -93,9 +100,10 @@ def periods_in_force(
     first = f"greatest((applies_from - _origin + {almost_a_day}) DIV INTERVAL 1 DAY, 0)"
     last = f"least((applies_to - _origin) DIV INTERVAL 1 DAY, {length - 1})"
     valid_days = F.expr(f"shiftleft(-1L, int({first})) & (shiftleft(2L, int({last})) - 1)")
-    return with_column_once(touched, "_valid", valid_days).selectExpr(
-        "* EXCEPT (_first_period, _origin, _days, _valid)",
-        f"array({over_weekdays('_days[{i}] & _valid', ',')}) AS days_by_weekday",
+    return (
+        with_column_once(touched, "_valid", valid_days)
+        .selectExpr("*", *each_weekday("_all_{d} & _valid AS days_{d}"))
+        .drop("_first_period", "_origin", "_valid", *each_weekday("_all_{d}"))
     )
 
 

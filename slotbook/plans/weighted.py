@@ -14,7 +14,13 @@ from slotbook.functions.numbers import from_hundredths, minutes_to_hours, to_hun
 from slotbook.operators.bands import band_join
 from slotbook.operators.frames import tally
 from slotbook.operators.joins import salted_join, splittable_join, tenant_join
-from slotbook.operators.recurrence import by_weekday, days_in_force, over_weekdays, periods_in_force
+from slotbook.operators.recurrence import (
+    by_weekday,
+    days_in_force,
+    each_weekday,
+    of_weekday,
+    periods_in_force,
+)
 from slotbook.plans.stages import FTE_OVERFLOW, rounded_bands
 from slotbook.schemas import PLACEMENT_KEY, SCHEDULE_KEY, SCHOOL_KEY
 from slotbook.scratch import materialize
@@ -52,9 +58,9 @@ def weekly_profiles(slots: DataFrame, bands: DataFrame) -> DataFrame:
         band_join(timed, valued, payload=["hundredths", "fte_overflows"])
         .groupBy(*SCHEDULE_KEY)
         .agg(
-            by_weekday("sum", "1").alias("rows_by_day"),
-            by_weekday("sum", "hundredths").alias("hundredths_by_day"),
-            F.expr("bit_or(if(fte_overflows, shiftleft(1, day_number - 1), 0)) AS overflows"),
+            *by_weekday("sum", "1", "rows"),
+            *by_weekday("sum", "hundredths", "hundredths"),
+            F.expr("bit_or(if(fte_overflows, shiftleft(1, day_number), 0)) AS overflows"),
         )
     )
 
@@ -71,7 +77,8 @@ class FactWeights:
     def of(cls, tables: Tables) -> "FactWeights":
         """The weights that follow from the staging tables, the calendar and the bands."""
         profiles = weekly_profiles(tables.schedule_detail, tables.fte_bands)
-        return cls(counted_placements(tables), profiles, tables.calendar_days)
+        # Profiles compress so well that Spark would otherwise broadcast far too many of them.
+        return cls(counted_placements(tables), profiles.hint("merge"), tables.calendar_days)
 
     def stored(self) -> "FactWeights":
         """The same weights computed once, for weighing many batches of schedules."""
@@ -109,17 +116,12 @@ def _hundredths(value: str, overflows: str) -> str:
 
 def counted_days(weeks: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per schedule and calendar row with facts: ``fact_rows`` and their ``hundredths``."""
-    return (
-        days_in_force(weeks, calendar)
-        .where("rows_by_day[day_number - 1] > 0")
-        .selectExpr(
-            "*",
-            "copies * rows_by_day[day_number - 1] AS fact_rows",
-            _hundredths(
-                "copies * hundredths_by_day[day_number - 1]",
-                "getbit(overflows, day_number - 1) = 1",
-            ),
-        )
+    rows, hundredths = of_weekday("rows"), of_weekday("hundredths")
+    booked = days_in_force(weeks, calendar).where(f"{rows} > 0")
+    return booked.selectExpr(
+        "*",
+        f"copies * {rows} AS fact_rows",
+        _hundredths(f"copies * {hundredths}", "getbit(overflows, day_number) = 1"),
     )
 
 
@@ -130,16 +132,16 @@ def counted_periods(weeks: DataFrame, calendar: DataFrame, days: int | None = No
     """
 
     def total(profile: str) -> str:
-        terms = over_weekdays(profile + "[{i}] * bit_count(days_by_weekday[{i}])", "+")
+        terms = " + ".join(each_weekday(profile + "_{d} * bit_count(days_{d})"))
         return f"copies * calendar_copies * ({terms})"
 
-    booked = over_weekdays("if(rows_by_day[{i}] > 0, days_by_weekday[{i}], 0)", "|")
-    overflows = over_weekdays("getbit(overflows, {i}) = 1 AND days_by_weekday[{i}] <> 0", "OR")
+    booked = " | ".join(each_weekday("if(rows_{d} > 0, days_{d}, 0)"))
+    overflows = " OR ".join(each_weekday("getbit(overflows, {d}) = 1 AND days_{d} <> 0"))
     counted = periods_in_force(weeks, calendar, days).selectExpr(
         "*",
         f"{booked} AS days",
-        f"{total('rows_by_day')} AS fact_rows",
-        _hundredths(total("hundredths_by_day"), overflows),
+        f"{total('rows')} AS fact_rows",
+        _hundredths(total("hundredths"), overflows),
     )
     return counted.where("days <> 0")
 
@@ -162,17 +164,14 @@ def fact_periods(tables: Tables, days: int | None = None) -> DataFrame:
 def occurrences_by_length(tables: Tables) -> DataFrame:
     """Per tenant and ``hours_worked``, the ``fact_rows`` that one matching band would give."""
     placed = tenant_join(tables.schedules, counted_placements(tables), "child_school_id")
-    counts = over_weekdays("sum(copies * calendar_copies * bit_count(days_by_weekday[{i}]))", ",")
-    recurrences = (
-        periods_in_force(placed, tables.calendar_days)
-        .groupBy(*SCHEDULE_KEY)
-        .agg(F.expr(f"array({counts}) AS recurrences"))
-    )
+    counts = each_weekday("sum(copies * calendar_copies * bit_count(days_{d})) AS times_{d}")
+    periods = periods_in_force(placed, tables.calendar_days)
+    recurrences = periods.groupBy(*SCHEDULE_KEY).agg(*map(F.expr, counts))
     slots = tables.schedule_detail.where("day_number BETWEEN 1 AND 7")
     return (
         salted_join(slots, recurrences, SCHEDULE_KEY)
         .groupBy("source_db", minutes_to_hours().alias("hours_worked"))
-        .agg(F.expr("sum(recurrences[day_number - 1]) AS fact_rows"))
+        .agg(F.expr(f"sum({of_weekday('times')}) AS fact_rows"))
         .where("fact_rows > 0")
     )
 

@@ -11,7 +11,8 @@ from slotbook.operators.recurrence import (
     LONGEST_PERIOD,
     by_weekday,
     days_in_force,
-    over_weekdays,
+    each_weekday,
+    of_weekday,
     periods_in_force,
 )
 from slotbook.plans.presence import CHILD_DAY, child_presence, child_schedules
@@ -46,12 +47,12 @@ def occupancy_by_half_hour(spark: SparkSession, source: Source) -> DataFrame:
         tables.schedule_detail.where(within_one_day())
         .withColumn("touched", touched)
         .groupBy(*SCHEDULE_KEY)
-        .agg(by_weekday("bit_or", "touched").alias("week"))
+        .agg(*by_weekday("bit_or", "touched", "touched"))
     )
-    schedules = splittable_join(child_schedules(tables), weeks, SCHEDULE_KEY)
+    schedules = splittable_join(child_schedules(tables), weeks.hint("merge"), SCHEDULE_KEY)
     child_days = (
         days_in_force(schedules, tables.calendar_days)
-        .withColumn("touched", F.expr("week[day_number - 1]"))
+        .withColumn("touched", F.expr(of_weekday("touched")))
         .where("touched <> 0")
         .groupBy(*CHILD_DAY, "day_number")
         .agg(F.bit_or("touched").alias("touched"))
@@ -71,7 +72,7 @@ def occupancy_by_half_hour(spark: SparkSession, source: Source) -> DataFrame:
 
 def _open_days(schedules: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per school and weekday, the number of days on which any of its schedules has a slot."""
-    booked = over_weekdays("bit_or(if(week[{i}] <> 0, days_by_weekday[{i}], 0))", ",")
+    booked = ", ".join(each_weekday("bit_or(if(touched_{d} <> 0, days_{d}, 0))"))
     return (
         periods_in_force(schedules, calendar, LONGEST_PERIOD)
         .groupBy(*SCHOOL_KEY, "period_start")

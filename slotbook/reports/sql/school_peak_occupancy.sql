@@ -1,13 +1,19 @@
--- The number present can only rise in a minute in which somebody arrives.
+-- A child comes when its number of open slots leaves 0, and goes when that returns to 0.
 WITH slots AS (${present_slots}),
-arrivals AS (SELECT DISTINCT source_db, school_id, service_date, in_minute AS arrival FROM slots),
+edges AS (
+  SELECT source_db, school_id, service_date, person_id, edge, sum(step) AS step
+  FROM (SELECT *, in_minute AS edge, 1 AS step FROM slots
+        UNION ALL SELECT *, out_minute, -1 FROM slots)
+  GROUP BY ALL),
+opened AS (
+  SELECT *, sum(step) OVER (PARTITION BY source_db, school_id, service_date, person_id
+                            ORDER BY edge) AS open_slots
+  FROM edges),
 present AS (
-  SELECT source_db, school_id, service_date, arrival, count(DISTINCT person_id) AS children
-  FROM arrivals
-  JOIN slots USING (source_db, school_id, service_date)
-  WHERE in_minute <= arrival AND arrival < out_minute
-  GROUP BY ALL)
-SELECT source_db, school_id, service_date, children AS peak_children, arrival AS peak_minute
+  SELECT *, sum(sign(open_slots) - sign(open_slots - step)) OVER (
+              PARTITION BY source_db, school_id, service_date ORDER BY edge) AS children
+  FROM opened)
+SELECT source_db, school_id, service_date, children::BIGINT AS peak_children, edge AS peak_minute
 FROM present
 QUALIFY row_number() OVER (PARTITION BY source_db, school_id, service_date
-                           ORDER BY children DESC, arrival) = 1
+                           ORDER BY children DESC, edge) = 1

@@ -137,9 +137,9 @@ def test_periods_hold_the_same_matches_as_days(spark, length, ranges, days):
     unpacked = [
         (row.applies_from, row.applies_to, row.period_start + timedelta(offset), weekday)
         for row in periods_in_force(schedules, calendar, length).collect()
-        for weekday, bits in enumerate(row.days_by_weekday, 1)
+        for weekday in range(1, 8)
         for offset in range(63)
-        for _ in range((bits >> offset & 1) * row.calendar_copies)
+        for _ in range((row[f"days_{weekday}"] >> offset & 1) * row.calendar_copies)
     ]
     assert bag(unpacked) == bag(days_in_force(schedules, calendar).drop("cal_date"))
 
