@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slotbook.functions.numbers import from_hundredths, slot_minutes, to_hundredths
 from slotbook.operators.bands import band_join
 from slotbook.operators.frames import union_all
-from slotbook.plans.stages import checked_fte, rounded_bands, with_rounded_fte
+from slotbook.plans.stages import checked_fte, rounded_bands
 from slotbook.plans.weighted import add_up, occurrences_by_length
 from slotbook.scratch import materialize
 from slotbook.sources.band_files import check_band_files, usable_bands
@@ -49,33 +49,34 @@ def band_revision_impact(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     lengths = materialize(occurrences_by_length(tables), "slot-lengths")
-    proposed = materialize(usable_bands(tables.band_files), "proposed-bands")
-    weight = F.col("fact_rows") * to_hundredths(checked_fte())
-    current = add_up(
-        with_rounded_fte(lengths, tables.fte_bands).withColumn("hundredths", weight), "source_db"
-    )
+    current = _banded_totals(lengths, tables.fte_bands.withColumn("weight", F.lit(1)))
+    proposed = usable_bands(tables.band_files).withColumn("weight", F.lit(1))
+    proposed = materialize(proposed, "proposed-bands")
 
     # Weightless rows that meet at zero hours give every file a row for every tenant.
-    every_tenant = lengths.selectExpr(
-        "source_db", "0D AS hours_worked", "0L AS fact_rows"
-    ).distinct()
-    every_file = proposed.selectExpr("file_name", "0D AS min_hours", "0D AS max_hours", "0 AS real")
-    tried = band_join(
-        lengths.unionByName(every_tenant),
-        rounded_bands(union_all([proposed.withColumn("real", F.lit(1)), every_file])),
-        payload=["file_name", "real", "fte", "fte_overflows"],
-    ).withColumns({"hundredths": weight, "fact_rows": F.expr("fact_rows * real")})
+    tenants = lengths.selectExpr("source_db", "0D AS hours_worked", "0L AS fact_rows")
+    files = proposed.selectExpr("file_name", "0D AS min_hours", "0D AS max_hours", "0 AS weight")
+    revised = _banded_totals(
+        lengths.union(tenants.distinct()), union_all([proposed, files.distinct()]), "file_name"
+    )
     current_hundredths = F.zeroifnull("current_hundredths")
-    return (
-        add_up(tried, "file_name", "source_db")
-        .join(current.toDF("source_db", "current_rows", "current_hundredths"), "source_db", "left")
-        .select(
-            "file_name",
-            "source_db",
-            F.zeroifnull("current_rows").alias("current_rows"),
-            from_hundredths(current_hundredths).alias("current_fte"),
-            F.col("fact_rows").alias("revised_rows"),
-            from_hundredths("hundredths").alias("revised_fte"),
-            from_hundredths(F.col("hundredths") - current_hundredths).alias("fte_change"),
-        )
+    today = current.toDF("source_db", "current_rows", "current_hundredths")
+    return revised.join(today, "source_db", "left").select(
+        "file_name",
+        "source_db",
+        F.zeroifnull("current_rows").alias("current_rows"),
+        from_hundredths(current_hundredths).alias("current_fte"),
+        F.col("fact_rows").alias("revised_rows"),
+        from_hundredths("hundredths").alias("revised_fte"),
+        from_hundredths(F.col("hundredths") - current_hundredths).alias("fte_change"),
+    )
+
+
+def _banded_totals(lengths: DataFrame, bands: DataFrame, *band_keys: str) -> DataFrame:
+    payload = [*band_keys, "weight", "fte", "fte_overflows"]
+    banded = (
+        band_join(lengths, rounded_bands(bands), payload=payload)
+        .withColumn("fact_rows", F.expr("fact_rows * weight"))
+        .withColumn("hundredths", F.col("fact_rows") * to_hundredths(checked_fte()))
     )
+    return add_up(banded, *band_keys, "source_db")

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotbook import schemas
-from slotbook.functions.bits import bit, bit_span, has_bit, highest_bit, lowest_bit
+from slotbook.functions.bits import bit, has_bit, highest_bit, lowest_bit
 from slotbook.functions.numbers import minutes_to_hours
 from slotbook.operators.bands import band_lookup
 from slotbook.operators.frames import tally, union_all
 from slotbook.operators.joins import salted_join, splittable_join
-from slotbook.operators.ranges import DateBins
 from slotbook.operators.recurrence import LONGEST_PERIOD, each_weekday, periods_in_force
-from slotbook.plans.presence import enrolled_ranges
+from slotbook.plans.presence import enrolled_periods
 from slotbook.plans.weighted import typed_placements
 from slotbook.schemas import PLACEMENT_KEY, SCHEDULE_KEY
 from slotbook.sinks.parquet import output_table
@@ -55,8 +54,8 @@ def dropped_slots(tables: Tables) -> DataFrame:
     )
 
 
-def _schedule_progress(tables: Tables) -> DataFrame:
-    """Per schedule key: how many checks its best row ``passed``, and its dated ``weekdays``."""
+def _placement_progress(tables: Tables) -> DataFrame:
+    """How many of the ``PLACEMENT_CHECKS`` each placement ``passed`` before it failed one."""
     in_tenant = tally(PLACEMENT_KEY, types=typed_placements(tables), enrollments=tables.enrollment)
     schools = tally(["school_id"], schools=tables.schools)
     placed = (
@@ -64,14 +63,17 @@ def _schedule_progress(tables: Tables) -> DataFrame:
         .groupBy("child_school_id")
         .agg(F.count("schools").alias("schools"))
     )
-    matched = splittable_join(tables.schedules, in_tenant, PLACEMENT_KEY, "left")
-    schedules = splittable_join(matched, placed, ["child_school_id"], "left").withColumn(
-        "passed",
-        F.expr(
-            "CASE WHEN coalesce(types, 0) = 0 THEN 0 WHEN enrollments = 0 THEN 1"
-            " WHEN schools IS NULL THEN 2 WHEN schools = 0 THEN 3 ELSE 4 END"
-        ),
+    return in_tenant.join(placed, "child_school_id", "left").selectExpr(
+        *PLACEMENT_KEY,
+        """CASE WHEN types = 0 THEN 0 WHEN enrollments = 0 THEN 1 WHEN schools IS NULL THEN 2
+                WHEN schools = 0 THEN 3 ELSE 4 END AS passed""",
     )
+
+
+def _schedule_progress(tables: Tables) -> DataFrame:
+    """Per schedule key: how many checks its best row ``passed``, and its dated ``weekdays``."""
+    matched = splittable_join(tables.schedules, _placement_progress(tables), PLACEMENT_KEY, "left")
+    schedules = matched.withColumn("passed", F.zeroifnull("passed"))
     complete = schedules.where(F.col("passed") == len(PLACEMENT_CHECKS))
     weekdays = " | ".join(each_weekday("if(days_{d} <> 0, shiftleft(1, {d}), 0)"))
     return (
@@ -84,19 +86,19 @@ def _schedule_progress(tables: Tables) -> DataFrame:
 def days_outside_enrollment(spark: SparkSession, source: Source) -> DataFrame:
     """Placements that are booked on days when they are not enrolled.
 
-    Booked and enrolled days are each united into bit sets per block of days and then compared,
+    Booked and enrolled days are each united into bit sets per period and then compared,
     so a placement's schedules are never paired with its enrollments.
     """
     tables = open_tables(spark, source)
-    blocks = (
-        union_all([_booked_blocks(tables), _enrolled_blocks(tables)])
+    periods = (
+        union_all([_booked_periods(tables), enrolled_periods(tables)])
         .groupBy(*PLACEMENT_KEY, "period_start")
         .agg(F.bit_or("booked").alias("booked"), F.bit_or("enrolled").alias("enrolled"))
         .where("booked IS NOT NULL")
         .withColumn("uncovered", F.expr("booked & ~coalesce(enrolled, 0)"))
     )
     return (
-        blocks.groupBy(*PLACEMENT_KEY)
+        periods.groupBy(*PLACEMENT_KEY)
         .agg(
             F.sum(F.bit_count("booked")).alias("booked_days"),
             F.sum(F.bit_count("uncovered")).alias("uncovered_days"),
@@ -107,27 +109,14 @@ def days_outside_enrollment(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _booked_blocks(tables: Tables) -> DataFrame:
+def _booked_periods(tables: Tables) -> DataFrame:
     weekdays = (
         tables.schedule_detail.where("day_number BETWEEN 1 AND 7")
         .groupBy(*SCHEDULE_KEY)
         .agg(F.bit_or(bit("day_number")).alias("weekdays"))
     )
-    placed = splittable_join(tables.schedules.dropna(subset=PLACEMENT_KEY), weekdays, SCHEDULE_KEY)
+    schedules = tables.schedules.dropna(subset=PLACEMENT_KEY)
+    placed = splittable_join(schedules, weekdays.hint("merge"), SCHEDULE_KEY)
     booked = " | ".join(each_weekday("getbit(weekdays, {d}) * days_{d}"))
-    blocks = periods_in_force(placed, tables.calendar_days, LONGEST_PERIOD)
-    return blocks.selectExpr(*PLACEMENT_KEY, "period_start", f"{booked} AS booked")
-
-
-def _enrolled_blocks(tables: Tables) -> DataFrame:
-    ranges = enrolled_ranges(tables.enrollment).selectExpr(
-        "*", "date_from_unix_date(first_day) AS begins", "date_from_unix_date(stop_day - 1) AS ends"
-    )
-    days = bit_span(
-        F.expr(f"greatest(first_day - block * {LONGEST_PERIOD}, 0)"),
-        F.expr(f"least(stop_day - block * {LONGEST_PERIOD}, {LONGEST_PERIOD}) - 1"),
-    )
-    bins = DateBins.of(tables.calendar_days, "cal_date", LONGEST_PERIOD)
-    blocks = bins.explode(ranges, "begins", "ends", "block")
-    start = F.expr(f"date_from_unix_date(block * {LONGEST_PERIOD}) AS period_start")
-    return blocks.select(*PLACEMENT_KEY, start, days.alias("enrolled"))
+    periods = periods_in_force(placed, tables.calendar_days, LONGEST_PERIOD)
+    return periods.selectExpr(*PLACEMENT_KEY, "period_start", f"{booked} AS booked")

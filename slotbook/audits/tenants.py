@@ -49,9 +49,8 @@ def collated_tenant_fte(spark: SparkSession, source: Source) -> DataFrame:
     )
     loose = add_up(fact_periods(collated), F.col("source_db").alias("tenant"))
     exact = add_up(add_up(fact_periods(tables), "source_db"), plain_tenant().alias("tenant"))
-    return loose.join(
-        exact.toDF("tenant", "exact_rows", "exact_hundredths"), "tenant", "left"
-    ).select(
+    exact = exact.toDF("tenant", "exact_rows", "exact_hundredths")
+    return loose.join(exact, "tenant", "left").select(
         "tenant",
         F.zeroifnull("exact_rows").alias("exact_rows"),
         from_hundredths(F.zeroifnull("exact_hundredths")).alias("exact_fte"),

@@ -14,6 +14,7 @@ from slotbook.functions.names import as_column
 from slotbook.operators.frames import with_column_once
 from slotbook.operators.ranges import DateBins, date_range_join
 
+LONGEST_MONTH = 31
 LONGEST_PERIOD = 62
 
 
@@ -76,7 +77,7 @@ def periods_in_force(
     """
     if days is not None and not 0 < days <= LONGEST_PERIOD:
         raise ValueError(f"a period has 1 to {LONGEST_PERIOD} days")
-    length = days or 31
+    length = days or LONGEST_MONTH
     offset = f"pmod(unix_date(date({{}})), {days})" if days else "day({}) - 1"
     # A row's origin is its period's first day, at the row's own time of day.
     placed = (
@@ -107,10 +108,10 @@ def periods_in_force(
     )
 
 
-def unpack_month_days(months: DataFrame) -> DataFrame:
-    """One row, with its ``service_date``, for each member of a month's bit set ``days``."""
+def unpack_days(periods: DataFrame, length: int = LONGEST_MONTH) -> DataFrame:
+    """One row, with its ``service_date``, for each member of a period's bit set ``days``."""
     return (
-        months.selectExpr("*", "explode(sequence(0, 30)) AS _offset")
+        periods.selectExpr("*", f"explode(sequence(0, {length - 1})) AS _offset")
         .where("getbit(days, _offset) = 1")
         .selectExpr("* EXCEPT (_offset)", "date_add(period_start, _offset) AS service_date")
     )

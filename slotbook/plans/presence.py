@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotbook.functions.bits import bit_span
 from slotbook.functions.dates import LAST_DAY_INDEX, WEEKDAYS, day_index
 from slotbook.functions.numbers import within_one_day
 from slotbook.operators.intervals import disjoint_intervals
-from slotbook.operators.joins import salted_join
+from slotbook.operators.joins import salted_join, tenant_join
+from slotbook.operators.ranges import DateBins
+from slotbook.operators.recurrence import LONGEST_PERIOD
 from slotbook.plans.stages import dated_slots
 from slotbook.plans.weighted import counted_placements
 from slotbook.schemas import PLACEMENT_KEY, SCHEDULE_KEY, SCHOOL_KEY
@@ -33,16 +36,28 @@ def enrolled_ranges(enrollment: DataFrame) -> DataFrame:
     )
 
 
-def enrolled_once(enrollment: DataFrame) -> DataFrame:
-    """``enrolled_ranges`` trimmed so that no day of a placement is covered twice."""
-    ranges = enrolled_ranges(enrollment)
-    return disjoint_intervals(ranges, PLACEMENT_KEY, "first_day", "stop_day").drop("opens_block")
+def enrolled_periods(tables: Tables) -> DataFrame:
+    """Per placement and longest period of the calendar, its ``enrolled`` days as a bit set."""
+    ranges = enrolled_ranges(tables.enrollment).selectExpr(
+        "*", "date_from_unix_date(first_day) AS begins", "date_from_unix_date(stop_day - 1) AS ends"
+    )
+    start = f"bin * {LONGEST_PERIOD}"
+    days = bit_span(
+        F.expr(f"greatest(first_day - {start}, 0)"),
+        F.expr(f"least(stop_day - {start}, {LONGEST_PERIOD}) - 1"),
+    )
+    return (
+        DateBins.of(tables.calendar_days, "cal_date", LONGEST_PERIOD)
+        .explode(ranges, "begins", "ends", "bin")
+        .groupBy(*PLACEMENT_KEY, F.expr(f"date_from_unix_date({start}) AS period_start"))
+        .agg(F.bit_or(days).alias("enrolled"))
+    )
 
 
 def child_schedules(tables: Tables) -> DataFrame:
     """The schedules that reach a known child, with ``person_id`` and ``school_id``."""
     placements = counted_placements(tables).where("person_id IS NOT NULL")
-    return tables.schedules.join(placements.drop("copies"), list(PLACEMENT_KEY))
+    return tenant_join(tables.schedules, placements.drop("copies"), "child_school_id")
 
 
 def child_presence(tables: Tables, slots: DataFrame) -> DataFrame:

@@ -5,52 +5,49 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotbook.functions.dates import LAST_DAY_INDEX, day_index, midnight, wall_clock
+from slotbook.functions.dates import LAST_DAY_INDEX, day_index, wall_clock
 from slotbook.functions.numbers import minutes_to_hours, slot_minutes
 from slotbook.operators.bands import band_lookup
 from slotbook.operators.frames import union_all
 from slotbook.operators.joins import salted_join, splittable_join
 from slotbook.operators.ordering import in_order, with_next
 from slotbook.operators.ranges import date_range_join
+from slotbook.operators.recurrence import LONGEST_PERIOD, of_weekday, periods_in_force, unpack_days
 from slotbook.plans import stages
 from slotbook.plans.daily import AS_OF
-from slotbook.plans.presence import CHILD_DAY, child_presence, child_schedules, enrolled_once
-from slotbook.schemas import PLACEMENT_KEY, SCHEDULE_KEY
+from slotbook.plans.presence import CHILD_DAY, child_presence, child_schedules, enrolled_periods
+from slotbook.schemas import PLACEMENT_KEY, SCHEDULE_KEY, SCHOOL_KEY
 from slotbook.scratch import materialize
 from slotbook.sources.tables import Source, open_tables
 
-_ONE_BAND = ("exact_fte", "fte", "fte_overflows")
 
-
-def _just_before(moment: Column) -> Column:
-    return moment - F.expr("INTERVAL 1 MICROSECOND")
+def _with_lowest_band(rows: DataFrame, hours: Column, bands: DataFrame) -> DataFrame:
+    payload = ["exact_fte", "fte", "fte_overflows"]
+    timed = rows.withColumn("hours_worked", hours)
+    return band_lookup(timed, stages.rounded_bands(bands), payload=payload)
 
 
 def daily_fte_strict(spark: SparkSession, source: Source) -> DataFrame:
     """The facts without double counting: own tenant's schools, enrolled days, each slot once.
 
-    A slot in several bands takes the lowest. Schedules are clipped to their enrollments before
-    they meet the calendar, so days that would be thrown away are never produced.
+    A slot in several bands takes the lowest. Days stay in bit sets while they are cut down to
+    the enrolled ones and de-duplicated, and become rows only after the last shuffle.
     """
     tables = open_tables(spark, source)
-    own = child_schedules(tables).where(
-        "school_source_db = source_db AND applies_from <= applies_to"
-    )
-    clipped = splittable_join(own, enrolled_once(tables.enrollment), PLACEMENT_KEY).withColumns(
-        {
-            "applies_from": F.greatest("applies_from", midnight("first_day")),
-            "applies_to": F.least("applies_to", _just_before(midnight("stop_day"))),
-        }
+    own = child_schedules(tables).where("school_source_db = source_db")
+    periods = periods_in_force(own, tables.calendar_days, LONGEST_PERIOD)
+    enrolled = splittable_join(periods, enrolled_periods(tables), [*PLACEMENT_KEY, "period_start"])
+    times = ["in_minute", "out_minute"]
+    once = (
+        salted_join(tables.schedule_detail, enrolled, SCHEDULE_KEY)
+        .withColumn("days", F.expr(f"{of_weekday('days')} & enrolled"))
+        .where("days <> 0")
+        .groupBy(*SCHOOL_KEY, "person_id", "period_start", *times)
+        .agg(F.bit_or("days").alias("days"))
     )
-    weekly = salted_join(tables.schedule_detail, clipped, SCHEDULE_KEY)
-    key = [*CHILD_DAY, "in_minute", "out_minute"]
-    once = stages.dated_slots(weekly, tables.calendar_days).select(*key).distinct()
-    banded = band_lookup(
-        once.withColumn("hours_worked", minutes_to_hours()),
-        stages.rounded_bands(tables.fte_bands),
-        payload=_ONE_BAND,
-    )
-    return banded.where("fte_overflows IS NOT NULL").select(*key, stages.checked_fte())
+    banded = _with_lowest_band(once, minutes_to_hours(), tables.fte_bands)
+    dated = unpack_days(banded.where("fte_overflows IS NOT NULL"), LONGEST_PERIOD)
+    return dated.select(*CHILD_DAY, *times, stages.checked_fte())
 
 
 def child_day_fte(spark: SparkSession, source: Source) -> DataFrame:
@@ -64,11 +61,8 @@ def child_day_fte(spark: SparkSession, source: Source) -> DataFrame:
     days = pieces.groupBy(*CHILD_DAY).agg(
         F.sum(slot_minutes()).alias("booked_minutes"), F.count_if("opens_block").alias("blocks")
     )
-    banded = band_lookup(
-        days.withColumn("hours_worked", F.col("booked_minutes") / 60),
-        stages.rounded_bands(stages.complete_bands(tables.fte_bands)),
-        payload=_ONE_BAND,
-    )
+    bands = stages.complete_bands(tables.fte_bands)
+    banded = _with_lowest_band(days, F.col("booked_minutes") / 60, bands)
     return banded.select(*days.columns, stages.checked_fte())
 
 
@@ -81,16 +75,18 @@ def open_ended_fte(spark: SparkSession, source: Source, run_ts: datetime = AS_OF
     start_key = [*PLACEMENT_KEY, "applies_from"]
     started = tables.schedules.dropna(subset=start_key)
     open_ended = started.where("applies_to IS NULL")
-    neighbours = splittable_join(
-        started, open_ended.select(*PLACEMENT_KEY).distinct(), PLACEMENT_KEY
-    )
-    starts, day = neighbours.select(*start_key).distinct(), day_index("applies_from")
+    placements = open_ended.select(*PLACEMENT_KEY).distinct()
+    starts = splittable_join(started, placements, PLACEMENT_KEY).select(*start_key).distinct()
     following = with_next(
-        starts, PLACEMENT_KEY, ["applies_from"], day, "applies_from", "next_start"
-    )
-    closed = open_ended.join(following, start_key).withColumn(
-        "applies_to", F.coalesce(_just_before(F.col("next_start")), wall_clock(datetime.max))
+        starts,
+        PLACEMENT_KEY,
+        order_by=["applies_from"],
+        period=day_index("applies_from"),
+        value="applies_from",
+        name="next_start",
     )
+    end = F.coalesce(F.expr("next_start - INTERVAL 1 MICROSECOND"), wall_clock(datetime.max))
+    closed = open_ended.join(following, start_key).withColumn("applies_to", end)
     few = stages.with_schedules(tables, materialize(closed, "closed-schedules"))
     return stages.facts(few, run_ts, "schedule_key_id")
 
@@ -118,7 +114,9 @@ def effective_schedule_periods(spark: SparkSession, source: Source) -> DataFrame
     turning_days = F.explode(F.array("from_day", F.date_add("to_day", 1))).alias("first_day")
     turns = spans.select(*PLACEMENT_KEY, turning_days).where(F.col("first_day") <= end_of_time)
     turns = materialize(turns.distinct(), "turns")
-    claims = date_range_join(spans, turns, "from_day", "to_day", "first_day", PLACEMENT_KEY, 56)
+    claims = date_range_join(
+        spans, turns, "from_day", "to_day", "first_day", on=PLACEMENT_KEY, bin_days=56
+    )
     timeline = in_order(PLACEMENT_KEY, "first_day")
     return (
         union_all([claims, turns])

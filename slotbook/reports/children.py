@@ -8,7 +8,7 @@ from slotbook.functions.dates import day_index
 from slotbook.functions.numbers import from_hundredths
 from slotbook.operators.joins import splittable_join
 from slotbook.operators.ordering import in_order, with_next
-from slotbook.operators.recurrence import unpack_month_days
+from slotbook.operators.recurrence import unpack_days
 from slotbook.plans.weighted import fact_periods
 from slotbook.schemas import PLACEMENT_KEY
 from slotbook.scratch import materialize
@@ -67,7 +67,7 @@ def double_booked_children(spark: SparkSession, source: Source) -> DataFrame:
         .where("clash")
     )
     return (
-        unpack_month_days(splittable_join(per_school, clashes, month))
+        unpack_days(splittable_join(per_school, clashes, month))
         .groupBy(*CHILD, "service_date")
         .agg(F.count("*").alias("schools"))
         .where("schools > 1")

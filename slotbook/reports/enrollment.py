@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from slotbook.functions.bits import bit_span
 from slotbook.functions.dates import to_day
-from slotbook.operators.intervals import coverage_steps
+from slotbook.operators.intervals import coverage_steps, disjoint_intervals
 from slotbook.operators.ranges import date_range_join
-from slotbook.plans.presence import enrolled_once
+from slotbook.plans.presence import enrolled_ranges
 from slotbook.schemas import PLACEMENT_KEY
 from slotbook.sources.tables import Source, open_tables
 
@@ -20,7 +20,9 @@ def enrolled_headcount_daily(spark: SparkSession, source: Source) -> DataFrame:
     The count is a running sum of arrivals and departures, so no placement is expanded into days.
     """
     tables = open_tables(spark, source)
-    steps = coverage_steps(enrolled_once(tables.enrollment), ["source_db"], "first_day", "stop_day")
+    bounds = "first_day", "stop_day"
+    once = disjoint_intervals(enrolled_ranges(tables.enrollment), PLACEMENT_KEY, *bounds)
+    steps = coverage_steps(once, ["source_db"], *bounds)
     next_step = F.lead("at").over(Window.partitionBy("source_db").orderBy("at"))
     levels = steps.select(
         "source_db",

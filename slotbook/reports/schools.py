@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slotbook.functions.numbers import from_hundredths
 from slotbook.operators.frames import union_all, with_column_once
 from slotbook.operators.ordering import in_order
-from slotbook.operators.recurrence import unpack_month_days
+from slotbook.operators.recurrence import unpack_days
 from slotbook.plans.weighted import (
     add_up,
     by_school,
@@ -22,6 +22,10 @@ from slotbook.schemas import SCHOOL_KEY
 from slotbook.scratch import materialize
 from slotbook.sources.tables import Source, Tables, open_tables
 
+ANOMALY_SPREADS = 3
+
+_ONE_FTE = 10_000
+
 
 def _child_months(months: DataFrame) -> DataFrame:
     """Per school, child and month: the FTE, and the days with facts as a bit set."""
@@ -39,7 +43,7 @@ def school_daily_fte(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     weeks = materialize(by_school(fact_weeks(tables)), "schedule-weeks")
     child_months = _child_months(counted_periods(weeks, tables.calendar_days))
-    child_days = unpack_month_days(by_school(child_months.drop("hundredths")))
+    child_days = unpack_days(by_school(child_months.drop("hundredths")))
     return (
         union_all([counted_days(weeks, tables.calendar_days).drop("person_id"), child_days])
         .groupBy(*SCHOOL_KEY, "service_date")
@@ -160,24 +164,23 @@ def school_day_anomalies(spark: SparkSession, source: Source) -> DataFrame:
         return ranked.selectExpr("* EXCEPT (r)", f"(r[3] + r[4]) DIV 2 AS {name}")
 
     def in_fte(name: str) -> Column:
-        return F.expr(
-            f"CAST(CAST({name} AS DECIMAL(18, 0)) * 0.0001BD AS DECIMAL(20, 4)) AS {name}"
-        )
+        scaled = F.col(name).cast("decimal(18,0)") * F.expr("0.0001BD")
+        return scaled.cast("decimal(20,4)").alias(name)
 
     timeline = in_order(SCHOOL_KEY, "service_date")
     weeks = {f"week_{n}": F.lag("level", 7 * n).over(timeline) for n in range(1, 9)}
-    listed = ", ".join(weeks)
+    furthest_from_any_week = f"greatest({', '.join(f'abs(level - {week})' for week in weeks)})"
     candidates = (
         _every_school_day(open_tables(spark, source))
         .withColumn("level", F.expr("hundredths * 100"))
         .withColumns(weeks)
         .where("week_8 IS NOT NULL")
-        .where(f"greatest(level - least({listed}), greatest({listed}) - level) > 3 * 10000")
+        .where(F.expr(furthest_from_any_week) > ANOMALY_SPREADS * _ONE_FTE)
     )
     usual = with_median(candidates, weeks, "usual_fte")
     return (
         with_median(usual, (f"abs({week} - usual_fte)" for week in weeks), "spread")
-        .where("abs(level - usual_fte) > 3 * greatest(spread, 10000)")
+        .where(f"abs(level - usual_fte) > {ANOMALY_SPREADS} * greatest(spread, {_ONE_FTE})")
         .select(
             *SCHOOL_KEY,
             "service_date",

@@ -238,16 +238,16 @@ class ParquetTarget(ParquetTable, Target):
             raise ValueError(f"the table {path} is not partitioned by {date_column}")
 
     def snapshot(self, day: date) -> DataFrame:
-        return self.read([day.isoformat()])
+        return self.read([date.isoformat(day)])
 
     def snapshot_dates(self) -> list[date]:
         return [date.fromisoformat(label) for label in self.partitions() if label != _NO_VALUE]
 
     def delete_snapshots(self, *days: date) -> None:
-        self.drop([day.isoformat() for day in days])
+        self.drop([date.isoformat(day) for day in days])
 
     def _swap_snapshot(self, rows: DataFrame, day: date) -> None:
-        self.overwrite(rows, [day.isoformat()])
+        self.overwrite(rows, [date.isoformat(day)])
 
 
 def output_table(spark: SparkSession, path: str | None, label: str) -> ParquetTable:

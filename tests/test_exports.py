@@ -148,6 +148,13 @@ def test_an_export_replaces_the_one_before_and_can_be_taken_in_again(spark, tmp_
     assert bag(exports.scan_exports(spark, folder, quarantine).drop("file_name")) == bag(rows)
 
 
+def test_line_breaks_in_text_survive_an_export(spark, tmp_path):
+    texts = ["a\nb", "a\rb", "a\r\nb", "\n", "#", '"', " "]
+    rows = [(1, 1, 1, text, *[None] * 8) for text in texts] + [(None,) * 12]
+    write_export(frame(spark, schemas.EXTRACT, rows), tmp_path / "export")
+    assert bag(read_export(spark, tmp_path / "export")) == bag(rows)
+
+
 def test_csv_scan_infers_types_or_binds_a_schema_by_header(spark, inbox):
     folder = inbox(f=["b c;a", "0.5;1", ";2"])
     assert csv_scan(spark, folder).dtypes == [("b c", "double"), ("a", "int")]
