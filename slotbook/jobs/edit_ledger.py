@@ -10,6 +10,8 @@ from slotbook.plans.edits import last_edits, schedules_left_by
 from slotbook.schemas import SCHEDULE_KEY
 from slotbook.sinks.parquet import Marks, ParquetTable
 
+STEPS_BEFORE_FOLDING = 30
+
 _STEPS_APPLIED = "edit_steps"
 
 
@@ -42,16 +44,21 @@ def pending_edits(table: ParquetTable, changes: DataFrame) -> PendingEdits:
     step = table.mark(_STEPS_APPLIED, 0) + 1
     offered = last_edits(changes)
     if step == 1:
-        newer = offered.withColumn("replaced", F.when(F.lit(False), F.col("edit")))
+        newer = offered.withColumn("replaced", F.lit(None).cast(offered.schema["edit"].dataType))
     else:
-        applied = (
-            ledger.read({str(earlier) for earlier in range(1, step)})
-            .join(offered, list(SCHEDULE_KEY), "left_semi")
-            .groupBy(*SCHEDULE_KEY)
-            .agg(F.max("edit").alias("replaced"))
-        )
-        newer = offered.join(applied, list(SCHEDULE_KEY), "left").where(
-            "replaced IS NULL OR edit > replaced"
-        )
+        key = list(SCHEDULE_KEY)
+        known = _applied_edits(ledger, step - 1).join(offered, key, "left_semi")
+        latest = known.groupBy(*key).agg(F.max("edit").alias("replaced"))
+        newer = offered.join(latest, key, "left").where("replaced IS NULL OR edit > replaced")
     ledger.overwrite(newer.withColumn("step", F.lit(step)), [str(step)])
     return PendingEdits(ledger.read([str(step)]).drop("step"), {_STEPS_APPLIED: step})
+
+
+def _applied_edits(ledger: ParquetTable, last_step: int) -> DataFrame:
+    """The edits up to ``last_step``. Once there are many steps, they are folded into that one."""
+    steps = [label for label in ledger.partitions() if int(label) <= last_step]
+    if len(steps) > STEPS_BEFORE_FOLDING:
+        latest = ledger.read(steps).groupBy(*SCHEDULE_KEY).agg(F.max("edit").alias("edit"))
+        steps = [*steps, str(last_step)]
+        ledger.overwrite(latest.selectExpr("*", "NULL AS replaced", f"{last_step} AS step"), steps)
+    return ledger.read(steps)

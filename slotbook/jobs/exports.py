@@ -12,7 +12,7 @@ from slotbook.operators.conversion import conform, misfits
 from slotbook.plans import stages
 from slotbook.plans.daily import AS_OF
 from slotbook.scratch import scratch_path
-from slotbook.sinks.exports import read_export, write_export
+from slotbook.sinks.exports import export_folder, read_export, write_export
 from slotbook.sinks.parquet import ParquetTable
 from slotbook.sinks.target import Target
 from slotbook.sources.band_files import read_band_file
@@ -41,7 +41,7 @@ def extract_csv_export(
 
 def scan_exports(spark: SparkSession, folder: str, quarantine: ParquetTable) -> DataFrame:
     """The typed rows of a folder of exports. Rejected lines are appended to ``quarantine``."""
-    parsed = parse_exports(read_lines(spark, folder))
+    parsed = parse_exports(read_lines(spark, export_folder(spark, folder)))
     quarantine.append(parsed.rejected)
     return parsed.accepted
 

@@ -7,8 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotbook.functions.dates import wall_clock
+from slotbook.functions.dates import to_day
 from slotbook.operators.joins import splittable_join
+from slotbook.plans.daily import AS_OF
 from slotbook.plans.presence import WEEKDAY_MINUTES, weekday_minutes
 from slotbook.schemas import PLACEMENT_KEY, SCHEDULE_KEY
 from slotbook.scratch import materialize
@@ -24,16 +25,17 @@ TENANT_GROUPS = 256
 
 
 def early_leaver_risk(
-    spark: SparkSession, source: Source, learn_before: datetime = datetime(2023, 9, 1)
+    spark: SparkSession, source: Source, run_ts: datetime = AS_OF, months_new: int = 5
 ) -> DataFrame:
-    """The chance that each placement starting from ``learn_before`` on leaves early.
+    """The chance that each new placement leaves early.
 
-    A logistic regression is fitted to the earlier placements, using only what is known on the
-    first day: the tenant, the season and the first schedule's week. ``left_early`` is what
-    really happened, for judging the model.
+    A placement is new unless it began more than ``months_new`` months before the run's month. A
+    logistic regression is fitted to the older ones, using only what is known on the first day:
+    the tenant, the season and the first schedule's week. ``left_early`` is what really happened,
+    for judging the model.
     """
     placements = materialize(_placement_features(open_tables(spark, source)), "placement-features")
-    is_past = F.col("first_start") < wall_clock(learn_before)
+    is_past = to_day("first_start") < F.add_months(F.lit(run_ts.date().replace(day=1)), -months_new)
     past, new = placements.where(is_past), placements.where(~is_past)
     columns = [*PLACEMENT_KEY, "first_start", "left_early"]
     seen, leavers = past.selectExpr("count(*)", "count_if(left_early)").first()

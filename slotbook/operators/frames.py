@@ -45,6 +45,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def on_every_core(stored: DataFrame) -> DataFrame:
+    """Spread a table that has fewer file splits than there are cores, before it fans out."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as the SQL expression ``times`` says. Two steps keep the arrays small."""
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotbook.functions.numbers import minutes_to_hours, nan_to_null
 from slotbook.operators.bands import band_join
+from slotbook.operators.frames import on_every_core
 from slotbook.operators.ranges import date_range_join
 from slotbook.operators.recurrence import expand_weekly
 from slotbook.plans import stages
@@ -39,9 +40,8 @@ def schedule_extract(spark: SparkSession, source: Source, run_ts: datetime = AS_
 def schedule_days(spark: SparkSession, source: Source) -> DataFrame:
     """Every schedule paired with each calendar row inside its validity range."""
     tables = open_tables(spark, source)
-    return date_range_join(
-        tables.schedules, tables.calendar_days, "applies_from", "applies_to", "cal_date"
-    )
+    schedules, calendar = on_every_core(tables.schedules), tables.calendar_days
+    return date_range_join(schedules, calendar, "applies_from", "applies_to", "cal_date")
 
 
 def slot_occurrences(spark: SparkSession, source: Source, run_ts: datetime = AS_OF) -> DataFrame:

@@ -5,11 +5,12 @@ into one weekly profile before any join. A schedule with a billion slots, or a p
 a thousand times over, is then a single row with a large weight.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotbook.concurrency import side_by_side
 from slotbook.functions.numbers import from_hundredths, minutes_to_hours, to_hundredths
 from slotbook.operators.bands import band_join
 from slotbook.operators.frames import tally
@@ -82,11 +83,9 @@ class FactWeights:
 
     def stored(self) -> "FactWeights":
         """The same weights computed once, for weighing many batches of schedules."""
-        return replace(
-            self,
-            placements=materialize(self.placements, "placements"),
-            profiles=materialize(self.profiles, "profiles"),
-        )
+        spark, parts = self.calendar.sparkSession, [self.placements, self.profiles]
+        placements, profiles = side_by_side(spark, lambda rows: materialize(rows, "weights"), parts)
+        return FactWeights(placements, profiles, self.calendar)
 
     def weeks(self, schedules: DataFrame) -> DataFrame:
         """Each schedule with its placement and its weekly profile.

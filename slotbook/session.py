@@ -6,6 +6,8 @@ RECOMMENDED = {
     "spark.ui.enabled": "false",
     # A schedule fans out into dozens of days after a shuffle, so a small partition is still work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A job has more generated classes than the default 100, and a stream needs them every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -46,12 +46,10 @@ def write_export(extract: DataFrame, path: str) -> str:
 
 
 def export_folder(spark: SparkSession, path: str) -> str:
-    """The folder with the files of the latest export written to ``path``."""
+    """Where the files are: the latest export written to ``path``, or else ``path`` itself."""
     publication = Publication(spark, path)
     edition = publication.latest()
-    if edition.number == 0:
-        raise FileNotFoundError(f"there is no export at {path}")
-    return publication.folder / edition.content["folder"]
+    return publication.folder / edition.content["folder"] if edition.number else str(path)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

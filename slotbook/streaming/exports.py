@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slotbook import schemas
+from slotbook.concurrency import side_by_side
 from slotbook.jobs.exports import with_one_fte
 from slotbook.operators.frames import union_all
 from slotbook.sinks.parquet import ParquetTable
@@ -46,8 +47,8 @@ def stream_exports(
             F.expr("count(accepted) - count(fte) AS unbanded_lines"),
             F.expr("coalesce(sum(fte), 0) AS fte_sum"),
         )
-        batch.append_once(slots, banded)
-        batch.append_once(quarantine, parsed.rejected)
+        details = {slots: banded, quarantine: parsed.rejected}
+        side_by_side(spark, lambda table: batch.append_once(table, details[table]), details)
         batch.append_once(ledger, entries)
 
     return feed.start(file_lines(feed.text(spark)), take_in)

@@ -145,7 +145,7 @@ def test_an_export_replaces_the_one_before_and_can_be_taken_in_again(spark, tmp_
     assert sorted(read_export(spark, path).collect(), key=str) == sorted(
         frame(spark, schemas.EXTRACT, rows).collect(), key=str
     )
-    assert bag(exports.scan_exports(spark, folder, quarantine).drop("file_name")) == bag(rows)
+    assert bag(exports.scan_exports(spark, path, quarantine).drop("file_name")) == bag(rows)
 
 
 def test_line_breaks_in_text_survive_an_export(spark, tmp_path):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from slotbook import schemas
 from slotbook.definitions import sql_definition
-from slotbook.jobs import merges
+from slotbook.jobs import edit_ledger, merges
 from slotbook.plans.weighted import counted_facts
 from slotbook.sinks.parquet import ParquetTable, hash_buckets
 from slotbook.sources.tables import Tables
@@ -46,13 +46,15 @@ def quarantine(spark, tmp_path):
     return ParquetTable(spark, tmp_path / "quarantine")
 
 
-def test_the_last_edit_of_a_key_wins_across_feeds(schedules, quarantine, feed):
+@pytest.mark.parametrize("steps", [30, 1], ids=["ledger in steps", "ledger folded"])
+def test_the_last_edit_of_a_key_wins_across_feeds(schedules, quarantine, feed, monkeypatch, steps):
+    monkeypatch.setattr(edit_ledger, "STEPS_BEFORE_FOLDING", steps)
     keyless = edit(9, "U", 0, None)
     first = feed(
         edit(2, "U", 5, 1, 20), edit(1, "U", 5, 1, 10), edit(3, "D", 5, 2), keyless, keyless
     )
     late = feed(edit(4, "U", 1, 1, 2), edit(5, "U", 1, 2), edit(6, "I", 1, 4, 8))
-    for changes in (first, late, first):
+    for changes in (first, late, first, late):
         merges.merge_schedule_changes(schedules, changes, quarantine)
     untouched = [schedule(key, 15) for key in (3, 3, None)]
     assert bag(schedules.read()) == bag([schedule(1, 20), schedule(4, 8), *untouched])

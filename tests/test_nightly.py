@@ -78,7 +78,7 @@ def test_a_bad_band_file_fails_the_run_and_is_logged(
     with pytest.raises(Exception, match=message):
         nightly.run_load(spark, one_child(spark), band_file, target, RUN_TS, run_log)
     assert bag(target.read()) == bag(KEPT + STALE)
-    assert logged(run_log, "status")[-1] == "failed"
+    assert logged(run_log, "status")[-2:] == ["failed", "failed"]
     assert message in logged(run_log, "error")[-1]
 
 
