@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from slotbook.functions.names import quoted, tenant_last
 
 BROADCAST_BYTES = 16 * 2**20
+NARROW_ROW_BYTES = 128
 
 _PROBE_FRACTION = 0.01
 _PROBE_MIN_HITS = 20
@@ -20,15 +21,20 @@ _MOST_SALTED_KEYS = 50
 _LANES_PER_PARTITION = 8
 
 
+def is_small(row_count: int, row_bytes: int = NARROW_ROW_BYTES) -> bool:
+    """Whether this many rows may be broadcast."""
+    return row_count * row_bytes <= BROADCAST_BYTES
+
+
 def broadcast_if_small(
-    rows: DataFrame, row_count: int | None = None, row_bytes: int = 256
+    rows: DataFrame, row_count: int | None = None, row_bytes: int = NARROW_ROW_BYTES
 ) -> DataFrame:
-    """Mark a frame for broadcast if its counted rows come to at most ``BROADCAST_BYTES``.
+    """Count a frame, unless that has been done, and mark it for broadcast if it ``is_small``.
 
     A larger frame is returned as it is, and is then joined through a shuffle.
     """
     row_count = rows.count() if row_count is None else row_count
-    return F.broadcast(rows) if row_count * row_bytes <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if is_small(row_count, row_bytes) else rows
 
 
 def tenant_join(
@@ -66,8 +72,11 @@ def salted_join(
     a partition whole that is about to grow many times over, and would broadcast a compressed
     ``large`` to the few tasks that read ``other``. So this join always shuffles.
 
-    A row's lane is a hash of its values, so a task that is run again makes the same choice.
+    A row's lane is a hash of its values and of the partition that it is read in. That spreads
+    exact copies too, yet ignores the order of rows, so a task that is run again chooses alike.
     """
+    if how == "inner":
+        large = large.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     types = dict(large.dtypes)
     fingerprint = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
     hot = _lanes_of_hot_keys(large, fingerprint)
@@ -80,7 +89,8 @@ def salted_join(
         marked = rows.selectExpr("*", f"{fingerprint} AS _fingerprint")
         return marked.selectExpr("* EXCEPT (_fingerprint)", f"{lane} AS _lane")
 
-    dealt = with_lane(large, f"pmod(hash({', '.join(map(quoted, types))}), {lanes})")
+    values = ", ".join(map(quoted, types))
+    dealt = with_lane(large, f"pmod(hash({values}, spark_partition_id()), {lanes})")
     copied = with_lane(other, f"explode(sequence(0, {lanes} - 1))")
     return dealt.join(copied.hint("merge"), [*tenant_last(keys), "_lane"], how).drop("_lane")
 

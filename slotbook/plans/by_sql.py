@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from slotbook.operators.frames import sql_chain
+from slotbook.operators.joins import NARROW_ROW_BYTES, broadcast_if_small
 from slotbook.sources.tables import Source, open_tables
 
 # Bands are listed under each whole hour that they reach, which gives their join an equality.
@@ -34,5 +35,10 @@ BANDING_STATEMENTS = {
 def banded_schedules(spark: SparkSession, source: Source) -> DataFrame:
     """Each schedule's slots with their validity in days, their hours and every matching FTE."""
     tables = open_tables(spark, source)
-    frames = {name: tables[name] for name in ("schedules", "schedule_detail", "fte_bands")}
+    frames = {
+        "schedules": tables.schedules,
+        "schedule_detail": tables.schedule_detail,
+        # A band may be listed under every hour of the day.
+        "fte_bands": broadcast_if_small(tables.fte_bands, row_bytes=25 * NARROW_ROW_BYTES),
+    }
     return sql_chain(spark, BANDING_STATEMENTS, frames)

@@ -15,7 +15,7 @@ from slotbook.functions.dates import extract_stamp, to_day
 from slotbook.functions.numbers import minutes_to_hours, nan_to_null
 from slotbook.operators.bands import band_join
 from slotbook.operators.conversion import misfits
-from slotbook.operators.joins import salted_join, tenant_join
+from slotbook.operators.joins import is_small, salted_join, tenant_join
 from slotbook.operators.recurrence import expand_weekly
 from slotbook.sources.tables import Tables
 
@@ -53,10 +53,12 @@ def extract(tables: Tables, run_ts: datetime | None = None) -> DataFrame:
     return extract_slots(tables.schedule_detail, placed_schedules(tables), run_ts)
 
 
-def with_schedules(tables: Tables, few: DataFrame) -> Tables:
-    """The tables cut down to a few stored schedules, so that other slots are dropped early."""
-    slots = tables.schedule_detail.join(few, list(schemas.SCHEDULE_KEY), "left_semi")
-    return tables.replace(schedules=few, schedule_detail=slots)
+def with_schedules(tables: Tables, stored: DataFrame) -> Tables:
+    """The tables with other schedules. If these are few, unrelated slots never reach a shuffle."""
+    slots, key = tables.schedule_detail, list(schemas.SCHEDULE_KEY)
+    if is_small(stored.count()):
+        slots = slots.join(F.broadcast(stored.select(key)), key, "left_semi")
+    return tables.replace(schedules=stored, schedule_detail=slots)
 
 
 def complete_bands(bands: DataFrame) -> DataFrame:

@@ -54,9 +54,10 @@ def test_tenant_join_needs_the_id_and_the_exact_tenant(spark):
     assert bag(tenant_join(left, right, {"id": "ref"})) == bag([(1, "A"), (1, "A")])
 
 
-def test_salted_join_spreads_a_hot_key_and_keeps_every_pair(spark, configure):
+@pytest.mark.parametrize("columns", [["key", "n"], ["key"]], ids=["different rows", "exact copies"])
+def test_salted_join_spreads_a_hot_key_and_keeps_every_pair(spark, configure, columns):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    large = with_hot_key(spark)
+    large = with_hot_key(spark).select(columns)
     other = frame(spark, "key int, tag string", [(0, "a"), (0, "b"), (1, "c"), (None, "d")])
     joined = salted_join(large, other, ["key"])
     assert bag(joined) == bag(large.join(other, "key"))
