@@ -1,41 +1,31 @@
-"""The command line: one subcommand per job. Any failure is logged and gives exit status 1."""
+"""What each subcommand does."""
 
 import inspect
-import logging
 import pkgutil
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from argparse import Namespace
+from collections.abc import Callable
+from datetime import datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slotbook import audits, models, plans, reports
 from slotbook.jobs import exports, maintenance, merges, nightly
-from slotbook.jobs.task_flow import TASKS, TaskFlow
+from slotbook.jobs.task_flow import TaskFlow
+from slotbook.operators.frames import sql_chain
 from slotbook.plans import stages
 from slotbook.plans.weighted import fact_days
 from slotbook.schemas import SCHEDULE_KEY
-from slotbook.scratch import tidy_scratch
-from slotbook.session import session_builder
 from slotbook.settings import Settings
 from slotbook.sinks.exports import write_export
 from slotbook.sinks.parquet import ParquetTable, ParquetTarget, hash_buckets
+from slotbook.sources.exports import infer_column_types, read_lines
+from slotbook.sources.jdbc import KeyRanges
 from slotbook.streaming.edits import ChangeWindows, ScheduleVersions, SchoolDayTotals
 from slotbook.streaming.exports import stream_exports
 from slotbook.streaming.feed import Feed
 from slotbook.streaming.slots import stream_facts
 
-log = logging.getLogger(__name__)
-
-# The entries of the settings file's [job] section that can also be given as options.
-_JOB_OPTIONS = {
-    "source": "folder of Parquet input tables",
-    "band_file": "semicolon file of hour bands",
-    "target": "folder of the fact table",
-    "run_log": "folder of the run log table",
-}
-
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every plan, audit, report and model that takes ``(spark, source)``, by name."""
@@ -130,19 +120,29 @@ class Commands:
         set_aside = (self._table(f"{self.args.quarantine}/{name}") for name in ("lines", "facts"))
         exports.append_export_facts(self.spark, self.args.folder, self.tables, target, *set_aside)
 
+    def band_exports(self) -> None:
+        """Give every slot in a folder of export files exactly one FTE value."""
+        folder, quarantine = self.args.folder, self._table(self.args.quarantine)
+        self._deliver(exports.band_exports(self.spark, folder, self.settings.band_file, quarantine))
+
+    def export_types(self) -> None:
+        """Infer the column types of each export file, to reveal those that have drifted."""
+        self._deliver(infer_column_types(read_lines(self.spark, self.args.folder)))
+
     def merge_edits(self) -> None:
         """Upsert the schedule edits into a stored copy of the schedules."""
-        schedules = ParquetTable(self.spark, self.args.table, hash_buckets(*SCHEDULE_KEY))
+        buckets = hash_buckets(*SCHEDULE_KEY, buckets=self.args.buckets)
+        schedules = ParquetTable(self.spark, self.args.table, buckets)
         if not schedules.exists():
             schedules.write_new(self.tables.schedules)
         quarantine = self._table(self.args.quarantine)
         merges.merge_schedule_changes(schedules, self.tables.schedule_changes, quarantine)
 
     def update_facts(self) -> None:
-        """Bring stored facts up to date from the schedule edits, and show the net change."""
-        facts = merges.IncrementalFacts(self.spark, self.args.table, self.tables, self.run_ts)
-        facts.install()
-        facts.apply(self.tables.schedule_changes).show(truncate=False)
+        """Bring stored facts up to date from the schedule edits, and give the net change."""
+        facts = merges.IncrementalFacts(self.spark, self.args.table, self.tables, self.args.buckets)
+        facts.install(self.run_ts)
+        self._deliver(facts.apply(self.tables.schedule_changes))
 
     def merge_current(self) -> None:
         """Merge a run into the table of one current row per child and day."""
@@ -161,16 +161,31 @@ class Commands:
         elif args.kind == "totals":
             running = SchoolDayTotals(spark, args.output, tables).follow(feed)
         elif args.kind == "versions":
-            running = ScheduleVersions(spark, args.output).follow(feed)
+            running = ScheduleVersions(spark, args.output, args.buckets).follow(feed)
         else:
             running = ChangeWindows(spark, args.output).follow(feed)
         running.awaitTermination()
 
     def query(self) -> None:
-        """Run an audit, report or model, and show its first rows or write it as Parquet."""
+        """Run an audit, report or model."""
         query = available_queries()[self.args.name]
         clock = {"run_ts": self.run_ts} if "run_ts" in inspect.signature(query).parameters else {}
-        result = query(self.spark, self.tables, **clock)
+        self._deliver(query(self.spark, self.tables, **clock))
+
+    def sql(self) -> None:
+        """Run Spark SQL files in order. Each result is a table under its file's name."""
+        statements = {path.stem: path.read_text(encoding="utf-8") for path in self.args.files}
+        frames = {name: self.tables[name] for name in self.args.table}
+        self._deliver(sql_chain(self.spark, statements, frames))
+
+    def fetch(self) -> None:
+        """Read a table, or an aliased subquery, from one of the databases."""
+        args = self.args
+        ranges = KeyRanges(args.key, args.ranges) if args.key else None
+        database = self.settings.database(self.spark, args.database)
+        self._deliver(database.read_table(args.table, ranges))
+
+    def _deliver(self, result: DataFrame) -> None:
         if self.args.output:
             result.write.parquet(self.args.output)
         else:
@@ -181,71 +196,3 @@ class Commands:
 
     def _table(self, path: str) -> ParquetTable:
         return ParquetTable(self.spark, path)
-
-
-def _parser() -> ArgumentParser:
-    shared = ArgumentParser(add_help=False)
-    shared.add_argument("--settings", help="INI file; the options below override its [job] section")
-    for name, meaning in _JOB_OPTIONS.items():
-        shared.add_argument(f"--{name.replace('_', '-')}", help=meaning)
-    shared.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
-    parser = ArgumentParser(prog="slotbook", description="Daily FTE from weekly schedules.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(method: Callable, *positionals: str) -> ArgumentParser:
-        name, summary = method.__name__.replace("_", "-"), method.__doc__
-        command = commands.add_parser(name, parents=[shared], help=summary, description=summary)
-        command.set_defaults(method=method)
-        for positional in positionals:
-            command.add_argument(positional)
-        return command
-
-    load = add(Commands.load)
-    load.add_argument("--check", action="store_true", help="read the snapshot back and reconcile")
-    load.add_argument("--preview", action="store_true", help="also log a few rows of each stage")
-    add(Commands.tasks, "folder").add_argument("--only", choices=TASKS, help="run just this task")
-    add(Commands.catch_up).add_argument("run_times", nargs="+", type=datetime.fromisoformat)
-    add(Commands.dry_run)
-    add(Commands.trial, "output").add_argument("--rows", type=int, default=500)
-    add(Commands.delete_snapshot)
-    add(Commands.retention).add_argument("--keep-days", type=int, default=7)
-    backfill = add(Commands.backfill)
-    for name in ("snapshot", "first", "last"):
-        backfill.add_argument(name, type=date.fromisoformat)
-    add(Commands.backup, "output")
-    add(Commands.compact, "table")
-    add(Commands.unused, "table")
-    add(Commands.export, "output")
-    add(Commands.take_exports, "folder", "quarantine")
-    add(Commands.merge_edits, "table", "quarantine")
-    add(Commands.update_facts, "table")
-    add(Commands.merge_current, "table")
-    stream = add(Commands.stream)
-    stream.add_argument("kind", choices=["facts", "exports", "totals", "versions", "windows"])
-    for name in ("folder", "output", "checkpoint"):
-        stream.add_argument(name)
-    stream.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
-    stream.add_argument("--poll-every", help='keep running, and look again every "1 minute", say')
-    query = add(Commands.query)
-    query.add_argument(
-        "name", choices=sorted(available_queries()), metavar="name", help="%(choices)s"
-    )
-    query.add_argument("--output", help="a folder that does not exist yet")
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
-    args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("slotbook").setLevel(logging.INFO)
-    overrides = {name: getattr(args, name) for name in _JOB_OPTIONS if getattr(args, name)}
-    try:
-        settings = Settings.from_file(args.settings, **overrides)
-        spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
-        with tidy_scratch(spark):
-            args.method(Commands(spark, settings, args))
-    except Exception:
-        log.exception("the command failed")
-        return 1
-    return 0

@@ -40,6 +40,8 @@ def pending_edits(table: ParquetTable, changes: DataFrame) -> PendingEdits:
     They are stored as the next step of a ledger beside the table. The table itself records how
     many steps it reflects, so a step whose update never completed is simply written over.
     """
+    if not table.exists():
+        raise FileNotFoundError(f"there is no table at {table.path} to apply edits to")
     ledger = ParquetTable(table.spark, f"{table.path}/_edits", partition_by="step")
     step = table.mark(_STEPS_APPLIED, 0) + 1
     offered = last_edits(changes)

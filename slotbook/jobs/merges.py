@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from slotbook import schemas
 from slotbook.functions.numbers import from_hundredths, to_hundredths
@@ -29,9 +30,8 @@ CURRENT_FTE = schemas.layout(
     changed_on=schemas.DATE,
 )
 
-_TRACED_FACTS = schemas.layout(
-    schedule_key_id=schemas.ID, **{field.name: field.dataType for field in schemas.FACTS}
-)
+_TRACED_FACTS = StructType([schemas.SCHEDULES["schedule_key_id"], *schemas.FACTS])
+_RUN_DAY = "run_day"
 
 
 def merge_schedule_changes(
@@ -53,17 +53,14 @@ class IncrementalFacts:
     Each fact is stored with its schedule's key, so an edit replaces exactly its own facts.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, tables: Tables, run_ts: datetime, buckets: int = 8
-    ):
+    def __init__(self, spark: SparkSession, path: str, tables: Tables, buckets: int = 8):
         self.table = ParquetTable(spark, path, hash_buckets(*SCHEDULE_KEY, buckets=buckets))
         self._tables = tables
-        self._run_ts = run_ts
 
-    def install(self) -> None:
-        """Store the facts of a full run, unless the table exists."""
+    def install(self, run_ts: datetime) -> None:
+        """Store the facts of a full run, unless the table exists. Later facts keep its date."""
         if not self.table.exists():
-            self.table.write_new(self._facts(self._tables))
+            self.table.append(_traced_facts(self._tables, run_ts), {_RUN_DAY: run_ts.toordinal()})
 
     def read(self) -> DataFrame:
         """The facts, as a full run over the edited schedules would give them."""
@@ -76,14 +73,16 @@ class IncrementalFacts:
         """
         edits = pending_edits(self.table, changes)
         affected = stages.with_schedules(self._tables, schedules_left_by(edits.rows))
-        new = materialize(self._facts(affected), "recomputed-facts")
+        run_ts = datetime.fromordinal(self.table.mark(_RUN_DAY, 1))
+        new = materialize(_traced_facts(affected, run_ts), "recomputed-facts")
         old = self.table.merge(edits.rows, SCHEDULE_KEY, lambda _: new, edits.marks)
         fact = [name for name in schemas.FACTS.names if name != "extract_date"]
         net = tally(fact, added=new, removed=old).selectExpr(*fact, "added - removed AS row_change")
         return net.where("row_change <> 0")
 
-    def _facts(self, tables: Tables) -> DataFrame:
-        return conform(stages.facts(tables, self._run_ts, "schedule_key_id"), _TRACED_FACTS)
+
+def _traced_facts(tables: Tables, run_ts: datetime) -> DataFrame:
+    return conform(stages.facts(tables, run_ts, "schedule_key_id"), _TRACED_FACTS)
 
 
 def start_current_fte(table: ParquetTable, snapshot: DataFrame, day: date) -> None:

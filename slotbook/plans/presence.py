@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from slotbook.functions.bits import bit_span
 from slotbook.functions.dates import LAST_DAY_INDEX, WEEKDAYS, day_index
-from slotbook.functions.numbers import within_one_day
+from slotbook.functions.numbers import MINUTES_PER_DAY, within_one_day
 from slotbook.operators.intervals import disjoint_intervals
 from slotbook.operators.joins import salted_join, tenant_join
 from slotbook.operators.ranges import DateBins
-from slotbook.operators.recurrence import LONGEST_PERIOD
+from slotbook.operators.recurrence import LONGEST_PERIOD, by_weekday
 from slotbook.plans.stages import dated_slots
 from slotbook.plans.weighted import counted_placements
 from slotbook.schemas import PLACEMENT_KEY, SCHEDULE_KEY, SCHOOL_KEY
@@ -71,12 +71,16 @@ def child_presence(tables: Tables, slots: DataFrame) -> DataFrame:
 def weekday_minutes(slots: DataFrame) -> DataFrame:
     """Per schedule, the minutes of each weekday that at least one well-formed slot covers."""
     usable = slots.dropna(subset=SCHEDULE_KEY).where("day_number BETWEEN 1 AND 7")
-    pieces = disjoint_intervals(
-        usable.where(within_one_day()), [*SCHEDULE_KEY, "day_number"], "in_minute", "out_minute"
+    # On an axis that runs through the week, one window per schedule serves all its days.
+    in_week = usable.where(within_one_day()).selectExpr(
+        *SCHEDULE_KEY,
+        f"day_number * {MINUTES_PER_DAY} + in_minute AS begins",
+        f"day_number * {MINUTES_PER_DAY} + out_minute AS ends",
     )
-    return pieces.groupBy(*SCHEDULE_KEY).agg(
-        *(
-            F.expr(f"int(sum(if(day_number = {day}, out_minute - in_minute, 0))) AS {name}")
-            for day, name in zip(WEEKDAYS, WEEKDAY_MINUTES)
-        )
+    return (
+        disjoint_intervals(in_week, SCHEDULE_KEY, "begins", "ends")
+        .withColumn("day_number", F.expr(f"begins DIV {MINUTES_PER_DAY}"))
+        .groupBy(*SCHEDULE_KEY)
+        .agg(*by_weekday("sum", "ends - begins", "minutes"))
+        .selectExpr(*SCHEDULE_KEY, *(f"int({name}) AS {name}" for name in WEEKDAY_MINUTES))
     )

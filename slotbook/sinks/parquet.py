@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slotbook.functions.names import quoted, tenant_last
+from slotbook.functions.names import as_column, quoted, tenant_last
 from slotbook.operators.conversion import conform
 from slotbook.operators.frames import empty_frame
 from slotbook.schemas import in_memory_layout
@@ -205,8 +205,10 @@ class ParquetTable:
         if replaced and len(replaced) == 1 and _NO_VALUE not in replaced:
             # A single partition needs none of the sorting that a partitioned write does.
             (label,) = replaced
-            inside = F.expr(self._partitioning()) == label
-            rows.where(F.assert_true(inside, _STRAY_ROWS).isNull()).write.parquet(path)
+            # The check rides on a column: as a filter, it could be moved ahead of a join.
+            inside, first = F.expr(self._partitioning()) == label, rows.columns[0]
+            checked = F.when(inside, as_column(first)).otherwise(F.raise_error(_STRAY_ROWS))
+            rows.withColumn(first, checked).write.parquet(path)
             is_empty = self.spark.read.schema(rows.schema).parquet(path).isEmpty()
             return {} if is_empty else {label: folder}
         self._with_partition(rows).write.partitionBy(_LABEL).parquet(path)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from slotbook.cli import available_queries
+from slotbook.cli.commands import available_queries
 from slotbook.definitions import LIBRARY, sql_definition
 from slotbook.jobs.exports import extract_csv_export
 from slotbook.jobs.nightly import capped_trial_load, dry_run

@@ -74,8 +74,9 @@ def test_a_failed_merge_changes_nothing_and_can_be_redone(schedules, quarantine,
 
 def test_edits_whose_effects_cancel_give_no_net_change(spark, tmp_path, feed):
     tables = one_child(spark, schedule_detail=[(key, "A", 1, 480, 960) for key in (1, 2)])
-    facts = merges.IncrementalFacts(spark, tmp_path / "facts", tables, RUN_TS)
-    facts.install()
+    facts = merges.IncrementalFacts(spark, tmp_path / "facts", tables)
+    facts.install(RUN_TS)
+    facts.install(RUN_TS + timedelta(days=1))
     changes = feed(edit(1, "D", 0, 1), edit(2, "I", 0, 2, 22))
     assert bag(facts.apply(changes)) == bag([(*fact(22)[:-1], 1)])
     assert facts.apply(changes).isEmpty()
@@ -84,8 +85,8 @@ def test_edits_whose_effects_cancel_give_no_net_change(spark, tmp_path, feed):
 
 def test_incremental_facts_equal_a_full_run(spark, awkward_folder, tmp_path):
     tables = Tables.from_folder(spark, awkward_folder)
-    facts = merges.IncrementalFacts(spark, tmp_path / "facts", tables, RUN_TS)
-    facts.install()
+    facts = merges.IncrementalFacts(spark, tmp_path / "facts", tables)
+    facts.install(RUN_TS)
     for part in ("change_id >= 60", "change_id < 90"):
         facts.apply(tables.schedule_changes.where(part))
     assert_matches_sql(facts.read(), sql_definition("edited_facts"), awkward_folder)
