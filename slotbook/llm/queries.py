@@ -7,9 +7,22 @@ by which two runs or two copies of a corpus can be compared.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotbook.llm import jaccard, packing, repeats, toxicity
+from slotbook.llm import (
+    chat,
+    jaccard,
+    licenses,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    secret_scan,
+    toxicity,
+)
+from slotbook.llm.license_templates import NAMES
 
 END_OF_DOCUMENT = 1
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +81,89 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
         *("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens"),
         *("sequence_id", F.lit(0).cast("long").alias("offset"), "bucket_index", "batch"),
     )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's basic measures, whether it is too short or repetitive, and the verdict."""
+    measures = (
+        quality.n_words,
+        quality.word_chars,
+        quality.n_symbols,
+        quality.n_dup_lines,
+        quality.n_repeat_words,
+    )
+    judged = quality.judge_quality(read_table(spark, folder, "documents"), report=measures)
+    return judged.selectExpr(
+        "* EXCEPT (kept, rejected_by)",
+        f"n_words < {quality.MIN_WORDS} OR 2 * n_repeat_words > n_words AS base_failed",
+        "kept",
+    )
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: counts and a digest of the known shapes, and all spans."""
+    kinds = [shape.kind for shape in secret_scan.SHAPES]
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*wanted))
+
+    def listed(spans: Column | str) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    return secret_scan.find_secrets(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix as large as the corpus takes from every document."""
+    docs = read_table(spark, folder, "documents")
+    return mixing.plan_mix(docs, mixing.repeating_weights(*SOURCE_WEIGHTS)).usage()
+
+
+def chat_round_trip(conversations: DataFrame) -> DataFrame:
+    """Format conversations, and read their turns and trained text back from the output alone."""
+    template = chat.Template()
+    formatted = chat.format_reply_trees(chat.thread_turns(conversations), template)
+    read = formatted.select(
+        F.col("tree_id").alias("conv_id"),
+        template.read_turns("formatted").alias("turns"),
+        template.read_loss_text("formatted", F.col("loss_spans")).alias("loss"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document names a common license, all its labels, and its best similarity."""
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(f"{matches}.label")), ",")
+
+    found = licenses.find_licenses(read_table(spark, folder, "documents"))
+    return found.withColumn("named", F.filter("matches", lambda m: m.template < len(NAMES))).select(
+        *("doc_id", "n_words", F.size("named").cast("long").alias("n_base")),
+        F.array_min("named.start").cast("long").alias("first_word"),
+        F.array_max("named.start").cast("long").alias("last_word"),
+        labels("named").alias("base_labels"),
+        labels("matches").alias("labels"),
+        F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("score"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest rows, by inner product, of each row whose id is divisible by 20."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
