@@ -9,10 +9,10 @@ the same shard, and each shard builds its own:
 2. Each block reports each of its anchors once. An anchor that only one document has cannot be
    part of a repeat. Any other is given the shard of one place where it occurs, so a copied
    passage travels in one piece rather than as overlapping windows.
-3. An anchor with very many windows would flood its shard. Each block first settles such windows
-   among its own documents, and the survivors are dealt out by the hash of the whole window.
-4. In a shard, equal windows are neighbours in the suffix array. All but those of the smallest
+3. In a shard, equal windows are neighbours in the suffix array. All but those of the smallest
    ``doc_id`` go back to their blocks and are cut out.
+4. A very frequent anchor would flood its shard, so it is split over several *lanes*. The windows
+   that win their lane meet in a further heat, dealt out by the hash of the whole window.
 
 Hashes only decide where a window goes. Whether it repeats is decided on its bytes.
 """
@@ -48,20 +48,22 @@ from slotbook.scratch import materialize
 
 _BLOCKS = "doc_ids array<long>, sizes array<long>, n_bytes long, compressed binary"
 _SIGHTINGS = (
-    "block long, bucket long, anchors array<int>, zones array<short>, windows array<short>,"
+    "block long, bucket long, anchors array<int>, zones array<short>, uses array<short>,"
     " in_several array<boolean>"
 )
-_ROUTES = "block long, bucket long, anchors array<int>, shards array<int>"
-_PASSAGES = "shard long, block long, start long, size long, doc_id long, bytes binary"
-_CUTS = "block long, start long, size long"
+_ROUTES = "block long, bucket long, anchors array<int>, shards array<int>, lanes array<int>"
+_PASSAGES = "shard long, lanes long, block long, start long, size long, doc_id long, bytes binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 _NO_ID = np.iinfo(np.int64).max
-_UNSHARED, _CROWDED = -1, -2
-_CROWDED_WINDOWS = 4096
-_ZONE_BYTES = 4096
 _CACHE_SIZED = 2**15
 _BLOCKS_PER_BUCKET = 4
+_SHARDS_PER_BLOCK = 4
+
+# A passage is routed zone by zone. That of a rare anchor is longer, as its copies weigh little.
+_ZONE_BYTES = 256
+_RARE_USES, _RARE_ZONES = 32, 16
+_USES_PER_LANE = 512
 
 
 class _Layout(NamedTuple):
@@ -95,8 +97,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, block_bytes: int = 2**2
         raise ValueError("min_bytes must be at least 8")
     packed = ids_and_texts(docs).mapInArrow(partial(_pack, block_bytes), _BLOCKS)
     blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()), "blocks")
-    shards = math.ceil((blocks.agg(F.sum("n_bytes")).first()[0] or 1) / block_bytes)
-    layout = _Layout(min_bytes, math.ceil(shards / _BLOCKS_PER_BUCKET), shards)
+    n_blocks, n_bytes = blocks.selectExpr("count(*)", "greatest(sum(n_bytes), 1)").first()
+    full = n_bytes / block_bytes
+    buckets, shards = math.ceil(full / _BLOCKS_PER_BUCKET), math.ceil(full * _SHARDS_PER_BLOCK)
+    layout = _Layout(min_bytes, buckets, shards)
 
     def beside_blocks(rows: DataFrame, step, schema: str) -> DataFrame:
         paired = blocks.groupBy("block").cogroup(rows.groupBy("block"))
@@ -105,8 +109,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, block_bytes: int = 2**2
     sightings = blocks.mapInArrow(partial(_sight_anchors, layout), _SIGHTINGS)
     routes = sightings.groupBy("bucket").applyInArrow(lambda t: _route(layout, t), _ROUTES)
     passages = beside_blocks(routes, _send_passages, _PASSAGES)
-    cuts = passages.groupBy("shard").applyInArrow(lambda t: _search_shard(layout, t), _CUTS)
-    return beside_blocks(cuts, _cut, _RESULT)
+    for _ in range(1 + math.ceil(math.log(max(n_blocks, 1), _USES_PER_LANE))):
+        passages = passages.groupBy("shard").applyInArrow(lambda t: _heat(layout, t), _PASSAGES)
+    return beside_blocks(passages.select("block", "start", "size"), _cut, _RESULT)
 
 
 def _pack(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +182,7 @@ def _sight_anchors(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterat
         distinct = anchors[order[groups]]
         rows = block.rows_at(firsts)[order]
         zones = np.minimum.reduceat(firsts[order], groups) // _ZONE_BYTES
-        windows = np.minimum(np.add.reduceat(counts[order], groups), _CROWDED_WINDOWS)
+        uses = np.add.reduceat(1 + counts[order] // layout.window, groups)
         in_several = np.minimum.reduceat(rows, groups) != np.maximum.reduceat(rows, groups)
         buckets, sizes = runs(distinct >> 32)
         yield pa.record_batch(
@@ -186,7 +191,7 @@ def _sight_anchors(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterat
                 "bucket": distinct[buckets] >> 32,
                 "anchors": as_lists(distinct.astype(np.int32), sizes),
                 "zones": as_lists(zones.astype(np.int16), sizes),
-                "windows": as_lists(windows.astype(np.int16), sizes),
+                "uses": as_lists(uses.clip(max=2**15 - 1).astype(np.int16), sizes),
                 "in_several": as_lists(in_several, sizes),
             }
         )
@@ -201,74 +206,60 @@ def _route(layout: _Layout, sightings: pa.Table) -> pa.Table:
     order = np.argsort(anchors)
     groups, n_blocks = runs(anchors[order])
 
+    uses = np.add.reduceat(flat(sightings["uses"])[order], groups, dtype=np.int64)
     home = np.minimum.reduceat(places[order], groups)
-    chosen = (scramble(home) % np.uint64(layout.shards)).astype(np.int32)
-    windows = np.add.reduceat(flat(sightings["windows"])[order], groups, dtype=np.int64)
-    chosen[windows >= _CROWDED_WINDOWS] = _CROWDED
-    chosen[(n_blocks == 1) & ~flat(sightings["in_several"])[order[groups]]] = _UNSHARED
-
-    shards = np.empty(len(anchors), np.int32)
-    shards[order] = np.repeat(chosen, n_blocks)
-    shared = shards != _UNSHARED
+    home[uses <= _RARE_USES] //= np.uint64(_RARE_ZONES)
+    shards = (scramble(home) % np.uint64(layout.shards)).astype(np.int32)
+    # Rounding down to a power of two lets a passage's anchors agree though their counts differ.
+    lanes = 2 ** np.log2(np.clip(2 * uses // _USES_PER_LANE, 1, n_blocks)).astype(np.int32)
+
+    group = np.empty(len(anchors), np.int64)
+    group[order] = owners_of(n_blocks)
+    shared = (n_blocks > 1)[group] | flat(sightings["in_several"])
     counts = group_sums(shared, offsets_of(sizes))
     return pa.table(
         {
             "block": sightings["block"],
             "bucket": sightings["bucket"],
             "anchors": as_lists(anchors[shared], counts),
-            "shards": as_lists(shards[shared], counts),
+            "shards": as_lists(shards[group[shared]], counts),
+            "lanes": as_lists(lanes[group[shared]], counts),
         }
     ).filter(counts > 0)
 
 
-def _shards_of(anchors: np.ndarray, routes: pa.Table) -> np.ndarray:
-    sizes = pc.list_value_length(routes["anchors"]).to_numpy()
-    routed = np.repeat(routes["bucket"].to_numpy() << 32, sizes)
-    routed = np.append(routed | flat(routes["anchors"]).astype(np.uint32), _NO_ID)
-    shards = np.append(flat(routes["shards"]), _UNSHARED)
-    order = np.argsort(routed)
-    found = order[np.searchsorted(routed[order], anchors)]
-    return np.where(routed[found] == anchors, shards[found], _UNSHARED)
+def _in_lane(
+    layout: _Layout, shards: np.ndarray, lanes: np.ndarray, blocks: np.ndarray
+) -> np.ndarray:
+    """The shards that these blocks use, out of ``lanes`` consecutive ones."""
+    return (shards + scramble(blocks).view(np.int64) % lanes) % layout.shards
 
 
 def _send_passages(layout: _Layout, block: _Block, routes: pa.Table) -> pa.Table:
-    """The block's passages that may repeat, by shard. One without bytes is known to repeat."""
-    tail = layout.window - 1
-    doc_ids = block.doc_ids.fill_null(_NO_ID).to_numpy()
-
-    def passages(shards, firsts, counts, settled: bool = False) -> pa.Table:
-        joined, _ = runs(shards, firsts - offsets_of(counts)[:-1])
-        starts, sizes = firsts[joined], np.add.reduceat(counts, joined) + tail
-        sent = np.zeros_like(sizes) if settled else sizes
-        return pa.table(
-            {
-                "shard": shards[joined].astype(np.int64),
-                "block": np.full(len(starts), block.number),
-                "start": starts,
-                "size": sizes,
-                "doc_id": doc_ids[block.rows_at(starts)],
-                "bytes": as_binaries(block.data[ranges(starts, sent)], sent),
-            }
-        )
-
+    """The block's passages that may repeat, each with its shard."""
     anchors, firsts, counts = _anchor_runs(layout, block)
-    shards = _shards_of(anchors, routes)
-    ordinary, crowded = (
-        passages(shards[part], firsts[part], counts[part])
-        for part in (shards >= 0, shards == _CROWDED)
+    sizes = pc.list_value_length(routes["anchors"]).to_numpy()
+    routed = np.repeat(routes["bucket"].to_numpy() << 32, sizes)
+    found = pc.index_in(anchors, pa.array(routed | flat(routes["anchors"]).astype(np.uint32)))
+    shared, route = found.is_valid().to_numpy(zero_copy_only=False), found.drop_null().to_numpy()
+    firsts, counts = firsts[shared], counts[shared]
+    shards, lanes = (flat(routes[name])[route].astype(np.int64) for name in ("shards", "lanes"))
+
+    joined, _ = runs(shards, lanes, firsts - offsets_of(counts)[:-1])
+    starts, sizes = firsts[joined], np.add.reduceat(counts, joined) + layout.window - 1
+    numbers = np.full(len(starts), block.number)
+    return pa.table(
+        {
+            "shard": _in_lane(layout, shards[joined], lanes[joined], numbers),
+            "lanes": lanes[joined],
+            "block": numbers,
+            "start": starts,
+            "size": sizes,
+            "doc_id": block.doc_ids.fill_null(_NO_ID).take(block.rows_at(starts)),
+            "bytes": as_binaries(block.data[ranges(starts, sizes)], sizes),
+        }
     )
 
-    data, offsets = raw_bytes(crowded["bytes"])
-    counts = np.diff(offsets) - tail
-    positions = ranges(crowded["start"].to_numpy(), counts)
-    repeated = _repeated_windows(crowded, layout.window)
-    hashes = _substring_hashes(data, layout.window)[ranges(offsets[:-1], counts)]
-    hashes[repeated] = block.number
-    shards, ones = scramble(hashes) % np.uint64(layout.shards), np.ones_like(positions)
-    known = passages(shards[repeated], positions[repeated], ones[repeated], settled=True)
-    survivors = passages(shards[~repeated], positions[~repeated], ones[~repeated])
-    return pa.concat_tables([ordinary, known, survivors]).combine_chunks()
-
 
 def _repeated_windows(passages: pa.Table, window: int) -> np.ndarray:
     """For every window of these passages, whether a passage with a smaller id holds it too."""
@@ -287,21 +278,40 @@ def _repeated_windows(passages: pa.Table, window: int) -> np.ndarray:
     return repeated[windows]
 
 
-def _search_shard(layout: _Layout, passages: pa.Table) -> pa.Table:
-    """The stretches of a shard's passages that are to be cut."""
-    settled = pc.equal(pc.binary_length(passages["bytes"]), 0)
-    known, passages = passages.filter(settled), passages.filter(pc.invert(settled))
-    counts = passages["size"].to_numpy() - layout.window + 1
+def _heat(layout: _Layout, shard: pa.Table) -> pa.Table:
+    """Settle a shard's passages.
+
+    Returns the stretches to be cut, which carry no bytes, and one by one the windows that must
+    still meet the winners of other lanes.
+    """
+    settled = pc.equal(pc.binary_length(shard["bytes"]), 0)
+    passages = shard.filter(pc.invert(settled))
+    data, offsets = raw_bytes(passages["bytes"])
+    counts = np.diff(offsets) - layout.window + 1
+    owner, skip = owners_of(counts), ranges(0, counts)
     repeated = _repeated_windows(passages, layout.window)
-    positions = ranges(passages["start"].to_numpy(), counts)[repeated]
-    passage = owners_of(counts)[repeated]
-    firsts, windows = runs(passage, positions - np.arange(len(positions)))
-    found = {
-        "block": passages["block"].to_numpy()[passage[firsts]],
-        "start": positions[firsts],
-        "size": windows + layout.window - 1,
-    }
-    return pa.table({name: np.append(known[name].to_numpy(), new) for name, new in found.items()})
+    lanes, blocks, starts = (passages[name].to_numpy() for name in ("lanes", "block", "start"))
+
+    def stretches(windows, shards, sizes, n_bytes) -> pa.Table:
+        rows = owner[windows]
+        fewer = -(-lanes[rows] // _USES_PER_LANE)
+        columns = [
+            *(_in_lane(layout, shards, fewer, blocks[rows]), fewer, blocks[rows]),
+            *(starts[rows] + skip[windows], sizes, passages["doc_id"].take(rows)),
+            as_binaries(data[ranges(offsets[rows] + skip[windows], n_bytes)], n_bytes),
+        ]
+        return pa.table(columns, schema=shard.schema)
+
+    firsts, sizes = runs(owner, repeated)
+    firsts, sizes = firsts[repeated[firsts]], sizes[repeated[firsts]] + layout.window - 1
+    cuts = stretches(firsts, shard["shard"][0].as_py(), sizes, np.zeros_like(sizes))
+
+    winners = np.flatnonzero(~repeated & (lanes > 1)[owner])
+    sizes = np.full(len(winners), layout.window)
+    spelled = data[ranges(offsets[owner[winners]] + skip[winners], sizes)]
+    hashes = scramble(_substring_hashes(spelled, layout.window)[:: layout.window])
+    pending = stretches(winners, hashes.view(np.int64) % layout.shards, sizes, sizes)
+    return pa.concat_tables([shard.filter(settled), cuts, pending]).combine_chunks()
 
 
 def _cut(_: _Layout, block: _Block, cuts: pa.Table) -> pa.Table:
