@@ -30,6 +30,15 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The names directly inside the folder that match a glob pattern."""
+        found = self._files.globStatus(self._at(pattern)) or []
+        return sorted(entry.getPath().getName() for entry in found)
+
+    def erase(self, name: str) -> None:
+        """Delete a subfolder. Only for one that the caller has itself made in this run."""
+        self._files.delete(self._at(name), True)
+
     def read_json(self, name: str) -> dict:
         """The contents of a small JSON file."""
         stream = self._files.open(self._at(name))

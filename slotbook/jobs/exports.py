@@ -16,7 +16,7 @@ from slotbook.sinks.exports import export_folder, read_export, write_export
 from slotbook.sinks.parquet import ParquetTable
 from slotbook.sinks.target import Target
 from slotbook.sources.band_files import read_band_file
-from slotbook.sources.exports import parse_exports, read_lines
+from slotbook.sources.exports import ParsedExports, parse_exports, read_lines
 from slotbook.sources.tables import Source, Tables, open_tables
 
 _SLOT_COLUMNS = (
@@ -40,10 +40,25 @@ def extract_csv_export(
 
 
 def scan_exports(spark: SparkSession, folder: str, quarantine: ParquetTable) -> DataFrame:
-    """The typed rows of a folder of exports. Rejected lines are appended to ``quarantine``."""
+    """The typed rows of a folder of exports.
+
+    Rejected lines go to ``quarantine``, in place of any that a file of the same name left there.
+    """
+    return _parse_folder(spark, folder, quarantine).accepted
+
+
+def _parse_folder(spark: SparkSession, folder: str, quarantine: ParquetTable) -> ParsedExports:
     parsed = parse_exports(read_lines(spark, export_folder(spark, folder)))
-    quarantine.append(parsed.rejected)
-    return parsed.accepted
+    _set_aside(quarantine, parsed.files, parsed.rejected)
+    return parsed
+
+
+def _set_aside(quarantine: ParquetTable, files: DataFrame, rows: DataFrame) -> None:
+    """Make ``rows`` the entries of ``files``. Only a file seen before causes a rewrite."""
+    if quarantine.exists() and not quarantine.read().join(files, "file_name", "semi").isEmpty():
+        quarantine.overwrite(quarantine.read().join(files, "file_name", "anti").unionByName(rows))
+    else:
+        quarantine.append(rows)
 
 
 def with_one_fte(accepted: DataFrame, bands: DataFrame) -> DataFrame:
@@ -72,8 +87,9 @@ def append_export_facts(
     A fact that does not fit the target's types goes to ``unfit_facts`` whole; it is never cut to
     fit. The target is written last and in one step, so a run that stopped has added nothing.
     """
+    parsed = _parse_folder(spark, folder, rejected_lines)
     banded = band_join(
-        scan_exports(spark, folder, rejected_lines),
+        parsed.accepted,
         stages.rounded_bands(tables.fte_bands),
         payload=["fte", "exact_fte", "fte_overflows"],
     )
@@ -81,10 +97,11 @@ def append_export_facts(
         misfits("source_db", schemas.FACTS["source_db"].dataType), "source_db_too_long"
     ).when(F.col("fte_overflows"), "fte_overflow")
     dated = stages.dated_slots(banded.withColumn("reason", reason), tables.calendar_days)
-    unfit_facts.append(
+    unfit = (
         dated.where("reason IS NOT NULL")
         .withColumns({"fte": F.col("exact_fte"), "extract_date": to_day("extract_ts")})
         .select("file_name", *schemas.FACTS.names, "reason")
     )
+    _set_aside(unfit_facts, parsed.files, unfit)
     target.create(schemas.FACTS)
     target.append(conform(stages.shape_facts(dated.where("reason IS NULL")), schemas.FACTS))

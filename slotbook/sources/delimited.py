@@ -52,7 +52,7 @@ def split_fields(line: Column | str) -> Column:
     """A semicolon line's fields without their quotes, or null if its quoting is broken."""
     line = as_column(line)
     led = F.concat(F.lit(SEPARATOR), line)
-    # A line holds no line break, so one can stand in for the separators outside quotes.
+    # A line holds no line feed, so one can stand in for the separators outside quotes.
     unquoted = F.replace(F.regexp_replace(led, _FIELD, "\n$1$2"), F.lit('""'), F.lit('"'))
     return F.when(~line.contains('"'), F.split(line, SEPARATOR)).when(
         led.rlike(rf"\A(?:{_FIELD})*+\z"), F.split(F.substr(unquoted, F.lit(2)), "\n")

@@ -4,12 +4,15 @@ Spark's CSV reader binds one header to a whole folder and forgives broken quotin
 are therefore read as lines of text, which also lets a large file be split over many tasks.
 """
 
+import re
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotbook import schemas
+from slotbook.folders import Folder
 from slotbook.operators.frames import repeat_rows, union_all
 from slotbook.operators.joins import broadcast_if_small, splittable_join
 from slotbook.scratch import materialize
@@ -39,6 +42,8 @@ INFERRED_TYPES = {
     "timestamp": schemas.TIME,
 }
 
+_ESCAPED = "escaped~"
+
 
 class ParsedExports(NamedTuple):
     """The files that were read, their typed rows, and the lines set aside with a ``reason``."""
@@ -48,19 +53,43 @@ class ParsedExports(NamedTuple):
     rejected: DataFrame
 
 
+def landing_name(name: str) -> str:
+    """The name to store an incoming file under. Results show it under ``name`` again.
+
+    Spark passes over some names in silence and cannot open others, so these are escaped.
+    """
+    unreadable = re.search(rf"^([_.]|{_ESCAPED})|[:/]|_COPYING_$|^$", name)
+    return f"{_ESCAPED}{quote(name, safe='')}~" if unreadable else name
+
+
+def refuse_hidden_files(spark: SparkSession, folder: str) -> None:
+    """Fail if Spark would pass over anything in the folder but markers and checksums."""
+    hidden = [
+        name
+        for name in Folder(spark, folder).matching("[_.]*")
+        if name != "_SUCCESS" and not name.endswith(".crc")
+    ]
+    if hidden:
+        raise ValueError(
+            f"{len(hidden)} hidden file(s) in {folder} would not be read;"
+            f" for a start, rename {hidden[0]} to {landing_name(hidden[0])}"
+        )
+
+
 def file_lines(text: DataFrame) -> DataFrame:
-    """Tag the lines of a batch or streaming text source with where they come from."""
+    """Tag the lines of a text source, split at line feeds only, with where they come from."""
     return text.selectExpr(
         "_metadata.file_path AS file_path",
         "_metadata.file_name AS encoded_name",
         "_metadata.file_block_start = 0 AS in_first_split",
-        "value AS line",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_lines`` of all files in a folder."""
-    return file_lines(spark.read.text(str(folder)))
+    """The ``file_lines`` of all files in a folder. A hidden one among them is an error."""
+    refuse_hidden_files(spark, folder)
+    return file_lines(spark.read.text(str(folder), lineSep="\n"))
 
 
 def parse_exports(lines: DataFrame) -> ParsedExports:
@@ -150,9 +179,11 @@ def _headers(lines: DataFrame) -> DataFrame:
         .groupBy("encoded_name", "file_path")
         .agg(F.min_by("line", "order").alias("header_line"))
     )
+    stored_name = F.expr("url_decode(replace(encoded_name, '+', '%2B'))")
+    escaped = F.regexp_extract_all(stored_name, F.lit(f"^{_ESCAPED}(.*)~$"))
     headers = first_lines.select(
         "file_path",
-        F.expr("url_decode(replace(encoded_name, '+', '%2B')) AS file_name"),
+        F.coalesce(F.try_url_decode(F.get(escaped, 0)), stored_name).alias("file_name"),
         "header_line",
         split_fields("header_line").alias("header"),
     )

@@ -9,7 +9,7 @@ from slotbook.concurrency import side_by_side
 from slotbook.jobs.exports import with_one_fte
 from slotbook.operators.frames import union_all
 from slotbook.sinks.parquet import ParquetTable
-from slotbook.sources.exports import file_lines, parse_exports
+from slotbook.sources.exports import file_lines, parse_exports, refuse_hidden_files
 from slotbook.streaming.feed import Batch, Feed
 
 LEDGER = schemas.layout(
@@ -32,10 +32,13 @@ def stream_exports(
     """Append each file's banded slots, its rejected lines and one ledger row, exactly once.
 
     The ledger is written last, so a file that it lists is complete in the other two tables.
+    A hidden file in the folder, which the stream would never see, stops it.
     """
+    refuse_hidden_files(spark, feed.folder)
     ledger.create(LEDGER)
 
     def take_in(batch: Batch) -> None:
+        refuse_hidden_files(spark, feed.folder)
         parsed = parse_exports(batch.rows)
         banded = with_one_fte(parsed.accepted, bands)
         lines = union_all(

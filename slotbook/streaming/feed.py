@@ -44,8 +44,8 @@ class Feed:
         return self._reader(spark).schema(schema).parquet(self.folder)
 
     def text(self, spark: SparkSession) -> DataFrame:
-        """The folder's text files as a stream of lines."""
-        return self._reader(spark).text(self.folder)
+        """The folder's text files as a stream of lines. Only a line feed ends one."""
+        return self._reader(spark).text(self.folder, lineSep="\n")
 
     def start(self, stream: DataFrame, handle: Callable[[Batch], None]) -> StreamingQuery:
         """Call ``handle`` for each batch of ``stream``. A batch's scratch data ends with it."""

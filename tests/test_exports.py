@@ -10,7 +10,13 @@ from slotbook.jobs import exports
 from slotbook.sinks.exports import read_export, write_export
 from slotbook.sinks.parquet import ParquetTable, ParquetTarget
 from slotbook.sources.delimited import csv_scan
-from slotbook.sources.exports import EXPORT_HEADERS, infer_column_types, parse_exports, read_lines
+from slotbook.sources.exports import (
+    EXPORT_HEADERS,
+    infer_column_types,
+    landing_name,
+    parse_exports,
+    read_lines,
+)
 from tests.support import BAND_HEADER, BANDS, RUN_TS, bag, fact, frame, jan, one_child
 
 
@@ -70,6 +76,34 @@ def test_rejected_lines_are_kept_with_their_reason(spark, inbox, quarantine):
     assert bag(quarantine.read()) == bag(("f", line, reason) for line, reason in reasons.items())
 
 
+def test_files_that_spark_would_pass_over_are_read_under_an_escaped_name(spark, inbox, quarantine):
+    names = ["_north.csv", ".x.csv", "a.csv", "12:30 +%41.csv", "b._COPYING_", landing_name("_a")]
+    folder = inbox(_SUCCESS=[], **{landing_name(name): ["PersonID", "1"] for name in names})
+    rows = exports.scan_exports(spark, folder, quarantine)
+    assert bag(rows.select("file_name")) == bag((name,) for name in names)
+
+
+@pytest.mark.parametrize("name", ["_north.csv", ".x.csv"])
+def test_a_hidden_file_is_an_error(spark, inbox, name):
+    with pytest.raises(ValueError, match=f"rename {name} to"):
+        read_lines(spark, inbox(a=["PersonID"], **{name: ["PersonID", "1"]}))
+
+
+def test_a_lone_carriage_return_is_part_of_its_line(spark, inbox, quarantine):
+    rows = exports.scan_exports(spark, inbox(f=["PersonID;Database", "3;a\rb"]), quarantine)
+    assert bag(rows.select("person_id", "source_db")) == bag([(3, "a\rb")])
+
+
+def test_a_rerun_replaces_a_files_lines_in_the_quarantine(spark, inbox, quarantine):
+    other = ("earlier", "x", "field_count")
+    quarantine.append(frame(spark, "file_name string, line string, reason string", [other]))
+    for _ in range(2):
+        exports.scan_exports(spark, inbox(f=["PersonID", "x", "x"]), quarantine)
+    assert bag(quarantine.read()) == bag([other] + [("f", "x", "bad_person_id")] * 2)
+    exports.scan_exports(spark, inbox(f=["PersonID", "1"]), quarantine)
+    assert bag(quarantine.read()) == bag([other])
+
+
 def test_a_file_is_split_over_tasks_and_keeps_its_header(spark, inbox, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1k"})
     note = '"' + 'a;""' * 3000 + '"'
