@@ -2,16 +2,30 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType, VarcharType
+from pyspark.sql.types import (
+    DataType,
+    FractionalType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructType,
+    VarcharType,
+)
 
 from slotbook.functions.names import as_column, quoted
 from slotbook.schemas import DOUBLE, in_memory_type, layout
 
+# Spark's casts would also take 1d, 2f, nan and inf for numbers.
+NUMBER = r"\A *[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)? *\z"
 
-def misfits(value: Column | str, dtype: DataType) -> Column:
-    """Whether storing ``value`` as ``dtype`` would lose it. Null always fits.
 
-    Text is measured in characters. Rounding a number to a decimal's places is not a loss.
+def misfits(
+    value: Column | str, dtype: DataType, source: DataType | None = None, spelling: str = NUMBER
+) -> Column:
+    """Whether storing ``value``, of type ``source``, as ``dtype`` would lose it. Null always fits.
+
+    Text is measured in characters, and is a number only if it has that ``spelling``. Rounding to
+    a decimal's places is not a loss; cutting a fraction off to get an integer is.
     """
     value = as_column(value)
     if isinstance(dtype, VarcharType):
@@ -19,30 +33,40 @@ def misfits(value: Column | str, dtype: DataType) -> Column:
         # Bytes are counted first because that is free, and rules out nearly every row.
         too_long = (F.octet_length(text) > dtype.length) & (F.length(text) > dtype.length)
         return value.isNotNull() & too_long
-    return value.isNotNull() & value.try_cast(dtype).isNull()
+    lost = value.try_cast(dtype).isNull()
+    if isinstance(source, StringType) and isinstance(dtype, NumericType):
+        lost |= ~value.rlike(spelling)
+    if isinstance(source, FractionalType) and isinstance(dtype, IntegralType):
+        lost |= value % 1 != 0
+    return value.isNotNull() & lost
 
 
-def checked(name: str, dtype: DataType) -> Column:
-    """The column ``name`` as ``dtype``. An action fails on a value that does not fit."""
+def checked(
+    name: str, dtype: DataType, source: DataType | None = None, spelling: str = NUMBER
+) -> Column:
+    """The column ``name`` as ``dtype``. An action fails on a value that ``misfits``."""
     problem = F.raise_error(f"a value of {name} does not fit {dtype.simpleString()}")
     converted = as_column(name).try_cast(in_memory_type(dtype))
-    return F.when(misfits(name, dtype), problem).otherwise(converted).alias(name)
+    return F.when(misfits(name, dtype, source, spelling), problem).otherwise(converted).alias(name)
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+def conform(rows: DataFrame, schema: StructType, spelling: str = NUMBER) -> DataFrame:
     """Pick the columns of ``schema`` by name, and convert them to its types as ``checked`` does.
 
     A missing column or an impossible conversion fails at once. Decimals round half up.
     """
-    present = {field.name: field.dataType for field in rows.schema}
-    return rows.select(
-        *(
-            quoted(f.name) if present.get(f.name) == f.dataType else checked(f.name, f.dataType)
-            for f in schema
-        )
-    )
-
-
-def cast_all(rows: DataFrame, dtype: DataType = DOUBLE) -> DataFrame:
-    """Convert every column to ``dtype``, failing on values such as ``0,5``."""
-    return conform(rows, layout(**dict.fromkeys(rows.columns, dtype)))
+    if rows.schema == schema:
+        return rows
+    present = {field.name.lower(): field.dataType for field in rows.schema}
+
+    def converted(name: str, dtype: DataType) -> Column | str:
+        source = present.get(name.lower())
+        as_it_is = source == dtype and name in rows.columns
+        return quoted(name) if as_it_is else checked(name, dtype, source, spelling)
+
+    return rows.select(*(converted(field.name, field.dataType) for field in schema))
+
+
+def cast_all(rows: DataFrame, dtype: DataType = DOUBLE, spelling: str = NUMBER) -> DataFrame:
+    """Convert every column to ``dtype``, failing on values such as ``0,5``, ``1d`` or ``nan``."""
+    return conform(rows, layout(**dict.fromkeys(rows.columns, dtype)), spelling)

@@ -84,23 +84,25 @@ def sql_over_frames(spark: SparkSession, sql: str, /, **frames: DataFrame) -> Da
     """Run Spark SQL in which each frame is a table under its name.
 
     The names exist for this statement only. A session view that one of them hides is put back.
+    Whatever was cached stays so.
     """
     views = {quoted(name): rows for name, rows in frames.items()}
     catalog = spark.catalog
     hidden = {
-        name: spark.table(name)
+        name: (spark.table(name), spark.table(name).storageLevel)
         for name in views
         if catalog.tableExists(name) and catalog.getTable(name).isTemporary
     }
     try:
         for name, rows in views.items():
-            rows.createOrReplaceTempView(name)
+            # Dropping a view uncaches its plan, so the view gets one that is not the caller's.
+            rows.where("true").createOrReplaceTempView(name)
         return spark.sql(sql)
     finally:
         for name in frames:
             catalog.dropTempView(name)
-        for name, rows in hidden.items():
-            rows.createOrReplaceTempView(name)
+        for name, (rows, level) in hidden.items():
+            rows.persist(level).createOrReplaceTempView(name)
 
 
 def sql_chain(

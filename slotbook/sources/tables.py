@@ -7,22 +7,32 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from slotbook import schemas
+from slotbook.operators.conversion import conform
 
 
 class Tables:
     """The tables of ``schemas.TABLES`` as attributes, such as ``tables.schedules``.
 
-    Each is opened on first use, so a query needs only the tables that it reads.
+    Each is opened on first use, so a query needs only the tables that it reads. ``joined_slots``
+    is for a source that can join the staging tables itself; it gives the extract, less its stamp.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        open_table: Callable[[str], DataFrame],
+        joined_slots: Callable[[], DataFrame] | None = None,
+    ):
         self._open = cache(open_table)
+        self.joined_slots = joined_slots and cache(joined_slots)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str | os.PathLike) -> "Tables":
-        """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files."""
+        """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of like files.
+
+        A missing column is an error. Forcing the schema on the files would read it as null.
+        """
         return cls(
-            lambda name: spark.read.schema(schemas.TABLES[name]).parquet(f"{folder}/{name}.parquet")
+            lambda name: conform(spark.read.parquet(f"{folder}/{name}.parquet"), schemas.TABLES[name])
         )
 
     @classmethod
@@ -32,7 +42,8 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """The same tables with some of them swapped."""
-        return Tables(lambda name: frames[name] if name in frames else self[name])
+        still_joined = None if frames.keys() & schemas.STAGING.keys() else self.joined_slots
+        return Tables(lambda name: frames[name] if name in frames else self[name], still_joined)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name)

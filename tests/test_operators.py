@@ -120,10 +120,22 @@ def test_conform_never_cuts_a_value_to_fit(spark, configure, ansi, row):
         conform(frame(spark, "name string, fte double, n long", [row]), STORED).collect()
 
 
-def test_cast_all_refuses_a_decimal_comma(spark):
-    assert cast_all(frame(spark, "`a b` string, c int", [("0.5", None)])).collect() == [(0.5, None)]
+def test_conform_takes_a_whole_double_for_an_integer_but_no_fraction(spark):
+    layout = "name string, fte double, N double"
+    assert conform(frame(spark, layout, [("a", 1.0, 2.0)]), STORED).first().n == 2
+    with pytest.raises(Exception, match="n does not fit int"):
+        conform(frame(spark, layout, [("a", 1.0, 1.9)]), STORED).collect()
+
+
+def test_cast_all_reads_numbers_from_text(spark):
+    rows = frame(spark, "`a b` string, c int, d string", [("0.5", None, "-1e2")])
+    assert cast_all(rows).collect() == [(0.5, None, -100.0)]
+
+
+@pytest.mark.parametrize("text", ["0,5", "1d", "2f", "nan", "inf", "0x1p3"])
+def test_cast_all_refuses_text_that_is_no_number(spark, text):
     with pytest.raises(Exception, match="does not fit double"):
-        cast_all(frame(spark, "a string", [("0,5",)])).collect()
+        cast_all(frame(spark, "a string", [(text,)])).collect()
 
 
 def test_project_takes_stars_and_names_with_spaces(spark):
@@ -151,6 +163,14 @@ def test_sql_over_frames_leaves_the_sessions_views_as_they_were(spark):
     assert not spark.catalog.tableExists("passing")
 
 
+def test_sql_over_frames_leaves_cached_frames_cached(spark):
+    given, hidden = spark.range(31).cache(), spark.range(32).cache()
+    hidden.createOrReplaceTempView("held")
+    assert sql_over_frames(spark, "SELECT * FROM held", held=given).count() == 31
+    assert given.storageLevel.useMemory and hidden.storageLevel.useMemory
+    spark.catalog.clearCache()
+
+
 def test_times_ignore_the_sessions_daylight_saving_gap(spark):
     in_gap = datetime(2024, 3, 10, 2, 30, 5)
     stamp = extract_stamp(in_gap)
