@@ -16,10 +16,15 @@ def disjoint_intervals(rows: DataFrame, keys: Sequence[str], start: str, stop: s
     group of any size shrinks to one row per minute or day before it meets in a task.
     """
     longest = rows.groupBy(*keys, start).agg(F.max(stop).alias(stop))
+    return trim_overlaps(longest, keys, start, stop)
+
+
+def trim_overlaps(rows: DataFrame, keys: Sequence[str], start: str, stop: str) -> DataFrame:
+    """``disjoint_intervals`` for groups that are already of bounded size. It spares a shuffle."""
     earlier = in_order(keys, start).rowsBetween(Window.unboundedPreceding, -1)
     reach = F.col("_reach")
     return (
-        longest.withColumn("_reach", F.max(stop).over(earlier))
+        rows.withColumn("_reach", F.max(stop).over(earlier))
         .select(
             *keys,
             F.greatest(start, reach).alias(start),

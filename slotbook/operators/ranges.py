@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotbook.functions.names import quoted, tenant_last
-from slotbook.operators.joins import broadcast_if_small
+from slotbook.operators.joins import broadcast_if_small, splittable_join
 
-_MOST_GAPS_SKIPPED = 4
+_MOST_STRETCHES_SPELLED_OUT = 5
 _SMALLEST_GAP_SKIPPED = 16
 
 
@@ -37,22 +37,24 @@ class DateBins:
         counts = {number: rows for number, rows in binned.count().collect() if number is not None}
         bins = sorted(counts) or [0]
         gaps = [(a, b) for a, b in pairwise(bins) if b - a > _SMALLEST_GAP_SKIPPED]
-        widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[:_MOST_GAPS_SKIPPED])
-        firsts = [bins[0], *(after for _, after in widest)]
-        lasts = [*(before for before, _ in widest), bins[-1]]
+        firsts = [bins[0], *(after for _, after in gaps)]
+        lasts = [*(before for before, _ in gaps), bins[-1]]
         return cls(days, tuple(zip(firsts, lasts)), sum(counts.values()))
 
     def explode(self, ranges: DataFrame, start: str, end: str, name: str) -> DataFrame:
         """One row per range and bin that it touches. Null or reversed ranges touch none."""
-        clipped = [(f"greatest(_first, {a})", f"least(_last, {b})") for a, b in self.stretches]
-        bins = [f"if({a} <= {b}, sequence({a}, {b}), array())" for a, b in clipped]
-        touched = bins[0] if len(bins) == 1 else f"concat({', '.join(bins)})"
-        first, last = (_bin_of(quoted(bound), self.days) for bound in (start, end))
-        return (
-            ranges.where(f"{quoted(start)} <= {quoted(end)}")
-            .selectExpr("*", f"{first} AS _first", f"{last} AS _last")
-            .selectExpr("* EXCEPT (_first, _last)", f"explode({touched}) AS {name}")
-        )
+
+        def bins_within(first: int | str, last: int | str) -> str:
+            a, b = f"greatest(_first, {first})", f"least(_last, {last})"
+            return f"if({a} <= {b}, sequence({a}, {b}), array())"
+
+        if len(self.stretches) <= _MOST_STRETCHES_SPELLED_OUT:
+            bins = [bins_within(*stretch) for stretch in self.stretches]
+            touched = bins[0] if len(bins) == 1 else f"concat({', '.join(bins)})"
+        else:
+            firsts, lasts = (f"array{ends}" for ends in zip(*self.stretches))
+            touched = f"flatten(zip_with({firsts}, {lasts}, (_a, _b) -> {bins_within('_a', '_b')}))"
+        return _explode_bins(ranges, start, end, self.days, touched, name)
 
     def join(
         self,
@@ -84,6 +86,18 @@ def _bin_of(moment: str, days: int) -> str:
     return f"int(floor(unix_date(date({moment})) / {days}))"
 
 
+def _explode_bins(
+    ranges: DataFrame, start: str, end: str, days: int, touched: str, name: str
+) -> DataFrame:
+    """Explode the SQL array ``touched``, which may use a range's ``_first`` and ``_last`` bin."""
+    first, last = (_bin_of(quoted(bound), days) for bound in (start, end))
+    return (
+        ranges.where(f"{quoted(start)} <= {quoted(end)}")
+        .selectExpr("*", f"{first} AS _first", f"{last} AS _last")
+        .selectExpr("* EXCEPT (_first, _last)", f"explode({touched}) AS {name}")
+    )
+
+
 def date_range_join(
     intervals: DataFrame,
     dates: DataFrame,
@@ -100,3 +114,38 @@ def date_range_join(
     found twice. ``dates`` is broadcast only if it is small.
     """
     return DateBins.of(dates, point, bin_days).join(intervals, dates, start, end, point, on)
+
+
+def own_bins(
+    intervals: DataFrame,
+    dates: DataFrame,
+    start: str,
+    end: str,
+    point: str,
+    keys: Sequence[str],
+    bin_days: int,
+) -> DataFrame:
+    """One row per interval and ``_bin`` in it that holds a date of the interval's own key."""
+    occupied = F.expr(f"collect_set({_bin_of(quoted(point), bin_days)}) AS _occupied")
+    known = splittable_join(intervals, dates.groupBy(*keys).agg(occupied), keys)
+    touched = "filter(_occupied, _b -> _b BETWEEN _first AND _last)"
+    return _explode_bins(known, start, end, bin_days, touched, "_bin").drop("_occupied")
+
+
+def keyed_range_join(
+    intervals: DataFrame,
+    dates: DataFrame,
+    start: str,
+    end: str,
+    point: str,
+    keys: Sequence[str],
+    bin_days: int = 56,
+) -> DataFrame:
+    """``date_range_join`` for many keys that each have dates of their own.
+
+    An interval meets only its ``own_bins``, so stray dates of other keys cost it nothing.
+    """
+    points = dates.selectExpr("*", f"{_bin_of(quoted(point), bin_days)} AS _bin")
+    binned = own_bins(intervals, dates, start, end, point, keys, bin_days)
+    inside = f"{quoted(point)} BETWEEN {quoted(start)} AND {quoted(end)}"
+    return binned.join(points, [*tenant_last(keys), "_bin"]).where(inside).drop("_bin")

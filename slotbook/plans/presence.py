@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 from slotbook.functions.bits import bit_span
 from slotbook.functions.dates import LAST_DAY_INDEX, WEEKDAYS, day_index
 from slotbook.functions.numbers import MINUTES_PER_DAY, within_one_day
-from slotbook.operators.intervals import disjoint_intervals
-from slotbook.operators.joins import salted_join, tenant_join
+from slotbook.operators.intervals import disjoint_intervals, trim_overlaps
+from slotbook.operators.joins import splittable_join, tenant_join
 from slotbook.operators.ranges import DateBins
-from slotbook.operators.recurrence import LONGEST_PERIOD, by_weekday
-from slotbook.plans.stages import dated_slots
+from slotbook.operators.recurrence import (
+    LONGEST_PERIOD,
+    by_weekday,
+    of_weekday,
+    periods_in_force,
+    unpack_days,
+)
 from slotbook.plans.weighted import counted_placements
 from slotbook.schemas import PLACEMENT_KEY, SCHEDULE_KEY, SCHOOL_KEY
 from slotbook.sources.tables import Tables
@@ -61,11 +66,24 @@ def child_schedules(tables: Tables) -> DataFrame:
 
 
 def child_presence(tables: Tables, slots: DataFrame) -> DataFrame:
-    """The minutes that ``slots`` book per child and day, as pieces that do not overlap."""
-    weekly = salted_join(slots, child_schedules(tables), SCHEDULE_KEY)
-    dated = dated_slots(weekly, tables.calendar_days)
-    keys = ["person_id", "service_date", *SCHOOL_KEY]
-    return disjoint_intervals(dated, keys, "in_minute", "out_minute")
+    """The minutes that ``slots`` book per child and day, as pieces that do not overlap.
+
+    Slots are merged per schedule and weekday first, which shrinks a schedule of any size to a few
+    rows. Days then travel as bit sets, and become rows only after the last shuffle. The result
+    stays partitioned by child and ``period_start``.
+    """
+    times, child_period = ["in_minute", "out_minute"], ["person_id", "period_start", *SCHOOL_KEY]
+    weekly = disjoint_intervals(slots, [*SCHEDULE_KEY, "day_number"], *times)
+    periods = periods_in_force(child_schedules(tables), tables.calendar_days, LONGEST_PERIOD)
+    once = (
+        splittable_join(periods, weekly.hint("merge"), SCHEDULE_KEY)
+        .withColumn("days", F.expr(of_weekday("days")))
+        .where("days <> 0")
+        .groupBy(*child_period, *times)
+        .agg(F.bit_or("days").alias("days"))
+    )
+    dated = unpack_days(once.repartition(*child_period), LONGEST_PERIOD)
+    return trim_overlaps(dated, [*child_period, "service_date"], *times)
 
 
 def weekday_minutes(slots: DataFrame) -> DataFrame:

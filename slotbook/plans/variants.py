@@ -11,7 +11,7 @@ from slotbook.operators.bands import band_lookup
 from slotbook.operators.frames import union_all
 from slotbook.operators.joins import salted_join, splittable_join
 from slotbook.operators.ordering import in_order, with_next
-from slotbook.operators.ranges import date_range_join
+from slotbook.operators.ranges import keyed_range_join
 from slotbook.operators.recurrence import LONGEST_PERIOD, of_weekday, periods_in_force, unpack_days
 from slotbook.plans import stages
 from slotbook.plans.daily import AS_OF
@@ -58,12 +58,12 @@ def child_day_fte(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     pieces = child_presence(tables, tables.schedule_detail.where("in_minute < out_minute"))
-    days = pieces.groupBy(*CHILD_DAY).agg(
+    days = pieces.groupBy(*CHILD_DAY, "period_start").agg(
         F.sum(slot_minutes()).alias("booked_minutes"), F.count_if("opens_block").alias("blocks")
     )
     bands = stages.complete_bands(tables.fte_bands)
     banded = _with_lowest_band(days, F.col("booked_minutes") / 60, bands)
-    return banded.select(*days.columns, stages.checked_fte())
+    return banded.select(*CHILD_DAY, "booked_minutes", "blocks", stages.checked_fte())
 
 
 def open_ended_fte(spark: SparkSession, source: Source, run_ts: datetime = AS_OF) -> DataFrame:
@@ -114,9 +114,7 @@ def effective_schedule_periods(spark: SparkSession, source: Source) -> DataFrame
     turning_days = F.explode(F.array("from_day", F.date_add("to_day", 1))).alias("first_day")
     turns = spans.select(*PLACEMENT_KEY, turning_days).where(F.col("first_day") <= end_of_time)
     turns = materialize(turns.distinct(), "turns")
-    claims = date_range_join(
-        spans, turns, "from_day", "to_day", "first_day", on=PLACEMENT_KEY, bin_days=56
-    )
+    claims = keyed_range_join(spans, turns, "from_day", "to_day", "first_day", PLACEMENT_KEY)
     timeline = in_order(PLACEMENT_KEY, "first_day")
     return (
         union_all([claims, turns])

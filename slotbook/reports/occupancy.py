@@ -17,6 +17,7 @@ from slotbook.operators.recurrence import (
 )
 from slotbook.plans.presence import CHILD_DAY, child_presence, child_schedules
 from slotbook.schemas import SCHEDULE_KEY, SCHOOL_KEY
+from slotbook.scratch import materialize
 from slotbook.sources.tables import Source, open_tables
 
 _HALF_HOURS = range(MINUTES_PER_DAY // 30)
@@ -50,6 +51,8 @@ def occupancy_by_half_hour(spark: SparkSession, source: Source) -> DataFrame:
         .agg(*by_weekday("bit_or", "touched", "touched"))
     )
     schedules = splittable_join(child_schedules(tables), weeks.hint("merge"), SCHEDULE_KEY)
+    needed = [*SCHOOL_KEY, "person_id", "applies_from", "applies_to", *each_weekday("touched_{d}")]
+    schedules = materialize(schedules.select(needed), "schedule-half-hours")
     child_days = (
         days_in_force(schedules, tables.calendar_days)
         .withColumn("touched", F.expr(of_weekday("touched")))

@@ -9,7 +9,7 @@ from slotbook.operators import bands as band_operators
 from slotbook.operators import joins
 from slotbook.operators.bands import band_join, band_lookup
 from slotbook.operators.joins import salted_join, splittable_join, tenant_join
-from slotbook.operators.ranges import DateBins, date_range_join
+from slotbook.operators.ranges import DateBins, date_range_join, keyed_range_join, own_bins
 from slotbook.operators.recurrence import (
     days_in_force,
     expand_weekly,
@@ -127,6 +127,15 @@ def test_placeholder_dates_do_not_multiply_the_bins(spark):
     assert DateBins.of(dates, "day", 7).explode(endless, "a", "b", "bin").count() == 4
 
 
+def test_any_number_of_stray_years_costs_a_bin_each_and_other_keys_nothing(spark):
+    strays = [(year, datetime(year, 1, 1)) for year in range(3000, 8000, 100)]
+    dates = frame(spark, "k int, day timestamp_ntz", [*strays, (1, jan(1)), (1, jan(8))])
+    endless = frame(spark, "k int, a timestamp_ntz, b timestamp_ntz", [(1, jan(2), datetime.max)])
+    assert DateBins.of(dates, "day", 7).explode(endless, "a", "b", "bin").count() == 52
+    assert own_bins(endless, dates, "a", "b", "day", ["k"], 7).count() == 2
+    assert bag(keyed_range_join(endless, dates, "a", "b", "day", ["k"]).select("day")) == {(jan(8),): 1}
+
+
 @pytest.mark.parametrize("length", [None, 1, 62])
 @given(
     st.lists(st.tuples(moments, moments), min_size=15),
