@@ -17,7 +17,8 @@ from slotbook.plans.presence import CHILD_DAY
 from slotbook.plans.weighted import add_up, counted_facts
 from slotbook.schemas import SCHEDULE_KEY
 from slotbook.scratch import materialize
-from slotbook.sinks.parquet import ParquetTable, hash_buckets
+from slotbook.sinks.logged import KeyedTable
+from slotbook.sinks.parquet import ParquetTable
 from slotbook.sources.tables import Tables
 
 CURRENT_FTE = schemas.layout(
@@ -35,7 +36,7 @@ _RUN_DAY = "run_day"
 
 
 def merge_schedule_changes(
-    schedules: ParquetTable, changes: DataFrame, quarantine: ParquetTable
+    schedules: KeyedTable, changes: DataFrame, quarantine: ParquetTable
 ) -> None:
     """Upsert a feed of edits into the stored schedules, setting edits without a key aside.
 
@@ -43,8 +44,8 @@ def merge_schedule_changes(
     """
     quarantine.create(schemas.CHANGES)
     quarantine.append(keyless(changes).distinct().join(quarantine.read(), "change_id", "left_anti"))
-    edits = pending_edits(schedules, changes)
-    schedules.merge(edits.rows, SCHEDULE_KEY, lambda _: schedules_left_by(edits.rows), edits.marks)
+    edits = pending_edits(schedules.log, changes)
+    schedules.replace(edits.rows, schedules_left_by(edits.rows), edits.marks)
 
 
 class IncrementalFacts:
@@ -53,14 +54,14 @@ class IncrementalFacts:
     Each fact is stored with its schedule's key, so an edit replaces exactly its own facts.
     """
 
-    def __init__(self, spark: SparkSession, path: str, tables: Tables, buckets: int = 8):
-        self.table = ParquetTable(spark, path, hash_buckets(*SCHEDULE_KEY, buckets=buckets))
+    def __init__(self, spark: SparkSession, path: str, tables: Tables):
+        self.table = KeyedTable(spark, path, SCHEDULE_KEY)
         self._tables = tables
 
     def install(self, run_ts: datetime) -> None:
         """Store the facts of a full run, unless the table exists. Later facts keep its date."""
         if not self.table.exists():
-            self.table.append(_traced_facts(self._tables, run_ts), {_RUN_DAY: run_ts.toordinal()})
+            self.table.start(_traced_facts(self._tables, run_ts), {_RUN_DAY: run_ts.toordinal()})
 
     def read(self) -> DataFrame:
         """The facts, as a full run over the edited schedules would give them."""
@@ -71,11 +72,12 @@ class IncrementalFacts:
 
         Edits that were applied before, or have been overtaken, change nothing.
         """
-        edits = pending_edits(self.table, changes)
+        edits = pending_edits(self.table.log, changes)
         affected = stages.with_schedules(self._tables, schedules_left_by(edits.rows))
-        run_ts = datetime.fromordinal(self.table.mark(_RUN_DAY, 1))
+        run_ts = datetime.fromordinal(self.table.log.mark(_RUN_DAY, 1))
         new = materialize(_traced_facts(affected, run_ts), "recomputed-facts")
-        old = self.table.merge(edits.rows, SCHEDULE_KEY, lambda _: new, edits.marks)
+        old = self.table.rows_of(edits.rows)
+        self.table.replace(edits.rows, new, edits.marks)
         fact = [name for name in schemas.FACTS.names if name != "extract_date"]
         net = tally(fact, added=new, removed=old).selectExpr(*fact, "added - removed AS row_change")
         return net.where("row_change <> 0")

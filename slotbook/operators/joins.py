@@ -37,6 +37,17 @@ def broadcast_if_small(
     return F.broadcast(rows) if is_small(row_count, row_bytes) else rows
 
 
+def narrowed(rows: DataFrame, to: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """``rows`` ahead of a join with ``to``, which has ``row_count`` rows.
+
+    If these are few, rows without a partner are dropped as they are read and never reach a
+    shuffle. Otherwise ``rows`` is returned as it is.
+    """
+    if not is_small(row_count):
+        return rows
+    return rows.join(F.broadcast(to.select(*keys)), list(keys), "left_semi").select(rows.columns)
+
+
 def tenant_join(
     left: DataFrame, right: DataFrame, on: str | Mapping[str, str], tenant: str = "source_db"
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from slotbook.functions.dates import extract_stamp, to_day
 from slotbook.functions.numbers import minutes_to_hours, nan_to_null
 from slotbook.operators.bands import band_join
 from slotbook.operators.conversion import misfits
-from slotbook.operators.joins import is_small, salted_join, tenant_join
+from slotbook.operators.joins import narrowed, salted_join, tenant_join
 from slotbook.operators.recurrence import expand_weekly
 from slotbook.sources.tables import Tables
 
@@ -44,21 +44,42 @@ def placed_schedules(tables: Tables) -> DataFrame:
 def extract_slots(slots: DataFrame, placed: DataFrame, run_ts: datetime | None) -> DataFrame:
     """Join weekly slots to ``placed_schedules``, giving the twelve extract columns."""
     timed = slots.withColumn("hours_worked", minutes_to_hours()).drop("in_minute", "out_minute")
-    joined = salted_join(timed, placed, schemas.SCHEDULE_KEY)
+    return _stamped(salted_join(timed, placed, schemas.SCHEDULE_KEY), run_ts)
+
+
+def _stamped(joined: DataFrame, run_ts: datetime | None) -> DataFrame:
     return joined.withColumn("extract_ts", extract_stamp(run_ts)).selectExpr(*schemas.EXTRACT.names)
 
 
 def extract(tables: Tables, run_ts: datetime | None = None) -> DataFrame:
-    """The six staging tables joined into weekly slots with their hours."""
+    """The six staging tables joined, by their source if it offers to, into slots with hours."""
+    if tables.joined_slots:
+        return _stamped(tables.joined_slots(), run_ts)
     return extract_slots(tables.schedule_detail, placed_schedules(tables), run_ts)
 
 
 def with_schedules(tables: Tables, stored: DataFrame) -> Tables:
-    """The tables with other schedules. If these are few, unrelated slots never reach a shuffle."""
-    slots, key = tables.schedule_detail, list(schemas.SCHEDULE_KEY)
-    if is_small(stored.count()):
-        slots = slots.join(F.broadcast(stored.select(key)), key, "left_semi")
-    return tables.replace(schedules=stored, schedule_detail=slots)
+    """The tables with other schedules. If these are few, unrelated rows never reach a shuffle."""
+    count, typed = stored.count(), stored.withColumnRenamed("child_school_id", "type_id")
+    return tables.replace(
+        schedules=stored,
+        schedule_detail=narrowed(tables.schedule_detail, stored, schemas.SCHEDULE_KEY, count),
+        enrollment=narrowed(tables.enrollment, stored, ["child_school_id"], count),
+        child_school=narrowed(tables.child_school, stored, ["child_school_id"], count),
+        type_codes=narrowed(tables.type_codes, typed, ["type_id"], count),
+    )
+
+
+def with_incoming(tables: Tables) -> Tables:
+    """The tables as the next load will find them: with the new tenants' rows and the new bands."""
+    incoming = tables.incoming_rows
+    grown = {
+        name: tables[name].union(
+            incoming.where(incoming.table_name == name).select(tables[name].columns)
+        )
+        for name in schemas.INCOMING_TABLES
+    }
+    return tables.replace(**grown, fte_bands=tables.incoming_bands)
 
 
 def complete_bands(bands: DataFrame) -> DataFrame:

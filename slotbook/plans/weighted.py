@@ -14,7 +14,7 @@ from slotbook.concurrency import side_by_side
 from slotbook.functions.numbers import from_hundredths, minutes_to_hours, to_hundredths
 from slotbook.operators.bands import band_join
 from slotbook.operators.frames import tally
-from slotbook.operators.joins import salted_join, splittable_join, tenant_join
+from slotbook.operators.joins import narrowed, salted_join, splittable_join, tenant_join
 from slotbook.operators.recurrence import (
     by_weekday,
     days_in_force,
@@ -87,6 +87,13 @@ class FactWeights:
         placements, profiles = side_by_side(spark, lambda rows: materialize(rows, "weights"), parts)
         return FactWeights(placements, profiles, self.calendar)
 
+    def narrowed_to(self, stored: DataFrame) -> "FactWeights":
+        """The weights for a batch of schedules. For a small one, the others are never shuffled."""
+        count = stored.count()
+        placements = narrowed(self.placements, stored, PLACEMENT_KEY, count)
+        profiles = narrowed(self.profiles, stored, SCHEDULE_KEY, count)
+        return FactWeights(placements, profiles, self.calendar)
+
     def weeks(self, schedules: DataFrame) -> DataFrame:
         """Each schedule with its placement and its weekly profile.
 

@@ -98,12 +98,22 @@ STAGING = {
     "schools": layout(school_id=ID, code=TEXT, school_name=TEXT, source_db=TEXT),
 }
 
+BANDS = layout(min_hours=DOUBLE, max_hours=DOUBLE, fte=DOUBLE)
+
+# The staging tables that new tenants add rows to. A row has null in the other tables' columns.
+INCOMING_TABLES = ("schedules", "schedule_detail", "type_codes", "enrollment")
+INCOMING_ROWS = layout(
+    table_name=TEXT, **{f.name: f.dataType for name in INCOMING_TABLES for f in STAGING[name]}
+)
+
 TABLES = {
     **STAGING,
     "calendar_days": layout(cal_date=TIME, day_of_week=INT, day_name=TEXT),
-    "fte_bands": layout(min_hours=DOUBLE, max_hours=DOUBLE, fte=DOUBLE),
+    "fte_bands": BANDS,
     "fte_history": in_memory_layout(FACTS),
     "schedule_changes": CHANGES,
     "band_files": FILE_LINES,
     "extract_files": FILE_LINES,
+    "incoming_rows": INCOMING_ROWS,
+    "incoming_bands": BANDS,
 }

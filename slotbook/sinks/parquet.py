@@ -1,6 +1,6 @@
 """Parquet tables in cluster storage, changed through ``slotbook.sinks.publishing``."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from datetime import date
 from urllib.parse import unquote
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slotbook.functions.names import as_column, quoted, tenant_last
+from slotbook.functions.names import as_column, quoted
 from slotbook.operators.conversion import conform
 from slotbook.operators.frames import empty_frame
 from slotbook.schemas import in_memory_layout
@@ -26,11 +26,6 @@ _STRAY_ROWS = "some rows belong outside the partitions that are being replaced"
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def hash_buckets(*keys: str, buckets: int = 8) -> str:
-    """A ``partition_by`` expression that spreads keys evenly."""
-    return f"pmod(hash({', '.join(keys)}), {buckets})"
-
-
 class ParquetTable:
     """A Parquet table whose partitions can be replaced without touching the others.
 
@@ -117,28 +112,6 @@ class ParquetTable:
         """``rows`` shuffled so that writing them gives few files. Large partitions are split."""
         return self._with_partition(rows).hint("rebalance", _LABEL).drop(_LABEL)
 
-    def merge(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        merged: Callable[[DataFrame], DataFrame],
-        marks: Marks | None = None,
-    ) -> DataFrame:
-        """Replace the stored rows of some keys by ``merged(those rows)``, and return the old ones.
-
-        ``changes`` has one row for each such key. Only their partitions are rewritten.
-        """
-        base = self._publication.latest()
-        touched = self.partitions_of(changes)
-        stored, on = self.read(touched), tenant_last(keys)
-        old = stored.join(changes, on, "left_semi")
-        if touched:
-            rows = self.gathered(merged(old)).unionByName(stored.join(changes, on, "left_anti"))
-            self._write(base, rows, replaced=touched, marks=marks)
-        elif marks:
-            self._publish(base, self.schema, base.content["partitions"], marks)
-        return old
-
     def compact(self) -> None:
         """Rewrite the table into few files, as is due after many small appends."""
         self._write(self._publication.latest(), self.gathered(self.read()), replaced=None)

@@ -1,11 +1,13 @@
 """Write first, then publish: how a folder's contents change in a single step.
 
 Spark's overwrite mode deletes before it has finished writing, so a job that dies can lose data.
-Here Spark always writes to a fresh folder under ``data``, and a small numbered record under
-``_published`` then names the folders that count. Readers follow the latest record. Nothing is
-ever deleted, so a running reader keeps its files and an earlier state can be recovered.
+Here Spark always writes to a fresh folder under ``_data``, and a small numbered record under
+``_published`` then names the folders that count. Readers follow the latest record; a bare read of
+the whole folder finds nothing, rather than replaced rows. A write deletes nothing, so a running
+reader keeps its files and an earlier state can be recovered.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -13,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from slotbook.folders import Folder
 
-_DATA = "data"
+_DATA = "_data"
 _RECORDS = "_published"
 
 
@@ -35,6 +37,7 @@ class Publication:
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
         self._seen = Edition(0, {})
+        self._made: set[str] = set()
 
     def latest(self) -> Edition:
         """The record in force. Numbers have no gaps, so it is found without listing them."""
@@ -57,7 +60,14 @@ class Publication:
 
     def fresh_folder(self) -> str:
         """The name of a data folder that nothing has written to."""
-        return f"{_DATA}/{uuid4().hex}"
+        name = f"{_DATA}/{uuid4().hex}"
+        self._made.add(name)
+        return name
+
+    def erase_own_folders(self, keep: Collection[str]) -> None:
+        """Delete the data folders that this very object handed out, except those in ``keep``."""
+        for name in self._made - set(keep):
+            self.folder.erase(name)
 
     def data_folders(self) -> list[str]:
         """The names of all data folders, published or not."""

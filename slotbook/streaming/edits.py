@@ -5,7 +5,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from slotbook import schemas
 from slotbook.functions.dates import clock_hour
@@ -16,7 +15,8 @@ from slotbook.operators.ordering import with_next
 from slotbook.plans.weighted import FactWeights, add_up, school_day_totals, with_fte_sum
 from slotbook.schemas import SCHEDULE_KEY, SCHOOL_KEY
 from slotbook.scratch import materialize
-from slotbook.sinks.parquet import ParquetTable, hash_buckets
+from slotbook.sinks.logged import LoggedTable
+from slotbook.sinks.parquet import ParquetTable
 from slotbook.sources.tables import Tables
 from slotbook.streaming.feed import Batch, Feed
 
@@ -29,7 +29,7 @@ class EditFollower(ABC):
     Giving it the same edits again, or in another order, leads to the same table.
     """
 
-    table: ParquetTable
+    table: ParquetTable | LoggedTable
 
     @abstractmethod
     def update(self, changes: DataFrame) -> None:
@@ -51,22 +51,17 @@ class EditFollower(ABC):
 class ScheduleVersions(EditFollower):
     """Every version of each edited schedule, valid until the key's next edit.
 
-    Deletes are stored too, since they end a version that may arrive after them.
+    Deletes are stored too, since they end a version that may arrive after them. A batch writes
+    only its own edits, however long the history of their schedules is.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
-        self.table = ParquetTable(spark, path, hash_buckets(*SCHEDULE_KEY, buckets=buckets))
-        self.table.create(StructType([*schemas.CHANGES, *schemas.layout(valid_to=schemas.TIME)]))
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = LoggedTable(spark, path, SCHEDULE_KEY, _chained)
+        if not self.table.exists():
+            self.table.start(_chained(empty_frame(spark, schemas.CHANGES)))
 
     def update(self, changes: DataFrame) -> None:
-        keyed = changes.dropna(subset=SCHEDULE_KEY)
-
-        def rechained(known: DataFrame) -> DataFrame:
-            edits = keyed.unionByName(known.drop("valid_to")).distinct()
-            order, hour = ["changed_at", "change_id"], clock_hour("changed_at")
-            return with_next(edits, SCHEDULE_KEY, order, hour, "changed_at", "valid_to")
-
-        self.table.merge(keyed.select(*SCHEDULE_KEY).distinct(), SCHEDULE_KEY, rechained)
+        self.table.record(changes.dropna(subset=SCHEDULE_KEY).withColumn("valid_to", F.lit(None)))
 
     def read(self) -> DataFrame:
         versions = self.table.read().where("op <> 'D'")
@@ -75,6 +70,12 @@ class ScheduleVersions(EditFollower):
         )
 
 
+def _chained(edits: DataFrame) -> DataFrame:
+    once = edits.select(schemas.CHANGES.names).distinct()
+    order, hour = ["changed_at", "change_id"], clock_hour("changed_at")
+    return with_next(once, SCHEDULE_KEY, order, hour, "changed_at", "valid_to")
+
+
 class ChangeWindows(EditFollower):
     """Changes, deletes, late arrivals and schedules touched, per tenant and hour of the edit.
 
@@ -110,27 +111,32 @@ class SchoolDayTotals(EditFollower):
     """Each school's daily facts and FTE, starting from the staged schedules in ``tables``.
 
     An edit adds what its schedule now gives and takes back what the schedule gave before, so a
-    batch expands only its own schedules.
+    batch expands only its own schedules, and writes only the shifts that they cause.
     """
 
     def __init__(self, spark: SparkSession, path: str, tables: Tables):
-        self.table = ParquetTable(spark, path, "trunc(service_date, 'quarter')")
+        self.table = school_totals_table(spark, path)
         self._staged = tables.schedules
         self._weights = FactWeights.of(tables).stored()
         if not self.table.exists():
-            self.table.write_new(self.table.gathered(with_fte_sum(self._totals(self._staged))))
+            self.table.start(_totals(self._weights, self._staged))
 
     def update(self, changes: DataFrame) -> None:
-        edits = pending_edits(self.table, changes)
-        shifts = materialize(self._totals(edits.signed_schedules(self._staged)), "fte-shifts")
+        edits = pending_edits(self.table.log, changes)
+        signed = materialize(edits.signed_schedules(self._staged), "signed-schedules")
+        self.table.record(_totals(self._weights.narrowed_to(signed), signed), edits.marks)
+
+
+def school_totals_table(spark: SparkSession, path: str) -> LoggedTable:
+    """The table that ``SchoolDayTotals`` keeps, for those who only read it."""
+    return LoggedTable(spark, path, _SCHOOL_DAY, _netted)
+
 
-        def shifted(stored: DataFrame) -> DataFrame:
-            counted = stored.withColumn("hundredths", to_hundredths("fte_sum")).drop("fte_sum")
-            totals = add_up(counted.unionByName(shifts), *_SCHOOL_DAY)
-            return with_fte_sum(totals.where("fact_rows > 0"))
+def _totals(weights: FactWeights, schedules: DataFrame) -> DataFrame:
+    totals = school_day_totals(weights.weeks(schedules), weights.calendar)
+    return with_fte_sum(totals.where("fact_rows <> 0 OR hundredths <> 0"))
 
-        self.table.merge(shifts, _SCHOOL_DAY, shifted, edits.marks)
 
-    def _totals(self, schedules: DataFrame) -> DataFrame:
-        totals = school_day_totals(self._weights.weeks(schedules), self._weights.calendar)
-        return totals.where("fact_rows <> 0 OR hundredths <> 0")
+def _netted(shifts: DataFrame) -> DataFrame:
+    totals = add_up(shifts.withColumn("hundredths", to_hundredths("fte_sum")), *_SCHOOL_DAY)
+    return with_fte_sum(totals.where("fact_rows > 0"))

@@ -6,7 +6,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from slotbook import schemas
+from slotbook.operators.joins import narrowed
 from slotbook.plans import stages
+from slotbook.schemas import SCHEDULE_KEY
 from slotbook.scratch import materialize
 from slotbook.sinks.parquet import ParquetTable
 from slotbook.sources.tables import Tables
@@ -22,8 +24,8 @@ def stream_facts(
 ) -> StreamingQuery:
     """Append the facts of each slot in ``feed`` to ``facts``, exactly once.
 
-    The other tables stand still, so their joins are done once at the start. Without ``run_ts``
-    each batch is stamped with the clock.
+    The other tables stand still, so their joins are done once at the start, and a batch of
+    few schedules shuffles only those. Without ``run_ts`` each batch is stamped with the clock.
     """
     placed = stages.placed_schedules(tables).where("applies_from <= applies_to")
     placed = materialize(placed, "placed-schedules")
@@ -31,7 +33,9 @@ def stream_facts(
     facts.create(schemas.in_memory_layout(schemas.FACTS))
 
     def append_facts(batch: Batch) -> None:
-        slots = stages.extract_slots(batch.rows, placed, run_ts)
+        keys = materialize(batch.rows.select(*SCHEDULE_KEY).distinct(), "batch-keys")
+        needed = narrowed(placed, keys, SCHEDULE_KEY, keys.count())
+        slots = stages.extract_slots(batch.rows, needed, run_ts)
         batch.append_once(facts, stages.slot_facts(slots, calendar, bands))
 
     return feed.start(feed.rows(spark, schemas.SLOTS), append_facts)

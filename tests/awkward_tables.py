@@ -167,6 +167,8 @@ class _Maker:
             "plain.csv": self.export(names),
             "re ordered+100%.csv": self.export(self.random.sample(names, len(names))),
             "été.csv": self.export([*names[2:], "Note", "DayNumber", "personid"]),
+            "_north.csv": ["PersonID;Database", "3;a\rb", "x;"],
+            ".x.csv": ["Database", "ends in\r"],
             "header only.csv": [";".join(names)],
             "text.csv": ['"Database"', "Est", '"Database"', '"Database"'],
         }
@@ -197,9 +199,20 @@ class _Maker:
             "fte_bands": ODD_BANDS,
             "band_files": _numbered(BAND_FILES),
             "extract_files": _numbered(self.exports()),
+            "incoming_rows": _of_a_new_tenant(staged, "n" * 41),
+            "incoming_bands": [*BANDS, (8.0, 9.0, 10.0)],
         }
 
 
+def _of_a_new_tenant(staged: dict[str, list[tuple]], tenant: str) -> list[tuple]:
+    records = [
+        dict(zip(schemas.STAGING[name].names, row), table_name=name, source_db=tenant)
+        for name in schemas.INCOMING_TABLES
+        for row in staged[name][:130]
+    ]
+    return [tuple(map(record.get, schemas.INCOMING_ROWS.names)) for record in records]
+
+
 def _numbered(files: dict[str, list[str]]) -> list[tuple]:
     return [(name, no, line) for name, lines in files.items() for no, line in enumerate(lines, 1)]
 

@@ -8,7 +8,9 @@ from slotbook import schemas
 from slotbook.definitions import sql_definition
 from slotbook.jobs import edit_ledger, merges
 from slotbook.plans.weighted import counted_facts
-from slotbook.sinks.parquet import ParquetTable, hash_buckets
+from slotbook.sinks import logged
+from slotbook.sinks.logged import KeyedTable
+from slotbook.sinks.parquet import ParquetTable
 from slotbook.sources.tables import Tables
 from tests.support import (
     RUN_TS,
@@ -35,9 +37,9 @@ def feed(spark):
 
 @pytest.fixture
 def schedules(spark, tmp_path):
-    table = ParquetTable(spark, tmp_path / "schedules", hash_buckets(*schemas.SCHEDULE_KEY))
+    table = KeyedTable(spark, tmp_path / "schedules", schemas.SCHEDULE_KEY)
     rows = [schedule(key, 15) for key in (1, 1, 2, 3, 3, None)]
-    table.write_new(frame(spark, schemas.SCHEDULES, rows))
+    table.start(frame(spark, schemas.SCHEDULES, rows))
     return table
 
 
@@ -72,6 +74,27 @@ def test_a_failed_merge_changes_nothing_and_can_be_redone(schedules, quarantine,
     assert bag(schedules.read()) == before - bag([schedule(3, 15)] * 2)
 
 
+def test_a_merge_writes_only_what_changed(schedules, quarantine, feed):
+    base, earlier = schedules.log.read().inputFiles(), schedules.read()
+    merges.merge_schedule_changes(schedules, feed(edit(1, "U", 0, 1), edit(2, "D", 0, 2)), quarantine)
+    assert sorted(schedules.log.read(["base"]).inputFiles()) == sorted(base)
+    assert schedules.log.read(["changes"]).count() == 3
+    assert (earlier.count(), schedules.read().count()) == (6, 4)
+
+
+@pytest.mark.parametrize(("base_rows", "folded"), [(4, True), (100, False)])
+def test_changes_are_folded_in_only_once_they_are_many(spark, tmp_path, monkeypatch, base_rows, folded):
+    monkeypatch.setattr(logged, "STEPS_BETWEEN_TIDYING", 3)
+    table, expected = KeyedTable(spark, tmp_path, ["k"]), dict.fromkeys(range(base_rows), 0)
+    table.start(frame(spark, "k int, v int", expected.items()))
+    base = set(table.log.read().inputFiles())
+    for step, key in enumerate([1, 2, 1], 1):
+        expected[key], row = step, frame(spark, "k int, v int", [(key, step)])
+        table.replace(row, row)
+    assert bag(table.read()) == bag(expected.items())
+    assert base.isdisjoint(table.log.read().inputFiles()) == folded
+
+
 def test_edits_whose_effects_cancel_give_no_net_change(spark, tmp_path, feed):
     tables = one_child(spark, schedule_detail=[(key, "A", 1, 480, 960) for key in (1, 2)])
     facts = merges.IncrementalFacts(spark, tmp_path / "facts", tables)

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from slotbook.scratch import materialize, shared_folder, tidy_scratch
 from slotbook.sinks.parquet import ParquetTable, ParquetTarget
@@ -34,10 +35,9 @@ def test_another_reader_finds_the_latest_state_from_the_path_alone(spark, table,
     assert table.mark("batch", -1) == 4
 
 
-def test_a_merge_rewrites_only_the_partitions_that_change(table, rows):
+def test_an_overwrite_touches_only_its_partitions(table, rows):
     even_files, earlier = table.read(["0"]).inputFiles(), table.read()
-    changes = rows((1, "d"), (3, "e"))
-    assert bag(table.merge(changes, ["k"], lambda _: changes)) == bag([(1, "a")])
+    table.overwrite(rows((1, "d"), (3, "e")), ["1"])
     assert bag(table.read()) == bag([(1, "d"), (2, "b"), (3, "e"), (None, "c")])
     assert table.read(["0"]).inputFiles() == even_files
     assert earlier.count() == 3
@@ -50,13 +50,23 @@ def test_rows_outside_the_replaced_partitions_are_refused(table, rows, partition
     assert table.read().count() == 3
 
 
-def test_the_slower_of_two_writers_fails(spark, table, rows):
-    def overtaken(stored):
+def test_a_bare_read_cannot_return_removed_rows(spark, table):
+    table.drop(["1"])
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(table.path)
+    assert spark.read.schema(table.schema).parquet(table.path, recursiveFileLookup=True).isEmpty()
+
+
+def test_the_slower_of_two_writers_fails(spark, table, rows, monkeypatch):
+    write_files = table._write_files
+
+    def overtaken(*arguments):
         ParquetTable(spark, table.path).append(rows((5, "first")))
-        return stored.limit(0)
+        return write_files(*arguments)
 
+    monkeypatch.setattr(table, "_write_files", overtaken)
     with pytest.raises(ConcurrentWriteError):
-        table.merge(rows((1, "x")), ["k"], overtaken)
+        table.overwrite(rows((1, "x")), ["1"])
     assert bag(table.read(["1"])) == bag([(1, "a"), (5, "first")])
 
 

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from slotbook import schemas
 from slotbook.plans.edits import edited_schedules
 from slotbook.reports.schools import school_daily_fte
+from slotbook.scratch import materialize
 from slotbook.sinks.parquet import ParquetTable
 from slotbook.sinks.publishing import Publication
 from slotbook.sources.tables import Tables
@@ -20,7 +21,7 @@ from slotbook.streaming.edits import ChangeWindows, ScheduleVersions, SchoolDayT
 from slotbook.streaming.exports import stream_exports
 from slotbook.streaming.feed import Feed
 from slotbook.streaming.slots import stream_facts
-from tests.support import RUN_TS, arrow_table, bag, edit, fact, frame, one_child
+from tests.support import RUN_TS, arrow_table, bag, edit, fact, frame, jan, one_child
 
 
 @pytest.fixture
@@ -76,6 +77,13 @@ def test_each_export_file_is_entered_once(spark, feed, tmp_path, run_with_a_stop
     assert (slots.read().count(), quarantine.read().count()) == (3, 2)
 
 
+def test_a_hidden_export_file_stops_the_stream(spark, feed, tmp_path):
+    Path(feed.folder, "_north.csv").write_text("HoursWorked\n8\n")
+    outputs = (ParquetTable(spark, tmp_path / name) for name in "sql")
+    with pytest.raises(ValueError, match="_north.csv"):
+        stream_exports(spark, feed, one_child(spark).fte_bands, *outputs)
+
+
 def test_a_late_edit_takes_its_place_among_the_versions(spark, feed, tmp_path, run_with_a_stop):
     first = [edit(1, "I", 0, 1), edit(4, "D", 200, 1), edit(5, "U", 300, 1), edit(6, "U", 0, None)]
     deliver(feed, schemas.CHANGES, first, [edit(3, "U", 90, 1), edit(2, "U", 90, 1), first[0]])
@@ -125,3 +133,59 @@ def test_an_edit_that_shifts_nothing_still_overrides_older_ones(spark, tmp_path)
     assert bag(totals.read()) == before != Counter()
     totals.update(frame(spark, schemas.CHANGES, [edit(3, "D", 10, 1)]))
     assert totals.read().isEmpty()
+
+
+@pytest.fixture
+def many_children(spark, configure):
+    """A thousand children like ``one_child``, none of whose tables Spark may broadcast unasked."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ids = range(1, 1001)
+    tables = one_child(
+        spark,
+        child_school=[(10 * i, 100 * i, 1) for i in ids],
+        type_codes=[(10 * i, "A") for i in ids],
+        enrollment=[(10 * i, "A", jan(1), None) for i in ids],
+        schedules=[(i, 1, 10 * i, "A", jan(1), jan(15)) for i in ids],
+        schedule_detail=[(i, "A", 1, 480, 960) for i in ids],
+    )
+    return Tables(lambda name: materialize(tables[name], name))
+
+
+def shuffled_rows(spark) -> dict[int, int]:
+    """The rows that each stage so far has written to a shuffle."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, []).take(150)
+    latest = (stages.apply(i) for i in range(stages.size()))
+    return {stage.stageId(): stage.shuffleWriteRecords() for stage in latest}
+
+
+def rows_shuffled_by(spark, action) -> int:
+    last_before = max(shuffled_rows(spark))
+    action()
+    return sum(rows for stage, rows in shuffled_rows(spark).items() if stage > last_before)
+
+
+def test_a_small_batch_of_slots_shuffles_no_static_table(spark, many_children, feed, tmp_path):
+    facts = ParquetTable(spark, tmp_path / "facts")
+    polling = Feed(feed.folder, feed.checkpoint, poll_every="100 milliseconds")
+    stream = stream_facts(spark, polling, many_children, facts, RUN_TS)
+
+    def one_batch():
+        pq.write_table(arrow_table(schemas.SLOTS, [(1, "A", 1, 480, 960)]), tmp_path / "slot")
+        (tmp_path / "slot").rename(Path(feed.folder, "slot.parquet"))
+        while facts.read().isEmpty():
+            stream.processAllAvailable()
+
+    try:
+        assert 0 < rows_shuffled_by(spark, one_batch) < 500
+    finally:
+        stream.stop()
+
+
+def test_a_small_batch_of_edits_shuffles_no_static_table(spark, many_children, tmp_path):
+    totals = SchoolDayTotals(spark, tmp_path / "totals", many_children)
+    changes = frame(spark, schemas.CHANGES, [edit(1, "U", 0, 1)])
+    assert 0 < rows_shuffled_by(spark, lambda: totals.update(changes)) < 500
+    assert totals.table.log.read(["changes"]).count() == 2
