@@ -52,7 +52,7 @@ def backfill_service_range(
 
 def insert_facts(tables: Tables, target: Target, run_ts: datetime | None = None) -> None:
     """Add a run's facts to the target without clearing its snapshot, as for a late tenant."""
-    occurrences = expand_weekly(stages.extract(tables, run_ts), tables.calendar_days)
+    banded = stages.with_rounded_fte(stages.extract(tables, run_ts), tables.fte_bands)
     values = {
         "service_date": to_day("cal_date"),
         "day_number": "day_number",
@@ -62,5 +62,5 @@ def insert_facts(tables: Tables, target: Target, run_ts: datetime | None = None)
         "fte": stages.checked_fte(),
         "extract_date": to_day("extract_ts"),
     }
-    banded = stages.with_rounded_fte(occurrences, tables.fte_bands)
-    target.insert_select(banded, list(values), list(values.values()))
+    occurrences = expand_weekly(banded, tables.calendar_days)
+    target.insert_select(occurrences, list(values), list(values.values()))

@@ -1,4 +1,4 @@
-"""The nightly load as seven tasks that a scheduler can call one by one, and resume."""
+"""The nightly load as seven tasks: for a scheduler to call and resume, or to time one by one."""
 
 import logging
 from datetime import datetime
@@ -6,8 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from slotbook import schemas
+from slotbook.jobs.run_log import RunLog
 from slotbook.operators.conversion import conform
 from slotbook.plans import stages
+from slotbook.scratch import materialize
 from slotbook.sinks.parquet import ParquetTable
 from slotbook.sinks.publishing import Publication
 from slotbook.sinks.target import Target
@@ -28,7 +30,51 @@ TASKS = {
 }
 
 
-class TaskFlow:
+class LoadTasks:
+    """The work of each of the ``TASKS``, as a method from its inputs to its output."""
+
+    def __init__(
+        self, spark: SparkSession, source: Source, band_file: str, target: Target, run_ts: datetime
+    ):
+        self._spark = spark
+        self._tables = open_tables(spark, source)
+        self._band_file = band_file
+        self._target = target
+        self.run_ts = run_ts
+
+    def extract(self) -> DataFrame:
+        """The weekly slots of the staging tables, with the columns that later tasks use."""
+        slots = stages.extract(self._tables, self.run_ts)
+        return slots.drop("schedule_key_id", "schedule_id", "start_date", "end_date")
+
+    def calendar(self) -> DataFrame:
+        """The warehouse calendar."""
+        return self._tables.calendar_days
+
+    def expand(self, slots: DataFrame, calendar: DataFrame) -> DataFrame:
+        """The slots on each date that they recur on."""
+        return stages.dated_slots(slots, calendar)
+
+    def bands(self) -> DataFrame:
+        """The validated band file."""
+        return read_band_file(self._spark, self._band_file)
+
+    def band_join(self, dated: DataFrame, bands: DataFrame) -> DataFrame:
+        """The dated slots with their FTE."""
+        return stages.with_rounded_fte(dated, bands)
+
+    def shape(self, banded: DataFrame) -> DataFrame:
+        """The facts, checked against the target's types."""
+        return conform(stages.shape_facts(banded), schemas.FACTS)
+
+    def load(self, facts: DataFrame) -> DataFrame:
+        """Replace the run date's snapshot. The output is the number of rows loaded."""
+        self._target.create(schemas.FACTS)
+        self._target.replace_snapshot(facts, self.run_ts.date())
+        return facts.selectExpr("count(*) AS loaded_rows")
+
+
+class TaskFlow(LoadTasks):
     """One run of the load, whose progress is kept in ``folder``.
 
     The first use of a folder records the run time, and every later use keeps it: a run resumed
@@ -45,16 +91,13 @@ class TaskFlow:
         folder: str,
         now: datetime | None = None,
     ):
-        self._spark = spark
-        self._tables = open_tables(spark, source)
-        self._band_file = band_file
-        self._target = target
         self._outputs = {task: ParquetTable(spark, f"{folder}/{task}") for task in TASKS}
         record = Publication(spark, f"{folder}/run")
         edition = record.begin()
         if edition.number == 0:
             record.publish(edition, {"run_ts": (now or datetime.now()).isoformat()})
-        self.run_ts = datetime.fromisoformat(record.latest().content["run_ts"])
+        run_ts = datetime.fromisoformat(record.latest().content["run_ts"])
+        super().__init__(spark, source, band_file, target, run_ts)
 
     def finished(self) -> list[str]:
         """The tasks that need not run again."""
@@ -78,33 +121,32 @@ class TaskFlow:
         self._outputs[task].write_new(getattr(self, task)(*inputs))
         log.info("task %s finished", task)
 
-    def extract(self) -> DataFrame:
-        """The weekly slots of the staging tables, with the columns that later tasks use."""
-        slots = stages.extract(self._tables, self.run_ts)
-        return slots.drop("schedule_key_id", "schedule_id", "start_date", "end_date")
-
-    def calendar(self) -> DataFrame:
-        """The warehouse calendar."""
-        return self._tables.calendar_days
-
-    def expand(self, slots: DataFrame, calendar: DataFrame) -> DataFrame:
-        """The slots on each date that they recur on."""
-        return stages.dated_slots(slots, calendar)
-
-    def bands(self) -> DataFrame:
-        """The validated band file."""
-        return read_band_file(self._spark, self._band_file)
-
-    def band_join(self, dated: DataFrame, bands: DataFrame) -> DataFrame:
-        """The dated slots with their FTE."""
-        return stages.with_rounded_fte(dated, bands)
 
-    def shape(self, banded: DataFrame) -> DataFrame:
-        """The facts, checked against the target's types."""
-        return conform(stages.shape_facts(banded), schemas.FACTS)
+def run_timed_load(
+    spark: SparkSession,
+    source: Source,
+    band_file: str,
+    target: Target,
+    run_ts: datetime | None = None,
+    run_log: ParquetTable | None = None,
+) -> str:
+    """``nightly.run_load``, with each step's rows stored before the next begins.
 
-    def load(self, facts: DataFrame) -> DataFrame:
-        """Replace the run date's snapshot. The output is the number of rows loaded."""
-        self._target.create(schemas.FACTS)
-        self._target.replace_snapshot(facts, self.run_ts.date())
-        return facts.selectExpr("count(*) AS loaded_rows")
+    That is slower, but shows where the time goes, and a ``StageError`` names the step that is
+    really at fault. Returns the id of the run's entries in ``run_log``.
+    """
+    tasks = LoadTasks(spark, source, band_file, target, run_ts or datetime.now())
+    *computing, loading = TASKS
+    target.create(schemas.FACTS)
+    run = RunLog(list(TASKS), tasks.run_ts, run_log, lambda: target.snapshot(tasks.run_ts.date()))
+    with run:
+        outputs: dict[str, DataFrame] = {}
+        for task in computing:
+            with run.stage(task):
+                rows = getattr(tasks, task)(*(outputs[name] for name in TASKS[task]))
+                outputs[task] = materialize(rows, task)
+                run.produced(task, outputs[task])
+        with run.stage(loading):
+            tasks.load(outputs["shape"])
+            run.produced(loading, outputs["shape"])
+    return run.run_id

@@ -11,7 +11,7 @@ from slotbook.sources.tables import Tables
 from tests.support import assert_matches_sql, assert_scalable_plan
 
 DEFINED = {path.stem for path in LIBRARY.glob("*/sql/*.sql")}
-QUERIES = [*available_queries().values(), capped_trial_load, dry_run, extract_csv_export]
+QUERIES = [*available_queries().values(), capped_trial_load, extract_csv_export]
 
 
 @pytest.mark.parametrize("data", ["sample_folder", "awkward_folder"])
@@ -23,6 +23,14 @@ def test_query_matches_its_definition(spark, request, query, data):
     assert_scalable_plan(result)
 
 
+@pytest.mark.parametrize("data", ["sample_folder", "awkward_folder"])
+def test_a_dry_run_matches_its_definition_and_tells_its_time(spark, request, data):
+    folder = request.getfixturevalue(data)
+    result = dry_run(spark, folder)
+    assert_matches_sql(result.drop("run_seconds"), sql_definition("dry_run"), folder)
+    assert result.first().run_seconds > 0
+
+
 def test_edited_schedules_match_their_definition(spark, awkward_folder):
     tables = Tables.from_folder(spark, awkward_folder)
     result = edited_schedules(tables.schedules, tables.schedule_changes)

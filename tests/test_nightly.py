@@ -1,12 +1,15 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from slotbook import schemas
 from slotbook.jobs import maintenance, nightly
-from slotbook.jobs.task_flow import TASKS, TaskFlow
+from slotbook.jobs.run_log import StageError, step_times
+from slotbook.jobs.task_flow import TASKS, TaskFlow, run_timed_load
 from slotbook.sinks.parquet import ParquetTable, ParquetTarget
+from tests.awkward_tables import write_tables
 from tests.support import (
     BAND_HEADER,
     ONE_CHILD,
@@ -51,7 +54,7 @@ def test_a_load_replaces_its_snapshot_and_logs_every_stage(spark, band_file, tar
     assert set(logged(run_log, "status")) == {"ok"}
     assert logged(run_log, "logged_at") == sorted(logged(run_log, "logged_at"))
     (seconds,) = set(logged(run_log, "run_seconds"))
-    assert seconds > 0
+    assert seconds > logged(run_log, "seconds")[-1] > 0
 
 
 def test_an_empty_input_clears_the_snapshot_and_the_log_stays_true(
@@ -63,23 +66,55 @@ def test_an_empty_input_clears_the_snapshot_and_the_log_stays_true(
 
 
 @pytest.mark.parametrize(
-    ("text", "message"),
+    ("text", "message", "stage"),
     [
-        (BAND_HEADER + "7.5;12;1\n0,5;3;1\n", "MinDailyHour does not fit"),
-        (BAND_HEADER + "7.5;12;10\n", "fte does not fit"),
-        (BAND_HEADER + "7.5;12;1;1\n", "FAILED_READ_FILE"),
-        ("MinDailyHour,MaxDailyHour,Correspondance ETP\n7.5,12,1\n", "has no column"),
+        (BAND_HEADER + "7.5;12;1\n0,5;3;1\n", "MinDailyHour does not fit", "bands"),
+        (BAND_HEADER + "7.5;12;1d\n", "Correspondance ETP does not fit", "bands"),
+        (BAND_HEADER + "7.5;12f;1\n", "MaxDailyHour does not fit", "bands"),
+        (BAND_HEADER + "nan;12;1\n", "MinDailyHour does not fit", "bands"),
+        (BAND_HEADER + "7.5;12;10\n", "fte does not fit", "insert"),
+        (BAND_HEADER + "7.5;12;1;1\n", "FAILED_READ_FILE", "bands"),
+        ("MinDailyHour,MaxDailyHour,Correspondance ETP\n7.5,12,1\n", "has no column", "bands"),
     ],
 )
 def test_a_bad_band_file_fails_the_run_and_is_logged(
-    spark, band_file, target, run_log, text, message
+    spark, band_file, target, run_log, text, message, stage
 ):
     Path(band_file).write_text(text)
-    with pytest.raises(Exception, match=message):
+    with pytest.raises(StageError, match=f"(?s){stage} failed.*{message}"):
         nightly.run_load(spark, one_child(spark), band_file, target, RUN_TS, run_log)
     assert bag(target.read()) == bag(KEPT + STALE)
-    assert logged(run_log, "status")[-2:] == ["failed", "failed"]
-    assert message in logged(run_log, "error")[-1]
+    (failed,) = run_log.read().where("status = 'failed' OR error IS NOT NULL").collect()
+    assert failed.stage == stage and message in failed.error
+    assert "ok" not in logged(run_log, "status")[-2:]
+
+
+def test_a_missing_input_column_fails_the_run(spark, band_file, target, tmp_path):
+    source, slots = write_tables(tmp_path, ONE_CHILD), tmp_path / "schedule_detail.parquet"
+    pq.write_table(pq.read_table(slots).rename_columns({"out_minute": "leaves"}), slots)
+    with pytest.raises(StageError, match="extract failed.*out_minute"):
+        nightly.run_load(spark, source, band_file, target, RUN_TS)
+    assert bag(target.read()) == bag(KEPT + STALE)
+
+
+def test_a_timed_load_charges_each_step_and_names_the_one_that_fails(
+    spark, band_file, target, run_log
+):
+    run_timed_load(spark, one_child(spark), band_file, target, RUN_TS, run_log)
+    Path(band_file).write_text(BAND_HEADER + "7.5;12;10\n")
+    with pytest.raises(StageError, match="shape failed"):
+        run_timed_load(spark, one_child(spark), band_file, target, RUN_TS, run_log)
+    assert bag(target.read()) == bag(KEPT + FRESH)
+
+    steps = step_times(run_log).orderBy("run_no", "step_no").collect()
+    assert [(s.run_no, s.step) for s in steps] == [(run, task) for run in (1, 2) for task in TASKS]
+    assert [s.status for s in steps] == ["ok"] * 12 + ["failed", "skipped"]
+    assert [s.row_count for s in steps] == [1, 31, 3, 4, 3, 3, 3, 1, 31, 3, 1, 3, None, None]
+    assert [s.error is None for s in steps] == [s.status != "failed" for s in steps]
+    assert {s.snapshot_rows for s in steps} == {3} and steps[-1].started_at is None
+    clock = [moment for s in steps[:-1] for moment in (s.started_at, s.ended_at)]
+    assert clock == sorted(clock)
+    assert all(s.seconds == (s.ended_at - s.started_at).total_seconds() for s in steps[:-1])
 
 
 def test_a_tenant_name_over_40_characters_fails_the_run(spark, band_file, target):
@@ -134,7 +169,7 @@ def test_a_task_flow_resumes_after_midnight_without_redoing_tasks(
     assert bag(target.read()) == bag(KEPT + STALE)
 
     # A task that was cut off leaves files behind that were never published.
-    spark.range(1).write.parquet(str(folder / "band_join" / "data" / "cut-off"))
+    spark.range(1).write.parquet(str(folder / "band_join" / "_data" / "cut-off"))
     no_inputs = tmp_path / "absent"
     resumed = TaskFlow(spark, no_inputs, band_file, target, folder, datetime(2024, 2, 2, 0, 10))
     assert resumed.finished() == ["extract", "calendar", "expand"]
