@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slotbook import schemas
 from slotbook.operators.conversion import misfits
-from slotbook.plans.stages import with_rounded_fte
+from slotbook.plans.stages import with_incoming, with_rounded_fte
 from slotbook.plans.weighted import occurrences_by_length
 from slotbook.sources.tables import Source, open_tables
 
@@ -26,3 +26,8 @@ def load_blockers(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("name_too_long", misfits("source_db", schemas.FACTS["source_db"].dataType))
         .withColumn("blocks_load", F.expr("name_too_long OR overflowing_rows > 0"))
     )
+
+
+def incoming_blockers(spark: SparkSession, source: Source) -> DataFrame:
+    """``load_blockers`` as it will be once the new tenants' rows and the new bands are staged."""
+    return load_blockers(spark, with_incoming(open_tables(spark, source)))

@@ -1,16 +1,18 @@
-"""The slots that give no fact, and the booked days that no enrollment backs."""
+"""The slots that give no fact, and the days on which bookings and enrollments disagree."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotbook import schemas
 from slotbook.functions.bits import bit, has_bit, highest_bit, lowest_bit
+from slotbook.functions.dates import day_index
 from slotbook.functions.numbers import minutes_to_hours
 from slotbook.operators.bands import band_lookup
 from slotbook.operators.frames import tally, union_all
 from slotbook.operators.joins import salted_join, splittable_join
+from slotbook.operators.ordering import in_order
 from slotbook.operators.recurrence import LONGEST_PERIOD, each_weekday, periods_in_force
-from slotbook.plans.presence import enrolled_periods
+from slotbook.plans.presence import enrolled_periods, enrolled_ranges
 from slotbook.plans.weighted import typed_placements
 from slotbook.schemas import PLACEMENT_KEY, SCHEDULE_KEY
 from slotbook.sinks.parquet import output_table
@@ -120,3 +122,43 @@ def _booked_periods(tables: Tables) -> DataFrame:
     booked = " | ".join(each_weekday("getbit(weekdays, {d}) * days_{d}"))
     periods = periods_in_force(placed, tables.calendar_days, LONGEST_PERIOD)
     return periods.selectExpr(*PLACEMENT_KEY, "period_start", f"{booked} AS booked")
+
+
+def enrolled_without_booking(spark: SparkSession, source: Source) -> DataFrame:
+    """The stretches in which a placement is enrolled but has no schedule in force.
+
+    Every day from the calendar's first to its last counts, listed or not. Only the days on which
+    something starts or stops are examined, and these are netted before a placement is sorted.
+    """
+    tables = open_tables(spark, source)
+    calendar = day_index("cal_date")
+    opens, closes = tables.calendar_days.agg(F.min(calendar), F.max(calendar) + 1).fillna(0).first()
+    scheduled = tables.schedules.dropna(subset=[*PLACEMENT_KEY, "applies_from", "applies_to"]).select(
+        *PLACEMENT_KEY,
+        (day_index(F.expr("applies_from - INTERVAL 1 MICROSECOND")) + 1).alias("first_day"),
+        (day_index("applies_to") + 1).alias("stop_day"),
+    )
+
+    def edges(ranges: DataFrame, name: str) -> DataFrame:
+        first, stop = f"greatest(first_day, {opens})", f"least(stop_day, {closes})"
+        steps = f"stack(2, {first}, 1, {stop}, -1) AS (at, {name})"
+        return ranges.where(f"{first} < {stop}").selectExpr(*PLACEMENT_KEY, steps)
+
+    timeline = in_order(PLACEMENT_KEY, "at")
+    enrollments, schedules = (F.zeroifnull(F.sum(n).over(timeline)) for n in ("enrolls", "books"))
+    return (
+        union_all([edges(enrolled_ranges(tables.enrollment), "enrolls"), edges(scheduled, "books")])
+        .groupBy(*PLACEMENT_KEY, "at")
+        .agg(F.sum("enrolls").alias("enrolls"), F.sum("books").alias("books"))
+        .withColumn("idle", (enrollments > 0) & (schedules == 0))
+        .withColumn("was_idle", F.lag("idle", 1, False).over(timeline))
+        .where("idle <> was_idle")
+        .withColumn("until", F.lead("at").over(timeline))
+        .where("idle")
+        .selectExpr(
+            *PLACEMENT_KEY,
+            "date_from_unix_date(at) AS first_day",
+            "date_from_unix_date(until - 1) AS last_day",
+            "bigint(until - at) AS gap_days",
+        )
+    )

@@ -48,6 +48,7 @@ def _parser() -> ArgumentParser:
     load = add(Commands.load)
     load.add_argument("--check", action="store_true", help="read the snapshot back and reconcile")
     load.add_argument("--preview", action="store_true", help="also log a few rows of each stage")
+    add(Commands.timed_load)
     add(Commands.tasks, "folder").add_argument("--only", choices=TASKS, help="run just this task")
     add(Commands.catch_up).add_argument("run_times", nargs="+", type=datetime.fromisoformat)
     add(Commands.dry_run)
@@ -58,13 +59,14 @@ def _parser() -> ArgumentParser:
     for name in ("snapshot", "first", "last"):
         backfill.add_argument(name, type=date.fromisoformat)
     add(Commands.backup, "output")
+    add(Commands.purge, "archive").add_argument("cutoff", type=date.fromisoformat)
     add(Commands.compact, "table")
     add(Commands.unused, "table")
     add(Commands.export, "output")
     add(Commands.take_exports, "folder", "quarantine")
     band_exports = add(Commands.band_exports, "folder", "quarantine")
     export_types = add(Commands.export_types, "folder")
-    merge_edits = add(Commands.merge_edits, "table", "quarantine")
+    add(Commands.merge_edits, "table", "quarantine")
     update_facts = add(Commands.update_facts, "table")
     add(Commands.merge_current, "table")
     stream = add(Commands.stream)
@@ -85,8 +87,6 @@ def _parser() -> ArgumentParser:
     fetch.add_argument("table")
     fetch.add_argument("--key", help="an integer column, to read several ranges of it at once")
     fetch.add_argument("--ranges", type=int, default=KeyRanges.count)
-    for keyed in (merge_edits, update_facts, stream):
-        keyed.add_argument("--buckets", type=int, default=8, help="partitions of a new keyed table")
     for reading in (band_exports, export_types, update_facts, query, sql, fetch):
         reading.add_argument("--output", help="write Parquet to this new folder instead of showing")
     return parser

@@ -10,15 +10,16 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from slotbook import audits, models, plans, reports
-from slotbook.jobs import exports, maintenance, merges, nightly
-from slotbook.jobs.task_flow import TaskFlow
+from slotbook.jobs import exports, maintenance, merges, nightly, purge
+from slotbook.jobs.task_flow import TaskFlow, run_timed_load
 from slotbook.operators.frames import sql_chain
 from slotbook.plans import stages
 from slotbook.plans.weighted import fact_days
 from slotbook.schemas import SCHEDULE_KEY
 from slotbook.settings import Settings
 from slotbook.sinks.exports import write_export
-from slotbook.sinks.parquet import ParquetTable, ParquetTarget, hash_buckets
+from slotbook.sinks.logged import KeyedTable
+from slotbook.sinks.parquet import ParquetTable, ParquetTarget
 from slotbook.sources.exports import infer_column_types, read_lines
 from slotbook.sources.jdbc import KeyRanges
 from slotbook.streaming.edits import ChangeWindows, ScheduleVersions, SchoolDayTotals
@@ -61,6 +62,10 @@ class Commands:
         else:
             nightly.run_load(*run)
 
+    def timed_load(self) -> None:
+        """Run the load one step at a time, and log how long each takes."""
+        run_timed_load(*self._load_arguments(), self.run_ts, self.settings.run_log(self.spark))
+
     def tasks(self) -> None:
         """Run or resume the load as separate tasks."""
         flow = TaskFlow(*self._load_arguments(), self.args.folder, self.run_ts)
@@ -102,6 +107,13 @@ class Commands:
         """Copy the target to a table that does not exist yet."""
         ParquetTarget(self.spark, self.args.output).write_new(self.tables.fte_history)
 
+    def purge(self) -> None:
+        """Erase the children who left before a date from an archive of the tables."""
+        archive = purge.Archive(self.spark, self.args.archive)
+        if not archive.exists():
+            archive.store(self.tables)
+        purge.purge_departed_children(archive, self.args.cutoff).show()
+
     def compact(self) -> None:
         """Rewrite a table into few files."""
         self._table(self.args.table).compact()
@@ -131,16 +143,15 @@ class Commands:
 
     def merge_edits(self) -> None:
         """Upsert the schedule edits into a stored copy of the schedules."""
-        buckets = hash_buckets(*SCHEDULE_KEY, buckets=self.args.buckets)
-        schedules = ParquetTable(self.spark, self.args.table, buckets)
+        schedules = KeyedTable(self.spark, self.args.table, SCHEDULE_KEY)
         if not schedules.exists():
-            schedules.write_new(self.tables.schedules)
+            schedules.start(self.tables.schedules)
         quarantine = self._table(self.args.quarantine)
         merges.merge_schedule_changes(schedules, self.tables.schedule_changes, quarantine)
 
     def update_facts(self) -> None:
         """Bring stored facts up to date from the schedule edits, and give the net change."""
-        facts = merges.IncrementalFacts(self.spark, self.args.table, self.tables, self.args.buckets)
+        facts = merges.IncrementalFacts(self.spark, self.args.table, self.tables)
         facts.install(self.run_ts)
         self._deliver(facts.apply(self.tables.schedule_changes))
 
@@ -161,7 +172,7 @@ class Commands:
         elif args.kind == "totals":
             running = SchoolDayTotals(spark, args.output, tables).follow(feed)
         elif args.kind == "versions":
-            running = ScheduleVersions(spark, args.output, args.buckets).follow(feed)
+            running = ScheduleVersions(spark, args.output).follow(feed)
         else:
             running = ChangeWindows(spark, args.output).follow(feed)
         running.awaitTermination()

@@ -87,6 +87,34 @@ def monthly_fte_rollup(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def monthly_fte_bridge(spark: SparkSession, source: Source) -> DataFrame:
+    """Each school's change in FTE from one month to the next, split by its cause.
+
+    A child has joined, has left, or counts for more or less than before; unknown children count
+    as one. ``previous_fte`` plus the gains and less the losses is ``current_fte``.
+    """
+    school_month = [*SCHOOL_KEY, "service_month"]
+    both_sides = """stack(2, period_start, NULL, hundredths, add_months(period_start, 1), hundredths, NULL)
+                    AS (service_month, earlier, later)"""
+    children = (
+        fact_periods(open_tables(spark, source))
+        .selectExpr(*SCHOOL_KEY, "person_id", both_sides)
+        .groupBy(*school_month, "person_id")
+        .agg(F.sum("earlier").alias("earlier"), F.sum("later").alias("later"))
+    )
+    parts = {
+        "previous_fte": "earlier",
+        "joined_fte": "if(earlier IS NULL, later, 0)",
+        "left_fte": "if(later IS NULL, earlier, 0)",
+        "increase_fte": "greatest(later - earlier, 0)",
+        "decrease_fte": "greatest(earlier - later, 0)",
+        "current_fte": "later",
+    }
+    return children.groupBy(*school_month).agg(
+        *(from_hundredths(F.expr(f"zeroifnull(sum({part}))")).alias(n) for n, part in parts.items())
+    )
+
+
 def top_schools_by_month(spark: SparkSession, source: Source, places: int = 3) -> DataFrame:
     """Each tenant's largest schools by FTE in every month, with their names and shares.
 
