@@ -133,7 +133,8 @@ def enrolled_without_booking(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     calendar = day_index("cal_date")
     opens, closes = tables.calendar_days.agg(F.min(calendar), F.max(calendar) + 1).fillna(0).first()
-    scheduled = tables.schedules.dropna(subset=[*PLACEMENT_KEY, "applies_from", "applies_to"]).select(
+    bounded = tables.schedules.dropna(subset=[*PLACEMENT_KEY, "applies_from", "applies_to"])
+    scheduled = bounded.select(
         *PLACEMENT_KEY,
         (day_index(F.expr("applies_from - INTERVAL 1 MICROSECOND")) + 1).alias("first_day"),
         (day_index("applies_to") + 1).alias("stop_day"),

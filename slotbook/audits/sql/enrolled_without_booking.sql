@@ -1,5 +1,6 @@
 WITH days AS (
-  SELECT unnest(generate_series(min(cal_date)::DATE, max(cal_date)::DATE, INTERVAL 1 DAY)) AS midnight
+  SELECT unnest(generate_series(min(cal_date)::DATE, max(cal_date)::DATE, INTERVAL 1 DAY))
+         AS midnight
   FROM calendar_days),
 idle AS (
   SELECT source_db, child_school_id, midnight::DATE AS idle_day

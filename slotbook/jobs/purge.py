@@ -91,7 +91,7 @@ def purge_departed_children(archive: Archive, cutoff: date) -> DataFrame:
         before = archive.tables()
         gone = _departed_keys(before, cutoff)
         if gone:
-            kept = {name: before[name].join(keys, keys.columns, "anti") for name, keys in gone.items()}
+            kept = {n: before[n].join(keys, keys.columns, "anti") for n, keys in gone.items()}
             archive.store(Tables.from_frames(**kept))
         counted = {"rows_before": _labelled(before), "rows_after": _labelled(archive.tables())}
         report.write_new(tally(["table_name", "source_db"], **counted))
@@ -105,7 +105,8 @@ def _departed_keys(tables: Tables, cutoff: date) -> Mapping[str, DataFrame]:
     """For each table, the keys whose rows are to go; nothing if no child has left."""
     ended = F.coalesce(to_day("end_date") < F.lit(cutoff), F.lit(False))
     stays = tables.enrollment.groupBy("child_school_id").agg(F.bool_and(ended).alias("gone"))
-    children = _wholly_gone(splittable_join(tables.child_school, stays, ["child_school_id"]), ["person_id"])
+    enrolled = splittable_join(tables.child_school, stays, ["child_school_id"])
+    children = _wholly_gone(enrolled, ["person_id"])
     if children.isEmpty():
         return {}
     placements = _wholly_gone(_marked(tables.child_school, children), ["child_school_id"])
@@ -121,7 +122,8 @@ def _departed_keys(tables: Tables, cutoff: date) -> Mapping[str, DataFrame]:
 
 
 def _marked(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return rows.join(keys.withColumn("gone", F.lit(True)), keys.columns, "left").fillna({"gone": False})
+    marked = rows.join(keys.withColumn("gone", F.lit(True)), keys.columns, "left")
+    return marked.fillna({"gone": False})
 
 
 def _wholly_gone(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -94,7 +94,8 @@ def monthly_fte_bridge(spark: SparkSession, source: Source) -> DataFrame:
     as one. ``previous_fte`` plus the gains and less the losses is ``current_fte``.
     """
     school_month = [*SCHOOL_KEY, "service_month"]
-    both_sides = """stack(2, period_start, NULL, hundredths, add_months(period_start, 1), hundredths, NULL)
+    both_sides = """stack(2, period_start, NULL, hundredths,
+                             add_months(period_start, 1), hundredths, NULL)
                     AS (service_month, earlier, later)"""
     children = (
         fact_periods(open_tables(spark, source))

@@ -57,7 +57,8 @@ class LoggedTable:
         if "changes" not in self.log.partitions():
             return base.select(columns)
         changed = broadcast_if_small(changes.select(self._keys).distinct(), changes.count())
-        touched, untouched = (splittable_join(base, changed, self._keys, how) for how in ("semi", "anti"))
+        touched = splittable_join(base, changed, self._keys, "semi")
+        untouched = splittable_join(base, changed, self._keys, "anti")
         current = self._resolve(touched.unionByName(changes))
         return untouched.select(columns).union(current.select(columns))
 

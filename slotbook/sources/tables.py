@@ -31,9 +31,11 @@ class Tables:
 
         A missing column is an error. Forcing the schema on the files would read it as null.
         """
-        return cls(
-            lambda name: conform(spark.read.parquet(f"{folder}/{name}.parquet"), schemas.TABLES[name])
-        )
+
+        def open_table(name: str) -> DataFrame:
+            return conform(spark.read.parquet(f"{folder}/{name}.parquet"), schemas.TABLES[name])
+
+        return cls(open_table)
 
     @classmethod
     def from_frames(cls, **frames: DataFrame) -> "Tables":

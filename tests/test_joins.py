@@ -133,7 +133,8 @@ def test_any_number_of_stray_years_costs_a_bin_each_and_other_keys_nothing(spark
     endless = frame(spark, "k int, a timestamp_ntz, b timestamp_ntz", [(1, jan(2), datetime.max)])
     assert DateBins.of(dates, "day", 7).explode(endless, "a", "b", "bin").count() == 52
     assert own_bins(endless, dates, "a", "b", "day", ["k"], 7).count() == 2
-    assert bag(keyed_range_join(endless, dates, "a", "b", "day", ["k"]).select("day")) == {(jan(8),): 1}
+    joined = keyed_range_join(endless, dates, "a", "b", "day", ["k"])
+    assert joined.select("day").collect() == [(jan(8),)]
 
 
 @pytest.mark.parametrize("length", [None, 1, 62])

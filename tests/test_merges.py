@@ -76,14 +76,17 @@ def test_a_failed_merge_changes_nothing_and_can_be_redone(schedules, quarantine,
 
 def test_a_merge_writes_only_what_changed(schedules, quarantine, feed):
     base, earlier = schedules.log.read().inputFiles(), schedules.read()
-    merges.merge_schedule_changes(schedules, feed(edit(1, "U", 0, 1), edit(2, "D", 0, 2)), quarantine)
+    changes = feed(edit(1, "U", 0, 1), edit(2, "D", 0, 2))
+    merges.merge_schedule_changes(schedules, changes, quarantine)
     assert sorted(schedules.log.read(["base"]).inputFiles()) == sorted(base)
     assert schedules.log.read(["changes"]).count() == 3
     assert (earlier.count(), schedules.read().count()) == (6, 4)
 
 
 @pytest.mark.parametrize(("base_rows", "folded"), [(4, True), (100, False)])
-def test_changes_are_folded_in_only_once_they_are_many(spark, tmp_path, monkeypatch, base_rows, folded):
+def test_changes_are_folded_in_only_once_they_are_many(
+    spark, tmp_path, monkeypatch, base_rows, folded
+):
     monkeypatch.setattr(logged, "STEPS_BETWEEN_TIDYING", 3)
     table, expected = KeyedTable(spark, tmp_path, ["k"]), dict.fromkeys(range(base_rows), 0)
     table.start(frame(spark, "k int, v int", expected.items()))
