@@ -3,6 +3,8 @@
 Abuse is a few words in a long text, so over the whole vocabulary a text's neighbours would be
 those on its topic. The vectors therefore span only the terms that the examples show to go with
 the label, as in Yang and Pedersen, "A Comparative Study on Feature Selection" (ICML 1997).
+Such a vector no longer tells one stray word from a tirade, so the votes are calibrated together
+with the share of the text that it covers.
 """
 
 import string
@@ -13,12 +15,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotbook.llm.arrays import as_lists, flat, offsets_of, owners_of, runs, scramble
 from slotbook.llm.block_max import BlockMaxIndex, SparseRows
-from slotbook.llm.columns import ids_and_texts
+from slotbook.llm.columns import ids_and_texts, with_group_totals
 from slotbook.llm.texts import (
     Tokens,
     byte_set,
@@ -35,9 +37,11 @@ _VERDICT = "score double, evidence array<struct<doc_id: long, similarity: double
 _TERM_BYTES = byte_set((string.ascii_lowercase + string.digits).encode() + bytes(range(128, 256)))
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
 _COPY_SKETCHES = 4
-_MIN_G_STATISTIC = 15.0
+_MIN_G_STATISTIC = 12.0  # by chance, about 1 term in 2,000 gets there
 _MIN_LIFT = 8.0
 _SMALLEST_DISTANCE = 0.1
+_SHORT_TEXT_TERMS = 20
+_PENALTIES = np.diag([1e-6, 1e-6, 0.1])  # the covered share counts only if the examples show it to
 
 
 @dataclass(frozen=True)
@@ -50,7 +54,7 @@ class ToxicityModel:
     example_ids: np.ndarray
     example_labels: np.ndarray
     k: int
-    calibration: tuple[float, float] = (0.0, 0.0)
+    calibration: np.ndarray
 
     def verdict(self, text: Column | str) -> Column:
         """A struct of ``score``, the chance that the text is toxic, and ``evidence``.
@@ -66,14 +70,14 @@ class ToxicityModel:
         return F.arrow_udf(judge, _VERDICT)(text)
 
     def _judge(self, texts: pa.Array) -> pa.Array:
-        vectors = _unit_vectors(_term_counts(texts, self.vocabulary), self.idf)
-        voters = self.neighbours(vectors)
-        slope, intercept = self.calibration
+        tokens = _terms(texts)
+        held = _term_counts(tokens, self.vocabulary)
+        voters = self.neighbours(_unit_vectors(held, self.idf))
         evidence = pa.StructArray.from_arrays(
             [self.example_ids[voters.terms], voters.weights, self.example_labels[voters.terms]],
             ["doc_id", "similarity", "toxic"],
         )
-        scores = _sigmoid(slope * self.votes(voters) + intercept)
+        scores = _sigmoid(_signals(self.votes(voters), held, tokens.counts) @ self.calibration)
         counts = np.bincount(voters.rows, minlength=len(texts))
         return pa.StructArray.from_arrays(
             [scores, as_lists(evidence, counts)], ["score", "evidence"]
@@ -130,16 +134,17 @@ def fit(
 
     counted = examples.mapInArrow(
         partial(_count_examples, vocabulary),
-        "doc_id long, toxic int, content long, terms array<int>, counts array<int>",
+        "doc_id long, toxic int, content long, n_terms long, terms array<int>, counts array<int>",
     )
     table = counted.toArrow().sort_by("content")
     rows = owners_of(pc.list_value_length(table["terms"]).to_numpy())
     counts = SparseRows(len(table), rows, flat(table["terms"]), flat(table["counts"]))
     vectors, toxic = _unit_vectors(counts, idf), table["toxic"].to_numpy()
     index = BlockMaxIndex(vectors, len(vocabulary))
-    model = ToxicityModel(vocabulary, idf, index, table["doc_id"].to_numpy(), toxic, k)
+    model = ToxicityModel(vocabulary, idf, index, table["doc_id"].to_numpy(), toxic, k, np.zeros(3))
     votes = model.votes(model.neighbours(vectors, leave_own_out=True))
-    return replace(model, calibration=_platt_scaling(votes, toxic))
+    signals = _signals(votes, counts, table["n_terms"].to_numpy())
+    return replace(model, calibration=_platt_scaling(signals, toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -151,7 +156,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return judged.select("doc_id", "verdict.*")
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM
+) -> DataFrame:
     """The rows that score below ``reject_from``, unchanged."""
     return docs.where(model.verdict("text")["score"] < reject_from)
 
@@ -172,9 +179,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     sketch = F.arrow_udf(_copy_sketches, "array<long>")("text")
     sample = sample.withColumns({"sketches": sketch, "row": F.monotonically_increasing_id()})
     sample = materialize(sample, "examples")
-    place = F.row_number().over(Window.partitionBy("sketch").orderBy("content", "row"))
-    sketches = sample.select("row", "content", F.explode("sketches").alias("sketch"))
-    copies = sketches.withColumn("place", place).where("place > 1").select("row")
+    sketches = sample.selectExpr("(content, row) AS place", "explode(sketches) AS sketch")
+    compared = with_group_totals(sketches, "sketch", F.min("place").alias("first"))
+    copies = compared.where("place <> first").select("place.row")
     return sample.drop("sketches").join(F.broadcast(materialize(copies, "copies")), "row", "anti")
 
 
@@ -200,12 +207,12 @@ def _count(rows: np.ndarray, terms: np.ndarray, n_rows: int) -> SparseRows:
     return SparseRows(n_rows, entries >> 32, entries & 0xFFFFFFFF, counts)
 
 
-def _term_counts(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
-    """How often each text holds each term of a vocabulary of sorted hashes."""
-    tokens = _terms(texts)
+def _term_counts(tokens: Tokens, vocabulary: np.ndarray) -> SparseRows:
+    """How often each text holds each term of a vocabulary of hashes."""
     places = pc.index_in(tokens.hashes().view(np.int64), pa.array(vocabulary, pa.int64()))
     known = places.is_valid().to_numpy(zero_copy_only=False)
-    return _count(owners_of(tokens.counts)[known], places.drop_null().to_numpy(), len(texts))
+    rows = owners_of(tokens.counts)[known]
+    return _count(rows, places.drop_null().to_numpy(), len(tokens.counts))
 
 
 def _unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
@@ -249,7 +256,7 @@ def _inverse_document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(len(vocabulary), np.int64)
         for batch in text_batches(batches):
-            np.add.at(totals, _term_counts(batch["text"], vocabulary).terms, 1)
+            np.add.at(totals, _term_counts(_terms(batch["text"]), vocabulary).terms, 1)
         yield pa.record_batch({"term": np.arange(len(totals)), "holders": totals})
 
     partial_counts = docs.select("text").mapInArrow(holders, "term long, holders long")
@@ -263,10 +270,12 @@ def _count_examples(
     vocabulary: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
-        counts = _term_counts(batch["text"], vocabulary)
+        tokens = _terms(batch["text"])
+        counts = _term_counts(tokens, vocabulary)
         sizes = np.bincount(counts.rows, minlength=len(batch))
         yield (
             batch.select(["doc_id", "toxic", "content"])
+            .append_column("n_terms", pa.array(tokens.counts))
             .append_column("terms", as_lists(counts.terms.astype(np.int32), sizes))
             .append_column("counts", as_lists(counts.weights.astype(np.int32), sizes))
         )
@@ -276,15 +285,21 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _platt_scaling(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic fit to softened labels, by damped Newton steps."""
+def _signals(votes: np.ndarray, held: SparseRows, n_terms: np.ndarray) -> np.ndarray:
+    """What a score is made of: a constant, the vote, and the vote times the log covered share."""
+    covered = np.bincount(held.rows, held.weights, held.n_rows).clip(1)
+    share = covered / (n_terms + _SHORT_TEXT_TERMS)
+    return np.column_stack([np.ones(len(votes)), votes, votes * np.log(share)])
+
+
+def _platt_scaling(signals: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The weights of a logistic fit to softened labels, by damped Newton steps."""
     n_toxic = toxic.sum()
     targets = np.where(toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (len(toxic) - n_toxic + 2))
-    features = np.column_stack([votes, np.ones(len(votes))])
-    fitted = np.zeros(2)
+    fitted = np.zeros(signals.shape[1])
     for _ in range(100):
-        chances = _sigmoid(features @ fitted)
-        curvature = features.T * (chances * (1 - chances)) @ features + 1e-6 * np.eye(2)
-        step = np.linalg.solve(curvature, features.T @ (targets - chances))
+        chances = _sigmoid(signals @ fitted)
+        curvature = signals.T * (chances * (1 - chances)) @ signals + _PENALTIES
+        step = np.linalg.solve(curvature, signals.T @ (targets - chances) - _PENALTIES @ fitted)
         fitted += step / max(1.0, np.abs(step).max())
-    return float(fitted[0]), float(fitted[1])
+    return fitted
