@@ -46,7 +46,8 @@ class KMeansTree:
                 leaves[rows] = ~node
             elif len(rows):
                 nearest = _nearest(vectors[rows], self._centroids[node])
-                descending += [(to, rows[nearest == i]) for i, to in enumerate(self._children[node])]
+                for number, child in enumerate(self._children[node]):
+                    descending.append((child, rows[nearest == number]))
         return leaves
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:

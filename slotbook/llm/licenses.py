@@ -136,5 +136,5 @@ def _verified(places: Column, words: Column, templates: Sequence[Template]) -> C
             (1 - F.levenshtein(found, wordings[template]) / longer).alias("similarity"),
         )
 
-    compared_all = F.transform(places, compared)
-    return F.filter(compared_all, lambda match: match["similarity"] >= thresholds[match["template"]])
+    matches = F.transform(places, compared)
+    return F.filter(matches, lambda match: match["similarity"] >= thresholds[match["template"]])

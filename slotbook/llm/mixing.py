@@ -76,7 +76,7 @@ def plan_mix(
     shard_blocks: int = 1024,
     seed: int = 0,
 ) -> Mix:
-    """Plan a mix of ``share`` times the corpus's words from rows of ``doc_id``, ``text``, ``source``.
+    """Plan a mix of ``share`` times the words in rows of ``doc_id``, ``text`` and ``source``.
 
     ``weight`` is an expression over a source's ``source``, ``source_size`` and ``rank`` (from 0,
     by code point, null last). A target stops at ``max_epochs`` times the source's size, and the
@@ -89,7 +89,8 @@ def plan_mix(
     """
     size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long").alias("size")
     sized = materialize(docs.select(_key().alias("key"), "source", size).distinct(), "sizes")
-    sources = materialize(_quotas(_targets(sized, weight, share, max_epochs), block_words), "quotas")
+    targets = _targets(sized, weight, share, max_epochs)
+    sources = materialize(_quotas(targets, block_words), "quotas")
     named = broadcast_if_small(sources.withColumnRenamed("source", "name"))
     documents = sized.join(named, F.col("source").eqNullSafe(F.col("name")))
 

@@ -142,7 +142,9 @@ def search(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) vector")
+    typed = vectors.select(
+        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
+    )
     return typed.where(
         "vec_id IS NOT NULL AND exists(vector, x -> x <> 0)"
         " AND forall(vector, x -> abs(x) < double('inf'))"
@@ -199,11 +201,14 @@ def _route(
             )
 
 
-def _best_in(k: int, queries: pa.Table, rows: pa.Table | pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _best_in(
+    k: int, queries: pa.Table, rows: pa.Table | pa.RecordBatch
+) -> Iterator[pa.RecordBatch]:
     """Each query's best ``k`` of these rows; only of those in its ``leaves``, if it names any."""
     if not len(rows):
         return
-    ids, leaves, vectors = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy(), matrix(rows["vector"])
+    ids, leaves = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
+    vectors = matrix(rows["vector"])
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
         asking = queries.slice(first, _QUERIES_AT_ONCE)
         query_ids, probes = asking["vec_id"].to_numpy(), matrix(asking["vector"])

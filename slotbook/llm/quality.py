@@ -59,7 +59,8 @@ class Texts:
         """The lines that hold a word, and the text that each belongs to."""
         split = pc.split_pattern(self.values, "\n")
         filled = pc.match_substring_regex(split.flatten(), r"[^ \t-\r]")
-        return split.flatten().filter(filled), pc.list_parent_indices(split).filter(filled).to_numpy()
+        owners = pc.list_parent_indices(split).filter(filled).to_numpy()
+        return split.flatten().filter(filled), owners
 
     def count_bytes(self, wanted: np.ndarray) -> np.ndarray:
         data, offsets = raw_bytes(self.values)

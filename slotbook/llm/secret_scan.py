@@ -126,38 +126,29 @@ def peak_entropy(candidate: Column, chars: CharacterClass) -> Column:
     def mass(count: Column) -> Column:
         return count * F.log2(F.greatest(count, F.lit(1)))
 
-    def slide(codes: Column, state: Column, i: Column) -> Column:
-        counts, entering = state["counts"], codes[i]
-        leaving = F.when(i >= chars.window, codes[i - chars.window]).otherwise(0)
+    def slide(state: Column, move: Column) -> Column:
+        counts, entering, leaving = state["counts"], move["entering"], move["leaving"]
         gained = mass(counts[entering] + 1) - mass(counts[entering])
         lost = mass(counts[leaving]) - mass(counts[leaving] - 1)
-        recounted = let(
-            F.array(entering, leaving),
-            lambda moved: F.transform(
-                counts,
-                lambda n, at: F.when(at == moved[0], n + 1).when(at == moved[1], n - 1).otherwise(n),
-            ),
-        )
-        return let(
-            state["mass"] + gained - lost,
-            lambda total: F.when(entering == leaving, state).otherwise(
-                _struct(counts=recounted, mass=total, least=F.when(i < chars.window, total)
-                .otherwise(F.least(total, state["least"])))
-            ),
+        total = state["mass"] + gained - lost
+        recounted = F.transform(
+            counts, lambda n, at: n + (at == entering).cast("int") - (at == leaving).cast("int")
         )
+        least = F.when(leaving == 0, total).otherwise(F.least(total, state["least"]))
+        moved = _struct(counts=recounted, mass=total, least=least)
+        return F.when(entering == leaving, state).otherwise(moved)
+
+    def moves(codes: Column) -> Column:
+        earlier = F.concat(F.array_repeat(F.lit(0), chars.window), codes)
+        leaving = F.slice(earlier, 1, F.size(codes))
+        return F.zip_with(codes, leaving, lambda new, old: _struct(entering=new, leaving=old))
 
     # The window starts out full of code 0, which stands for no character.
+    codes = F.transform(F.split(candidate, ""), lambda c: F.position(c, F.lit(chars.alphabet)))
+    blanks = F.array_prepend(F.array_repeat(F.lit(0), len(chars.alphabet)), chars.window)
     full = mass(F.lit(chars.window))
-    counts = F.array_prepend(F.array_repeat(F.lit(0), len(chars.alphabet)), chars.window)
-    return let(
-        F.transform(F.split(candidate, ""), lambda char: F.position(char, F.lit(chars.alphabet))),
-        lambda codes: F.aggregate(
-            F.sequence(F.lit(0), F.size(codes) - 1),
-            _struct(counts=counts, mass=full, least=full),
-            lambda state, i: slide(codes, state, i),
-            lambda state: (full - state["least"]) / chars.window,
-        ),
-    )
+    start = _struct(counts=blanks, mass=full, least=full)
+    return (full - F.aggregate(let(codes, moves), start, slide)["least"]) / chars.window
 
 
 def _struct(**fields: Column) -> Column:

@@ -38,7 +38,7 @@ def test_orphans_cycles_and_repeated_ids(spark):
         (1, 2, 1, "assistant", "worse", 1.0),
         *[(1, 2, 1, "assistant", "a</s>", 2.0)] * 2,
         (1, None, 2, "user", "no id", 9.0),
-        *((1, own, parent, "user", "cycle", 9.0) for own, parent in [(5, 6), (6, 5), (7, 6), (8, 8)]),
+        *((1, own, to, "user", "cycle", 9.0) for own, to in [(5, 6), (6, 5), (7, 6), (8, 8)]),
     ]
     messages = frame(spark, MESSAGES, rows).withColumns({"node": F.lit(0), "leaf": F.lit(0)})
     (found,) = format_reply_trees(messages, branches=9).collect()
@@ -48,13 +48,15 @@ def test_orphans_cycles_and_repeated_ids(spark):
 
 
 def test_any_conversation_survives_the_round_trip(spark):
-    parts = ["<s>", "</s>", "<|text|>", "[INST]", "<<SYS>>", "\\", "<", "/s>", "s>", "\n", "$1", "😀"]
+    parts = "<s> </s> <|text|> [INST] <<SYS>> \\ < /s> s> \n $1 😀".split(" ")
     chance = random.Random(0)
 
     def said():
         return "".join(chance.choices(parts, k=chance.randrange(7)))
 
-    talks = {i: [(t, chance.choice(["assistant", said()]), said()) for t in range(5)] for i in range(30)}
+    talks = {
+        i: [(t, chance.choice(["assistant", said()]), said()) for t in range(5)] for i in range(30)
+    }
     talks[None] = [(-2000, "user", None), (0, "assistant", "b"), (0, "user", "a"), (0, None, "")]
     talks[None] += [(5000, "assistant", "twice"), (5000, "assistant", "twice"), (None, "user", "z")]
     talks[99] = [(t, "assistant", prose(t, 3000)) for t in range(17)]

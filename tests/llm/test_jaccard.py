@@ -1,9 +1,7 @@
-from collections import Counter
-from itertools import combinations
-
 import pytest
 
 from slotbook.llm.jaccard import Banding, choose_banding, drop_near_duplicates, jaccard_join
+from tests.llm import plain
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, edited, prose
 from tests.support import bag
 
@@ -18,22 +16,6 @@ def corpus():
     return [*enumerate(texts), *ODD_ROWS, (None, base), (0, "another text under a used id")]
 
 
-def brute_force(rows):
-    sets = []
-    for _, text in rows:
-        words = (text or "").lower().encode().split()
-        sets.append({tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))})
-    links, classes = Counter(), [{i} for i in range(len(rows))]
-    for a, b in combinations(range(len(rows)), 2):
-        common = len(sets[a] & sets[b])
-        if 5 * common >= 4 * (len(sets[a]) + len(sets[b]) - common):
-            links.update([a, b])
-            merged = classes[a] | classes[b]
-            classes = [merged if i in merged else own for i, own in enumerate(classes)]
-    ids = [{rows[i][0] for i in members} - {None} for members in classes]
-    return [(r[0], min(ids[i], default=None), links[i], len(classes[i])) for i, r in enumerate(rows)]
-
-
 def test_the_banding_is_the_leanest_that_reaches_the_recall():
     chosen = choose_banding(0.8, 0.9999)
     assert chosen.recall(0.8) >= 0.9999 > Banding(chosen.bands - 1, chosen.rows).recall(0.8)
@@ -46,13 +28,13 @@ def test_the_banding_is_the_leanest_that_reaches_the_recall():
 @pytest.mark.parametrize("tile_nodes", [1024, 16])
 def test_links_and_classes_equal_brute_force(spark, tile_nodes):
     found = jaccard_join(documents(spark, corpus()), tile_nodes=tile_nodes)
-    assert bag(found) == bag(brute_force(corpus()))
+    assert bag(found) == bag(plain.classes(corpus()))
 
 
 def test_the_first_of_each_class_stays_with_all_its_columns(spark):
     rows = corpus()
     kept = drop_near_duplicates(documents(spark, rows))
-    firsts = {row for row, (own, first, *_) in zip(rows, brute_force(rows)) if own == first}
+    firsts = {row for row, (own, first, *_) in zip(rows, plain.classes(rows)) if own == first}
     assert kept.columns == ["doc_id", "text", *CLASHING]
     assert bag(kept) == bag((*row, *CLASHING) for row in firsts)
 

@@ -1,25 +1,15 @@
 import random
-import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from slotbook.llm.license_templates import NAMES, NOTICES
 from slotbook.llm.licenses import find_licenses
+from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_scalable_plan, bag
 
 
-def words(text):
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
-
-
-def brute_force(text):
-    own, phrases = words(text), [(name.label, words(name.text)) for name in NAMES]
-    places = [(i, label) for i in range(len(own)) for label, p in phrases if own[i : i + len(p)] == p]
-    return len(own), tuple(places)
-
-
 def test_names_are_found_wherever_brute_force_finds_them(spark):
     parts = ["GNU General", "Public_License", "license", "CC", "by", "MIT", "mİt", "apache", "é"]
     chance = random.Random(0)
@@ -34,12 +24,12 @@ def test_names_are_found_wherever_brute_force_finds_them(spark):
         (row.doc_id, row.n_words, tuple((match.start, match.label) for match in row.matches))
         for row in result.collect()
     )
-    assert found == Counter((doc_id, *brute_force(text)) for doc_id, text in rows)
+    assert found == Counter((doc_id, *plain.license_names(text)) for doc_id, text in rows)
     assert_scalable_plan(result)
 
 
 def test_an_edited_notice_is_one_match_and_a_fragment_is_none(spark):
-    notice = words(next(template.text for template in NOTICES if template.label == "mit"))
+    notice = plain.license_words(next(known.text for known in NOTICES if known.label == "mit"))
     # The notice is deliberately damaged for the test.
     drifting = [*notice[:6], "ok", *notice[6:12], "so", *notice[12:18], "a", *notice[18:]]
     texts = [notice, drifting, notice[:9] + notice[10:], notice[:12], notice[::-1]]

@@ -12,7 +12,7 @@ from tests.support import assert_scalable_plan, bag, frame
 SCHEMA = "doc_id long, text string, source string"
 SOURCES = ["hot"] * 12 + ["Zed", "é", "mid", "mid", None]
 ROWS = [
-    *((i, prose(i, 1 + i % 37).replace("t ", "t\n"), SOURCES[i % len(SOURCES)]) for i in range(700)),
+    *((i, prose(i, 1 + i % 37).replace("t ", "t\n"), SOURCES[i % 17]) for i in range(700)),
     (800, prose(1, 6000), "mid"),
     (801, " ", "blank"),
     *((*row, "Odd") for row in ODD_ROWS),
@@ -64,7 +64,8 @@ def test_every_source_gives_its_capped_target(mix):
     assert Counter(row.doc_id for row in rows) == Counter(row[0] for row in set(ROWS))
     for row in rows:
         passes = row.target / max(row.source_size, 1)
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(expected[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(expected[row.source])
         assert int(passes) * row.size <= row.taken <= min(int(passes) + 1, 3) * row.size
         taken[row.source] += row.taken
     assert taken == pytest.approx(expected, abs=0.5)

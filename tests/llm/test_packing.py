@@ -16,7 +16,9 @@ ROWS = [
 ]
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_the_pieces_are_the_binary_digits_of_every_document(spark, name, by_word):
     path = tokenizer_file(name)
     pieces = pack_by_powers_of_two(documents(spark, ROWS), path, 1, 256, 512, by_word).collect()

@@ -1,11 +1,8 @@
-import re
-from collections import Counter
-
 import numpy as np
 
 from slotbook.llm import quality
-from slotbook.llm.columns import WORD
 from slotbook.llm.quality import Profile, Rule, judge_quality
+from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import bag
 
@@ -36,22 +33,12 @@ SPOILT = {
 }
 
 
-def brute_force(text):
-    words = re.findall(WORD, text)
-    lines = [line for line in text.split("\n") if re.search(WORD, line)]
-    windows = list(zip(words, words[1:], words[2:]))
-    counts = Counter(windows)
-    repeats = {i + j for i, window in enumerate(windows) if counts[window] > 1 for j in range(3)}
-    symbols = len(re.findall("[#*$%&|<>]", text))
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeats)
-
-
 def test_the_measures_equal_brute_force(spark):
     texts = [*SPOILT.values(), "a a a a", "a b", "a b", "x\n \n \nx\r\nx\n", prose(1, 300_000, 90)]
     texts += [prose(seed, seed, 3) for seed in range(30)] + ["a\x00 b c a b c a\x00\x00 b c"]
     rows = [*enumerate(texts), *ODD_ROWS]
     found = judge_quality(documents(spark, rows), report=MEASURES).drop("kept", "rejected_by")
-    assert bag(found) == bag((doc_id, *brute_force(text or "")) for doc_id, text in rows)
+    assert bag(found) == bag((doc_id, *plain.measures(text or "")) for doc_id, text in rows)
 
 
 def test_each_rule_rejects_its_fault_and_clean_text_stays(spark):

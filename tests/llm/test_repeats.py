@@ -1,8 +1,6 @@
-import math
 import os
 import random
 from collections import Counter
-from itertools import groupby
 
 import numpy as np
 import pytest
@@ -11,6 +9,7 @@ from hypothesis import strategies as st
 
 from slotbook.llm.repeats import remove_repeats
 from slotbook.llm.suffix_array import common_prefixes, suffix_array
+from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 
 RUNS = st.lists(st.tuples(st.sampled_from(b"\x00ab\xff"), st.integers(1, 14)), max_size=40)
@@ -29,27 +28,9 @@ def test_suffixes_come_in_order_with_their_common_prefixes(runs, copies, depth):
     assert common_prefixes(data, order, depth).tolist() == shared
 
 
-def brute_force(rows, size):
-    texts = [(math.inf if i is None else i, i, (text or "").encode()) for i, text in rows]
-    first = {}
-    for order, _, text in sorted(texts, key=lambda row: row[0]):
-        for at in range(len(text) - size + 1):
-            first.setdefault(text[at : at + size], order)
-    expected = Counter()
-    for order, doc_id, text in texts:
-        gone = bytearray(len(text))
-        for at in range(len(text) - size + 1):
-            if first[text[at : at + size]] < order:
-                gone[at : at + size] = b"\x01" * size
-        stretches = [list(run) for cut, run in groupby(range(len(text)), gone.__getitem__) if cut]
-        spans = tuple((run[0], run[-1] + 1) for run in stretches)
-        expected[doc_id, len(text), spans, bytes(b for b, cut in zip(text, gone) if not cut)] += 1
-    return expected
-
-
 def removals(spark, rows, *settings):
     found = remove_repeats(documents(spark, rows), *settings).collect()
-    return Counter((r.doc_id, r.n_bytes, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in found)
+    return Counter((*row[:2], tuple(map(tuple, row.removed)), bytes(row.kept)) for row in found)
 
 
 @pytest.mark.parametrize("size, block_bytes", [(50, 2**22), (50, 9000), (11, 30_000)])
@@ -61,15 +42,15 @@ def test_removals_equal_brute_force(spark, size, block_bytes):
     texts += [f"{prose(i, 20)} {base[i : i + 45 + i % 30]} {prose(-i, 9)}" for i in range(10, 90)]
     random.Random(0).shuffle(texts)
     rows = [*enumerate(texts), *ODD_ROWS, (None, base), (500, ODD_ROWS[5][1])]
-    assert removals(spark, rows, size, block_bytes) == brute_force(rows, size)
+    assert removals(spark, rows, size, block_bytes) == plain.removals(rows, size)
 
 
 def test_a_passage_in_most_documents_is_kept_only_in_the_first(spark):
     passage = prose(1, 30)
     rows = [(i, f"{prose(i, 3, 12)} {passage} {prose(-i, 3, 12)}") for i in range(2500)]
-    assert removals(spark, rows, 50, 40_000) == brute_force(rows, 50)
+    assert removals(spark, rows, 50, 40_000) == plain.removals(rows, 50)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_text(spark, rows):
-    assert removals(spark, rows) == brute_force(rows, 50)
+    assert removals(spark, rows) == plain.removals(rows, 50)

@@ -2,7 +2,6 @@
 
 import math
 import random
-import re
 from collections import Counter
 
 import pytest
@@ -15,28 +14,23 @@ from slotbook.llm.secret_scan import (
     peak_entropy,
     redact_secrets,
 )
+from tests.llm import plain
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose
 from tests.support import assert_scalable_plan, bag, executed_plan, frame
 
 RANDOM_KEY = "q7Zr2LxV9mKc4TbW8nYd1HsF6gJp"
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-
-
-def known_shapes(text):
-    found = [(m.start(), 0, m.end()) for m in re.finditer(ASSIGN, text) if len(m[2]) >= 6]
-    found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 19]
-    found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 23]
-    return tuple((("assign", "access", "hex")[kind], a, b) for a, kind, b in sorted(found))
 
 
 def test_known_shapes_equal_brute_force(spark):
-    parts = ["Token", "api_key", "ſecret", "=", ": ", '"', "AKIA", "B7" * 4, "0af" * 4, "😀", " ", "\n"]
+    parts = ["Token", "api_key", "ſecret", "=", ": ", '"']
+    parts += ["AKIA", "B7" * 4, "0af" * 4, "😀", " ", "\n"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=60)) for _ in range(200)]
-    texts += ["token=token: abcdefg", f"é {'ab12' * 6} " * 3000, prose(1, 50_000) + " passwd=hunter22"]
+    texts += ["token=token: abcdefg", f"é {'ab12' * 6} " * 3000]
+    texts += [prose(1, 50_000) + " passwd=hunter22"]
     rows = [*enumerate(texts), *ODD_ROWS]
     found = find_secrets(documents(spark, rows), Scanner(classes=())).collect()
-    expected = Counter((doc_id, known_shapes(text or "")) for doc_id, text in rows)
+    expected = Counter((doc_id, plain.known_shapes(text or "")) for doc_id, text in rows)
     assert Counter((row.doc_id, tuple(map(tuple, row.spans))) for row in found) == expected
 
 
@@ -48,7 +42,9 @@ def test_the_sliding_entropy_equals_a_recount_of_every_window(spark, chars):
         return max(-sum(p * math.log2(p) for p in own) for own in shares)
 
     chance = random.Random(1)
-    texts = ["".join(chance.choices(chars.alphabet[-n:], k=chars.window + n - 1)) for n in range(1, 60)]
+    texts = [
+        "".join(chance.choices(chars.alphabet[-n:], k=chars.window + n - 1)) for n in range(1, 60)
+    ]
     rows = frame(spark, "text string", [(text,) for text in texts])
     found = dict(rows.select("text", peak_entropy(F.col("text"), chars)).collect())
     assert found == pytest.approx({text: recounted(text) for text in texts}, abs=1e-9)

@@ -27,7 +27,8 @@ TOXIC = {*range(0, 400, 5), 7000}
 
 @pytest.fixture(scope="module")
 def model(spark):
-    labels = [*((i, int(i in TOXIC)) for i in range(250)), (0, 1), (300, None), (None, 1), (9001, 0)]
+    labels = [(i, int(i in TOXIC)) for i in range(250)]
+    labels += [(0, 1), (300, None), (None, 1), (9001, 0)]
     return toxicity.fit(documents(spark, ROWS), frame(spark, LABELS, labels), k=5)
 
 
