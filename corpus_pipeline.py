@@ -4,12 +4,15 @@ A stage takes the session, the documents that the stage before kept, and the fol
 tables. All but the last return the columns of the documents.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotbook.llm import jaccard, mixing, secret_scan, toxicity
 from slotbook.llm.queries import SOURCE_WEIGHTS, pack_words, read_table, training_labels
-from slotbook.scratch import materialize
+from slotbook.scratch import materialize, tidy_scratch
+from slotbook.session import session_builder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +69,17 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args, spark = parser.parse_args(), session_builder("corpus-pipeline").getOrCreate()
+    with tidy_scratch(spark):
+        run(spark, args.source).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
