@@ -77,6 +77,11 @@ def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return whole(lists).flatten().to_numpy(zero_copy_only=False)
 
 
+def list_sizes(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The length of each list of a column."""
+    return whole(lists).value_lengths().to_numpy()
+
+
 def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of one or more equally long lists, with a row for each."""
     return flat(lists).reshape(len(lists), -1)

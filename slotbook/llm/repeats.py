@@ -25,6 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,7 @@ from slotbook.llm.arrays import (
     eight_bytes,
     flat,
     group_sums,
+    list_sizes,
     offsets_of,
     owners_of,
     ranges,
@@ -52,7 +54,9 @@ _SIGHTINGS = (
     " in_several array<boolean>"
 )
 _ROUTES = "block long, bucket long, anchors array<int>, shards array<int>, lanes array<int>"
-_PASSAGES = "shard long, lanes long, block long, start long, size long, doc_id long, bytes binary"
+_PASSAGES = (
+    "shard long, lanes long, block long, doc_id long, size long, bytes binary, starts array<long>"
+)
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 _NO_ID = np.iinfo(np.int64).max
@@ -63,13 +67,14 @@ _SHARDS_PER_BLOCK = 4
 # A passage is routed zone by zone. That of a rare anchor is longer, as its copies weigh little.
 _ZONE_BYTES = 256
 _RARE_USES, _RARE_ZONES = 32, 16
-_USES_PER_LANE = 512
+_PASSAGE_WINDOWS = 4096
 
 
 class _Layout(NamedTuple):
     window: int
     buckets: int
     shards: int
+    uses_per_lane: int
 
 
 class _Block(NamedTuple):
@@ -100,7 +105,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, block_bytes: int = 2**2
     n_blocks, n_bytes = blocks.selectExpr("count(*)", "greatest(sum(n_bytes), 1)").first()
     full = n_bytes / block_bytes
     buckets, shards = math.ceil(full / _BLOCKS_PER_BUCKET), math.ceil(full * _SHARDS_PER_BLOCK)
-    layout = _Layout(min_bytes, buckets, shards)
+    zones_per_shard = max(block_bytes // _SHARDS_PER_BLOCK // _ZONE_BYTES, _RARE_USES)
+    layout = _Layout(min_bytes, buckets, shards, uses_per_lane=zones_per_shard)
 
     def beside_blocks(rows: DataFrame, step, schema: str) -> DataFrame:
         paired = blocks.groupBy("block").cogroup(rows.groupBy("block"))
@@ -109,9 +115,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, block_bytes: int = 2**2
     sightings = blocks.mapInArrow(partial(_sight_anchors, layout), _SIGHTINGS)
     routes = sightings.groupBy("bucket").applyInArrow(lambda t: _route(layout, t), _ROUTES)
     passages = beside_blocks(routes, _send_passages, _PASSAGES)
-    for _ in range(1 + math.ceil(math.log(max(n_blocks, 1), _USES_PER_LANE))):
+    for _ in range(1 + math.ceil(math.log(max(n_blocks, 1), layout.uses_per_lane))):
         passages = passages.groupBy("shard").applyInArrow(lambda t: _heat(layout, t), _PASSAGES)
-    return beside_blocks(passages.select("block", "start", "size"), _cut, _RESULT)
+    return beside_blocks(passages.select("block", "starts", "size"), _cut, _RESULT)
 
 
 def _pack(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +170,8 @@ def _anchor_runs(layout: _Layout, block: _Block) -> tuple[np.ndarray, np.ndarray
     starts, minima = np.concatenate(starts), np.concatenate(minima)
 
     past_last_window = np.maximum(block.offsets[1:] - window + 1, block.offsets[:-1])
-    edges = np.sort(np.concatenate([starts, block.offsets, past_last_window]))
+    grid = np.arange(0, len(block.data), _PASSAGE_WINDOWS)
+    edges = np.sort(np.concatenate([starts, block.offsets, past_last_window, grid]))
     firsts, counts = edges[:-1], np.diff(edges)
     firsts, counts = firsts[counts > 0], counts[counts > 0]
     inside = firsts < past_last_window[block.rows_at(firsts)]
@@ -199,7 +206,7 @@ def _sight_anchors(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 def _route(layout: _Layout, sightings: pa.Table) -> pa.Table:
     """Tell each block the shard of every anchor of this bucket that it shares."""
-    sizes = pc.list_value_length(sightings["anchors"]).to_numpy()
+    sizes = list_sizes(sightings["anchors"])
     anchors = flat(sightings["anchors"])
     places = np.repeat(scramble(sightings["block"].to_numpy()) << np.uint64(16), sizes)
     places |= flat(sightings["zones"]).astype(np.uint16)
@@ -211,7 +218,7 @@ def _route(layout: _Layout, sightings: pa.Table) -> pa.Table:
     home[uses <= _RARE_USES] //= np.uint64(_RARE_ZONES)
     shards = (scramble(home) % np.uint64(layout.shards)).astype(np.int32)
     # Rounding down to a power of two lets a passage's anchors agree though their counts differ.
-    lanes = 2 ** np.log2(np.clip(2 * uses // _USES_PER_LANE, 1, n_blocks)).astype(np.int32)
+    lanes = 2 ** np.log2(np.clip(2 * uses // layout.uses_per_lane, 1, n_blocks)).astype(np.int32)
 
     group = np.empty(len(anchors), np.int64)
     group[order] = owners_of(n_blocks)
@@ -236,29 +243,30 @@ def _in_lane(
 
 
 def _send_passages(layout: _Layout, block: _Block, routes: pa.Table) -> pa.Table:
-    """The block's passages that may repeat, each with its shard."""
+    """The block's passages that may repeat, each with its shard.
+
+    One that a document holds several times is sent once, with all its ``starts``.
+    """
     anchors, firsts, counts = _anchor_runs(layout, block)
-    sizes = pc.list_value_length(routes["anchors"]).to_numpy()
-    routed = np.repeat(routes["bucket"].to_numpy() << 32, sizes)
+    routed = np.repeat(routes["bucket"].to_numpy() << 32, list_sizes(routes["anchors"]))
     found = pc.index_in(anchors, pa.array(routed | flat(routes["anchors"]).astype(np.uint32)))
     shared, route = found.is_valid().to_numpy(zero_copy_only=False), found.drop_null().to_numpy()
     firsts, counts = firsts[shared], counts[shared]
     shards, lanes = (flat(routes[name])[route].astype(np.int64) for name in ("shards", "lanes"))
 
-    joined, _ = runs(shards, lanes, firsts - offsets_of(counts)[:-1])
+    joined, _ = runs(shards, lanes, firsts - offsets_of(counts)[:-1], firsts // _PASSAGE_WINDOWS)
     starts, sizes = firsts[joined], np.add.reduceat(counts, joined) + layout.window - 1
     numbers = np.full(len(starts), block.number)
-    return pa.table(
-        {
-            "shard": _in_lane(layout, shards[joined], lanes[joined], numbers),
-            "lanes": lanes[joined],
-            "block": numbers,
-            "start": starts,
-            "size": sizes,
-            "doc_id": block.doc_ids.fill_null(_NO_ID).take(block.rows_at(starts)),
-            "bytes": as_binaries(block.data[ranges(starts, sizes)], sizes),
-        }
-    )
+    passage = {
+        "shard": _in_lane(layout, shards[joined], lanes[joined], numbers),
+        "lanes": lanes[joined],
+        "block": numbers,
+        "doc_id": block.doc_ids.fill_null(_NO_ID).take(block.rows_at(starts)),
+        "size": sizes,
+        "bytes": as_binaries(block.data[ranges(starts, sizes)], sizes),
+    }
+    alike = pa.table({**passage, "start": starts}).group_by(list(passage), use_threads=False)
+    return alike.aggregate([("start", "list")]).rename_columns({"start_list": "starts"})
 
 
 def _repeated_windows(passages: pa.Table, window: int) -> np.ndarray:
@@ -290,34 +298,37 @@ def _heat(layout: _Layout, shard: pa.Table) -> pa.Table:
     counts = np.diff(offsets) - layout.window + 1
     owner, skip = owners_of(counts), ranges(0, counts)
     repeated = _repeated_windows(passages, layout.window)
-    lanes, blocks, starts = (passages[name].to_numpy() for name in ("lanes", "block", "start"))
-
-    def stretches(windows, shards, sizes, n_bytes) -> pa.Table:
-        rows = owner[windows]
-        fewer = -(-lanes[rows] // _USES_PER_LANE)
-        columns = [
-            *(_in_lane(layout, shards, fewer, blocks[rows]), fewer, blocks[rows]),
-            *(starts[rows] + skip[windows], sizes, passages["doc_id"].take(rows)),
-            as_binaries(data[ranges(offsets[rows] + skip[windows], n_bytes)], n_bytes),
-        ]
+    lanes, blocks = passages["lanes"].to_numpy(), passages["block"].to_numpy()
+    starts, copies = flat(passages["starts"]), list_sizes(passages["starts"])
+
+    def stretches(firsts: np.ndarray, shards: np.ndarray | int, sizes: np.ndarray, sent: pa.Array):
+        rows = owner[firsts]
+        fewer = -(-lanes[rows] // layout.uses_per_lane)
+        places = starts[ranges(offsets_of(copies)[rows], copies[rows])]
+        places = as_lists(places + skip[firsts].repeat(copies[rows]), copies[rows])
+        address = _in_lane(layout, shards, fewer, blocks[rows]), fewer, blocks[rows]
+        columns = [*address, passages["doc_id"].take(rows), sizes, sent, places]
         return pa.table(columns, schema=shard.schema)
 
     firsts, sizes = runs(owner, repeated)
     firsts, sizes = firsts[repeated[firsts]], sizes[repeated[firsts]] + layout.window - 1
-    cuts = stretches(firsts, shard["shard"][0].as_py(), sizes, np.zeros_like(sizes))
+    cuts = stretches(firsts, shard["shard"][0].as_py(), sizes, pa.repeat(b"", len(sizes)))
+    outcomes = [shard.filter(settled), cuts]
 
     winners = np.flatnonzero(~repeated & (lanes > 1)[owner])
-    sizes = np.full(len(winners), layout.window)
-    spelled = data[ranges(offsets[owner[winners]] + skip[winners], sizes)]
-    hashes = scramble(_substring_hashes(spelled, layout.window)[:: layout.window])
-    pending = stretches(winners, hashes.view(np.int64) % layout.shards, sizes, sizes)
-    return pa.concat_tables([shard.filter(settled), cuts, pending]).combine_chunks()
+    if len(winners):
+        at, sizes = offsets[owner[winners]] + skip[winners], np.full(len(winners), layout.window)
+        hashes = scramble(_substring_hashes(data, layout.window)[at]).view(np.int64)
+        windows = as_binaries(sliding_window_view(data, layout.window)[at].ravel(), sizes)
+        outcomes.append(stretches(winners, hashes % layout.shards, sizes, windows))
+    return pa.concat_tables(outcomes).combine_chunks()
 
 
 def _cut(_: _Layout, block: _Block, cuts: pa.Table) -> pa.Table:
-    cuts = cuts.sort_by("start")
-    starts = cuts["start"].to_numpy()
-    reach = np.maximum.accumulate(starts + cuts["size"].to_numpy())
+    starts = flat(cuts["starts"])
+    ends = starts + cuts["size"].to_numpy().repeat(list_sizes(cuts["starts"]))
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
     rows = block.rows_at(starts)
     firsts, merged = runs(rows, np.cumsum(starts > np.roll(reach, 1)))
     starts, ends, rows = starts[firsts], reach[firsts + merged - 1], rows[firsts]

@@ -51,6 +51,13 @@ def test_a_passage_in_most_documents_is_kept_only_in_the_first(spark):
     assert removals(spark, rows, 50, 40_000) == plain.removals(rows, 50)
 
 
+def test_very_long_periodic_copies_do_not_flood_a_shard(spark):
+    text = "a" * 3_000_000 + "ever again " * 300_000
+    rows = [(doc_id, text) for doc_id in range(3)]
+    found = remove_repeats(documents(spark, rows)).selectExpr("size(removed)", "length(kept)")
+    assert sorted(found.collect()) == [(0, len(text)), (1, 0), (1, 0)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_text(spark, rows):
     assert removals(spark, rows) == plain.removals(rows, 50)
