@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from slotbook.operators.joins import splittable_join
 
 WORD = r"[^\x20\x09-\x0D]+"
+ROW_KEY = "struct<doc_id: long, content: long>"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -22,9 +23,8 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 def row_key(*contents: Column | str) -> Column:
     """A join key that also works where ids are null or repeated: the id and a content hash."""
-    return F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(*contents).alias("content")
-    )
+    # With the type that it has when stored, a join needs no cast, and so no further shuffle.
+    return F.struct("doc_id", F.xxhash64(*contents)).cast(ROW_KEY)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

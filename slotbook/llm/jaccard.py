@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from slotbook.llm.arrays import as_lists, matrix, offsets_of, owners_of, runs, scramble, whole
 from slotbook.llm.columns import (
+    ROW_KEY,
     ids_and_texts,
     or_empty,
     row_key,
@@ -33,7 +34,7 @@ from slotbook.operators.components import component_roots
 from slotbook.operators.joins import broadcast_if_small, splittable_join
 from slotbook.scratch import materialize
 
-_SIGNATURES = "key struct<doc_id: long, content: long>, digest binary, size long, bands array<long>"
+_SIGNATURES = f"key {ROW_KEY}, digest binary, size long, bands array<long>"
 _TILE_NGRAMS = 2**20
 _MATRIX_COLUMNS = 2048
 _PAIRS_PER_NODE_WORTH_A_MATRIX = 8
