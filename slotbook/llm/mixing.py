@@ -22,7 +22,7 @@ from slotbook.scratch import materialize
 
 _LANE_ROWS = 256
 _TICKETS_PER_TASK = 4096
-_SHUFFLE_ROUNDS = 40
+_SWAPS = 40
 
 
 class Mix(NamedTuple):
@@ -95,7 +95,8 @@ def plan_mix(
     documents = sized.join(named, F.col("source").eqNullSafe(F.col("name")))
 
     counts = materialize(_shard_counts(sources, shard_blocks, seed), "shard-counts")
-    slots = _slots(counts, named, block_words, seed)
+    # Spark would judge the slots by the few counts that they grow from, and broadcast them.
+    slots = _slots(counts, named, block_words, seed).hint("merge")
     pieces = slots.join(_blocks(documents, block_words, seed), ["rank", "block"]).selectExpr(
         *("shard", "slot", "epoch", "at", "key", "size", "first_word"),
         "least(n_words, wanted - at) AS n_words",
@@ -112,20 +113,25 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     This is the swap-or-not shuffle of Hoang, Morris and Rogaway (2012), which fits any size.
     """
 
-    def swap_or_not(place: Column, round_key: Column) -> Column:
-        partner = F.pmod(F.pmod(round_key, size) - place, size)
-        heads = F.xxhash64(round_key, F.greatest(place, partner)) < 0
+    def swap_or_not(place: Column, swap_key: Column) -> Column:
+        partner = F.pmod(F.pmod(swap_key, size) - place, size)
+        heads = F.xxhash64(swap_key, F.greatest(place, partner)) < 0
         return F.when(heads, partner).otherwise(place)
 
-    rounds = F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS))
-    round_keys = let(key, lambda fixed: F.transform(rounds, lambda n: F.xxhash64(fixed, n)))
-    return F.aggregate(round_keys, index.cast("long"), swap_or_not)
+    swaps = F.sequence(F.lit(1), F.lit(_SWAPS))
+    swap_keys = let(key, lambda fixed: F.transform(swaps, lambda n: F.xxhash64(fixed, n)))
+    return F.aggregate(swap_keys, index.cast("long"), swap_or_not)
 
 
 def _key() -> Column:
     return row_key(or_empty("text"), "source")
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to multiply. Spark would leave so few bytes in one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _targets(sized: DataFrame, weight: Column, share: float, max_epochs: int) -> DataFrame:
     """Each source's target, found without iterating.
 
@@ -194,7 +200,7 @@ def _shard_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame
     tickets = (
         sources.where("n_slots > 0")
         .selectExpr("*", f"explode(sequence(0, n_slots - 1, {_TICKETS_PER_TASK})) AS first")
-        .repartition(sources.sparkSession.sparkContext.defaultParallelism)
+        .transform(_spread, "rank", "first")
         .selectExpr("*", f"explode(sequence(first, {last})) AS ticket")
     )
     place = permuted(tickets.first_ticket + tickets.ticket, tickets.all_slots, F.lit(seed))
@@ -207,6 +213,7 @@ def _slots(counts: DataFrame, sources: DataFrame, block_words: int, seed: int) -
     draws = (
         with_offset(counts, "rank", F.expr(f"shard DIV {_LANE_ROWS}"), ["shard"], F.col("count"))
         .join(sources, "rank")
+        .transform(_spread, "shard")
         .selectExpr("*", "explode(sequence(offset, offset + count - 1)) AS draw")
         .selectExpr("*", "draw DIV n_blocks AS epoch", "draw % n_blocks AS turn")
     )
