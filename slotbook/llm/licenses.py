@@ -19,7 +19,10 @@ from slotbook.operators.frames import small_frame
 from slotbook.operators.joins import broadcast_if_small
 from slotbook.scratch import materialize
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java looks listed characters up in a table, but tries ranges one after the other.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
+
 _GRAMS = "template int, length int, drift int, min_votes double, at int, words array<string>"
 _DRIFT = 4
 _MIN_VOTE_SHARE = 0.25
