@@ -5,6 +5,7 @@ A message is a row of ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``te
 
 import re
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -136,23 +137,27 @@ def _nodes(messages: DataFrame) -> DataFrame:
 def _paths(nodes: DataFrame) -> DataFrame:
     """Every ``leaf`` with each ``node`` above it, itself included, and that node's ``height``.
 
-    Each self-join doubles how far ``jumps`` lead, so a depth of d takes log2(d) passes.
+    A row without a height is a *jump*. Each self-join moves every row up by one jump, which
+    extends the paths and doubles the jumps, so a depth of d takes log2(d) passes.
     """
-    jumps = nodes.where("parent IS NOT NULL").selectExpr("node", "parent AS above")
-    leaves = nodes.select("node").join(jumps.selectExpr("above AS node").distinct(), "node", "anti")
-    found = [materialize(leaves.selectExpr("node AS leaf", "node", "0L AS height"), "paths")]
-    reach, remaining = 1, jumps.count()
-    while remaining:
-        higher = union_all(found).join(jumps, "node")
-        higher = higher.selectExpr("leaf", "above AS node", f"height + {reach} AS height")
-        found.append(materialize(higher, "paths"))
-        twice = jumps.toDF("start", "node").join(jumps, "node").selectExpr("start AS node", "above")
-        jumps, reach, before = materialize(twice, "jumps"), 2 * reach, remaining
-        remaining = jumps.count()
-        if remaining == before:
-            # Nobody came any nearer to a root, so these messages have none.
-            return union_all(found).join(jumps.selectExpr("node AS leaf"), "leaf", "anti")
-    return union_all(found)
+    replies = nodes.where("parent IS NOT NULL")
+    leaves = nodes.join(replies.selectExpr("parent AS node").distinct(), "node", "anti")
+    paths = leaves.selectExpr("node AS leaf", "node", "0L AS height")
+    stored = [materialize(paths.union(replies.selectExpr("node", "parent", "NULL")), "paths")]
+    jumps_before = None
+    for level in count():
+        paths = union_all(stored).where("height IS NOT NULL")
+        jumps = stored[-1].where("height IS NULL")
+        jumps_left = jumps.count()
+        if not jumps_left:
+            return paths
+        if jumps_left == jumps_before:
+            # No message came any nearer to a root, so those that still jump have none.
+            return paths.join(jumps, "leaf", "anti")
+        moved = paths.union(jumps).join(jumps.selectExpr("leaf AS node", "node AS above"), "node")
+        higher = moved.selectExpr("leaf", "above AS node", f"height + {2**level} AS height")
+        stored.append(materialize(higher, "paths"))
+        jumps_before = jumps_left
 
 
 def _loss_spans(turns: Column, closing: int) -> Column:
