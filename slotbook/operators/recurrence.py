@@ -6,12 +6,13 @@ or mislabelled row shows in every result.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotbook.functions.dates import FRENCH_WEEKDAYS, WEEKDAYS, weekday_number
 from slotbook.functions.names import as_column
 from slotbook.operators.frames import with_column_once
+from slotbook.operators.ordering import in_order
 from slotbook.operators.ranges import DateBins, date_range_join
 
 LONGEST_MONTH = 31
@@ -108,6 +109,26 @@ def periods_in_force(
     )
 
 
+def split_shared_days(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each day that several rows of a group hold a row of its own; the others stay together.
+
+    Any two bit sets ``days`` of a group are then equal or disjoint, so a set can stand in for each
+    of its days as a grouping key. A group meets in one task.
+    """
+    ordered = in_order(keys, "days")
+    earlier = F.bit_or("days").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = f"if(days & _shared = 0, array(-1), sequence(-1, {LONGEST_PERIOD - 1}))"
+    part = "days & if(_offset < 0, ~_shared, _shared & shiftleft(1L, _offset))"
+    return (
+        periods.withColumn("_shared", F.col("days").bitwiseAND(F.coalesce(earlier, F.lit(0))))
+        .withColumn("_shared", F.bit_or("_shared").over(group))
+        .selectExpr("*", f"explode({offsets}) AS _offset")
+        .selectExpr("* EXCEPT (days, _shared, _offset)", f"{part} AS days")
+        .where("days <> 0")
+    )
+
+
 def unpack_days(periods: DataFrame, length: int = LONGEST_MONTH) -> DataFrame:
     """One row, with its ``service_date``, for each member of a period's bit set ``days``."""
     return (

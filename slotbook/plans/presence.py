@@ -14,13 +14,14 @@ from slotbook.operators.recurrence import (
     by_weekday,
     of_weekday,
     periods_in_force,
-    unpack_days,
+    split_shared_days,
 )
 from slotbook.plans.weighted import counted_placements
 from slotbook.schemas import PLACEMENT_KEY, SCHEDULE_KEY, SCHOOL_KEY
 from slotbook.sources.tables import Tables
 
 CHILD_DAY = (*SCHOOL_KEY, "person_id", "service_date")
+CHILD_PERIOD = ("person_id", "period_start", *SCHOOL_KEY)
 WEEKDAY_MINUTES = tuple(f"minutes_{day}" for day in WEEKDAYS)
 
 
@@ -66,24 +67,22 @@ def child_schedules(tables: Tables) -> DataFrame:
 
 
 def child_presence(tables: Tables, slots: DataFrame) -> DataFrame:
-    """The minutes that ``slots`` book per child and day, as pieces that do not overlap.
+    """The minutes that ``slots`` book per child and bit set of ``days``, as disjoint pieces.
 
     Slots are merged per schedule and weekday first, which shrinks a schedule of any size to a few
-    rows. Days then travel as bit sets, and become rows only after the last shuffle. The result
-    stays partitioned by child and ``period_start``.
+    rows. Within a ``CHILD_PERIOD``, by which the result stays partitioned, each day is in one set.
     """
-    times, child_period = ["in_minute", "out_minute"], ["person_id", "period_start", *SCHOOL_KEY]
+    times = ["in_minute", "out_minute"]
     weekly = disjoint_intervals(slots, [*SCHEDULE_KEY, "day_number"], *times)
     periods = periods_in_force(child_schedules(tables), tables.calendar_days, LONGEST_PERIOD)
     once = (
         splittable_join(periods, weekly.hint("merge"), SCHEDULE_KEY)
         .withColumn("days", F.expr(of_weekday("days")))
         .where("days <> 0")
-        .groupBy(*child_period, *times)
+        .groupBy(*CHILD_PERIOD, *times)
         .agg(F.bit_or("days").alias("days"))
     )
-    dated = unpack_days(once.repartition(*child_period), LONGEST_PERIOD)
-    return trim_overlaps(dated, [*child_period, "service_date"], *times)
+    return trim_overlaps(split_shared_days(once, CHILD_PERIOD), [*CHILD_PERIOD, "days"], *times)
 
 
 def weekday_minutes(slots: DataFrame) -> DataFrame:

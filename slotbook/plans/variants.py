@@ -15,7 +15,13 @@ from slotbook.operators.ranges import keyed_range_join
 from slotbook.operators.recurrence import LONGEST_PERIOD, of_weekday, periods_in_force, unpack_days
 from slotbook.plans import stages
 from slotbook.plans.daily import AS_OF
-from slotbook.plans.presence import CHILD_DAY, child_presence, child_schedules, enrolled_periods
+from slotbook.plans.presence import (
+    CHILD_DAY,
+    CHILD_PERIOD,
+    child_presence,
+    child_schedules,
+    enrolled_periods,
+)
 from slotbook.schemas import PLACEMENT_KEY, SCHEDULE_KEY, SCHOOL_KEY
 from slotbook.scratch import materialize
 from slotbook.sources.tables import Source, open_tables
@@ -58,12 +64,13 @@ def child_day_fte(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     pieces = child_presence(tables, tables.schedule_detail.where("in_minute < out_minute"))
-    days = pieces.groupBy(*CHILD_DAY, "period_start").agg(
+    days = pieces.groupBy(*CHILD_PERIOD, "days").agg(
         F.sum(slot_minutes()).alias("booked_minutes"), F.count_if("opens_block").alias("blocks")
     )
     bands = stages.complete_bands(tables.fte_bands)
     banded = _with_lowest_band(days, F.col("booked_minutes") / 60, bands)
-    return banded.select(*CHILD_DAY, "booked_minutes", "blocks", stages.checked_fte())
+    dated = unpack_days(banded, LONGEST_PERIOD)
+    return dated.select(*CHILD_DAY, "booked_minutes", "blocks", stages.checked_fte())
 
 
 def open_ended_fte(spark: SparkSession, source: Source, run_ts: datetime = AS_OF) -> DataFrame:

@@ -1,12 +1,12 @@
 """How many children are at a school at the same time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotbook.functions.bits import bit_span, has_bit
 from slotbook.functions.numbers import MINUTES_PER_DAY, within_one_day
-from slotbook.operators.intervals import coverage_steps
 from slotbook.operators.joins import splittable_join
+from slotbook.operators.ordering import in_order
 from slotbook.operators.recurrence import (
     LONGEST_PERIOD,
     by_weekday,
@@ -21,18 +21,45 @@ from slotbook.scratch import materialize
 from slotbook.sources.tables import Source, open_tables
 
 _HALF_HOURS = range(MINUTES_PER_DAY // 30)
+_WEEKS = range((LONGEST_PERIOD + 6) // 7)
+_EVERY_SEVENTH_DAY = sum(1 << 7 * week for week in _WEEKS)
 
 
 def school_peak_occupancy(spark: SparkSession, source: Source) -> DataFrame:
-    """The most children booked at once in each school on each day, and when that first occurs."""
+    """The most children booked at once in each school on each day, and when that first occurs.
+
+    Bookings recur weekly, so one sweep over the minutes serves a weekday in all weeks of a period,
+    with a counter for each. Arrivals and departures are netted per minute first, which bounds the
+    sweep for a school of any size. Only the result has a row per day.
+    """
     tables = open_tables(spark, source)
-    school_day = [*SCHOOL_KEY, "service_date"]
-    presence = child_presence(tables, tables.schedule_detail.where(within_one_day()))
-    steps = coverage_steps(presence, school_day, "in_minute", "out_minute")
-    fullest_then_earliest = F.col("depth") * (MINUTES_PER_DAY + 1) - F.col("at")
-    return steps.groupBy(*school_day).agg(
-        F.max("depth").alias("peak_children"),
-        F.max_by("at", fullest_then_earliest).alias("peak_minute"),
+    series = [*SCHOOL_KEY, "first_day"]
+    net = (
+        child_presence(tables, tables.schedule_detail.where(within_one_day()))
+        .selectExpr("*", "explode(sequence(0, 6)) AS offset")
+        .withColumn("days", F.expr(f"shiftright(days, offset) & {_EVERY_SEVENTH_DAY}"))
+        .where("days <> 0")
+        .selectExpr("*", "stack(2, in_minute, 1, out_minute, -1) AS (at, step)")
+        .groupBy(*SCHOOL_KEY, F.expr("date_add(period_start, offset) AS first_day"), "at")
+        .agg(*(F.expr(f"sum(step * getbit(days, {7 * week})) AS net_{week}") for week in _WEEKS))
+    )
+    so_far = in_order(series, "at").rowsBetween(Window.unboundedPreceding, 0)
+    present = (F.sum(f"net_{week}").over(so_far).alias(f"present_{week}") for week in _WEEKS)
+    # One number ranks the minutes by most children, then by most time left in the day.
+    scale = MINUTES_PER_DAY + 1
+    peaks = (F.expr(f"max(present_{week} * {scale} + {MINUTES_PER_DAY} - at)") for week in _WEEKS)
+    return (
+        net.select(*series, "at", *present)
+        .groupBy(*series)
+        .agg(F.array(*peaks).alias("peaks"))
+        .selectExpr(*series, "posexplode(peaks) AS (week, peak)")
+        .selectExpr(
+            *SCHOOL_KEY,
+            "date_add(first_day, 7 * week) AS service_date",
+            f"peak DIV {scale} AS peak_children",
+            f"int({MINUTES_PER_DAY} - peak % {scale}) AS peak_minute",
+        )
+        .where("peak_children > 0")
     )
 
 

@@ -21,6 +21,7 @@ from slotbook.operators.frames import project, repeat_rows, sql_chain, sql_over_
 from slotbook.operators.intervals import coverage_steps, disjoint_intervals
 from slotbook.operators.ordering import head, with_next
 from slotbook.operators.reconcile import reconcile
+from slotbook.operators.recurrence import LONGEST_PERIOD, split_shared_days
 from slotbook.operators.selection import rows_at, value_at
 from tests.support import bag, frame
 
@@ -46,6 +47,19 @@ def test_coverage_steps_count_the_open_intervals(spark, spans):
     assert bag(coverage_steps(rows, ["g"], "a", "b")) == bag(expected)
 
 
+@given(st.lists(st.sets(st.integers(0, LONGEST_PERIOD - 1), max_size=9), min_size=6, max_size=12))
+def test_split_day_sets_keep_their_days_and_are_equal_or_disjoint(spark, day_sets):
+    day_sets = [*day_sets, {0, 7, LONGEST_PERIOD - 1}, {1, 8, LONGEST_PERIOD - 1}]
+    given_sets = [sum(1 << day for day in days) for days in day_sets]
+    rows = [(None, *row) for row in enumerate(given_sets)]
+    periods = frame(spark, "g int, id int, days long", [*rows, (1, None, 7)])
+    split = split_shared_days(periods, ["g"]).collect()
+    assert [row.days for row in split if row.g == 1] == [7]
+    assert [sum(row.days for row in split if row.id == i) for i in range(len(rows))] == given_sets
+    parts = {row.days for row in split if row.g is None}
+    assert all(a == b or not a & b for a in parts for b in parts)
+
+
 @given(st.sets(st.tuples(st.integers(0, 2), st.integers(0, 60)), min_size=25))
 def test_with_next_reaches_across_periods(spark, rows):
     found = with_next(
