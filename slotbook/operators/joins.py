@@ -15,6 +15,7 @@ from slotbook.functions.names import quoted, tenant_last
 BROADCAST_BYTES = 16 * 2**20
 NARROW_ROW_BYTES = 128
 
+_MOST_LISTED_KEYS = 512
 _PROBE_FRACTION = 0.01
 _PROBE_MIN_HITS = 20
 _MOST_SALTED_KEYS = 50
@@ -41,11 +42,18 @@ def narrowed(rows: DataFrame, to: DataFrame, keys: Sequence[str], row_count: int
     """``rows`` ahead of a join with ``to``, which has ``row_count`` rows.
 
     If these are few, rows without a partner are dropped as they are read and never reach a
-    shuffle. Otherwise ``rows`` is returned as it is.
+    shuffle. If very few, each key column's values are listed in a filter, by which the source can
+    skip data unread; some rows without a partner may pass it. Otherwise ``rows`` is left as it is.
     """
     if not is_small(row_count):
         return rows
-    return rows.join(F.broadcast(to.select(*keys)), list(keys), "left_semi").select(rows.columns)
+    wanted = to.select(*keys)
+    if row_count > _MOST_LISTED_KEYS:
+        return rows.join(F.broadcast(wanted), list(keys), "left_semi").select(rows.columns)
+    listed = wanted.collect()
+    for key in keys:
+        rows = rows.where(F.col(key).isin(sorted({row[key] for row in listed} - {None})))
+    return rows
 
 
 def tenant_join(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotbook.operators.frames import union_all
-from slotbook.operators.joins import broadcast_if_small, splittable_join
+from slotbook.operators.joins import broadcast_if_small, narrowed, splittable_join
 from slotbook.sinks.parquet import Marks, ParquetTable
 
 STEPS_BETWEEN_TIDYING = 30
@@ -90,7 +90,9 @@ class KeyedTable(LoggedTable):
 
     def rows_of(self, stored: DataFrame) -> DataFrame:
         """The current rows of the keys in a stored frame."""
-        return self.read().join(broadcast_if_small(stored.select(self._keys)), self._keys, "semi")
+        wanted, count = stored.select(self._keys), stored.count()
+        candidates = narrowed(self.read(), wanted, self._keys, count)
+        return candidates.join(broadcast_if_small(wanted, count), self._keys, "semi")
 
     def _logged(self, rows: DataFrame, step: int) -> DataFrame:
         marked = rows if step else rows.withColumn("_replaces", F.lit(None).cast("boolean"))

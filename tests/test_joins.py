@@ -206,3 +206,20 @@ def test_band_payloads_keep_their_names_and_values(spark):
     )
     assert joined.columns == ["v w", "x.y", "t", "d"]
     assert bag(joined) == bag([(2, *payload)])
+
+
+@pytest.mark.parametrize("most_listed", [512, 0], ids=["listed", "joined"])
+@pytest.mark.parametrize("wanted", [[], [(None, None)], [(1, "l'A"), (1, "l'A"), (2, None)]])
+def test_narrowing_keeps_every_row_with_a_partner(spark, monkeypatch, most_listed, wanted):
+    monkeypatch.setattr(joins, "_MOST_LISTED_KEYS", most_listed)
+    stored = [(1, "l'A"), (1, "l'A"), (1, "B"), (2, None), (3, "l'A"), (None, None)]
+    rows, to = (frame(spark, "id long, tenant string", side) for side in (stored, wanted))
+    kept = joins.narrowed(rows, to, ["id", "tenant"], len(wanted))
+    assert bag(kept) == bag(row for row in stored if row in wanted and None not in row)
+
+
+def test_very_few_keys_reach_the_scan(spark, sample_folder):
+    slots = Tables.from_folder(spark, sample_folder).schedule_detail
+    wanted = frame(spark, "schedule_key_id long", [(7,), (11,)])
+    plan = executed_plan(joins.narrowed(slots, wanted, ["schedule_key_id"], 2))
+    assert "PushedFilters: [In(schedule_key_id, [11,7])]" in plan and "Join" not in plan
