@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from slotbook.llm.arrays import as_lists, flat, matrix, offsets_of, owners_of, ranges, runs
 from slotbook.llm.kmeans_tree import KMeansTree
 from slotbook.operators.frames import empty_frame
+from slotbook.operators.joins import broadcast_if_small
 from slotbook.scratch import materialize
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
@@ -122,16 +123,7 @@ def search(
     rows. Scores are exact inner products in double precision, and ties go to the smaller id. A
     task sees about ``task_rows`` rows and at most about as many queries.
     """
-    queries = _distinct_ids(queries, index.dimension)
-    lanes = math.ceil(max(queries.count(), 1) / task_rows)
-    route = partial(_route, index.tree, index.leaf_sizes, k, visits, task_rows)
-    routed = queries.mapInArrow(route, _VISITS)
-    routed = routed.withColumn("lane", F.pmod(F.xxhash64("vec_id"), F.lit(lanes)).cast("int"))
-
-    starts, sizes = F.lit(offsets_of(index.leaf_sizes)), F.lit(index.leaf_sizes)
-    place = starts[F.col("leaf")] + F.pmod(F.xxhash64("vec_id"), sizes[F.col("leaf")])
-    rows = index.rows.withColumn("shard", F.floor(place / task_rows))
-    rows = rows.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    routed, rows = deal_to_tasks(index, queries, k, visits, task_rows)
 
     def search_shard(asking: pa.Table, held: pa.Table) -> pa.Table:
         found = list(_best_in(k, asking, held))
@@ -141,6 +133,33 @@ def search(
     return _ranked(paired.applyInArrow(search_shard, _FOUND), k).drop("leaf")
 
 
+def deal_to_tasks(
+    index: Index, queries: DataFrame, k: int, visits: int, task_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The queries and the rows of a search, once for each ``shard`` and ``lane`` that needs them.
+
+    A shard has a lane for every ``task_rows`` of its own visitors. So its rows are copied only as
+    often as they are in demand, and not at all if no query comes near.
+    """
+    route = partial(_route, index.tree, index.leaf_sizes, k, visits, task_rows)
+    routed = _distinct_ids(queries, index.dimension).mapInArrow(route, _VISITS)
+    routed = materialize(routed, "visits", "zstd")
+    demand = routed.groupBy("shard").agg(F.ceil(F.count("*") / task_rows).alias("lanes"))
+    demand = broadcast_if_small(demand, math.ceil(index.leaf_sizes.sum() / task_rows))
+
+    starts, sizes = F.lit(offsets_of(index.leaf_sizes)), F.lit(index.leaf_sizes)
+    place = starts[F.col("leaf")] + F.pmod(F.xxhash64("vec_id"), sizes[F.col("leaf")])
+    rows = index.rows.withColumn("shard", F.floor(place / task_rows))
+
+    def in_lanes(sharded: DataFrame, lane: str) -> DataFrame:
+        return sharded.join(demand, "shard").withColumn("lane", F.expr(lane)).drop("lanes")
+
+    return (
+        in_lanes(routed, "pmod(xxhash64(vec_id), lanes)"),
+        in_lanes(rows, "explode(sequence(0, lanes - 1))"),
+    )
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")

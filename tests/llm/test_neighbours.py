@@ -5,7 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotbook.llm.kmeans_tree import KMeansTree
-from slotbook.llm.neighbours import build_index, calibrate, nearest_neighbours, search
+from slotbook.llm.neighbours import (
+    build_index,
+    calibrate,
+    deal_to_tasks,
+    nearest_neighbours,
+    search,
+)
 from tests.support import bag, frame
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -73,3 +79,17 @@ def test_the_calibrated_search_reaches_its_recall_on_a_part_of_the_leaves(table,
 def test_fewer_rows_than_asked_for(spark, rows, expected):
     vectors = frame(spark, SCHEMA, rows)
     assert bag(nearest_neighbours(vectors, vectors.where("vec_id = 0"))) == bag(expected)
+
+
+def test_rows_are_copied_only_for_the_queries_that_visit_them(spark):
+    clustered = np.random.default_rng(0).normal(np.eye(16).repeat(100, axis=0), 0.01)
+    vectors = frame(spark, SCHEMA, enumerate(clustered.tolist()))
+    index = build_index(vectors)
+
+    def copies(queries):
+        routed, rows = deal_to_tasks(index, queries, k=5, visits=2, task_rows=50)
+        assert routed.groupBy("shard", "lane").count().where("count > 100").isEmpty()
+        return rows.count() / len(clustered)
+
+    assert copies(vectors) < 4
+    assert copies(vectors.where("vec_id < 10")) < 0.25
