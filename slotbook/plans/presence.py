@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from slotbook.functions.bits import bit_span
 from slotbook.functions.dates import LAST_DAY_INDEX, WEEKDAYS, day_index
 from slotbook.functions.numbers import MINUTES_PER_DAY, within_one_day
+from slotbook.operators.grouping import in_tasks, per_key, task_count
 from slotbook.operators.intervals import disjoint_intervals, trim_overlaps
 from slotbook.operators.joins import splittable_join, tenant_join
 from slotbook.operators.ranges import DateBins
@@ -16,7 +17,7 @@ from slotbook.operators.recurrence import (
     periods_in_force,
     split_shared_days,
 )
-from slotbook.plans.weighted import counted_placements
+from slotbook.plans.weighted import SCHEDULE_FAN_OUT, counted_placements
 from slotbook.schemas import PLACEMENT_KEY, SCHEDULE_KEY, SCHOOL_KEY
 from slotbook.sources.tables import Tables
 
@@ -73,7 +74,8 @@ def child_presence(tables: Tables, slots: DataFrame) -> DataFrame:
     rows. Within a ``CHILD_PERIOD``, by which the result stays partitioned, each day is in one set.
     """
     times = ["in_minute", "out_minute"]
-    weekly = disjoint_intervals(slots, [*SCHEDULE_KEY, "day_number"], *times)
+    weekday = [*SCHEDULE_KEY, "day_number"]
+    weekly = per_key(slots, SCHEDULE_KEY, lambda rows: disjoint_intervals(rows, weekday, *times))
     periods = periods_in_force(child_schedules(tables), tables.calendar_days, LONGEST_PERIOD)
     once = (
         splittable_join(periods, weekly.hint("merge"), SCHEDULE_KEY)
@@ -82,7 +84,8 @@ def child_presence(tables: Tables, slots: DataFrame) -> DataFrame:
         .groupBy(*CHILD_PERIOD, *times)
         .agg(F.bit_or("days").alias("days"))
     )
-    return trim_overlaps(split_shared_days(once, CHILD_PERIOD), [*CHILD_PERIOD, "days"], *times)
+    dealt = in_tasks(once, CHILD_PERIOD, task_count(tables.schedules, SCHEDULE_FAN_OUT))
+    return trim_overlaps(split_shared_days(dealt, CHILD_PERIOD), [*CHILD_PERIOD, "days"], *times)
 
 
 def weekday_minutes(slots: DataFrame) -> DataFrame:

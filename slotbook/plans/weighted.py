@@ -27,6 +27,9 @@ from slotbook.schemas import PLACEMENT_KEY, SCHEDULE_KEY, SCHOOL_KEY
 from slotbook.scratch import materialize
 from slotbook.sources.tables import Tables
 
+# Roughly how many rows a schedule turns into once it meets the calendar. It only sizes tasks.
+SCHEDULE_FAN_OUT = 12
+
 
 def typed_placements(tables: Tables) -> DataFrame:
     """The type table under the name of the id that it is matched to."""

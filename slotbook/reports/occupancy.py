@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from slotbook.functions.bits import bit_span, has_bit
 from slotbook.functions.numbers import MINUTES_PER_DAY, within_one_day
+from slotbook.operators.grouping import in_tasks, task_count
 from slotbook.operators.joins import splittable_join
 from slotbook.operators.ordering import in_order
 from slotbook.operators.recurrence import (
@@ -16,6 +17,7 @@ from slotbook.operators.recurrence import (
     periods_in_force,
 )
 from slotbook.plans.presence import CHILD_DAY, child_presence, child_schedules
+from slotbook.plans.weighted import SCHEDULE_FAN_OUT
 from slotbook.schemas import SCHEDULE_KEY, SCHOOL_KEY
 from slotbook.scratch import materialize
 from slotbook.sources.tables import Source, open_tables
@@ -49,7 +51,8 @@ def school_peak_occupancy(spark: SparkSession, source: Source) -> DataFrame:
     scale = MINUTES_PER_DAY + 1
     peaks = (F.expr(f"max(present_{week} * {scale} + {MINUTES_PER_DAY} - at)") for week in _WEEKS)
     return (
-        net.select(*series, "at", *present)
+        in_tasks(net, series, task_count(tables.schedules, SCHEDULE_FAN_OUT))
+        .select(*series, "at", *present)
         .groupBy(*series)
         .agg(F.array(*peaks).alias("peaks"))
         .selectExpr(*series, "posexplode(peaks) AS (week, peak)")
