@@ -1,16 +1,24 @@
 """Comparing what was stored with what should have been."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotbook.operators.frames import tally
+from slotbook.scratch import materialize
 
 
-def reconcile(expected: DataFrame, **stored: DataFrame) -> DataFrame:
+def reconcile(
+    expected: DataFrame, together: Sequence[str] = (), /, **stored: DataFrame
+) -> DataFrame:
     """One row per stored frame, named in ``phase``: its expected, loaded, missing and extra rows.
 
     Rows compare on all columns, null equal to null, and every copy counts. One shuffle serves
     all the comparisons.
+
+    ``together`` names columns that neighbouring rows tend to share. Such rows then stay neighbours
+    in the shuffle, where they compress far better. ``expected`` is stored first for that.
     """
 
     def verdict(phase: str):
@@ -23,6 +31,9 @@ def reconcile(expected: DataFrame, **stored: DataFrame) -> DataFrame:
         counts = (F.expr(f"coalesce(sum({rows}), 0)").alias(name) for name, rows in sums.items())
         return F.struct(F.lit(phase).alias("phase"), *counts)
 
+    if together:
+        expected = materialize(expected, "expected")
     sides = {f"_{name}": rows for name, rows in {"expected": expected, **stored}.items()}
-    verdicts = tally(expected.columns, **sides).agg(F.array(*map(verdict, stored)).alias("phases"))
+    counts = tally(expected.columns, together, **sides)
+    verdicts = counts.agg(F.array(*map(verdict, stored)).alias("phases"))
     return verdicts.select(F.inline("phases"))

@@ -99,4 +99,4 @@ def snapshot_readback(spark: SparkSession, source: Source, run_ts: datetime = AS
     """How the run date's stored snapshot differs from the facts that it should hold."""
     tables = open_tables(spark, source)
     stored = current_snapshot(spark, tables, run_ts)
-    return reconcile(stages.facts(tables, run_ts), stored=stored).drop("phase")
+    return reconcile(stages.facts(tables, run_ts), schemas.CHILD_KEY, stored=stored).drop("phase")

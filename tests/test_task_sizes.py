@@ -5,9 +5,17 @@ import re
 import pytest
 
 from slotbook.definitions import sql_definition
+from slotbook.jobs import nightly
 from slotbook.operators import grouping
-from slotbook.reports import occupancy
-from tests.support import assert_matches_sql, assert_scalable_plan, bag, executed_plan
+from slotbook.reports import inspection, occupancy
+from slotbook.sinks.parquet import ParquetTarget
+from tests.support import (
+    assert_matches_sql,
+    assert_scalable_plan,
+    bag,
+    executed_plan,
+    one_child,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -67,3 +75,18 @@ def test_peak_occupancy_sizes_the_tasks_of_all_its_sweeps(spark, awkward_folder)
     keys = dealt_by(checked_plan(spark, occupancy.school_peak_occupancy, awkward_folder))
     assert {"schedule_key_id"} in keys and {"school_id", "first_day"} in keys
     assert {"school_id", "person_id", "period_start"} in keys
+
+
+def test_a_checked_load_shuffles_each_childs_facts_together(
+    spark, band_file, tmp_path, written_plans
+):
+    tables = one_child(spark, child_school=[(10, person, 1) for person in (*range(40), 0, None)])
+    target = ParquetTarget(spark, tmp_path / "target")
+    report = nightly.run_checked_load(spark, tables, band_file, target)
+    assert bag(report) == bag([("before", 126, 0, 126, 0), ("after", 126, 126, 0, 0)])
+    assert {"school_id", "person_id"} in dealt_by(*written_plans)
+
+
+def test_a_readback_shuffles_each_childs_facts_together(spark, awkward_folder):
+    plan = checked_plan(spark, inspection.snapshot_readback, awkward_folder)
+    assert {"school_id", "person_id"} in dealt_by(plan)
