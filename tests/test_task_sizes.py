@@ -7,6 +7,7 @@ import pytest
 from slotbook.definitions import sql_definition
 from slotbook.jobs import nightly
 from slotbook.operators import grouping
+from slotbook.plans import variants
 from slotbook.reports import inspection, occupancy
 from slotbook.sinks.parquet import ParquetTarget
 from tests.support import (
@@ -90,3 +91,8 @@ def test_a_checked_load_shuffles_each_childs_facts_together(
 def test_a_readback_shuffles_each_childs_facts_together(spark, awkward_folder):
     plan = checked_plan(spark, inspection.snapshot_readback, awkward_folder)
     assert {"school_id", "person_id"} in dealt_by(plan)
+
+
+def test_whole_days_are_merged_in_sized_tasks(spark, awkward_folder):
+    keys = dealt_by(checked_plan(spark, variants.child_day_fte, awkward_folder))
+    assert {"schedule_key_id"} in keys and {"school_id", "person_id", "period_start"} in keys
