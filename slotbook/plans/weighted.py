@@ -14,6 +14,7 @@ from slotbook.concurrency import side_by_side
 from slotbook.functions.numbers import from_hundredths, minutes_to_hours, to_hundredths
 from slotbook.operators.bands import band_join
 from slotbook.operators.frames import tally
+from slotbook.operators.grouping import per_key
 from slotbook.operators.joins import narrowed, salted_join, splittable_join, tenant_join
 from slotbook.operators.recurrence import (
     by_weekday,
@@ -56,6 +57,10 @@ def counted_placements(tables: Tables) -> DataFrame:
 
 def weekly_profiles(slots: DataFrame, bands: DataFrame) -> DataFrame:
     """Per schedule, the number of facts and their FTE that one day of each weekday gives."""
+    return per_key(slots, SCHEDULE_KEY, lambda rows: _profiles(rows, bands))
+
+
+def _profiles(slots: DataFrame, bands: DataFrame) -> DataFrame:
     valued = rounded_bands(bands).withColumn("hundredths", to_hundredths("fte"))
     timed = slots.where("day_number BETWEEN 1 AND 7").withColumn("hours_worked", minutes_to_hours())
     return (

@@ -8,7 +8,7 @@ from slotbook.definitions import sql_definition
 from slotbook.jobs import nightly
 from slotbook.operators import grouping
 from slotbook.plans import variants
-from slotbook.reports import inspection, occupancy
+from slotbook.reports import inspection, occupancy, schools
 from slotbook.sinks.parquet import ParquetTarget
 from tests.support import (
     assert_matches_sql,
@@ -96,3 +96,8 @@ def test_a_readback_shuffles_each_childs_facts_together(spark, awkward_folder):
 def test_whole_days_are_merged_in_sized_tasks(spark, awkward_folder):
     keys = dealt_by(checked_plan(spark, variants.child_day_fte, awkward_folder))
     assert {"schedule_key_id"} in keys and {"school_id", "person_id", "period_start"} in keys
+
+
+def test_anomalies_are_sought_in_sized_tasks(spark, awkward_folder):
+    keys = dealt_by(checked_plan(spark, schools.school_day_anomalies, awkward_folder))
+    assert {"schedule_key_id"} in keys and {"school_id"} in keys
