@@ -101,3 +101,8 @@ def test_whole_days_are_merged_in_sized_tasks(spark, awkward_folder):
 def test_anomalies_are_sought_in_sized_tasks(spark, awkward_folder):
     keys = dealt_by(checked_plan(spark, schools.school_day_anomalies, awkward_folder))
     assert {"schedule_key_id"} in keys and {"school_id"} in keys
+
+
+def test_trends_are_followed_in_sized_tasks(spark, awkward_folder):
+    keys = dealt_by(checked_plan(spark, schools.school_fte_trend, awkward_folder))
+    assert {"schedule_key_id"} in keys and {"school_id"} in keys
