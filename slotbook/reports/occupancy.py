@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slotbook.functions.bits import bit_span, has_bit
 from slotbook.functions.numbers import MINUTES_PER_DAY, within_one_day
-from slotbook.operators.grouping import in_tasks, task_count
+from slotbook.operators.grouping import in_tasks, per_key, task_count
 from slotbook.operators.joins import splittable_join
 from slotbook.operators.ordering import in_order
 from slotbook.operators.recurrence import (
@@ -18,7 +18,7 @@ from slotbook.operators.recurrence import (
 )
 from slotbook.plans.presence import CHILD_DAY, child_presence, child_schedules
 from slotbook.plans.weighted import SCHEDULE_FAN_OUT
-from slotbook.schemas import SCHEDULE_KEY, SCHOOL_KEY
+from slotbook.schemas import CHILD_KEY, SCHEDULE_KEY, SCHOOL_KEY
 from slotbook.scratch import materialize
 from slotbook.sources.tables import Source, open_tables
 
@@ -70,30 +70,24 @@ def occupancy_by_half_hour(spark: SparkSession, source: Source) -> DataFrame:
     """Each school's mean number of children by weekday and half hour, over the days it is open.
 
     The half hours that a child touches on a day are one bit set, so overlapping and repeated
-    slots are united without a row per half hour.
+    slots are united without a row per half hour. A child's schedules are gathered before they are
+    expanded, so its days are united without being shuffled.
     """
     tables = open_tables(spark, source)
-    touched = bit_span(F.expr("int(in_minute DIV 30)"), F.expr("int((out_minute - 1) DIV 30)"))
-    weeks = (
-        tables.schedule_detail.where(within_one_day())
-        .withColumn("touched", touched)
-        .groupBy(*SCHEDULE_KEY)
-        .agg(*by_weekday("bit_or", "touched", "touched"))
-    )
+    weeks = per_key(tables.schedule_detail, SCHEDULE_KEY, _half_hours_by_weekday)
     schedules = splittable_join(child_schedules(tables), weeks.hint("merge"), SCHEDULE_KEY)
     needed = [*SCHOOL_KEY, "person_id", "applies_from", "applies_to", *each_weekday("touched_{d}")]
     schedules = materialize(schedules.select(needed), "schedule-half-hours")
-    child_days = (
-        days_in_force(schedules, tables.calendar_days)
-        .withColumn("touched", F.expr(of_weekday("touched")))
-        .where("touched <> 0")
-        .groupBy(*CHILD_DAY, "day_number")
-        .agg(F.bit_or("touched").alias("touched"))
+    child_days = per_key(
+        schedules,
+        CHILD_KEY,
+        lambda rows: _half_hours_by_day(rows, tables.calendar_days),
+        SCHEDULE_FAN_OUT,
     )
     school_weekday = [*SCHOOL_KEY, "day_number"]
+    patterns = child_days.groupBy(*school_weekday, "touched").count()
     return (
-        child_days.groupBy(*school_weekday, "touched")
-        .count()
+        in_tasks(patterns, school_weekday, task_count(schedules, SCHEDULE_FAN_OUT))
         .withColumn("half_hour", F.explode(F.lit(list(_HALF_HOURS))))
         .where(has_bit("touched", "half_hour"))
         .groupBy(*school_weekday, (F.col("half_hour") * 30).alias("start_minute"))
@@ -103,6 +97,28 @@ def occupancy_by_half_hour(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _half_hours_by_weekday(slots: DataFrame) -> DataFrame:
+    """Per schedule, the half hours that its slots touch on each weekday."""
+    touched = bit_span(F.expr("int(in_minute DIV 30)"), F.expr("int((out_minute - 1) DIV 30)"))
+    return (
+        slots.where(within_one_day())
+        .withColumn("touched", touched)
+        .groupBy(*SCHEDULE_KEY)
+        .agg(*by_weekday("bit_or", "touched", "touched"))
+    )
+
+
+def _half_hours_by_day(schedules: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per child and day, the half hours that any of its schedules touches."""
+    return (
+        days_in_force(schedules, calendar)
+        .withColumn("touched", F.expr(of_weekday("touched")))
+        .where("touched <> 0")
+        .groupBy(*CHILD_DAY, "day_number")
+        .agg(F.bit_or("touched").alias("touched"))
+    )
+
+
 def _open_days(schedules: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per school and weekday, the number of days on which any of its schedules has a slot."""
     booked = ", ".join(each_weekday("bit_or(if(touched_{d} <> 0, days_{d}, 0))"))

@@ -106,3 +106,18 @@ def test_anomalies_are_sought_in_sized_tasks(spark, awkward_folder):
 def test_trends_are_followed_in_sized_tasks(spark, awkward_folder):
     keys = dealt_by(checked_plan(spark, schools.school_fte_trend, awkward_folder))
     assert {"schedule_key_id"} in keys and {"school_id"} in keys
+
+
+def test_half_hours_are_united_without_a_shuffle_of_days(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 50_000)
+    overlapping = [(1, "A", 1, 480, 520), (1, "A", 1, 500, 540)]
+    children = [(10, person, 1) for person in range(5000)]
+    tables = one_child(spark, child_school=children, schedule_detail=overlapping)
+    result = occupancy.occupancy_by_half_hour(spark, tables)
+    assert bag(result) == bag([("A", 1, 1, start, 15_000, 3, 5000.0) for start in (480, 510)])
+    assert not re.search(r"Exchange hashpartitioning.*service_date", executed_plan(result))
+
+
+def test_half_hours_of_awkward_tables_are_the_same_in_sized_tasks(spark, awkward_folder):
+    plan = checked_plan(spark, occupancy.occupancy_by_half_hour, awkward_folder)
+    assert {"school_id", "person_id"} in dealt_by(plan)
