@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from slotbook.audits import calendar
 from slotbook.definitions import sql_definition
 from slotbook.jobs import nightly
 from slotbook.operators import grouping
@@ -121,3 +122,8 @@ def test_half_hours_are_united_without_a_shuffle_of_days(spark, monkeypatch):
 def test_half_hours_of_awkward_tables_are_the_same_in_sized_tasks(spark, awkward_folder):
     plan = checked_plan(spark, occupancy.occupancy_by_half_hour, awkward_folder)
     assert {"school_id", "person_id"} in dealt_by(plan)
+
+
+def test_a_calendar_repair_folds_slots_in_sized_tasks(spark, awkward_folder, written_plans):
+    checked_plan(spark, calendar.calendar_repair_impact, awkward_folder)
+    assert {"schedule_key_id"} in dealt_by(*written_plans)
