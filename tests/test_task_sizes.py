@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from slotbook.audits import calendar
+from slotbook.audits import calendar, tenants
 from slotbook.definitions import sql_definition
 from slotbook.jobs import nightly
 from slotbook.operators import grouping
@@ -127,3 +127,8 @@ def test_half_hours_of_awkward_tables_are_the_same_in_sized_tasks(spark, awkward
 def test_a_calendar_repair_folds_slots_in_sized_tasks(spark, awkward_folder, written_plans):
     checked_plan(spark, calendar.calendar_repair_impact, awkward_folder)
     assert {"schedule_key_id"} in dealt_by(*written_plans)
+
+
+def test_both_readings_of_tenant_names_fold_slots_in_sized_tasks(spark, awkward_folder):
+    keys = dealt_by(checked_plan(spark, tenants.collated_tenant_fte, awkward_folder))
+    assert keys.count({"schedule_key_id"}) == 2
