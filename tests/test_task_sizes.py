@@ -132,3 +132,8 @@ def test_a_calendar_repair_folds_slots_in_sized_tasks(spark, awkward_folder, wri
 def test_both_readings_of_tenant_names_fold_slots_in_sized_tasks(spark, awkward_folder):
     keys = dealt_by(checked_plan(spark, tenants.collated_tenant_fte, awkward_folder))
     assert keys.count({"schedule_key_id"}) == 2
+
+
+def test_daily_school_totals_fold_slots_in_sized_tasks(spark, awkward_folder, written_plans):
+    checked_plan(spark, schools.school_daily_fte, awkward_folder)
+    assert {"schedule_key_id"} in dealt_by(*written_plans)
