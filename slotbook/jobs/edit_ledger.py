@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotbook.operators.frames import union_all
-from slotbook.operators.joins import broadcast_if_small
+from slotbook.operators.joins import broadcast_if_small, narrowed
 from slotbook.plans.edits import last_edits, schedules_left_by
 from slotbook.schemas import SCHEDULE_KEY
 from slotbook.sinks.parquet import Marks, ParquetTable
@@ -28,8 +28,11 @@ class PendingEdits:
 
     def signed_schedules(self, staged: DataFrame) -> DataFrame:
         """The schedule rows that the edits add (``sign`` 1) and take away (``sign`` -1)."""
-        first_edits = broadcast_if_small(self.rows.where("replaced IS NULL").select(*SCHEDULE_KEY))
-        originals = staged.join(first_edits, list(SCHEDULE_KEY), "left_semi")
+        first_edits = self.rows.where("replaced IS NULL").select(*SCHEDULE_KEY)
+        count = first_edits.count()
+        originals = narrowed(staged, first_edits, SCHEDULE_KEY, count).join(
+            broadcast_if_small(first_edits, count), list(SCHEDULE_KEY), "left_semi"
+        )
         gone = union_all([schedules_left_by(self.rows, "replaced"), originals])
         added = schedules_left_by(self.rows)
         return union_all([added.withColumn("sign", F.lit(1)), gone.withColumn("sign", F.lit(-1))])

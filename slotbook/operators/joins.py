@@ -16,6 +16,7 @@ BROADCAST_BYTES = 16 * 2**20
 NARROW_ROW_BYTES = 128
 
 _MOST_LISTED_KEYS = 512
+_SIEVE_BITS = 64 * BROADCAST_BYTES // NARROW_ROW_BYTES
 _PROBE_FRACTION = 0.01
 _PROBE_MIN_HITS = 20
 _MOST_SALTED_KEYS = 50
@@ -43,10 +44,11 @@ def narrowed(rows: DataFrame, to: DataFrame, keys: Sequence[str], row_count: int
 
     If these are few, rows without a partner are dropped as they are read and never reach a
     shuffle. If very few, each key column's values are listed in a filter, by which the source can
-    skip data unread; some rows without a partner may pass it. Otherwise ``rows`` is left as it is.
+    skip data unread; some rows without a partner may pass it. So may they pass the sieve that
+    stands in for keys too many to broadcast. If these would clog it, ``rows`` is left as it is.
     """
     if not is_small(row_count):
-        return rows
+        return _sieved(rows, to, keys) if row_count <= _SIEVE_BITS else rows
     wanted = to.select(*keys)
     if row_count > _MOST_LISTED_KEYS:
         return rows.join(F.broadcast(wanted), list(keys), "left_semi").select(rows.columns)
@@ -56,6 +58,21 @@ def narrowed(rows: DataFrame, to: DataFrame, keys: Sequence[str], row_count: int
     return rows
 
 
+def _sieved(rows: DataFrame, to: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys hash to a bit that some row of ``to`` sets, in a set of fixed size."""
+    place = f"int(pmod({_fingerprint(rows, keys)}, {_SIEVE_BITS}))"
+    word, bit = f"{place} DIV 64", f"shiftleft(1L, {place} % 64)"
+    sieve = to.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    passes = F.expr(f"_word = {word} AND _bits & {bit} <> 0")
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
+def _fingerprint(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash of ``keys``, in the types that they have in ``rows``."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+
+
 def tenant_join(
     left: DataFrame, right: DataFrame, on: str | Mapping[str, str], tenant: str = "source_db"
 ) -> DataFrame:
@@ -96,8 +113,7 @@ def salted_join(
     """
     if how == "inner":
         large = large.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    types = dict(large.dtypes)
-    fingerprint = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+    fingerprint = _fingerprint(large, keys)
     hot = _lanes_of_hot_keys(large, fingerprint)
     if not hot:
         return splittable_join(large, other.hint("merge"), keys, how)
@@ -108,7 +124,7 @@ def salted_join(
         marked = rows.selectExpr("*", f"{fingerprint} AS _fingerprint")
         return marked.selectExpr("* EXCEPT (_fingerprint)", f"{lane} AS _lane")
 
-    values = ", ".join(map(quoted, types))
+    values = ", ".join(map(quoted, large.columns))
     dealt = with_lane(large, f"pmod(hash({values}, spark_partition_id()), {lanes})")
     copied = with_lane(other, f"explode(sequence(0, {lanes} - 1))")
     return dealt.join(copied.hint("merge"), [*tenant_last(keys), "_lane"], how).drop("_lane")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotbook.operators.frames import union_all
-from slotbook.operators.joins import broadcast_if_small, narrowed, splittable_join
+from slotbook.operators.joins import broadcast_if_small, is_small, narrowed, splittable_join
 from slotbook.sinks.parquet import Marks, ParquetTable
 
 STEPS_BETWEEN_TIDYING = 30
@@ -21,6 +21,9 @@ class LoggedTable:
     ``resolve`` gets all stored rows of the changed ``keys``, each with the ``_step`` that brought
     it (0 for the base), and returns the rows that these keys have now. A change's key is never
     null. The base is rewritten only once the changes have grown to a fair share of it.
+
+    ``resolves_unchanged`` says that ``resolve`` returns the base rows of an unchanged key as they
+    are. Many changes are then resolved with the whole base, which spares picking their keys out.
     """
 
     def __init__(
@@ -29,11 +32,13 @@ class LoggedTable:
         path: str,
         keys: Sequence[str],
         resolve: Callable[[DataFrame], DataFrame],
+        resolves_unchanged: bool = False,
     ):
         self.spark = spark
         self.log = ParquetTable(spark, f"{path}/_log", "if(_step = 0, 'base', 'changes')")
         self._keys = list(keys)
         self._resolve = resolve
+        self._resolves_unchanged = resolves_unchanged
 
     def exists(self) -> bool:
         """Whether the table has been started."""
@@ -56,7 +61,10 @@ class LoggedTable:
         columns = [name for name in base.columns if not name.startswith("_")]
         if "changes" not in self.log.partitions():
             return base.select(columns)
-        changed = broadcast_if_small(changes.select(self._keys).distinct(), changes.count())
+        count = changes.count()
+        if self._resolves_unchanged and not is_small(count):
+            return self._resolve(base.unionByName(changes)).select(columns)
+        changed = broadcast_if_small(changes.select(self._keys).distinct(), count)
         touched = splittable_join(base, changed, self._keys, "semi")
         untouched = splittable_join(base, changed, self._keys, "anti")
         current = self._resolve(touched.unionByName(changes))

@@ -129,7 +129,7 @@ class SchoolDayTotals(EditFollower):
 
 def school_totals_table(spark: SparkSession, path: str) -> LoggedTable:
     """The table that ``SchoolDayTotals`` keeps, for those who only read it."""
-    return LoggedTable(spark, path, _SCHOOL_DAY, _netted)
+    return LoggedTable(spark, path, _SCHOOL_DAY, _netted, resolves_unchanged=True)
 
 
 def _totals(weights: FactWeights, schedules: DataFrame) -> DataFrame:

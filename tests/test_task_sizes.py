@@ -1,21 +1,25 @@
 """Larger tables get more tasks rather than larger ones, and the results stay the same."""
 
 import re
+from decimal import Decimal
 
 import pytest
 
 from slotbook.audits import calendar, tenants
 from slotbook.definitions import sql_definition
 from slotbook.jobs import nightly
-from slotbook.operators import grouping
+from slotbook.operators import grouping, joins
 from slotbook.plans import variants
 from slotbook.reports import inspection, occupancy, schools
 from slotbook.sinks.parquet import ParquetTarget
+from slotbook.streaming.edits import school_totals_table
 from tests.support import (
+    TODAY,
     assert_matches_sql,
     assert_scalable_plan,
     bag,
     executed_plan,
+    frame,
     one_child,
 )
 
@@ -137,3 +141,26 @@ def test_both_readings_of_tenant_names_fold_slots_in_sized_tasks(spark, awkward_
 def test_daily_school_totals_fold_slots_in_sized_tasks(spark, awkward_folder, written_plans):
     checked_plan(spark, schools.school_daily_fte, awkward_folder)
     assert {"schedule_key_id"} in dealt_by(*written_plans)
+
+
+def test_many_shifts_are_netted_with_the_school_totals_in_one_shuffle(spark, tmp_path, monkeypatch):
+    def totals(rows_by_school: dict[int, int]):
+        layout = "source_db string, school_id long, service_date date, fact_rows long"
+        rows = [("A", school, TODAY, n, Decimal(n) / 2) for school, n in rows_by_school.items()]
+        return frame(spark, f"{layout}, fte_sum decimal(18,2)", rows)
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    table = school_totals_table(spark, str(tmp_path / "totals"))
+    table.start(totals({1: 4, 2: 4, 3: 4}))
+    table.record(totals({2: -4, 3: 1, 4: 2}))
+    table.record(totals({3: -2}))
+    result = table.read()
+    assert bag(result) == bag(totals({1: 4, 3: 3, 4: 2}))
+    assert executed_plan(result).count("Exchange") == 1
+
+
+def test_a_batch_too_large_to_broadcast_still_keeps_most_rows_out_of_the_shuffle(spark):
+    batch = spark.range(200_000).selectExpr("int(id * 10) AS id")
+    kept = joins.narrowed(spark.range(2_000_000), batch, ["id"], 200_000)
+    assert kept.where("id % 10 = 0").count() == 200_000
+    assert kept.count() < 300_000
