@@ -11,12 +11,13 @@ from slotbook.functions.numbers import from_hundredths, to_hundredths
 from slotbook.jobs.edit_ledger import pending_edits
 from slotbook.operators.conversion import conform
 from slotbook.operators.frames import tally, union_all
+from slotbook.operators.grouping import per_key
 from slotbook.plans import stages
 from slotbook.plans.edits import keyless, schedules_left_by
 from slotbook.plans.presence import CHILD_DAY
 from slotbook.plans.weighted import add_up, counted_facts
-from slotbook.schemas import SCHEDULE_KEY
-from slotbook.scratch import materialize
+from slotbook.schemas import CHILD_KEY, SCHEDULE_KEY
+from slotbook.scratch import materialize, tidy_scratch
 from slotbook.sinks.logged import KeyedTable
 from slotbook.sinks.parquet import ParquetTable
 from slotbook.sources.tables import Tables
@@ -119,19 +120,21 @@ def merge_current_fte(table: ParquetTable, run: DataFrame, day: date) -> None:
                 WHEN old IS NULL OR last_action = 'deleted' THEN 'inserted'
                 WHEN old <> new THEN 'updated' END"""
     )
-    table.overwrite(
-        union_all([stored, run.select(*CHILD_DAY, "hundredths")])
-        .groupBy(*CHILD_DAY)
-        .agg(
+
+    def merged(rows: DataFrame) -> DataFrame:
+        both = rows.groupBy(*CHILD_DAY).agg(
             F.sum("hundredths").alias("new"),
             F.max("old").alias("old"),
             F.element_at(F.lit(actions), F.max("action_no")).alias("last_action"),
             F.max("changed_on").alias("changed_on"),
         )
-        .select(
+        return both.select(
             *CHILD_DAY,
             from_hundredths(F.coalesce("new", "old")).alias("fte_sum"),
             F.coalesce(action, "last_action").alias("last_action"),
             F.when(action.isNull(), F.col("changed_on")).otherwise(F.lit(day)).alias("changed_on"),
         )
-    )
+
+    with tidy_scratch(table.spark):
+        offered = materialize(run.select(*CHILD_DAY, "hundredths"), "run-days")
+        table.overwrite(per_key(union_all([stored, offered]), CHILD_KEY, merged))

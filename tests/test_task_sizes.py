@@ -5,20 +5,23 @@ from decimal import Decimal
 
 import pytest
 
+from slotbook import schemas
 from slotbook.audits import calendar, tenants
 from slotbook.definitions import sql_definition
-from slotbook.jobs import nightly
+from slotbook.jobs import merges, nightly
 from slotbook.operators import grouping, joins
-from slotbook.plans import variants
+from slotbook.plans import variants, weighted
 from slotbook.reports import inspection, occupancy, schools
-from slotbook.sinks.parquet import ParquetTarget
+from slotbook.sinks.parquet import ParquetTable, ParquetTarget
 from slotbook.streaming.edits import school_totals_table
 from tests.support import (
     TODAY,
+    YESTERDAY,
     assert_matches_sql,
     assert_scalable_plan,
     bag,
     executed_plan,
+    fact,
     frame,
     one_child,
 )
@@ -164,3 +167,20 @@ def test_a_batch_too_large_to_broadcast_still_keeps_most_rows_out_of_the_shuffle
     kept = joins.narrowed(spark.range(2_000_000), batch, ["id"], 200_000)
     assert kept.where("id % 10 = 0").count() == 200_000
     assert kept.count() < 300_000
+
+
+def test_a_run_is_merged_child_by_child_in_sized_tasks(spark, tmp_path, written_plans):
+    table = ParquetTable(spark, tmp_path / "current")
+    snapshot = frame(spark, schemas.FACTS, [fact(1), fact(2), fact(8, fte="0.50")])
+    merges.start_current_fte(table, snapshot, YESTERDAY)
+    children = [(10, person, 1) for person in (*range(100, 140), None, None)]
+    run = weighted.fact_days(one_child(spark, child_school=children))
+    merges.merge_current_fte(table, run, TODAY)
+    assert bag(table.read().select("fte_sum", "last_action", "changed_on")) == {
+        (1, "initial", YESTERDAY): 1,
+        (1, "deleted", TODAY): 1,
+        (1, "updated", TODAY): 1,
+        (1, "inserted", TODAY): 118,
+        (2, "inserted", TODAY): 3,
+    }
+    assert {"school_id", "person_id"} in dealt_by(*written_plans)
