@@ -42,6 +42,17 @@ def in_tasks(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     return rows.repartition(max(tasks, cores), *map(as_column, keys))
 
 
+def crowded_keys(stored: DataFrame, keys: Sequence[str], fan_out: int = 1) -> dict[int, int]:
+    """The keys that would crowd a task, by their ``xxhash64``, and how many parts each needs.
+
+    These are estimates from a sample, fit only to steer where rows go.
+    """
+    hits = stored.sample(_PROBE_FRACTION, seed=0).groupBy(F.xxhash64(*map(as_column, keys))).count()
+    most_hits = ROWS_PER_TASK * _HOT_SHARE_OF_TASK * _PROBE_FRACTION / fan_out
+    crowded = hits.where(F.col("count") > most_hits).collect()
+    return {key: math.ceil(count / most_hits) for key, count in crowded}
+
+
 def per_key(
     stored: DataFrame,
     keys: Sequence[str],
@@ -58,12 +69,9 @@ def per_key(
     tasks = task_count(stored, fan_out)
     if tasks <= 1:
         return work(stored)
-    fingerprint = F.xxhash64(*map(as_column, keys))
-    hits = stored.sample(_PROBE_FRACTION, seed=0).groupBy(fingerprint).count()
-    most_hits = ROWS_PER_TASK * _HOT_SHARE_OF_TASK * _PROBE_FRACTION / fan_out
-    hot = [key for key, _ in hits.where(F.col("count") > most_hits).collect()]
+    hot = list(crowded_keys(stored, keys, fan_out))
     if not hot:
         return work(in_tasks(stored, keys, tasks))
-    is_hot = fingerprint.isin(hot)
+    is_hot = F.xxhash64(*map(as_column, keys)).isin(hot)
     ordinary = in_tasks(stored.where(~is_hot), keys, tasks)
     return work(ordinary).unionByName(work(stored.where(is_hot)))

@@ -4,13 +4,14 @@ Put the side that may have such a key on the left: Spark streams that side and b
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotbook.functions.names import quoted, tenant_last
+from slotbook.operators.grouping import crowded_keys, in_tasks, task_count
 
 BROADCAST_BYTES = 16 * 2**20
 NARROW_ROW_BYTES = 128
@@ -117,6 +118,37 @@ def salted_join(
     hot = _lanes_of_hot_keys(large, fingerprint)
     if not hot:
         return splittable_join(large, other.hint("merge"), keys, how)
+    dealt, copied = _in_lanes(large, other, fingerprint, hot)
+    return dealt.join(copied.hint("merge"), [*tenant_last(keys), "_lane"], how).drop("_lane")
+
+
+def sized_join(
+    stored: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    fan_out: int = 1,
+    expand: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """The inner join of ``expand(stored)`` and ``other``, in tasks sized by the row count.
+
+    Spark would fill each task up to a number of compressed bytes, however much its two sorts and
+    an aggregate behind them then hold. Keys of ``stored`` that would crowd a task are dealt out
+    as in ``salted_join``. ``expand`` runs after the shuffle, so it has to work row by row and keep
+    all columns. ``stored`` is read several times, so it should be a table.
+    """
+    tasks, on = task_count(stored, fan_out), tenant_last(keys)
+    stored = stored.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    if hot := crowded_keys(stored, keys, fan_out):
+        stored, other = _in_lanes(stored, other, _fingerprint(stored, keys), hot)
+        on = [*on, "_lane"]
+    dealt = expand(in_tasks(stored, on, tasks))
+    return dealt.join(in_tasks(other, on, tasks).hint("merge"), on).drop("_lane")
+
+
+def _in_lanes(
+    large: DataFrame, other: DataFrame, fingerprint: str, hot: Mapping[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    """Each row of ``large`` in one ``_lane`` of its key, and each row of ``other`` in all."""
     cases = " ".join(f"WHEN {value}L THEN {count}" for value, count in hot.items())
     lanes = f"CASE _fingerprint {cases} ELSE 1 END"
 
@@ -126,8 +158,7 @@ def salted_join(
 
     values = ", ".join(map(quoted, large.columns))
     dealt = with_lane(large, f"pmod(hash({values}, spark_partition_id()), {lanes})")
-    copied = with_lane(other, f"explode(sequence(0, {lanes} - 1))")
-    return dealt.join(copied.hint("merge"), [*tenant_last(keys), "_lane"], how).drop("_lane")
+    return dealt, with_lane(other, f"explode(sequence(0, {lanes} - 1))")
 
 
 def _lanes_of_hot_keys(rows: DataFrame, fingerprint: str) -> dict[int, int]:

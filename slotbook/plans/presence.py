@@ -8,7 +8,7 @@ from slotbook.functions.dates import LAST_DAY_INDEX, WEEKDAYS, day_index
 from slotbook.functions.numbers import MINUTES_PER_DAY, within_one_day
 from slotbook.operators.grouping import in_tasks, per_key, task_count
 from slotbook.operators.intervals import disjoint_intervals, trim_overlaps
-from slotbook.operators.joins import splittable_join, tenant_join
+from slotbook.operators.joins import sized_join, splittable_join, tenant_join
 from slotbook.operators.ranges import DateBins
 from slotbook.operators.recurrence import (
     LONGEST_PERIOD,
@@ -19,6 +19,7 @@ from slotbook.operators.recurrence import (
 )
 from slotbook.plans.weighted import SCHEDULE_FAN_OUT, counted_placements
 from slotbook.schemas import PLACEMENT_KEY, SCHEDULE_KEY, SCHOOL_KEY
+from slotbook.scratch import materialize
 from slotbook.sources.tables import Tables
 
 CHILD_DAY = (*SCHOOL_KEY, "person_id", "service_date")
@@ -67,6 +68,24 @@ def child_schedules(tables: Tables) -> DataFrame:
     return tenant_join(tables.schedules, placements.drop("copies"), "child_school_id")
 
 
+def _slot_periods(tables: Tables, weekly: DataFrame, tasks: int) -> DataFrame:
+    """Each weekly slot with every child and period of its schedule.
+
+    Schedules that need several tasks are stored with their children first. The join is then sized
+    by the rows that really reach it, however often the placements repeat a schedule.
+    """
+
+    def periods(rows: DataFrame) -> DataFrame:
+        return periods_in_force(rows, tables.calendar_days, LONGEST_PERIOD)
+
+    needed = [*SCHEDULE_KEY, "person_id", "school_id", "applies_from", "applies_to"]
+    schedules = child_schedules(tables).where("applies_from <= applies_to").select(needed)
+    if tasks <= 1:
+        return splittable_join(periods(schedules), weekly.hint("merge"), SCHEDULE_KEY)
+    stored = materialize(schedules, "child-schedules")
+    return sized_join(stored, weekly, SCHEDULE_KEY, SCHEDULE_FAN_OUT, periods)
+
+
 def child_presence(tables: Tables, slots: DataFrame) -> DataFrame:
     """The minutes that ``slots`` book per child and bit set of ``days``, as disjoint pieces.
 
@@ -76,15 +95,15 @@ def child_presence(tables: Tables, slots: DataFrame) -> DataFrame:
     times = ["in_minute", "out_minute"]
     weekday = [*SCHEDULE_KEY, "day_number"]
     weekly = per_key(slots, SCHEDULE_KEY, lambda rows: disjoint_intervals(rows, weekday, *times))
-    periods = periods_in_force(child_schedules(tables), tables.calendar_days, LONGEST_PERIOD)
+    tasks = task_count(tables.schedules, SCHEDULE_FAN_OUT)
     once = (
-        splittable_join(periods, weekly.hint("merge"), SCHEDULE_KEY)
+        _slot_periods(tables, weekly, tasks)
         .withColumn("days", F.expr(of_weekday("days")))
         .where("days <> 0")
         .groupBy(*CHILD_PERIOD, *times)
         .agg(F.bit_or("days").alias("days"))
     )
-    dealt = in_tasks(once, CHILD_PERIOD, task_count(tables.schedules, SCHEDULE_FAN_OUT))
+    dealt = in_tasks(once, CHILD_PERIOD, tasks)
     return trim_overlaps(split_shared_days(dealt, CHILD_PERIOD), [*CHILD_PERIOD, "days"], *times)
 
 

@@ -184,3 +184,22 @@ def test_a_run_is_merged_child_by_child_in_sized_tasks(spark, tmp_path, written_
         (2, "inserted", TODAY): 3,
     }
     assert {"school_id", "person_id"} in dealt_by(*written_plans)
+
+
+@pytest.mark.parametrize("key", ["id % 1000", "if(id % 3 = 0, 1, nullif(id % 1000, 7))"])
+def test_a_sized_join_keeps_every_pair_and_crowds_no_task(spark, monkeypatch, key):
+    def twice(rows):
+        return rows.selectExpr("*", "explode(array(1, 2)) AS half")
+
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 4000)
+    rows = spark.range(30_000, numPartitions=10).selectExpr(f"{key} AS key", "id")
+    other = spark.range(1002).selectExpr("int(nullif(id % 1000, 9)) AS key", "id AS tag")
+    joined = joins.sized_join(rows, other, ["key"], 2, twice)
+    assert bag(joined) == bag(twice(rows).join(other, "key"))
+    per_task = bag(joined.selectExpr("spark_partition_id()")).values()
+    assert len(per_task) >= 15 and max(per_task) < sum(per_task) / 5
+
+
+def test_slots_meet_their_periods_in_sized_tasks(spark, awkward_folder):
+    plan = checked_plan(spark, variants.child_day_fte, awkward_folder)
+    assert [keys - {"_lane"} for keys in dealt_by(plan)].count({"schedule_key_id"}) == 3
