@@ -53,6 +53,20 @@ def crowded_keys(stored: DataFrame, keys: Sequence[str], fan_out: int = 1) -> di
     return {key: math.ceil(count / most_hits) for key, count in crowded}
 
 
+def gathered(rows: DataFrame, keys: Sequence[str], like: DataFrame, fan_out: int = 1) -> DataFrame:
+    """``in_tasks`` for groups of any size: those that would crowd a task are spread over all.
+
+    ``rows`` is computed only once. The groups are measured in ``like``, a stored frame in which
+    each key has at least about as many rows.
+    """
+    tasks, hot = task_count(like, fan_out), list(crowded_keys(like, keys, fan_out))
+    if not hot:
+        return in_tasks(rows, keys, tasks)
+    anywhere = F.hash(*map(as_column, rows.columns), F.spark_partition_id())
+    lane = F.when(F.xxhash64(*map(as_column, keys)).isin(hot), anywhere)
+    return in_tasks(rows.withColumn("_lane", lane), [*keys, "_lane"], tasks).drop("_lane")
+
+
 def per_key(
     stored: DataFrame,
     keys: Sequence[str],

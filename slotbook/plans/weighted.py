@@ -14,8 +14,8 @@ from slotbook.concurrency import side_by_side
 from slotbook.functions.numbers import from_hundredths, minutes_to_hours, to_hundredths
 from slotbook.operators.bands import band_join
 from slotbook.operators.frames import tally
-from slotbook.operators.grouping import per_key
-from slotbook.operators.joins import narrowed, salted_join, splittable_join, tenant_join
+from slotbook.operators.grouping import gathered, in_tasks, per_key, task_count
+from slotbook.operators.joins import narrowed, salted_join, sized_join, splittable_join, tenant_join
 from slotbook.operators.recurrence import (
     by_weekday,
     days_in_force,
@@ -102,8 +102,8 @@ class FactWeights:
         profiles = narrowed(self.profiles, stored, SCHEDULE_KEY, count)
         return FactWeights(placements, profiles, self.calendar)
 
-    def weeks(self, schedules: DataFrame) -> DataFrame:
-        """Each schedule with its placement and its weekly profile.
+    def placed(self, schedules: DataFrame) -> DataFrame:
+        """Each schedule with its placement.
 
         A ``sign`` column, if there is one, multiplies the weight: -1 takes a schedule back.
         """
@@ -111,7 +111,11 @@ class FactWeights:
         placed = tenant_join(valid, self.placements, "child_school_id")
         if "sign" in schedules.columns:
             placed = placed.withColumn("copies", F.expr("copies * sign"))
-        return splittable_join(placed, self.profiles, SCHEDULE_KEY)
+        return placed
+
+    def weeks(self, schedules: DataFrame) -> DataFrame:
+        """Each ``placed`` schedule with its weekly profile."""
+        return splittable_join(self.placed(schedules), self.profiles, SCHEDULE_KEY)
 
 
 def by_school(rows: DataFrame) -> DataFrame:
@@ -207,6 +211,23 @@ def school_day_totals(weeks: DataFrame, calendar: DataFrame) -> DataFrame:
     return add_up(counted_days(by_school(weeks), calendar), *SCHOOL_KEY, "service_date")
 
 
+def fact_school_days(tables: Tables) -> DataFrame:
+    """The ``school_day_totals`` of all staged schedules, ready for windows over each school.
+
+    Schedules that need several tasks are stored with their placements first. That copy sizes the
+    tasks of every later step, and shows which schools are too large to be added up in one.
+    """
+    weights, calendar = FactWeights.of(tables), tables.calendar_days
+    if task_count(tables.schedules, SCHEDULE_FAN_OUT) <= 1:
+        return school_day_totals(weights.weeks(tables.schedules), calendar)
+    needed = [*SCHEDULE_KEY, "school_id", "applies_from", "applies_to", "copies"]
+    placed = materialize(weights.placed(tables.schedules).select(needed), "placed-schedules")
+    weeks = sized_join(placed, weights.profiles, SCHEDULE_KEY, SCHEDULE_FAN_OUT)
+    days = counted_days(gathered(weeks, SCHOOL_KEY, placed, SCHEDULE_FAN_OUT), calendar)
+    totals = add_up(days, *SCHOOL_KEY, "service_date")
+    return in_tasks(totals, SCHOOL_KEY, task_count(placed, SCHEDULE_FAN_OUT))
+
+
 def counted_facts(facts: DataFrame) -> DataFrame:
     """Stored fact rows in counted form, ready for ``add_up``."""
     return facts.withColumns({"fact_rows": F.lit(1), "hundredths": to_hundredths("fte")})

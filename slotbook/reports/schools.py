@@ -7,18 +7,16 @@ from pyspark.sql import functions as F
 
 from slotbook.functions.numbers import from_hundredths
 from slotbook.operators.frames import union_all, with_column_once
-from slotbook.operators.grouping import in_tasks, task_count
 from slotbook.operators.ordering import in_order
 from slotbook.operators.recurrence import unpack_days
 from slotbook.plans.weighted import (
-    SCHEDULE_FAN_OUT,
     add_up,
     by_school,
     counted_days,
     counted_periods,
     fact_periods,
+    fact_school_days,
     fact_weeks,
-    school_day_totals,
 )
 from slotbook.schemas import SCHOOL_KEY
 from slotbook.scratch import materialize
@@ -153,9 +151,8 @@ def _every_school_day(tables: Tables) -> DataFrame:
     With one row per day, a window over a school is bounded however many children it has.
     """
     next_day = F.lead("service_date").over(in_order(SCHOOL_KEY, "service_date"))
-    totals = school_day_totals(fact_weeks(tables), tables.calendar_days)
     return (
-        in_tasks(totals, SCHOOL_KEY, task_count(tables.schedules, SCHEDULE_FAN_OUT))
+        fact_school_days(tables)
         .withColumn("idle_days", F.coalesce(F.datediff(next_day, "service_date") - 1, F.lit(0)))
         .withColumn("offset", F.expr("explode(sequence(0, idle_days))"))
         .selectExpr(

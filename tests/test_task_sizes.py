@@ -23,6 +23,7 @@ from tests.support import (
     executed_plan,
     fact,
     frame,
+    jan,
     one_child,
 )
 
@@ -203,3 +204,38 @@ def test_a_sized_join_keeps_every_pair_and_crowds_no_task(spark, monkeypatch, ke
 def test_slots_meet_their_periods_in_sized_tasks(spark, awkward_folder):
     plan = checked_plan(spark, variants.child_day_fte, awkward_folder)
     assert [keys - {"_lane"} for keys in dealt_by(plan)].count({"schedule_key_id"}) == 3
+
+
+def many_children(spark, school_ids: list[int]):
+    """A child like ``one_child``, with a schedule of its own, at each of these schools."""
+    ids = range(len(school_ids))
+    return one_child(
+        spark,
+        schools=[(school, "S", "School", "A") for school in set(school_ids)],
+        child_school=[(n, n, school) for n, school in enumerate(school_ids)],
+        type_codes=[(n, "A") for n in ids],
+        enrollment=[(n, "A", jan(1), None) for n in ids],
+        schedules=[(n, 1, n, "A", jan(1), jan(15)) for n in ids],
+        schedule_detail=[(n, "A", 1, 480, 960) for n in ids],
+    )
+
+
+def test_gathering_keeps_small_groups_whole_and_spreads_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 3000)
+    rows = spark.range(30_000, numPartitions=10).selectExpr("if(id % 3 = 0, NULL, id % 1000) AS k")
+    dealt = grouping.gathered(rows, ["k"], rows)
+    assert bag(dealt) == bag(rows)
+    places = bag(dealt.selectExpr("k", "spark_partition_id()"))
+    assert sum(key is not None for key, _ in places) == 1000
+    assert max(places.values()) <= 5000
+
+
+def test_a_trend_adds_up_each_school_without_a_shuffle_of_days(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 50_000)
+    result = schools.school_fte_trend(spark, many_children(spark, [*range(100)] * 50))
+    assert bag(row[:4] for row in result.collect()) == bag(
+        ("A", school, jan(day).date(), 50 * (day % 7 == 1))
+        for school in range(100)
+        for day in range(1, 16)
+    )
+    assert not re.search(r"Exchange .*(service_date|REBALANCE)", executed_plan(result))
