@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from slotbook.functions.numbers import from_hundredths
 from slotbook.operators.frames import union_all, with_column_once
+from slotbook.operators.grouping import per_key
 from slotbook.operators.ordering import in_order
 from slotbook.operators.recurrence import unpack_days
 from slotbook.plans.weighted import (
+    SCHEDULE_FAN_OUT,
     add_up,
-    by_school,
     counted_days,
     counted_periods,
     fact_periods,
@@ -38,14 +39,17 @@ def school_daily_fte(spark: SparkSession, source: Source) -> DataFrame:
     """Facts, distinct children and FTE per school and day.
 
     A child's days are de-duplicated a month at a time, as bit sets, so no shuffle carries a row
-    per child and day.
+    per child and day. A task holds the days of a bounded number of schedules.
     """
     tables = open_tables(spark, source)
-    weeks = materialize(by_school(fact_weeks(tables)), "schedule-weeks")
-    child_months = _child_months(counted_periods(weeks, tables.calendar_days))
-    child_days = unpack_days(by_school(child_months.drop("hundredths")))
+    weeks, calendar = materialize(fact_weeks(tables), "schedule-weeks"), tables.calendar_days
+    return per_key(weeks, SCHOOL_KEY, lambda rows: _school_days(rows, calendar), SCHEDULE_FAN_OUT)
+
+
+def _school_days(weeks: DataFrame, calendar: DataFrame) -> DataFrame:
+    child_days = unpack_days(_child_months(counted_periods(weeks, calendar)).drop("hundredths"))
     return (
-        union_all([counted_days(weeks, tables.calendar_days).drop("person_id"), child_days])
+        union_all([counted_days(weeks, calendar).drop("person_id"), child_days])
         .groupBy(*SCHOOL_KEY, "service_date")
         .agg(
             F.sum("fact_rows").alias("fact_rows"),

@@ -239,3 +239,15 @@ def test_a_trend_adds_up_each_school_without_a_shuffle_of_days(spark, monkeypatc
         for day in range(1, 16)
     )
     assert not re.search(r"Exchange .*(service_date|REBALANCE)", executed_plan(result))
+
+
+@pytest.mark.parametrize("at_first_school", [50, 5000])
+def test_daily_school_totals_are_added_up_in_sized_tasks(spark, monkeypatch, at_first_school):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 50_000)
+    sizes = dict.fromkeys(range(100), 50) | {0: at_first_school}
+    tables = many_children(spark, [school for school, n in sizes.items() for _ in range(n)])
+    result = schools.school_daily_fte(spark, tables)
+    mondays = [jan(day).date() for day in (1, 8, 15)]
+    expected = [("A", school, day, n, n, n) for school, n in sizes.items() for day in mondays]
+    assert bag(result) == bag(expected)
+    assert {"school_id"} in dealt_by(executed_plan(result))
