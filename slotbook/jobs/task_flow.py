@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from slotbook import schemas
+from slotbook.functions.dates import extract_stamp, to_day
 from slotbook.jobs.run_log import RunLog
 from slotbook.operators.conversion import conform
 from slotbook.plans import stages
@@ -29,6 +30,10 @@ TASKS = {
     "load": ("shape",),
 }
 
+# Facts compress so well that Spark cannot split a file of many millions of them. Small files let
+# it share a step's rows evenly among the tasks of the next.
+STEP_ROWS_PER_FILE = 500_000
+
 
 class LoadTasks:
     """The work of each of the ``TASKS``, as a method from its inputs to its output."""
@@ -60,8 +65,8 @@ class LoadTasks:
         return read_band_file(self._spark, self._band_file)
 
     def band_join(self, dated: DataFrame, bands: DataFrame) -> DataFrame:
-        """The dated slots with their FTE."""
-        return stages.with_rounded_fte(dated, bands)
+        """The dated slots with their FTE in place of their hours."""
+        return stages.with_rounded_fte(dated, bands).drop("hours_worked")
 
     def shape(self, banded: DataFrame) -> DataFrame:
         """The facts, checked against the target's types."""
@@ -122,6 +127,23 @@ class TaskFlow(LoadTasks):
         log.info("task %s finished", task)
 
 
+def _stored_step(rows: DataFrame, task: str, run_ts: datetime) -> DataFrame:
+    """Compute and store every row of a step, for the next step to read whole.
+
+    Writing costs about the same for each column, so the run's stamps, which all rows share, are
+    added on reading. Nothing filters these files, so they need no statistics.
+    """
+    stamp = extract_stamp(run_ts)
+    stamps = {"extract_ts": stamp, "extract_date": to_day(stamp)}
+    options = {
+        "maxRecordsPerFile": STEP_ROWS_PER_FILE,
+        "parquet.column.statistics.enabled": False,
+        "parquet.size.statistics.enabled": False,
+    }
+    stored = materialize(rows.drop(*stamps), task, options=options)
+    return stored.withColumns(stamps).select(rows.columns)
+
+
 def run_timed_load(
     spark: SparkSession,
     source: Source,
@@ -144,7 +166,7 @@ def run_timed_load(
         for task in computing:
             with run.stage(task):
                 rows = getattr(tasks, task)(*(outputs[name] for name in TASKS[task]))
-                outputs[task] = materialize(rows, task)
+                outputs[task] = _stored_step(rows, task, tasks.run_ts)
                 run.produced(task, outputs[task])
         with run.stage(loading):
             tasks.load(outputs["shape"])

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -32,15 +32,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/slotbook/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame,
+    label: str,
+    compression: str | None = None,
+    options: Mapping[str, bool | int | str] | None = None,
+) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return the stored copy.
 
     This cuts the lineage, and gives Spark a measured size to choose join strategies by.
+    ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     _materialized.get([]).append(path)
-    rows.write.parquet(path, compression=compression)
+    rows.write.options(**options or {}).parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from slotbook import schemas
-from slotbook.jobs import maintenance, nightly
+from slotbook.jobs import maintenance, nightly, task_flow
 from slotbook.jobs.run_log import StageError, step_times
 from slotbook.jobs.task_flow import TASKS, TaskFlow, run_timed_load
 from slotbook.sinks.parquet import ParquetTable, ParquetTarget
@@ -117,6 +117,27 @@ def test_a_timed_load_charges_each_step_and_names_the_one_that_fails(
     assert all(s.seconds == (s.ended_at - s.started_at).total_seconds() for s in steps[:-1])
 
 
+def test_a_timed_load_stores_its_steps_in_few_columns_and_small_files(
+    spark, band_file, target, monkeypatch
+):
+    stored, materialize = {}, task_flow.materialize
+
+    def noting_the_copy(rows, task, **how):
+        stored[task] = materialize(rows, task, **how)
+        return stored[task]
+
+    monkeypatch.setattr(task_flow, "materialize", noting_the_copy)
+    monkeypatch.setattr(task_flow, "STEP_ROWS_PER_FILE", 2)
+    run_timed_load(spark, one_child(spark), band_file, target, RUN_TS)
+    assert bag(target.read()) == bag(KEPT + FRESH)
+
+    shared = {"source_db", "school_id", "person_id", "service_date", "day_number"}
+    own = {"expand": {"hours_worked"}, "band_join": {"fte", "fte_overflows"}, "shape": {"fte"}}
+    for task, columns in own.items():
+        assert set(stored[task].columns) == shared | columns
+        assert sorted(bag(stored[task].select("_metadata.file_name")).values()) == [1, 2]
+
+
 def test_a_tenant_name_over_40_characters_fails_the_run(spark, band_file, target):
     renamed = {
         name: [tuple("x" * 41 if cell == "A" else cell for cell in row) for row in rows]
